@@ -1,0 +1,102 @@
+"""Cleaning and checking by a user's own table of column rules.
+
+A rule is named ``<feed>.<column>``. For a measure it gives ``min_value``, ``max_value`` and
+``fill_number``; for a label, ``allowed_labels`` and ``fill_label``. Any of them may be missing.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadlake.feeds import WEATHER, Feed, Label, Measure
+from roadlake.functions.labels import classify
+from roadlake.operators.cleaning import clean
+from roadlake.operators.columns import missing_as_null, numeric_value, present_value, stack
+from roadlake.registry import job
+from roadlake.sources.inputs import for_each_feed, read_feed, read_input
+
+VERDICTS = ("missing", "invalid", "below", "above", "passed")
+
+
+def read_rules(rules: DataFrame, feed: Feed) -> tuple[list[Measure], list[Label]]:
+    """A rule for every measure and label of a feed; one without a row has no limits or fill."""
+    names = [f"{feed.name}.{name}" for name in [*feed.measure_names, *feed.label_names]]
+    rows = missing_as_null(rules).where(F.col("rule_column").isin(names)).collect()
+    given = {row.rule_column.removeprefix(f"{feed.name}."): row.asDict() for row in rows}
+
+    def measure(name: str) -> Measure:
+        rule = given.get(name, {})
+        low, high = rule.get("min_value"), rule.get("max_value")
+        return Measure(name, low, high, default=rule.get("fill_number"))
+
+    def label(name: str) -> Label:
+        rule = given.get(name, {})
+        listed = rule.get("allowed_labels")
+        allowed = None if listed is None else tuple(text for text in listed if text is not None)
+        return Label(name, allowed, respell=True, default=rule.get("fill_label"))
+
+    return list(map(measure, feed.measure_names)), list(map(label, feed.label_names))
+
+
+def with_rules(feed: Feed, rules: DataFrame) -> Feed:
+    """The feed with a user's column rules in place of its own. It keeps the same rows."""
+    measures, labels = read_rules(rules, feed)
+    repaired = tuple(label for label in labels if label.name != "city")
+    return replace(feed, measures=tuple(measures), labels=repaired, recompute_season=False)
+
+
+@job
+def clean_weather_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather clipped, filled and repaired by the rule table instead of the built-in rules."""
+    feed = with_rules(WEATHER, read_input(spark, data_dir, "column_rules"))
+    columns = ["row_seq", *feed.measure_names, *(label.name for label in feed.labels)]
+    return clean(read_feed(spark, data_dir, feed), feed, columns)
+
+
+def count_verdicts(raw: DataFrame, feed: Feed, rules: DataFrame) -> DataFrame:
+    """For each measure and label, how many raw values get each verdict. One scan serves all."""
+    measures, labels = read_rules(rules, feed)
+    judged = raw.select(
+        *(_judge_measure(raw, rule).alias(rule.name) for rule in measures),
+        *(_judge_label(raw, rule).alias(rule.name) for rule in labels),
+    )
+
+    def tally(name: str) -> Column:
+        counts = (F.count_if(F.col(name) == v).alias(f"{v}_count") for v in VERDICTS)
+        return F.struct(*counts).alias(name)
+
+    tallies = judged.agg(*map(tally, judged.columns))
+    by_column = stack(tallies, {name: F.col(name) for name in tallies.columns})
+    return by_column.select("column_name", "value.*")
+
+
+@job
+def validate_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw values break each rule of the rule table, before anything is repaired."""
+    rules = read_input(spark, data_dir, "column_rules")
+    counts = for_each_feed(spark, data_dir, lambda raw, feed: count_verdicts(raw, feed, rules))
+    named = counts.withColumn("rule_column", F.concat_ws(".", "feed", "column_name"))
+    return rules.join(named, "rule_column", "left").select(
+        "rule_column",
+        F.col("feed").isNotNull().alias("known"),
+        *(f"{verdict}_count" for verdict in VERDICTS),
+    )
+
+
+def _judge_measure(raw: DataFrame, rule: Measure) -> Column:
+    number = numeric_value(raw, rule.name)
+    faults = [
+        (present_value(raw, rule.name).isNull(), "missing"),
+        (number.isNull(), "invalid"),
+        (number < F.lit(rule.low), "below"),
+        (number > F.lit(rule.high), "above"),
+    ]
+    return classify(faults, "passed")
+
+
+def _judge_label(raw: DataFrame, rule: Label) -> Column:
+    faults = [(present_value(raw, rule.name).isNull(), "missing")]
+    if rule.allowed is not None:
+        faults.append((~F.col(rule.name).isin(list(rule.allowed)), "invalid"))
+    return classify(faults, "passed")
