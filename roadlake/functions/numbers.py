@@ -1,5 +1,7 @@
 """Reading, bounding and rounding numbers without ever failing on junk."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,3 +72,8 @@ def round_measure(number: Column, digits: int = 2) -> Column:
     """Round for a report, halves away from zero."""
     scale = 10**digits
     return F.round(number * scale) / scale
+
+
+def number_array(numbers: Iterable[float]) -> Column:
+    """A literal array of finite doubles, sent to the JVM in one call instead of one each."""
+    return F.expr(f"array({', '.join(f'{float(number)!r}D' for number in numbers)})")

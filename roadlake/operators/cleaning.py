@@ -61,6 +61,12 @@ def clean_with(raw: DataFrame, feed: Feed, fills: Fills) -> DataFrame:
     return fill(standardize(_keep_usable(_first_copies(raw, feed), feed), feed), feed, fills)
 
 
+def clean_each_row(raw: DataFrame, feed: Feed, fills: Fills | None = None) -> DataFrame:
+    """Steps 2 to 4 with fixed fill values or none. Repeats stay, so it also works on a stream."""
+    usable = _keep_usable(missing_as_null(_read_ids(raw, feed)), feed)
+    return fill(standardize(usable, feed), feed, fills or {})
+
+
 def survivors(
     raw: DataFrame,
     feed: Feed,
@@ -75,11 +81,6 @@ def survivors(
     return materialize(rows)
 
 
-def usable_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Step 2 alone, with ids and times parsed. It works row by row, so also on a stream."""
-    return _keep_usable(missing_as_null(_read_ids(raw, feed)), feed)
-
-
 def has_id(raw: DataFrame, feed: Feed) -> Column:
     """Whether the sender gave an id. Text that is no number counts as one."""
     given = present_value(raw, feed.id_column).isNotNull()

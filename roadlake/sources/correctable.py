@@ -50,6 +50,10 @@ class CorrectableTable:
         self._table.overwrite(rows.withColumns(markers))
         self._folder.write_note("_segments.json", json.dumps(layout))
 
+    def is_loaded(self) -> bool:
+        """Whether a load has run to its end."""
+        return self._folder.holds("_segments.json")
+
     def apply(self, corrections: DataFrame) -> None:
         """Merge corrections: whole new rows with a ``correction_id`` and a ``withdrawn`` flag."""
         layout = json.loads(self._folder.read_note("_segments.json"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadlake.operators.joins import Lookup
 from roadlake.session import shuffle_partitions
 from roadlake.sources.folders import Folder, WorkFolder
 
@@ -54,9 +55,14 @@ class PartitionedTable:
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         self._rewrite(partitions, change(stored.select(*self.schema.names)))
 
+    def replace_rows(self, stale: Lookup, fresh: DataFrame) -> None:
+        """Drop the rows with the keys in ``stale``, which names their partitions, and add others."""
+        self.update(stale.rows, lambda old: stale.join_to(old, "left_anti").unionByName(fresh))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, replacing stored ones with the same keys. A key stays in one partition."""
-        self.update(rows, lambda old: old.join(rows, list(keys), "left_anti").unionByName(rows))
+        incoming = Lookup(rows, keys)
+        self.replace_rows(incoming, incoming.rows)
 
     def _rewrite(self, partitions: list[str], rows: DataFrame) -> None:
         if not partitions:

@@ -2,11 +2,16 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.sources.folders import WorkFolder
 
+_expiring: ContextVar[list[WorkFolder] | None] = ContextVar("expiring", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -34,11 +39,28 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for results that are read several times or built in a loop.
 
-    They are kept as Parquet in the shared folder until the application ends. Unlike a cache,
-    that outlives a lost executor and lets each reader fetch only the columns it needs.
+    They are kept as Parquet in the shared folder until the application, or the enclosing
+    ``short_lived`` block, ends. Unlike a cache, that outlives a lost executor and lets each
+    reader fetch only the columns it needs.
     """
     spark = rows.sparkSession
     folder = WorkFolder(spark, shared_folder(spark), "roadlake-staged")
-    folder.remove_at_exit()
+    if (expiring := _expiring.get()) is None:
+        folder.remove_at_exit()
+    else:
+        expiring.append(folder)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove what this block materializes when it ends, so an endless stream leaves no litter."""
+    folders: list[WorkFolder] = []
+    token = _expiring.set(folders)
+    try:
+        yield
+    finally:
+        _expiring.reset(token)
+        for folder in folders:
+            folder.remove()
