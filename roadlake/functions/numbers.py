@@ -69,9 +69,13 @@ def or_zero(number: Column | str) -> Column:
 
 
 def round_measure(number: Column, digits: int = 2) -> Column:
-    """Round for a report, halves away from zero."""
+    """Round for a report, halves away from zero.
+
+    Floating-point noise is rounded off first. A mean that lies on a half would otherwise go up
+    or down with the order in which its rows were added.
+    """
     scale = 10**digits
-    return F.round(number * scale) / scale
+    return F.round(F.round(number * scale, 7)) / scale
 
 
 def number_array(numbers: Iterable[float]) -> Column:

@@ -50,6 +50,10 @@ def stack(rows: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = (
     It lets a single pass and a single shuffle treat many columns alike.
     """
     wide = rows.select(*keep, *(value.alias(name) for name, value in values.items()))
+    kind = wide.schema.fields[-1].dataType
+    if isinstance(kind, StructType):
+        # unpivot would take the nullability of struct fields from the first column alone.
+        wide = wide.withColumns({name: F.col(name).cast(kind.toNullable()) for name in values})
     return wide.unpivot(list(keep), list(values), "column_name", "value")
 
 

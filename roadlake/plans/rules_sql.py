@@ -1,0 +1,90 @@
+"""The jobs on a user's column rules, in DuckDB SQL."""
+
+from roadlake.plans.silver_sql import WEATHER_SURVIVORS
+from roadlake.plans.sql_parts import (
+    LABELS,
+    MEASURES,
+    WEATHER_MEASURES,
+    clip,
+    commonest,
+    number,
+    present,
+    query,
+    respell,
+    union,
+)
+
+_REPAIRED_LABELS = ("season", "weather_condition")
+
+
+def _rule(part: str, name: str, feed: str = "weather") -> str:
+    return f"(SELECT {present(part)} FROM column_rules WHERE rule_column = '{feed}.{name}')"
+
+
+def _is_allowed(name: str, feed: str = "weather") -> str:
+    allowed = _rule("allowed_labels", name, feed)
+    return f"({allowed} IS NULL OR ifnull(list_contains({allowed}, {name}), false))"
+
+
+_BOUNDED = [
+    f"{clip(number(name), _rule('min_value', name), _rule('max_value', name))} AS {name}"
+    for name in WEATHER_MEASURES
+] + [f"nullif({respell(name)}, '') AS {name}" for name in _REPAIRED_LABELS]
+
+_FILLED = [
+    f"coalesce({name}, {_rule('fill_number', name)}, (SELECT median({name}) FROM kept)) AS {name}"
+    for name in WEATHER_MEASURES
+] + [
+    f"""
+    if({name} IS NOT NULL AND {_is_allowed(name)}, {name},
+        coalesce({_rule("fill_label", name)}, (SELECT {commonest(name)} FROM kept))) AS {name}
+    """
+    for name in _REPAIRED_LABELS
+]
+
+WEATHER_BY_RULES = query(
+    f"SELECT row_seq, {', '.join(_FILLED)} FROM kept",
+    kept=f"""
+        SELECT row_seq, {", ".join(_BOUNDED)}
+        FROM raw_weather SEMI JOIN ({WEATHER_SURVIVORS}) USING (row_seq)
+    """,
+)
+
+_VERDICTS = union(
+    *(
+        f"""
+        SELECT '{feed}.{name}' AS rule_column, CASE
+            WHEN {present(name)} IS NULL THEN 'missing'
+            WHEN {number(name)} IS NULL THEN 'invalid'
+            WHEN {number(name)} < {_rule("min_value", name, feed)} THEN 'below'
+            WHEN {number(name)} > {_rule("max_value", name, feed)} THEN 'above'
+            ELSE 'passed' END AS verdict
+        FROM raw_{feed}
+        """
+        for feed, names in MEASURES.items()
+        for name in names
+    ),
+    *(
+        f"""
+        SELECT '{feed}.{name}', CASE WHEN {present(name)} IS NULL THEN 'missing'
+            WHEN {_is_allowed(name, feed)} THEN 'passed' ELSE 'invalid' END
+        FROM raw_{feed}
+        """
+        for feed, names in LABELS.items()
+        for name in names
+    ),
+)
+
+_KNOWN = [f"{feed}.{name}" for feed in MEASURES for name in MEASURES[feed] + LABELS[feed]]
+
+_TALLIES = [
+    f"if(known, count(*) FILTER (verdict = '{verdict}'), NULL) AS {verdict}_count"
+    for verdict in ("missing", "invalid", "below", "above", "passed")
+]
+
+RULE_VERDICTS = f"""
+    SELECT rule_column, known, {", ".join(_TALLIES)}
+    FROM (SELECT rule_column, list_contains({_KNOWN}, rule_column) AS known FROM column_rules)
+    LEFT JOIN ({_VERDICTS}) USING (rule_column)
+    GROUP BY rule_column, known
+"""
