@@ -1,8 +1,22 @@
 """Roadlake: dirty weather and road traffic feeds in, clean tables and reports out, on Spark."""
 
-from roadlake.feeds import TRAFFIC, WEATHER, Feed, Label, Measure
+from roadlake.feeds import TRAFFIC, WEATHER, Feed
 from roadlake.operators.cleaning import clean
+from roadlake.operators.dedup import dedup_keep_first
+from roadlake.operators.repair import repair_columns
+from roadlake.rules import Label, Measure
 from roadlake.session import build_session
 from roadlake.sources.lake import Lake
 
-__all__ = ["TRAFFIC", "WEATHER", "Feed", "Label", "Lake", "Measure", "build_session", "clean"]
+__all__ = [
+    "TRAFFIC",
+    "WEATHER",
+    "Feed",
+    "Label",
+    "Lake",
+    "Measure",
+    "build_session",
+    "clean",
+    "dedup_keep_first",
+    "repair_columns",
+]

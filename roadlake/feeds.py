@@ -1,4 +1,4 @@
-"""Cleaning rules as data, and the two built-in feeds.
+"""The two built-in feeds and how they are cleaned.
 
 Use ``dataclasses.replace`` on ``TRAFFIC`` or ``WEATHER`` for other bounds, labels, time layouts
 or another city.
@@ -10,32 +10,7 @@ from pyspark.sql.types import StructType
 
 from roadlake import schemas
 from roadlake.functions.times import LAYOUTS
-
-
-@dataclass(frozen=True)
-class Measure:
-    """A numeric column: clipped to ``low..high``, then filled with ``default`` or its median."""
-
-    name: str
-    low: float | None = None
-    high: float | None = None
-    whole: bool = False
-    default: float | None = None
-
-
-@dataclass(frozen=True)
-class Label:
-    """A text column whose missing or disallowed values become ``default`` or its commonest value.
-
-    ``respell`` strips and title-cases values first. With ``missing_as``, missing values compete
-    for commonest under that name. Without ``allowed``, every value is allowed.
-    """
-
-    name: str
-    allowed: tuple[str, ...] | None = None
-    respell: bool = False
-    missing_as: str | None = None
-    default: str | None = None
+from roadlake.rules import Label, Measure, Rule
 
 
 @dataclass(frozen=True)
@@ -65,6 +40,11 @@ class Feed:
         """The name of the table that the feed is delivered in."""
         return f"raw_{self.name}"
 
+    @property
+    def rules(self) -> tuple[Rule, ...]:
+        """The rules of all repaired columns."""
+        return self.measures + self.labels
+
     @property
     def sent_columns(self) -> list[str]:
         """The columns that a sender fills in."""

@@ -54,9 +54,14 @@ class Draws:
 
     def weighted(self, name: str, shares: Mapping[Any, float], rest: Any = None) -> Column:
         """Each key of ``shares`` with its probability, otherwise ``rest`` or the last key."""
-        draw = self.uniform(name)
-        rules = [(draw < edge, value) for value, edge in zip(shares, accumulate(shares.values()))]
-        return classify(rules, list(shares)[-1] if rest is None else rest)
+        edges = list(zip(accumulate(shares.values()), shares))
+        fallback = list(shares)[-1] if rest is None else rest
+
+        def pick(draw: Column) -> Column:
+            return classify([(draw < edge, value) for edge, value in edges], fallback)
+
+        # As the argument of a lambda, the draw is computed once and not in every branch.
+        return F.transform(F.array(self.uniform(name)), pick)[0]
 
     def poisson(self, name: str, mean: float, most: int) -> Column:
         """A Poisson count, cut off at ``most``."""

@@ -1,6 +1,6 @@
 """Choosing and repairing labels."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -26,6 +26,12 @@ def repair_label(label: Column, allowed: Sequence[str] | None, replacement: Any)
     return F.when(valid, label).otherwise(replacement)
 
 
+def replace_values(label: Column, replacements: Mapping[str, str]) -> Column:
+    """Replace whole values by others, leaving the rest as they are."""
+    rules = [(label == old, new) for old, new in replacements.items()]
+    return classify(rules, label) if rules else label
+
+
 def or_unknown(label: Column | str) -> Column:
     """Show a null label as Unknown."""
     return F.coalesce(label, F.lit(UNKNOWN))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def sum_and_count(measure: str) -> list[Column]:
-    """The aggregates that ``pooled_mean`` needs. As doubles, they can be weighted beyond 64 bits."""
+    """The aggregates for ``pooled_mean``. As doubles, they can be weighted beyond 64 bits."""
     return [
         F.sum(measure).cast("double").alias(f"{measure}_sum"),
         F.count(measure).cast("double").alias(f"{measure}_count"),

@@ -32,19 +32,20 @@ def to_number(text: Column) -> Column:
 
 
 def to_integer(text: Column) -> Column:
-    """The number that text spells, truncated; null if it is none or does not fit 64 bits.
-
-    The point is moved within the text, because a double would lose digits of a long id.
-    """
+    """The number that text spells, truncated; null if it is none or does not fit 64 bits."""
     number = strip(text)
+    as_digits = F.transform(F.regexp_extract_all(number, F.lit(_NUMBER), 0), _whole_digits)
+    return F.when(number.rlike(_DIGITS), number).otherwise(F.get(as_digits, 0)).try_cast("long")
+
+
+def _whole_digits(number: Column) -> Column:
+    """Apply the exponent and cut off the fraction as text; a double would garble a long id."""
     sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, i) for i in range(1, 5))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
     width = F.length(digits) - F.length(fraction) + shift
     shifted = F.concat(sign, F.rpad(digits, width.try_cast("int"), "0"))
-    truncated = F.when((digits == "") | (width <= 0), "0").when(width <= _LONG_DIGITS, shifted)
-    spelt = F.when(number.rlike(_DIGITS), number).when(number.rlike(_NUMBER), truncated)
-    return spelt.try_cast("long")
+    return F.when((digits == "") | (width <= 0), "0").when(width <= _LONG_DIGITS, shifted)
 
 
 def nan_as_null(number: Column) -> Column:

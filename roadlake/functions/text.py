@@ -26,11 +26,11 @@ def title_case(text: Column) -> Column:
 
 def respell(text: Column, common: Sequence[str] = ()) -> Column:
     """Strip and title-case. Naming the ``common`` spellings lets most rows skip the work."""
-    respelt = title_case(strip(text))
     settled = [value for value in common if value == value.strip().title()]
-    return F.when(text.isin(settled), text).otherwise(respelt) if settled else respelt
+    is_settled = text.isin(settled) if settled else text.rlike(r"\A[A-Z][a-z]*+\z")
+    return F.when(is_settled, text).otherwise(title_case(strip(text)))
 
 
 def empty_as_null(text: Column) -> Column:
     """Turn empty text into null. Blank text, such as two spaces, stays."""
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)

@@ -22,8 +22,8 @@ _SHAPES = {
 }
 LAYOUTS = tuple(_SHAPES)
 
-# Meteorological seasons, three months each, starting with December.
-SEASONS = ("Winter", "Spring", "Summer", "Autumn")
+# The meteorological season of each month, from January on.
+_SEASONS = ["Winter"] * 2 + ["Spring"] * 3 + ["Summer"] * 3 + ["Autumn"] * 3 + ["Winter"]
 
 
 def has_layout(text: Column, layouts: Sequence[str]) -> Column:
@@ -106,4 +106,4 @@ def is_weekend(time: Column) -> Column:
 
 def season(time: Column) -> Column:
     """Spring from March to May, Summer to August, Autumn to November, otherwise Winter."""
-    return F.get(F.lit(list(SEASONS)), (F.month(time) % 12 / 3).cast("int"))
+    return F.element_at(F.lit(_SEASONS), F.month(time))

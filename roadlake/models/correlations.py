@@ -1,50 +1,45 @@
-"""How weather and traffic measures vary together."""
+"""How weather and traffic measures vary together.
 
-from itertools import combinations, product
+Every traffic reading is set against the mean weather of its hour. As that is the same for a whole
+hour, correlations over all readings follow exactly from hourly summaries: a covariance is that
+between the hours' means plus the mean covariance within hours.
+"""
+
+from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlake.plans.enrichment import FLOW_MEASURES, HOURLY_MEASURES, traffic_with_hourly_weather
+from roadlake.feeds import WEATHER
+from roadlake.plans.enrichment import FLOW_MEASURES, HOURLY_MEASURES
+from roadlake.plans.silver import clean_feeds
+from roadlake.plans.weather import CITY_HOUR, hourly_means, with_hour
 from roadlake.registry import job
 from roadlake.sources.inputs import small_table
 
-# Hourly means of a constant measure differ by rounding; a spread this small is none.
-_RELATIVE_NOISE = 1e-12
-
-
-def pearson(x: str, y: str) -> Column:
-    """The correlation of two columns that are null in the same rows; null if one is constant.
-
-    Spark's ``corr`` fails or returns rounding noise in that case.
-    """
-
-    def varies(name: str) -> str:
-        return f"max({name}) - min({name}) > {_RELATIVE_NOISE} * abs(max({name}))"
-
-    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return F.expr(f"CASE WHEN {varies(x)} AND {varies(y)} THEN {ratio} END")
+# Hourly means of a constant measure differ by rounding; a variance this small is none.
+_NOISE_VARIANCE = 1e-18
 
 
 @job
 def weather_traffic_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every weather measure with every traffic measure, per area."""
-    matched = F.col("weather_rows") > 0
-    rows = traffic_with_hourly_weather(spark, data_dir).withColumns(
-        {name: F.when(matched, F.col(name)) for name in FLOW_MEASURES}
-    )
     pairs = [
         F.struct(
             F.lit(weather).alias("weather_measure"),
             F.lit(traffic).alias("traffic_measure"),
-            F.least(F.count(weather), F.count(traffic)).alias("readings"),
-            pearson(weather, traffic).alias("correlation"),
+            F.expr(f"sum(nvl2({weather} + {traffic}, readings, 0))").alias("readings"),
+            _pearson(traffic, weather).alias("correlation"),
         )
         for weather, traffic in product(HOURLY_MEASURES, FLOW_MEASURES)
     ]
-    by_area = rows.groupBy("area").agg(F.array(*pairs).alias("pairs"))
-    return by_area.select("area", F.inline("pairs"))
+    return (
+        _centred_hours(spark, data_dir, ["area"])
+        .groupBy("area")
+        .agg(F.array(*pairs).alias("pairs"))
+        .select("area", F.inline_outer("pairs"))
+    )
 
 
 @job
@@ -54,13 +49,13 @@ def weather_traffic_factors(spark: SparkSession, data_dir: str, count: int = 3)
     Spark reduces the readings to their 9 x 9 correlation matrix, which NumPy then decomposes.
     """
     measures = [*FLOW_MEASURES, *HOURLY_MEASURES]
-    rows = traffic_with_hourly_weather(spark, data_dir).dropna(subset=measures)
-    correlations = rows.agg(*(pearson(x, y) for x, y in combinations(measures, 2))).first()
+    hours = _centred_hours(spark, data_dir, [])
+    correlations = list(hours.agg(*(_pearson(x, y) for x, y in combinations(measures, 2))).first())
 
     loadings = []
-    if None not in tuple(correlations):
+    if None not in correlations:
         matrix = np.eye(len(measures))
-        matrix[np.triu_indices(len(measures), k=1)] = list(correlations)
+        matrix[np.triu_indices(len(measures), k=1)] = correlations
         variances, directions = np.linalg.eigh(matrix, UPLO="U")
         for factor in range(1, count + 1):
             direction, share = directions[:, -factor], variances[-factor] / len(measures)
@@ -68,3 +63,43 @@ def weather_traffic_factors(spark: SparkSession, data_dir: str, count: int = 3)
             loadings += [(factor, name, entry, share) for name, entry in zip(measures, signed)]
     columns = "factor int, measure string, loading double, variance_share double"
     return small_table(spark, loadings, columns)
+
+
+def _centred_hours(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
+    """Per group and hour: ``readings`` with weather, and how far each mean is from the group's."""
+    place = ["city", "date_time"]
+    traffic, weather = clean_feeds(
+        spark, data_dir, [*keys, *place, *FLOW_MEASURES], [*place, *WEATHER.measure_names]
+    )
+    within = combinations_with_replacement(FLOW_MEASURES, 2)
+    traffic_hours = (
+        with_hour(traffic)
+        .groupBy(*keys, *CITY_HOUR)
+        .agg(
+            F.count("*").alias("readings"),
+            *(F.avg(name).alias(name) for name in FLOW_MEASURES),
+            *(F.covar_pop(x, y).alias(f"{x}_with_{y}") for x, y in within),
+        )
+    )
+    readings, group = F.col("readings"), Window.partitionBy("city", *keys)
+    centred = {
+        name: F.col(name) - F.sum(readings * F.col(name)).over(group) / F.sum(readings).over(group)
+        for name in (*FLOW_MEASURES, *HOURLY_MEASURES)
+    }
+    return (
+        traffic_hours.join(hourly_means(weather), CITY_HOUR, "left")
+        .withColumn("readings", F.when(F.col("weather_rows") > 0, readings))
+        .withColumns(centred)
+    )
+
+
+def _pearson(x: str, y: str) -> Column:
+    """An aggregate of centred hours: the correlation, or null if a measure is constant."""
+
+    def covariance(a: str, b: str) -> str:
+        within = f"{a}_with_{b}" if {a, b} <= set(FLOW_MEASURES) else "0"
+        return f"(sum(readings * ({a} * {b} + {within})) / sum(readings))"
+
+    both_vary = f"least({covariance(x, x)}, {covariance(y, y)}) > {_NOISE_VARIANCE}"
+    ratio = f"{covariance(x, y)} / sqrt({covariance(x, x)} * {covariance(y, y)})"
+    return F.expr(f"CASE WHEN {both_vary} THEN {ratio} END")

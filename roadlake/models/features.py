@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadlake.feeds import Measure
 from roadlake.functions.labels import classify
+from roadlake.rules import Measure
 
-_TEST_DAY_STEP = 5
+_TEST_DAYS = [5, 10, 15, 20, 25, 30]
 
 
 def role(label: Column, time: Column) -> Column:
@@ -14,7 +14,7 @@ def role(label: Column, time: Column) -> Column:
 
     Whole days are held out because neighbouring readings are too alike to test on.
     """
-    return classify([(label.isNull(), "fill"), (F.day(time) % _TEST_DAY_STEP == 0, "test")], "train")
+    return classify([(label.isNull(), "fill"), (F.day(time).isin(_TEST_DAYS), "test")], "train")
 
 
 def band(value: Column, measure: Measure, count: int) -> Column:

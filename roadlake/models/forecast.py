@@ -56,7 +56,7 @@ def forecast_volume(history: DataFrame, start: Column, hours: int) -> DataFrame:
 
 @job
 def forecast_hourly_volume(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
-    """Each area's hourly volume in the last two weeks, forecast from the time before, and actual."""
+    """Each area's hourly volume in the last two weeks, as forecast beforehand and as it was."""
     traffic = clean_traffic(spark, data_dir, ["area", "date_time", "vehicle_count"])
     time = F.col("date_time")
     first_day = add_hours(time_bucket(F.max(time), "day"), -24 * (days - 1))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.feeds import CONGESTION_LEVELS, TRAFFIC, WEATHER, WEATHER_CONDITIONS, Feed, Measure
+from roadlake.feeds import CONGESTION_LEVELS, TRAFFIC, WEATHER, WEATHER_CONDITIONS, Feed
 from roadlake.functions.labels import repair_label
 from roadlake.functions.numbers import number_array
 from roadlake.functions.text import respell
@@ -18,6 +18,7 @@ from roadlake.models.features import band, role
 from roadlake.operators.cleaning import survivors
 from roadlake.operators.columns import stack
 from roadlake.registry import job
+from roadlake.rules import Measure
 from roadlake.sources.inputs import read_feed
 
 _BANDS = 32
@@ -32,7 +33,8 @@ def learn_label(
     A measure that is missing in a row says nothing about it.
     """
     bands = {measure.name: band(F.col(measure.name), measure, _BANDS) for measure in measures}
-    cells = stack(train, bands, ["label"]).groupBy("label", "column_name", "value").count().collect()
+    banded = stack(train, bands, keep=["label"])
+    cells = banded.groupBy("label", "column_name", "value").count().collect()
     if not cells:
         return F.lit(default)
 

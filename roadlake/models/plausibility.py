@@ -5,27 +5,42 @@ is the logarithm of how much rarer the value is there than the commonest one: 0
 value, about 7 for one that is a thousand times rarer.
 """
 
-from functools import reduce
-from operator import and_
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlake.feeds import AREAS, CONGESTION_LEVELS, ROAD_CONDITIONS, TRAFFIC, WEATHER
-from roadlake.functions.labels import UNKNOWN, repair_label
-from roadlake.functions.numbers import or_zero
-from roadlake.functions.text import respell
+from roadlake.feeds import (
+    AREAS,
+    CONGESTION_LEVELS,
+    ROAD_CONDITIONS,
+    TRAFFIC,
+    WEATHER,
+    WEATHER_CONDITIONS,
+)
+from roadlake.functions.labels import or_unknown, repair_label
 from roadlake.functions.times import is_weekend
 from roadlake.models.features import band
 from roadlake.operators.cleaning import survivors
-from roadlake.operators.columns import stack
-from roadlake.plans.enrichment import HOURLY_INPUT, add_hourly_weather
+from roadlake.operators.joins import Lookup
+from roadlake.plans.enrichment import CONDITION_INPUT, add_hourly_weather
 from roadlake.plans.silver import clean_weather
 from roadlake.registry import job
 from roadlake.session import concurrently
 from roadlake.sources.inputs import read_feed
 from roadlake.sources.scratch import materialize
 
+# Each check's judged trait and the traits that are its circumstances.
+CHECKS = {
+    "speed_for_volume": ("speed", ["volume", "road"]),
+    "volume_for_time": ("volume", ["place", "weekend", "hour"]),
+    "congestion_for_flow": ("congestion", ["volume", "speed"]),
+    "accidents_for_volume": ("accidents", ["volume", "road"]),
+    "road_for_weather": ("road", ["sky"]),
+    "visibility_for_weather": ("visibility", ["haze"]),
+}
+
 # A reading is flagged if one of its values is some 150 times rarer than the commonest.
 _FLAG_SURPRISE = 5.0
 
@@ -43,67 +58,62 @@ def implausible_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     traffic, weather = concurrently(
         spark,
         lambda: survivors(raw, TRAFFIC, columns, keep_raw=TRAFFIC.measure_names),
-        lambda: clean_weather(spark, data_dir, HOURLY_INPUT),
+        lambda: clean_weather(spark, data_dir, [*CONDITION_INPUT, "visibility_m"]),
     )
-    checks = _checks()
-    rows = add_surprises(add_hourly_weather(traffic, weather), checks)
-    ranked = [F.struct(F.col(name).alias("surprise"), F.lit(name).alias("name")) for name in checks]
-    return rows.withColumn("worst", F.greatest(*ranked)).select(
-        "row_seq",
-        "date_time",
-        sum(map(F.col, checks), F.lit(0.0)).alias("score"),
-        F.when(F.col("worst.surprise") > 0, F.col("worst.name")).alias("main_reason"),
-        (F.col("worst.surprise") > _FLAG_SURPRISE).alias("implausible"),
-        *checks,
+    traits = _traits(add_hourly_weather(traffic, weather))
+    ranked = [F.struct(F.col(name).alias("surprise"), F.lit(name).alias("name")) for name in CHECKS]
+    return (
+        add_surprises(materialize(traits), CHECKS)
+        .withColumn("worst", F.greatest(*ranked))
+        .select(
+            "row_seq",
+            "date_time",
+            sum(map(F.col, CHECKS), F.lit(0.0)).alias("score"),
+            F.when(F.col("worst.surprise") > 0, F.col("worst.name")).alias("main_reason"),
+            (F.col("worst.surprise") > _FLAG_SURPRISE).alias("implausible"),
+            *CHECKS,
+        )
     )
 
 
-def add_surprises(rows: DataFrame, checks: dict[str, tuple[Column, list[Column]]]) -> DataFrame:
-    """Add a surprise column for each ``(value, circumstances)``; 0 where any of them is null.
+def add_surprises(rows: DataFrame, checks: Mapping[str, tuple[str, Sequence[str]]]) -> DataFrame:
+    """Add the surprise of each check; it is 0 where one of the check's traits is null."""
 
-    All of these must take only a few values. That bounds the tables that are broadcast.
-    """
+    def surprises(name: str) -> Lookup:
+        trait, circumstances = checks[name]
+        keys = [*circumstances, trait]
+        commonest = F.max("count").over(Window.partitionBy(*circumstances))
+        surprise = F.log((commonest + 1) / (F.col("count") + 1)).alias(name)
+        return Lookup(rows.dropna(subset=keys).groupBy(*keys).count().select(*keys, surprise), keys)
 
-    def cell(value: Column, circumstances: list[Column]) -> Column:
-        known = reduce(and_, (part.isNotNull() for part in [value, *circumstances]))
-        setting, own = F.xxhash64(*circumstances), F.xxhash64(*circumstances, value)
-        return F.when(known, F.struct(setting.alias("setting"), own.alias("cell")))
-
-    placed = rows.withColumns({name: cell(*check) for name, check in checks.items()})
-    commonest = F.max("count").over(Window.partitionBy("column_name", "setting"))
-    surprises = materialize(
-        stack(placed, {name: F.col(name) for name in checks})
-        .groupBy("column_name", "value.setting", "value.cell")
-        .count()
-        .withColumn("surprise", F.log((commonest + 1) / (F.col("count") + 1)))
-    )
-    for name in checks:
-        table = surprises.where(F.col("column_name") == name).select("cell", "surprise")
-        joined = placed.join(F.broadcast(table), F.col(name)["cell"] == F.col("cell"), "left")
-        placed = joined.withColumn(name, or_zero("surprise")).drop("cell", "surprise")
-    return placed
+    tables = concurrently(rows.sparkSession, *(partial(surprises, name) for name in checks))
+    for table in tables:
+        rows = table.join_to(rows)
+    return rows.fillna(0.0, list(checks))
 
 
-def _checks() -> dict[str, tuple[Column, list[Column]]]:
-    """Each check's value and circumstances. The largest has 6 * 2 * 24 * 17 combinations."""
+def _traits(readings: DataFrame) -> DataFrame:
+    """Describe each reading by traits with few values each, null where a value is invalid."""
 
     def sent(name: str, bands: int) -> Column:
         value, measure = F.col(f"raw_{name}"), TRAFFIC.measure(name)
         return band(F.when(value.between(measure.low, measure.high), value), measure, bands)
 
-    def valid(name: str, allowed: tuple[str, ...]) -> Column:
-        return repair_label(respell(F.col(name), allowed), allowed, None)
-
-    time, area = F.col("date_time"), repair_label(F.col("area"), AREAS, UNKNOWN)
-    volume, speed = sent("vehicle_count", 16), sent("avg_speed_kmh", 16)
-    road = valid("road_condition", ROAD_CONDITIONS)
-    sky = F.nullif("weather_condition", F.lit(UNKNOWN))
-    haze = band(F.col("weather_visibility_m"), WEATHER.measure("visibility_m"), 24)
-    return {
-        "speed_for_volume": (speed, [volume, road]),
-        "volume_for_time": (volume, [area, is_weekend(time), F.hour(time)]),
-        "congestion_for_flow": (valid("congestion_level", CONGESTION_LEVELS), [volume, speed]),
-        "accidents_for_volume": (sent("accident_count", 3), [volume, road]),
-        "road_for_weather": (road, [sky]),
-        "visibility_for_weather": (sent("visibility_m", 8), [haze]),
-    }
+    def valid(name: str, allowed: Sequence[str]) -> Column:
+        return repair_label(F.col(name), allowed, None)
+
+    return readings.select(
+        "row_seq",
+        "date_time",
+        is_weekend(F.col("date_time")).alias("weekend"),
+        F.hour("date_time").alias("hour"),
+        or_unknown(valid("area", AREAS)).alias("place"),
+        sent("vehicle_count", 16).alias("volume"),
+        sent("avg_speed_kmh", 16).alias("speed"),
+        sent("accident_count", 3).alias("accidents"),
+        sent("visibility_m", 8).alias("visibility"),
+        valid("congestion_level", CONGESTION_LEVELS).alias("congestion"),
+        valid("road_condition", ROAD_CONDITIONS).alias("road"),
+        valid("weather_condition", WEATHER_CONDITIONS).alias("sky"),
+        band(F.col("weather_visibility_m"), WEATHER.measure("visibility_m"), 24).alias("haze"),
+    )

@@ -1,4 +1,8 @@
-"""Weather regimes: k-means that starts from the reported conditions."""
+"""Weather regimes: k-means that starts from the reported conditions.
+
+MLlib's k-means can neither start from given centres nor keep their names, so each iteration is an
+aggregation here. Only the centres pass between iterations.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,27 +12,29 @@ from pyspark.sql import functions as F
 from roadlake.feeds import WEATHER
 from roadlake.plans.silver import clean_weather
 from roadlake.registry import job
+from roadlake.sources.inputs import small_table
 
 Centres = Mapping[str, Mapping[str, float]]
 
 
-def cluster(rows: DataFrame, label: str, measures: Sequence[str], iterations: int) -> DataFrame:
-    """Add each row's ``regime``, the name of its nearest centre in the last iteration.
+def find_centres(
+    rows: DataFrame, label: str, scales: Mapping[str, float], iterations: int
+) -> Centres:
+    """The centres that the last iteration assigns rows to, by name.
 
     There is one centre per label, of which there must be few, and it starts at the mean of that
-    label's rows. MLlib's k-means can neither start from given centres nor keep their names.
+    label's rows. A centre that is left without rows stays where it is.
     """
-    scales = _scales(rows, measures)
     assigned = rows.withColumn("regime", F.col(label))
     centres: Centres = {}
     for _ in range(iterations):
-        means = assigned.groupBy("regime").agg(*(F.avg(name).alias(name) for name in measures))
-        moved = {**centres, **{row.regime: row.asDict() for row in means.collect()}}
+        means = assigned.groupBy("regime").agg(F.count("*"), *(F.avg(m).alias(m) for m in scales))
+        moved = {**centres, **{row.regime: {m: row[m] for m in scales} for row in means.collect()}}
         if moved == centres:
             break
         centres = moved
         assigned = rows.withColumn("regime", _nearest(centres, scales))
-    return assigned
+    return centres
 
 
 @job
@@ -36,8 +42,10 @@ def weather_regimes(spark: SparkSession, data_dir: str, iterations: int = 10) ->
     """Weather readings clustered by their measures, and how far reported conditions agree."""
     measures, label = WEATHER.measure_names, "weather_condition"
     weather = clean_weather(spark, data_dir, [label, *measures])
-    return (
-        cluster(weather, label, measures, iterations)
+    scales = _scales(weather, measures)
+    centres = find_centres(weather, label, scales, iterations)
+    members = (
+        weather.withColumn("regime", _nearest(centres, scales))
         .groupBy("regime")
         .agg(
             F.count("*").alias("readings"),
@@ -45,6 +53,8 @@ def weather_regimes(spark: SparkSession, data_dir: str, iterations: int = 10) ->
             *(F.avg(name).alias(name) for name in measures),
         )
     )
+    regimes = small_table(spark, [(name,) for name in centres], "regime string")
+    return regimes.join(members, "regime", "left").fillna(0, ["readings", "same_label"])
 
 
 def _scales(rows: DataFrame, measures: Sequence[str]) -> dict[str, float]:
@@ -56,12 +66,11 @@ def _scales(rows: DataFrame, measures: Sequence[str]) -> dict[str, float]:
 def _nearest(centres: Centres, scales: Mapping[str, float]) -> Column:
     """The name of the nearest centre in standard units, ties to the first name."""
 
-    def distance(centre: Mapping[str, float]) -> Column:
-        offsets = [f"((`{m}` - {centre[m]!r}D) / {scale!r}D)" for m, scale in scales.items()]
-        return F.expr(" + ".join(["0D", *(f"{offset} * {offset}" for offset in offsets)]))
+    def candidate(name: str) -> Column:
+        offsets = [f"((`{m}` - {at!r}D) * {1 / scales[m]!r}D)" for m, at in centres[name].items()]
+        distance = F.expr(" + ".join(["0D", *(f"{offset} * {offset}" for offset in offsets)]))
+        return F.struct(distance.alias("distance"), F.lit(name).alias("name"))
 
-    candidates = [
-        F.struct(distance(centre).alias("distance"), F.lit(name).alias("name"))
-        for name, centre in centres.items()
-    ]
-    return F.array_min(F.array(*candidates))["name"]
+    if not centres:
+        return F.lit(None).cast("string")
+    return F.array_min(F.array(*map(candidate, centres)))["name"]

@@ -48,13 +48,14 @@ def predict_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     terms, train = _speed_terms(), rows.where("role = 'train'")
-    predicted = F.lit(None).cast("double")
+    fitted = F.lit(None).cast("double")
     if not train.isEmpty():
         regression = LinearRegression(solver="normal", regParam=_RIDGE)
         model = regression.fit(_training_set(train, terms, F.log("label")))
         effects = (term * weight for term, weight in zip(terms, model.coefficients.toArray()))
-        predicted = clip(F.exp(sum(effects, F.lit(model.intercept))), speed.low, speed.high)
-    return rows.select("row_seq", "role", "label", predicted.alias("predicted"))
+        fitted = F.exp(sum(effects, F.lit(model.intercept)))
+    predicted = clip(F.col("fitted"), speed.low, speed.high).alias("predicted")
+    return rows.withColumn("fitted", fitted).select("row_seq", "role", "label", predicted)
 
 
 @job

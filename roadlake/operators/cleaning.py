@@ -11,35 +11,22 @@ The order of its steps is part of the result:
 Step 1 is the only shuffle of whole rows.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from roadlake.feeds import NO_ID, Feed, Label, Measure
-from roadlake.functions.labels import UNKNOWN, repair_label
-from roadlake.functions.numbers import clip, to_integer
-from roadlake.functions.text import empty_as_null, respell, strip
+from roadlake.feeds import NO_ID, Feed
+from roadlake.functions.labels import UNKNOWN
+from roadlake.functions.numbers import to_integer
+from roadlake.functions.text import respell, strip
 from roadlake.functions.times import parse_timestamp, season
-from roadlake.operators.columns import (
-    ensure_columns,
-    missing_as_null,
-    numeric_value,
-    present_value,
-    stack,
-)
+from roadlake.operators.columns import ensure_columns, numeric_value, once, present_value
 from roadlake.operators.dedup import dedup_keep_first
-from roadlake.operators.frequencies import column_modes
-from roadlake.operators.joins import lookup_join
-from roadlake.operators.quantiles import column_medians, exact_quantiles
-from roadlake.session import concurrently
+from roadlake.operators.repair import Fills, fill, fill_values, standardize
 from roadlake.sources.scratch import materialize
 
-Fills = Mapping[str, Any]
-
 
 def clean(
     raw: DataFrame,
@@ -53,18 +40,17 @@ def clean(
     Each column in ``keep_raw`` is also returned as it was sent, under ``raw_<name>``.
     """
     rows = survivors(raw, feed, columns, keep_raw)
-    return fill(rows, feed, fill_values(rows, feed))
+    return fill(rows, feed.rules, fill_values(rows, feed.rules))
 
 
 def clean_with(raw: DataFrame, feed: Feed, fills: Fills) -> DataFrame:
     """Clean a raw table with fill values fixed beforehand, lazily and in a single pass."""
-    return fill(standardize(_keep_usable(_first_copies(raw, feed), feed), feed), feed, fills)
+    return fill(_usable(_first_copies(raw, feed), feed), feed.rules, fills)
 
 
 def clean_each_row(raw: DataFrame, feed: Feed, fills: Fills | None = None) -> DataFrame:
     """Steps 2 to 4 with fixed fill values or none. Repeats stay, so it also works on a stream."""
-    usable = _keep_usable(missing_as_null(_read_ids(raw, feed)), feed)
-    return fill(standardize(usable, feed), feed, fills or {})
+    return fill(_usable(_read_ids(raw, feed), feed), feed.rules, fills or {})
 
 
 def survivors(
@@ -74,11 +60,9 @@ def survivors(
     keep_raw: Sequence[str] = (),
 ) -> DataFrame:
     """The rows after steps 1 to 3, stored so that statistics and filling share the work."""
-    rows = _first_copies(raw, feed).withColumns({f"raw_{name}": F.col(name) for name in keep_raw})
-    rows = standardize(_keep_usable(rows, feed), feed)
-    if columns is not None:
-        rows = rows.select(*columns, *(f"raw_{name}" for name in keep_raw))
-    return materialize(rows)
+    as_sent = {f"raw_{name}": F.col(name) for name in keep_raw}
+    rows = _usable(_first_copies(raw, feed).withColumns(as_sent), feed)
+    return materialize(rows if columns is None else rows.select(*columns, *as_sent))
 
 
 def has_id(raw: DataFrame, feed: Feed) -> Column:
@@ -101,62 +85,6 @@ def accepted_city(feed: Feed) -> Column:
     return at_home.when(~respell(sent).isin("", UNKNOWN), respell(sent))
 
 
-def standardize(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Step 3. Measures come out as doubles, with null where a fill is needed."""
-    values = {"city": accepted_city(feed)}
-    for measure in feed.measures:
-        values[measure.name] = clip(numeric_value(rows, measure.name), measure.low, measure.high)
-    for label in feed.labels:
-        values[label.name] = _spelling(label)
-    if feed.recompute_season:
-        values["season"] = season(F.col("date_time"))
-    return rows.withColumns(values)
-
-
-def fill_values(rows: DataFrame, feed: Feed) -> dict[str, Any]:
-    """The median or commonest label of each column of standardized rows that has no default."""
-    measures = _without_default(feed.measures, rows)
-    labels = _without_default(feed.labels, rows)
-    medians, modes = concurrently(
-        rows.sparkSession,
-        lambda: column_medians(rows, measures),
-        lambda: column_modes(rows, labels),
-    )
-    for name, median in medians.items():
-        if median is not None and feed.measure(name).whole:
-            medians[name] = math.modf(median)[1]
-    return medians | modes
-
-
-def fill(rows: DataFrame, feed: Feed, fills: Fills) -> DataFrame:
-    """Step 4, given a value or an expression to fill each column with."""
-    return rows.withColumns(filled_columns(rows, feed, fills))
-
-
-def filled_columns(rows: DataFrame, feed: Feed, fills: Fills) -> dict[str, Column]:
-    """The final value of each measure and label. A column without a fill keeps its nulls."""
-    values = {}
-    for measure in feed.measures:
-        filled = F.coalesce(measure.name, F.lit(fills.get(measure.name, measure.default)))
-        values[measure.name] = filled.try_cast("long") if measure.whole else filled
-    for label in feed.labels:
-        replacement = fills.get(label.name, label.default)
-        values[label.name] = repair_label(F.col(label.name), label.allowed, replacement)
-    return {name: value for name, value in values.items() if name in rows.columns}
-
-
-def fill_by_group(rows: DataFrame, feed: Feed, keys: Sequence[str]) -> DataFrame:
-    """Step 4 with each group's own medians. Commonest labels stay those of the whole table."""
-    names = _without_default(feed.measures, rows)
-    values = stack(rows, {name: F.col(name) for name in names}, keep=["row_seq", *keys])
-    medians = exact_quantiles(values, [*keys, "column_name"], "value", {"median": 0.5})
-    per_group = medians.groupBy(*keys).pivot("column_name", names).max("median")
-    joined = lookup_join(rows, per_group.select(*keys, F.struct(*names).alias("_medians")), keys)
-    fills = {name: F.col("_medians")[name] for name in names}
-    modes = column_modes(rows, _without_default(feed.labels, rows))
-    return fill(joined, feed, fills | modes).drop("_medians")
-
-
 def _read_ids(raw: DataFrame, feed: Feed) -> DataFrame:
     rows = ensure_columns(raw, feed.schema)
     sent = F.col(feed.id_column)
@@ -170,23 +98,15 @@ def _first_copies(raw: DataFrame, feed: Feed) -> DataFrame:
     return dedup_keep_first(_read_ids(raw, feed), "row_seq", ignore=[feed.id_column, "_has_id"])
 
 
-def _keep_usable(rows: DataFrame, feed: Feed) -> DataFrame:
+def _usable(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Steps 2 and 3."""
+    city = accepted_city(feed)
+    derived = {"season": season(F.col("date_time"))} if feed.recompute_season else {}
     return (
-        rows.where(F.col("_has_id") & accepted_city(feed).isNotNull())
-        .withColumn("date_time", reading_time(feed))
-        .where(F.col("date_time").isNotNull())
+        rows.where(F.col("_has_id") & city.isNotNull())
         .drop("_has_id")
+        .withColumn("date_time", once(reading_time(feed)))
+        .where(F.col("date_time").isNotNull())
+        .withColumns({"city": city, **derived})
+        .transform(standardize, feed.rules)
     )
-
-
-def _spelling(label: Label) -> Column:
-    text = F.col(label.name)
-    if label.respell:
-        text = respell(text, common=label.allowed or ())
-    if label.missing_as is None:
-        return empty_as_null(text)
-    return F.coalesce(text, F.lit(label.missing_as))
-
-
-def _without_default(rules: Sequence[Measure | Label], rows: DataFrame) -> list[str]:
-    return [rule.name for rule in rules if rule.default is None and rule.name in rows.columns]

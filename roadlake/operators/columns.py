@@ -44,6 +44,15 @@ def ensure_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*expected, *(name for name in rows.columns if name not in schema.names))
 
 
+def once(value: Column) -> Column:
+    """The value, for ``withColumn``, such that it is computed only once per row.
+
+    Spark otherwise copies an expression into every filter that it pushes past it, which
+    multiplies the cost of parsing.
+    """
+    return F.explode(F.array(value))
+
+
 def stack(rows: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``keep``, ``column_name`` and ``value`` per input row and entry of ``values``.
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from roadlake.feeds import TRAFFIC, Feed
 from roadlake.functions.labels import classify
-from roadlake.functions.numbers import or_zero
+from roadlake.functions.numbers import finite, or_zero
 from roadlake.functions.text import respell
-from roadlake.operators.cleaning import accepted_city, clean, has_id, reading_time
+from roadlake.functions.times import month_of
+from roadlake.operators.cleaning import accepted_city, clean, has_id, reading_time, survivors
 from roadlake.operators.columns import numeric_value, stack
 from roadlake.operators.dedup import mark_repeats, payload
 from roadlake.registry import job
@@ -75,6 +76,32 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_feed(spark, data_dir, count_steps)
 
 
+def lost_readings(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Sound readings whose first copy had no id, each with the first later copy that has one."""
+    identified = F.when(has_id(raw, feed), F.col("row_seq"))
+    return (
+        raw.where(reading_time(feed).isNotNull() & accepted_city(feed).isNotNull())
+        .groupBy(*payload(raw, ["row_seq", feed.id_column]))
+        .agg(
+            F.min("row_seq").alias("first_row_seq"),
+            F.min(identified).alias("usable_row_seq"),
+            F.min_by(feed.id_column, identified).alias("reading_id"),
+        )
+        .where("usable_row_seq > first_row_seq")
+        .withColumn("date_time", reading_time(feed))
+        .select("first_row_seq", "usable_row_seq", "reading_id", "date_time")
+    )
+
+
+@job
+def recover_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that cleaning loses for want of an id, and the copies that could stand in.
+
+    Withdrawing the copies before ``usable_row_seq`` brings such a reading into silver.
+    """
+    return for_each_feed(spark, data_dir, lost_readings)
+
+
 def repaired_cells(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row per measure or label that cleaning changed in a row that it kept."""
     names = [*feed.measure_names, *feed.label_names]
@@ -104,3 +131,32 @@ def repaired_cells(raw: DataFrame, feed: Feed) -> DataFrame:
 def cell_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every traffic value that cleaning filled, clipped, respelt or replaced, old and new."""
     return repaired_cells(read_feed(spark, data_dir, TRAFFIC), TRAFFIC)
+
+
+def clipping_by_month(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Per measure and month: how many finite values each bound moved, and the mean with them."""
+    rows = survivors(raw, feed, ["date_time", *feed.measure_names], keep_raw=feed.measure_names)
+    both_ways = {
+        name: F.struct(numeric_value(rows, f"raw_{name}").alias("sent"), F.col(name).alias("kept"))
+        for name in feed.measure_names
+    }
+    sent, kept = F.col("value.sent"), F.col("value.kept")
+    return (
+        stack(rows.withColumn("month", month_of(F.col("date_time"))), both_ways, keep=["month"])
+        .where(finite(sent).isNotNull())
+        .groupBy("column_name", "month")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.count_if(sent < kept).alias("raised_count"),
+            F.count_if(sent > kept).alias("lowered_count"),
+            F.avg(F.greatest(kept - sent, F.lit(0))).alias("mean_raised_by"),
+            F.avg(F.greatest(sent - kept, F.lit(0))).alias("mean_lowered_by"),
+            F.avg(kept).alias("clipped_mean"),
+        )
+    )
+
+
+@job
+def clipping_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often clipping bites and how far it moves each monthly mean, as when it hides frost."""
+    return for_each_feed(spark, data_dir, clipping_by_month)

@@ -1,11 +1,13 @@
 """The accounts of cleaning in DuckDB SQL."""
 
-from roadlake.plans.silver_sql import CLEAN_TRAFFIC, has_id
+from roadlake.plans.silver_sql import CLEAN_TRAFFIC, TRAFFIC_SURVIVORS, WEATHER_SURVIVORS, has_id
 from roadlake.plans.sql_parts import (
     IN_LONDON,
     LABELS,
+    MEASURES,
     PAYLOADS,
     TRAFFIC_MEASURES,
+    number,
     payload,
     present,
     query,
@@ -85,3 +87,40 @@ CELL_REPAIR_LOG = query(
     ),
     traffic=CLEAN_TRAFFIC,
 )
+
+LOST_READINGS = union(
+    *(
+        f"""
+        SELECT '{feed}' AS feed, first_copy AS first_row_seq, row_seq AS usable_row_seq,
+            {feed}_id AS reading_id, {time()} AS date_time
+        FROM ({_judged(feed)}) JOIN raw_{feed} USING (row_seq)
+        WHERE identified AND timed AND placed
+        QUALIFY row_seq = min(row_seq) OVER (PARTITION BY first_copy) AND row_seq > first_copy
+        """
+        for feed in PAYLOADS
+    )
+)
+
+CLIPPING_IMPACT = query(
+    union(
+        *(
+            f"""
+            SELECT '{feed}' AS feed, '{name}' AS column_name, month, count(*) AS value_count,
+                count(*) FILTER (sent < kept) AS raised_count,
+                count(*) FILTER (sent > kept) AS lowered_count,
+                avg(greatest(kept - sent, 0)) AS mean_raised_by,
+                avg(greatest(sent - kept, 0)) AS mean_lowered_by, avg(kept) AS clipped_mean
+            FROM (
+                SELECT date_trunc('month', c.date_time)::DATE AS month,
+                    {number(f"r.{name}")} AS sent, c.{name} AS kept
+                FROM {feed} c JOIN raw_{feed} r USING (row_seq)
+            )
+            WHERE isfinite(sent) GROUP BY month
+            """
+            for feed, names in MEASURES.items()
+            for name in names
+        )
+    ),
+    traffic=TRAFFIC_SURVIVORS,
+    weather=WEATHER_SURVIVORS,
+)

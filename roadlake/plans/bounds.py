@@ -16,14 +16,16 @@ from roadlake.sources.scratch import materialize
 # Sums of squares lose their digits when taken about a point this many deviations from the mean.
 _MAX_OFF_CENTRE = 1000
 
+_NO_VALUES = Row(kept=0, least=None, greatest=None)
+
 
 @dataclass
 class _Search:
     """The state of one column. What is kept is always an interval, so no rows are rewritten."""
 
     name: str
-    low: float = -math.inf
-    high: float = math.inf
+    low: float | None = -math.inf
+    high: float | None = math.inf
     centre: float = 0.0
     unit: float = 1.0
     rounds: int = 0
@@ -68,17 +70,11 @@ def sigma_clip(
     while pending := [search for search in searches if not search.done]:
         moments = {row.column_name: row for row in _moments(counts, pending).collect()}
         for search in pending:
-            if search.name in moments:
-                search.advance(moments[search.name], deviations, max_rounds)
-            else:
-                search.kept, search.done = 0, True
+            search.advance(moments.get(search.name, _NO_VALUES), deviations, max_rounds)
 
     return small_table(
         raw.sparkSession,
-        [
-            (s.name, s.rounds, s.kept, s.total - s.kept, *((s.low, s.high) if s.kept else [None] * 2))
-            for s in searches
-        ],
+        [(s.name, s.rounds, s.kept, s.total - s.kept, s.low, s.high) for s in searches],
         "column_name string, rounds int, kept_count bigint, discarded_count bigint, "
         "lower_bound double, upper_bound double",
     )

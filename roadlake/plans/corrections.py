@@ -6,16 +6,10 @@ from pyspark.sql.types import DateType
 
 from roadlake.feeds import TRAFFIC
 from roadlake.functions.labels import classify
-from roadlake.operators.cleaning import (
-    Fills,
-    fill,
-    fill_values,
-    filled_columns,
-    reading_time,
-    survivors,
-)
+from roadlake.operators.cleaning import reading_time, survivors
 from roadlake.operators.columns import union_all
 from roadlake.operators.joins import Lookup
+from roadlake.operators.repair import Fills, fill, fill_values, filled
 from roadlake.plans.combined import TRAFFIC_INPUT, WEATHER_INPUT, combine
 from roadlake.plans.silver import clean_weather
 from roadlake.registry import job
@@ -90,13 +84,13 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = _among(before, touched, F.col("date_time"), how="left_anti")
     old_fills, new_fills = concurrently(
         spark,
-        lambda: fill_values(before, TRAFFIC),
-        lambda: fill_values(union_all([kept, new]), TRAFFIC),
+        lambda: fill_values(before, TRAFFIC.rules),
+        lambda: fill_values(union_all([kept, new]), TRAFFIC.rules),
     )
 
     def version(fills: Fills) -> Column:
-        filled = filled_columns(before, TRAFFIC, fills)
-        return F.struct(*(filled.get(c, F.col(c)).alias(c) for c in TRAFFIC.sent_columns))
+        repaired = {rule.name: filled(rule, fills) for rule in TRAFFIC.rules}
+        return F.struct(*(repaired.get(c, F.col(c)).alias(c) for c in TRAFFIC.sent_columns))
 
     was, now = version(old_fills).alias("was"), version(new_fills).alias("now")
     versions = old.select("row_seq", was).join(new.select("row_seq", now), "row_seq", "full")
@@ -119,7 +113,7 @@ def revise_report(
     day = F.col("date_time").cast("date")
     days = Lookup(revision.touched_times().select(day.alias("day")).distinct(), ["day"])
     raw = _among(revision.corrected(), days, reading_time(TRAFFIC).cast("date"))
-    traffic = fill(survivors(raw, TRAFFIC, TRAFFIC_INPUT), TRAFFIC, fills)
+    traffic = fill(survivors(raw, TRAFFIC, TRAFFIC_INPUT), TRAFFIC.rules, fills)
     report.replace(days.rows, _by_day(combine(traffic, _among(weather, days, day))))
 
 
@@ -135,9 +129,9 @@ def refresh_gold_incrementally(
         lambda: clean_weather(spark, data_dir, WEATHER_INPUT),
         lambda: Revision(raw, read_corrections(spark, data_dir)),
     )
-    fills = fill_values(traffic, TRAFFIC)
+    fills = fill_values(traffic, TRAFFIC.rules)
     report = daily_report_table(spark, output_root(spark, root))
-    report.overwrite(_by_day(combine(fill(traffic, TRAFFIC, fills), weather)))
+    report.overwrite(_by_day(combine(fill(traffic, TRAFFIC.rules, fills), weather)))
     revise_report(report, revision, weather, fills)
     return report.read().drop("day")
 

@@ -31,12 +31,12 @@ SEVERE_CONDITIONS = ["Storm", "Snow"]
 
 def add_hourly_weather(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the row count, mean measures and commonest condition of each reading's hour."""
-    means = hourly_means(weather).withColumnRenamed("visibility_m", "weather_visibility_m")
-    hours = means.join(hourly_condition(weather), CITY_HOUR)
+    hours = hourly_means(weather).join(hourly_condition(weather), CITY_HOUR)
+    means = [name for name in HOURLY_MEASURES if name in hours.columns]
     return (
         lookup_join(with_hour(traffic), hours, CITY_HOUR)
         .fillna({"weather_rows": 0, "weather_condition": UNKNOWN})
-        .select(*traffic.columns, "weather_rows", *HOURLY_MEASURES, "weather_condition")
+        .select(*traffic.columns, "weather_rows", *means, "weather_condition")
     )
 
 
@@ -100,7 +100,7 @@ def weather_impact_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("readings").alias("readings"),
             pooled_mean("avg_speed_kmh").alias("avg_speed"),
             (F.sum("high") / F.sum("readings")).alias("high_share"),
-            F.try_divide(1000.0 * F.sum("accidents"), F.sum("vehicles")).alias("accidents_per_1000"),
+            F.try_divide(F.sum("accidents") * 1e3, F.sum("vehicles")).alias("accidents_per_1000"),
             F.try_divide(speeds, baselines).alias("speed_ratio"),
         )
     )
@@ -114,11 +114,12 @@ def traffic_around_storms(spark: SparkSession, data_dir: str, margin_hours: int
     severe = hourly_condition(weather).where(F.col("weather_condition").isin(SEVERE_CONDITIONS))
     offset, length = F.col("offset"), F.col("spell_hours")
     phase = classify([(offset < 0, "before"), (offset < length, "during")], "after")
+    offsets = F.sequence(F.lit(-margin_hours), length + margin_hours - 1)
     spell_hours = (
         mark_runs(severe, ["city"], "hour_start", "hour_start", max_gap_seconds=3600)
         .groupBy("city", F.col("run_start").alias("spell_start"))
         .agg(F.count("*").alias("spell_hours"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(-margin_hours), length + margin_hours - 1)))
+        .withColumn("offset", F.explode(offsets))
         .withColumns({"hour_start": add_hours(F.col("spell_start"), offset), "phase": phase})
     )
     traffic_hours = (

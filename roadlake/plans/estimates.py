@@ -80,12 +80,12 @@ def frequent_values(rows: DataFrame, columns: list[str], min_share: float) -> Da
     def candidate_counts(name: str) -> DataFrame:
         wanted = F.broadcast(candidates.select(F.explode(name).alias("candidate")))
         values = rows.select(present_value(rows, name).alias("value")).dropna()
-        counts = (
+        return (
             values.join(wanted, F.xxhash64("value") == F.col("candidate"), "left_semi")
             .groupBy("value")
             .count()
+            .select(F.lit(name).alias("column_name"), F.col("value").cast("string"), "count")
         )
-        return counts.select(F.lit(name).alias("column_name"), F.col("value").cast("string"), "count")
 
     share = F.col("count") / rows.agg(F.count("*")).scalar()
     return union_all(map(candidate_counts, columns)).where(share >= min_share)

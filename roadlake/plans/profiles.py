@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.feeds import TRAFFIC, WEATHER, Feed
+from roadlake.functions.labels import classify
 from roadlake.functions.numbers import finite, or_zero, to_number
-from roadlake.operators.columns import present_value, stack, union_all
+from roadlake.functions.text import respell, strip
+from roadlake.operators.columns import once, present_value, stack, union_all
 from roadlake.operators.frequencies import extreme_values, first_rows, tail_values, top_values
 from roadlake.registry import job
 from roadlake.schemas import DOUBLE, LONG, TEXT
@@ -71,6 +73,38 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_feed(spark, data_dir, count_labels)
 
 
+def near_misses(raw: DataFrame, feed: Feed, max_edits: int = 1) -> DataFrame:
+    """Spellings that cleaning rejects, though they are an allowed label but for a few edits.
+
+    Case and outer white space cost no edit. Distances are taken per spelling, not per row.
+    """
+    rules = [label for label in feed.labels if label.allowed]
+    value, column = F.col("value"), F.col("column_name")
+    allowed = classify([(column == rule.name, F.lit(list(rule.allowed))) for rule in rules])
+    is_respelt = column.isin([rule.name for rule in rules if rule.respell])
+
+    def distance_to(label: Column) -> Column:
+        edits = F.levenshtein(F.lower(strip(value)), F.lower(label))
+        return F.struct(edits.alias("edits"), label.alias("suggestion"))
+
+    return (
+        stack(raw, {rule.name: F.col(rule.name) for rule in rules})
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("allowed", once(allowed))
+        .where(~F.array_contains("allowed", F.when(is_respelt, respell(value)).otherwise(value)))
+        .withColumn("nearest", F.array_min(F.transform("allowed", distance_to)))
+        .where(F.col("nearest.edits") <= max_edits)
+        .select("column_name", "value", "nearest.suggestion", "nearest.edits", "row_count")
+    )
+
+
+@job
+def suggest_label_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt labels that cleaning overwrites, with the label meant, to adopt as synonyms."""
+    return for_each_feed(spark, data_dir, near_misses)
+
+
 def describe_columns(raw: DataFrame, feed: Feed) -> DataFrame:
     """Completeness, exact distinct count and numeric range of each column, in one pass.
 

@@ -1,6 +1,16 @@
 """The profiles in DuckDB SQL."""
 
-from roadlake.plans.sql_parts import LABELS, MEASURES, PAYLOADS, measure_values, present, union
+from roadlake.feeds import FEEDS
+from roadlake.plans.sql_parts import (
+    LABELS,
+    MEASURES,
+    PAYLOADS,
+    measure_values,
+    present,
+    respell,
+    strip,
+    union,
+)
 
 
 def _counts(feed: str, column: str) -> str:
@@ -58,6 +68,23 @@ VALUE_COUNTS = union(
     )
 )
 
+LABEL_FIXES = union(
+    *(
+        f"""
+        SELECT '{feed.name}' AS feed, '{rule.name}' AS column_name, v AS value, suggestion,
+            levenshtein(lower({strip("v")}), lower(suggestion))::INT AS edits, n AS row_count
+        FROM (
+            SELECT *, unnest({list(rule.allowed)}) AS suggestion
+            FROM ({_counts(feed.name, rule.name)})
+            WHERE {respell("v") if rule.respell else "v"} NOT IN {rule.allowed}
+        )
+        QUALIFY edits <= 1 AND row_number() OVER (PARTITION BY v ORDER BY edits, suggestion) = 1
+        """
+        for feed in FEEDS
+        for rule in feed.labels
+    )
+)
+
 COLUMN_PROFILE = union(
     *(
         f"""

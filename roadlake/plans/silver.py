@@ -9,9 +9,10 @@ from pyspark.sql.types import DateType
 from roadlake.feeds import TRAFFIC, WEATHER, Feed
 from roadlake.functions.numbers import or_zero
 from roadlake.functions.times import has_layout, month_of
-from roadlake.operators.cleaning import clean, fill_values, filled_columns, survivors
+from roadlake.operators.cleaning import clean, survivors
 from roadlake.operators.columns import stack
 from roadlake.operators.joins import repeat_per_match
+from roadlake.operators.repair import Fills, fill_values, filled
 from roadlake.registry import job
 from roadlake.schemas import CLEAN_TRAFFIC, schema_of
 from roadlake.session import concurrently
@@ -86,10 +87,10 @@ def clean_traffic_strict_times(
     accepted = has_layout(F.col("raw_date_time"), layouts)
     both_fills = concurrently(
         spark,
-        lambda: fill_values(rows.where(accepted), TRAFFIC),
-        lambda: fill_values(rows, TRAFFIC),
+        lambda: fill_values(rows.where(accepted), TRAFFIC.rules),
+        lambda: fill_values(rows, TRAFFIC.rules),
     )
-    strict, lenient = (filled_columns(rows, TRAFFIC, f)["vehicle_count"] for f in both_fills)
+    strict, lenient = (filled(TRAFFIC.measure("vehicle_count"), fills) for fills in both_fills)
     return rows.groupBy(month_of(F.col("date_time")).alias("month")).agg(
         F.count_if(accepted).alias("strict_rows"),
         F.count("*").alias("all_rows"),
@@ -102,7 +103,7 @@ def describe_fills(raw: DataFrame, feed: Feed) -> DataFrame:
     """For each column that is filled with a statistic: that value, and the rows that lack one."""
     labels = [label.name for label in feed.labels if label.default is None]
     rows = survivors(raw, feed, [*feed.measure_names, *labels], keep_raw=labels)
-    fills = fill_values(rows, feed)
+    fills = fill_values(rows, feed.rules)
     sent = {name: F.col(f"raw_{name}" if name in labels else name) for name in fills}
     missing = rows.agg(*(F.count_if(value.isNull()).alias(name) for name, value in sent.items()))
     facts = {
@@ -116,6 +117,12 @@ def describe_fills(raw: DataFrame, feed: Feed) -> DataFrame:
     return stack(missing, facts).select("column_name", "value.*")
 
 
+def read_fills(statistics: DataFrame) -> Fills:
+    """The fill values in one feed's rows of published statistics, ready for a cleaner."""
+    rows = statistics.select("column_name", "fill_number", "fill_label").collect()
+    return {name: label if number is None else number for name, number, label in rows}
+
+
 @job
 def fill_statistics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the medians and commonest labels that cleaning fills with, for later loads to use."""

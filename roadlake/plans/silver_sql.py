@@ -37,21 +37,21 @@ def traffic_survivors(
 ) -> str:
     """The traffic rows that cleaning keeps, clipped but not yet filled."""
     return f"""
-        SELECT row_seq, traffic_id,
+        SELECT row_seq, {integer("traffic_id")} AS traffic_id,
             coalesce({respell(present("area"))}, 'Nan') AS area,
             valid_time AS date_time,
-            {clip("vehicle_count", 0, 10000)} AS vehicle_count,
-            {clip(present("avg_speed_kmh"), 3, 120)} AS avg_speed_kmh,
-            {clip("accident_count", 0, 20)} AS accident_count,
+            {clip(number("vehicle_count"), 0, 10000)} AS vehicle_count,
+            {clip(number("avg_speed_kmh"), 3, 120)} AS avg_speed_kmh,
+            {clip(number("accident_count"), 0, 20)} AS accident_count,
             nullif(congestion_level, '') AS congestion_level,
             nullif(road_condition, '') AS road_condition,
-            {clip("visibility_m", 50, 10000)} AS visibility_m,
+            {clip(number("visibility_m"), 50, 10000)} AS visibility_m,
             'London' AS city
         FROM (
             SELECT *, {time(layouts=layouts)} AS valid_time
             FROM ({first_copies(source, PAYLOADS["traffic"])})
         )
-        WHERE traffic_id <> -1 AND valid_time IS NOT NULL AND {IN_LONDON}
+        WHERE {has_id("traffic")} AND valid_time IS NOT NULL AND {IN_LONDON}
     """
 
 
@@ -76,14 +76,14 @@ def filled_traffic(survivors: str, fills_from: str | None = None) -> str:
             if(s.area IN ('Camden', 'Chelsea', 'Islington', 'Southwark', 'Kensington'),
                 s.area, f.area) AS area,
             date_time,
-            coalesce(s.vehicle_count, f.vehicle_count)::BIGINT AS vehicle_count,
+            trunc(coalesce(s.vehicle_count, f.vehicle_count))::BIGINT AS vehicle_count,
             coalesce(s.avg_speed_kmh, f.avg_speed_kmh) AS avg_speed_kmh,
-            coalesce(s.accident_count, f.accident_count)::BIGINT AS accident_count,
+            trunc(coalesce(s.accident_count, f.accident_count))::BIGINT AS accident_count,
             if(s.congestion_level IN ('Low', 'Medium', 'High'),
                 s.congestion_level, f.congestion_level) AS congestion_level,
             if(s.road_condition IN ('Dry', 'Wet', 'Snowy', 'Damaged'),
                 s.road_condition, f.road_condition) AS road_condition,
-            coalesce(s.visibility_m, f.visibility_m)::BIGINT AS visibility_m,
+            trunc(coalesce(s.visibility_m, f.visibility_m))::BIGINT AS visibility_m,
             city
         FROM ({survivors}) s, ({traffic_fills(fills_from or survivors)}) f
     """
@@ -157,7 +157,7 @@ CLEAN_WEATHER = filled_weather(WEATHER_SURVIVORS)
 CLEAN_LEGACY_WEATHER = filled_weather(LEGACY_SURVIVORS)
 
 MERGE_WEATHER_TRAFFIC = query(
-    "SELECT w.* FROM weather w LEFT JOIN traffic t ON w.date_time = t.date_time AND w.city = t.city",
+    "SELECT weather.* FROM weather LEFT JOIN traffic USING (date_time, city)",
     traffic=CLEAN_TRAFFIC,
     weather=CLEAN_WEATHER,
 )

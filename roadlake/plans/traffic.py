@@ -142,7 +142,8 @@ def monthly_measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {name: F.col(name).cast("double") for name in TRAFFIC.measure_names}
     series = ["area", "column_name", "month"]
     counts = (
-        stack(traffic.withColumn("month", month_of(F.col("date_time"))), measures, ["area", "month"])
+        traffic.withColumn("month", month_of(F.col("date_time")))
+        .transform(stack, measures, keep=["area", "month"])
         .dropna(subset="value")
         .groupBy(*series, "value")
         .count()

@@ -7,13 +7,14 @@ from roadlake.feeds import FEEDS, TRAFFIC, WEATHER, Feed
 from roadlake.functions.labels import classify
 from roadlake.functions.numbers import is_integer, is_number, or_zero, to_integer, to_number
 from roadlake.functions.times import parse_timestamp
-from roadlake.operators.cleaning import clean
+from roadlake.operators.cleaning import clean, clean_with
 from roadlake.plans.gold import summarize_weather
+from roadlake.plans.silver import describe_fills, read_fills
 from roadlake.registry import job
 from roadlake.schemas import DOUBLE, LONG
 from roadlake.sources.exact_files import read_files, write_files
-from roadlake.sources.inputs import read_input
-from roadlake.sources.scratch import output_root, store
+from roadlake.sources.inputs import read_feed, read_input
+from roadlake.sources.scratch import materialize, output_root, store
 from roadlake.sources.uploads import (
     current_ids,
     current_uploads,
@@ -79,7 +80,9 @@ def validate_uploads(spark: SparkSession, data_dir: str, root: str | None = None
 
     known_feeds = [(F.col("feed") == feed.name, F.lit(feed.sent_columns)) for feed in FEEDS]
     headers = uploads.select(
-        "upload_id", classify(known_feeds, F.array()).alias("expected"), header_names().alias("sent")
+        "upload_id",
+        classify(known_feeds, F.array()).alias("expected"),
+        header_names().alias("sent"),
     )
     return (
         headers.join(current_ids(uploads).withColumn("current", F.lit(True)), "upload_id", "left")
@@ -143,13 +146,26 @@ def weather_uploads_to_summary(
 ) -> DataFrame:
     """Clean the current weather uploads into a silver table and store their seasonal report."""
     root = output_root(spark, root)
-    lines = uploaded_lines(_uploads(spark, data_dir), WEATHER)
-    raw = lines.select(F.struct("upload_id", "line_no").alias("row_seq"), *WEATHER.sent_columns)
+    raw = _as_raw_table(_uploads(spark, data_dir), WEATHER)
     cleaned = clean(raw, WEATHER).select("row_seq.*", *WEATHER.sent_columns)
     silver = store(cleaned, f"{root}/silver/uploaded_weather")
     return store(summarize_weather(silver), f"{root}/gold/uploaded_weather_summary")
 
 
+@job
+def clean_traffic_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the current traffic uploads with the main feed's fill values, so that both agree."""
+    fills = read_fills(describe_fills(read_feed(spark, data_dir, TRAFFIC), TRAFFIC))
+    raw = _as_raw_table(_uploads(spark, data_dir), TRAFFIC)
+    return clean_with(raw, TRAFFIC, fills).select("row_seq.*", *TRAFFIC.sent_columns)
+
+
+def _as_raw_table(uploads: DataFrame, feed: Feed) -> DataFrame:
+    """Uploaded lines in the form that the cleaner takes, ordered by upload and then by line."""
+    arrival = F.struct("upload_id", "line_no").alias("row_seq")
+    return materialize(uploaded_lines(uploads, feed)).select(arrival, *feed.sent_columns)
+
+
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "csv_uploads")
 

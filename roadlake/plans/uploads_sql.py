@@ -1,7 +1,13 @@
 """The upload jobs in DuckDB SQL."""
 
 from roadlake.plans.gold_sql import seasonal_report
-from roadlake.plans.silver_sql import filled_weather, weather_survivors
+from roadlake.plans.silver_sql import (
+    TRAFFIC_SURVIVORS,
+    filled_traffic,
+    filled_weather,
+    traffic_survivors,
+    weather_survivors,
+)
 from roadlake.plans.sql_parts import integer, number, query, strip, time
 from roadlake.schemas import RAW_TRAFFIC, RAW_WEATHER
 
@@ -56,6 +62,13 @@ def current_lines(feed: str) -> str:
     """
 
 
+def _numbered_lines(feed: str) -> str:
+    return f"""
+        SELECT *, row_number() OVER (ORDER BY upload_id, line_no) AS row_seq
+        FROM ({current_lines(feed)})
+    """
+
+
 LANDED_FILES = f"""
     SELECT feed, file_name, upload_id, strlen(csv_text) AS byte_count, sha256(csv_text) AS digest
     FROM ({_FILES}) WHERE is_current
@@ -121,8 +134,14 @@ UPLOAD_SCHEMAS = query(
 
 UPLOADED_WEATHER_SUMMARY = query(
     seasonal_report(filled_weather(weather_survivors("uploaded"))),
-    uploaded=f"""
-        SELECT *, row_number() OVER (ORDER BY upload_id, line_no) AS row_seq
-        FROM ({current_lines("weather")})
+    uploaded=_numbered_lines("weather"),
+)
+
+CLEAN_TRAFFIC_UPLOADS = query(
+    f"""
+    SELECT upload_id, line_no, kept.* EXCLUDE (row_seq)
+    FROM ({filled_traffic(traffic_survivors("uploaded"), fills_from=TRAFFIC_SURVIVORS)}) kept
+    JOIN uploaded USING (row_seq)
     """,
+    uploaded=_numbered_lines("traffic"),
 )

@@ -9,11 +9,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.feeds import WEATHER, Feed, Label, Measure
+from roadlake.feeds import WEATHER, Feed
 from roadlake.functions.labels import classify
 from roadlake.operators.cleaning import clean
 from roadlake.operators.columns import missing_as_null, numeric_value, present_value, stack
 from roadlake.registry import job
+from roadlake.rules import Label, Measure
 from roadlake.sources.inputs import for_each_feed, read_feed, read_input
 
 VERDICTS = ("missing", "invalid", "below", "above", "passed")

@@ -36,7 +36,8 @@ def hourly_condition(weather: DataFrame) -> DataFrame:
 def hourly_means(weather: DataFrame) -> DataFrame:
     """The number of ``weather_rows`` and the mean of each measure per city and hour."""
     means = [F.avg(name).alias(name) for name in WEATHER.measure_names if name in weather.columns]
-    return with_hour(weather).groupBy(*CITY_HOUR).agg(F.count("*").alias("weather_rows"), *means)
+    hours = with_hour(weather).groupBy(*CITY_HOUR).agg(F.count("*").alias("weather_rows"), *means)
+    return hours.withColumnRenamed("visibility_m", "weather_visibility_m")
 
 
 @job
@@ -99,8 +100,8 @@ def resample_weather_hourly(
     """Hourly temperature and pressure, with short gaps bridged by straight lines."""
     measures = ["temperature_c", "air_pressure_hpa"]
     hours = hourly_means(clean_weather(spark, data_dir, ["city", "date_time", *measures]))
-    following = F.lead(F.struct("hour_start", *measures))
-    hours = hours.withColumn("next", following.over(Window.partitionBy("city").orderBy("hour_start")))
+    timeline = Window.partitionBy("city").orderBy("hour_start")
+    hours = hours.withColumn("next", F.lead(F.struct("hour_start", *measures)).over(timeline))
 
     distance, step = hours_between(F.col("hour_start"), F.col("next.hour_start")), F.col("step")
     bridged = F.when(distance - 1 <= max_gap_hours, distance - 1).otherwise(0)

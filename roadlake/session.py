@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -39,5 +40,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     steps have ended, so nothing is still writing when the caller sees it.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake import schemas
+from roadlake.operators.columns import ensure_columns
 from roadlake.session import concurrently
 from roadlake.sources.csv_tables import read_csv, write_csv
 from roadlake.sources.folders import Folder
@@ -58,8 +59,11 @@ class Lake:
         return Folder(self.spark, self.path(layer, table)).holds("_SUCCESS")
 
     def write(self, layer: str, table: str, rows: DataFrame) -> None:
-        """Replace a table with the declared columns of ``rows``."""
-        declared = rows.select(*LAYERS[layer][table].names)
+        """Replace a table. Absent columns are stored as null; undeclared ones are refused."""
+        schema = LAYERS[layer][table]
+        if undeclared := sorted(set(rows.columns) - set(schema.names)):
+            raise ValueError(f"{layer}/{table} has no place for the columns {undeclared}")
+        declared = ensure_columns(rows, schema)
         if self.file_format == "csv":
             write_csv(declared, self.path(layer, table))
         else:

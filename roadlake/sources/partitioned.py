@@ -56,7 +56,7 @@ class PartitionedTable:
         self._rewrite(partitions, change(stored.select(*self.schema.names)))
 
     def replace_rows(self, stale: Lookup, fresh: DataFrame) -> None:
-        """Drop the rows with the keys in ``stale``, which names their partitions, and add others."""
+        """Swap the rows whose keys and partitions ``stale`` names for the ``fresh`` ones."""
         self.update(stale.rows, lambda old: stale.join_to(old, "left_anti").unionByName(fresh))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:

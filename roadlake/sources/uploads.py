@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.text import empty_as_null
+from roadlake.operators.columns import once
 from roadlake.operators.joins import lookup_join
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
@@ -53,7 +54,7 @@ def data_lines(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     line = F.col("line")
     lines = files.select("*", F.posexplode(F.split("csv_text", r"\r?\n")).alias("_index", "line"))
     split = lines.where((F.col("_index") > 0) & (line != "") & (line != F.col("_header")))
-    split = split.withColumn("fields", _split_fields(line))
+    split = split.withColumn("fields", once(_split_fields(line)))
     return split.select(
         "upload_id",
         *keep,

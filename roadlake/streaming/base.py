@@ -75,10 +75,12 @@ class BatchLog:
     schema: StructType
     partitions: tuple[str, ...] = ()
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of one batch."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add the rows of one batch, and read them back."""
+        folder = f"{self.path}/batch={batch_id}"
         writer = rows.select(*self.schema.names).write.mode("overwrite")
-        writer.parquet(f"{self.path}/batch={batch_id}", partitionBy=list(self.partitions))
+        writer.partitionBy(*self.partitions).parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

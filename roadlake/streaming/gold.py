@@ -1,17 +1,19 @@
 """The combined traffic and weather report, kept current from two live feeds."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
 from roadlake import schemas
 from roadlake.feeds import TRAFFIC, WEATHER, Feed
 from roadlake.functions.times import month_of
-from roadlake.operators.cleaning import Fills, clean_each_row, fill_values, survivors
+from roadlake.operators.cleaning import clean_each_row, survivors
 from roadlake.operators.columns import union_all
 from roadlake.operators.joins import Lookup
+from roadlake.operators.repair import Fills, fill_values
 from roadlake.plans.combined import TRAFFIC_INPUT, WEATHER_INPUT, combine
 from roadlake.plans.weather import with_day
 from roadlake.registry import job
@@ -37,7 +39,10 @@ class CombinedAnalysis(StreamJob):
     def __init__(self, spark: SparkSession, root: str, fills: Mapping[str, Fills]) -> None:
         super().__init__(spark, root)
         dated = {"day": DateType(), "month": DateType()}
-        clean_schemas = {"traffic": schemas.CLEAN_TRAFFIC, "weather": schemas.CLEAN_WEATHER}
+        clean_schemas = {
+            TRAFFIC.name: StructType([schemas.CLEAN_TRAFFIC[name] for name in TRAFFIC_INPUT]),
+            WEATHER.name: StructType([schemas.CLEAN_WEATHER[name] for name in WEATHER_INPUT]),
+        }
         self._fills = fills
         self._silver = {
             name: BatchLog(
@@ -58,7 +63,8 @@ class CombinedAnalysis(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        added = [self._append(batch, batch_id, feed) for feed in (TRAFFIC, WEATHER)]
+        appends = (partial(self._append, batch, batch_id, feed) for feed in (TRAFFIC, WEATHER))
+        added = concurrently(self.spark, *appends)
         days = Lookup(union_all(added).select("month", "day").distinct(), ["day"])
         months = [month for (month,) in days.rows.select("month").distinct().collect()]
         traffic, weather = (
@@ -75,8 +81,7 @@ class CombinedAnalysis(StreamJob):
     def _append(self, batch: DataFrame, batch_id: int, feed: Feed) -> DataFrame:
         rows = with_day(clean_each_row(rows_of(batch, feed), feed, self._fills[feed.name]))
         rows = rows.withColumn("month", month_of(F.col("day")))
-        self._silver[feed.name].append(rows.repartitionByRange("day", "row_seq"), batch_id)
-        return rows
+        return self._silver[feed.name].append(rows.hint("rebalance", "month"), batch_id)
 
 
 @job
@@ -85,10 +90,11 @@ def stream_combined_analysis(
 ) -> DataFrame:
     """Stream both feeds into the combined report, with fill values fixed beforehand."""
     traffic, weather = read_feed(spark, data_dir, TRAFFIC), read_feed(spark, data_dir, WEATHER)
+    reported = ["area", "vehicle_count", "avg_speed_kmh", "accident_count"]
     traffic_fills, weather_fills = concurrently(
         spark,
-        lambda: fill_values(survivors(traffic, TRAFFIC, TRAFFIC_INPUT), TRAFFIC),
-        lambda: fill_values(survivors(weather, WEATHER, WEATHER_INPUT), WEATHER),
+        lambda: fill_values(survivors(traffic, TRAFFIC, reported), TRAFFIC.rules),
+        lambda: fill_values(survivors(weather, WEATHER, ["temperature_c"]), WEATHER.rules),
     )
     fills = {TRAFFIC.name: traffic_fills, WEATHER.name: weather_fills}
     return replay(CombinedAnalysis(spark, output_root(spark, root), fills), traffic, weather)

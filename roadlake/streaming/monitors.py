@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from roadlake.feeds import AREAS, TRAFFIC, Label
+from roadlake.feeds import AREAS, TRAFFIC
 from roadlake.functions.labels import UNKNOWN
 from roadlake.functions.numbers import or_zero
 from roadlake.functions.times import month_of, seconds_between, time_bucket
@@ -14,6 +14,7 @@ from roadlake.operators.cleaning import clean_each_row
 from roadlake.operators.sequences import mark_runs
 from roadlake.plans.weather import with_hour
 from roadlake.registry import job
+from roadlake.rules import Label
 from roadlake.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from roadlake.sources.inputs import read_feed
 from roadlake.sources.partitioned import PartitionedTable
@@ -22,21 +23,24 @@ from roadlake.streaming.base import StreamJob
 from roadlake.streaming.replay import replay
 
 _STANDARD_AREAS = replace(TRAFFIC, labels=(Label("area", AREAS, respell=True, default=UNKNOWN),))
-_ANY_AREA = replace(TRAFFIC, labels=(Label("area", respell=True, default=UNKNOWN),))
+_ANY_AREA = replace(
+    TRAFFIC, labels=(Label("area", respell=True, default=UNKNOWN), Label("congestion_level"))
+)
 
 
 class _RunningSummary(StreamJob):
     """A streaming aggregate whose changed rows are upserted into a gold table."""
 
-    table_name: str
+    name: str
     schema: StructType
     keys: tuple[str, ...]
     partition: str
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        path = f"{root}/gold/{self.table_name}"
-        self.table = PartitionedTable(spark, path, self.schema, self.partition, small_partitions=True)
+        self.table = PartitionedTable(
+            spark, f"{root}/gold/{self.name}", self.schema, self.partition, small_partitions=True
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, self.keys)
@@ -48,7 +52,7 @@ class _RunningSummary(StreamJob):
 class HourlyTraffic(_RunningSummary):
     """Totals per hour and standard area; a late reading updates its own past hour."""
 
-    table_name = "hourly_traffic"
+    name = "hourly_traffic"
     schema = schema_of(
         hour_start=TIME,
         area=TEXT,
@@ -78,7 +82,7 @@ class HourlyTraffic(_RunningSummary):
 class LatestAreaState(_RunningSummary):
     """The newest reading of every area by its own time, so late rows cannot set it back."""
 
-    table_name = "latest_area_state"
+    name = "latest_area_state"
     schema = schema_of(
         area=TEXT,
         readings=LONG,
@@ -112,7 +116,7 @@ class SlowdownIncidents(_RunningSummary):
     reading. A late report that joins two incidents only changes its own slot.
     """
 
-    table_name = "slowdown_slots"
+    name = "slowdown_slots"
     schema = schema_of(
         area=TEXT,
         slot=LONG,

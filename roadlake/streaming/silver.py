@@ -1,48 +1,19 @@
 """Live deduplication and cleaning."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from roadlake.feeds import TRAFFIC, WEATHER, Feed
-from roadlake.operators.cleaning import Fills, clean_each_row, fill_values, survivors
-from roadlake.operators.columns import present_value, union_all
+from roadlake.feeds import TRAFFIC, WEATHER
+from roadlake.operators.cleaning import clean_each_row, survivors
+from roadlake.operators.repair import Fills, fill_values
 from roadlake.registry import job
-from roadlake.schemas import CLEAN_WEATHER, DOUBLE
+from roadlake.schemas import CLEAN_WEATHER
 from roadlake.sources.inputs import read_feed, read_input
 from roadlake.sources.scratch import output_root
 from roadlake.streaming.base import BatchLog, StreamJob
+from roadlake.streaming.dedup import first_copies, rows_as_sent, rows_of
 from roadlake.streaming.replay import replay
 
 
-def first_copies(*streams: tuple[Feed, DataFrame]) -> DataFrame:
-    """The first copy of every reading, once, unchanged in a struct named after its feed.
-
-    ``dropDuplicates`` would keep an arbitrary copy of those in one batch. This aggregates
-    instead, which also combines a flood of copies before the shuffle, and passes a reading on
-    only in the batch in which it was first seen.
-    """
-    keyed = union_all(
-        stream.select(
-            _fingerprint(stream, feed).alias("reading"),
-            "row_seq",
-            F.current_timestamp().alias("batch_time"),
-            F.struct("*").alias(feed.name),
-        )
-        for feed, stream in streams
-    )
-    names = [feed.name for feed, _ in streams]
-    readings = keyed.groupBy("reading").agg(
-        *(F.min_by(name, "row_seq").alias(name) for name in names),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-    return readings.where("is_new").select(*names)
-
-
-def rows_of(batch: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's raw rows in the output of ``first_copies``."""
-    return batch.dropna(subset=feed.name).select(f"{feed.name}.*")
-
-
 class DistinctTraffic(StreamJob):
     """Appends each raw traffic reading once, however late its copies come."""
 
@@ -53,7 +24,7 @@ class DistinctTraffic(StreamJob):
         self._table = BatchLog(spark, f"{root}/bronze/distinct_traffic", TRAFFIC.schema)
 
     def changes(self, traffic: DataFrame) -> DataFrame:
-        return rows_of(first_copies((TRAFFIC, traffic)), TRAFFIC)
+        return rows_as_sent(first_copies((TRAFFIC, traffic)), TRAFFIC)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._table.append(batch, batch_id)
@@ -73,11 +44,10 @@ class CleanWeather(StreamJob):
         self._table = BatchLog(spark, f"{root}/silver/live_weather", CLEAN_WEATHER)
 
     def changes(self, weather: DataFrame) -> DataFrame:
-        distinct = rows_of(first_copies((WEATHER, weather)), WEATHER)
-        return clean_each_row(distinct, WEATHER, self._fills)
+        return rows_of(first_copies((WEATHER, weather)), WEATHER)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append(batch, batch_id)
+        self._table.append(clean_each_row(batch, WEATHER, self._fills), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -94,18 +64,6 @@ def stream_dedup_traffic(spark: SparkSession, data_dir: str, root: str | None =
 def stream_clean_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream raw weather into silver, filling gaps with the medians of the old export."""
     legacy = read_input(spark, data_dir, "legacy_weather")
-    fills = fill_values(survivors(legacy, WEATHER, WEATHER.measure_names), WEATHER)
+    fills = fill_values(survivors(legacy, WEATHER, WEATHER.measure_names), WEATHER.rules)
     cleaner = CleanWeather(spark, output_root(spark, root), fills)
     return replay(cleaner, read_feed(spark, data_dir, WEATHER))
-
-
-def _fingerprint(stream: DataFrame, feed: Feed) -> Column:
-    """A SHA-256 of the values that make a reading, as a state key of fixed size."""
-
-    def comparable(name: str) -> Column:
-        value = present_value(stream, name)
-        # Adding zero turns -0.0 into 0.0, which it equals but is not written like.
-        return (value + 0.0 if stream.schema[name].dataType == DOUBLE else value).alias(name)
-
-    values = map(comparable, stream.drop("row_seq", feed.id_column).columns)
-    return F.unhex(F.sha2(F.concat(F.lit(feed.name), F.to_json(F.struct(*values))), 256))

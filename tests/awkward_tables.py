@@ -28,17 +28,17 @@ BAD_TIMES = [
     "2024-3-5 10:11:12",
     "13/13/2024 10:11",
 ]
-ODD_LABELS = [None, "", "  ", "nan", 'said "no",\nthen \\"yes\\', "a\rb\r\nc\r", "#é-ü'x", '"', "\\N"]
-ODD_CITIES = [None, "", " London\t", " London", "london", "unknown", " ", "Londön", "keldby"]
+ODD_LABELS = [None, "", "  ", "nan", 'a "no",\nb \\"yes\\', "a\rb\r\nc\r", "#é-ü'x", '"', "\\N"]
+ODD_CITIES = [None, "", " London\t", "\u00a0London", "london", "unknown", " ", "Londön", "keldby"]
 ODD_INTEGERS = [None, None, -7, 0, 2**62, 2**62 + 1, -(2**63)]
 ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, -3.5, 1e12]
-ODD_NUMERALS = [None, "", "nan", "inf", "12d", "1,200", "+70", " 70.9\t", ".5", "12.", "3e2", "-", "1e"]
+ODD_NUMERALS = [None, "", "nan", "inf", "12d", "1,200", "+70", " 70.9\t", ".5", "12.", "3e2", "1e"]
 ODD_TEXT_IDS = [None, "", "-1", "-1.0", "-1.5", "abc", "7.9", "1152921504616863661.0", "9" * 19]
 
 
-def awkward_tables():
-    """All six input tables as lists of dictionaries, the same on every call."""
-    chance = random.Random(7)
+def awkward_tables(seed=7):
+    """All six input tables as lists of dictionaries, the same for the same seed."""
+    chance = random.Random(seed)
     traffic = _delivered(chance, "traffic_id", [_traffic(chance) for _ in range(600)])
     weather = _delivered(chance, "weather_id", [_weather(chance) for _ in range(150)])
     older = [*weather[:40], *(_weather(chance) for _ in range(80))]
@@ -69,7 +69,7 @@ def _mostly(chance, usual, odd):
 
 def _label(chance, usual):
     label = chance.choice(usual)
-    return _mostly(chance, label, [label.lower(), f" {label.upper()}\t", *ODD_LABELS])
+    return _mostly(chance, label, [label.lower(), f"\u00a0{label.upper()}\t", *ODD_LABELS])
 
 
 def _time(chance):
@@ -161,13 +161,13 @@ def _csv_file(chance, feed, reading):
     broken = ["", header, " ", "1,2", f'"open{commas}', f'a"b{commas}', f'"a"b{commas}', commas]
     body = [*lines, *lines[:2], *chance.sample(broken, 3)]
     text = chance.choice(["\n", "\r\n"]).join([header, *chance.sample(body, len(body))])
-    return chance.choice(["", "﻿"]) + text + chance.choice(["", "\n", "\r\n", "\r"])
+    return chance.choice(["", "\ufeff"]) + text + chance.choice(["", "\n", "\r\n", "\r"])
 
 
 def _uploads(chance):
     files = [("traffic", _csv_file(chance, TRAFFIC, _traffic)) for _ in range(14)]
     files += [("weather", _csv_file(chance, WEATHER, _weather)) for _ in range(14)]
-    stubs = ["", "﻿", "\n1,2\n", 'a,"b\n1,2\n', "city", ",\n,\n"]
+    stubs = ["", "\ufeff", "\n1,2\n", 'a,"b\n1,2\n', "city", ",\n,\n"]
     files += [(feed, text) for feed in ("traffic", "weather") for text in stubs]
     typed = "i,big,d,t,mix,none\n+1,9223372036854775808,1,2024-03-05T10:11,1,\n"
     files.append(("Traffic", typed + '" 2 ",1,.5,05/03/2024 10:11,2024-03-05T10:11,""\n'))

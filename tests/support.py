@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType
 
+from roadlake.plans.sql_parts import MEASURES, measure_values
 from roadlake.schemas import DOUBLE, LONG, RAW_TRAFFIC, RAW_WEATHER, TEXT, TIME, schema_of
 
 LEGACY_COLUMNS = [name for name in RAW_WEATHER.names[1:] if name != "air_pressure_hpa"]
@@ -72,6 +73,16 @@ def run_sql(sql, data_dir):
         return connection.execute(sql).to_arrow_table()
 
 
+def finite_values(data_dir):
+    """The sorted finite numbers of each raw measure, by feed and column."""
+    values = {(feed, name): [] for feed, names in MEASURES.items() for name in names}
+    for feed in MEASURES:
+        sql = f"FROM ({measure_values(feed)}) WHERE value IS NOT NULL ORDER BY value"
+        for cell in run_sql(sql, data_dir).to_pylist():
+            values[feed, cell["column_name"]].append(cell["value"])
+    return values
+
+
 def assert_matches_sql(result, sql, data_dir):
     """The DataFrame has the columns, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
