@@ -1,11 +1,10 @@
 """Finding readings whose values are each within bounds but do not fit together.
 
 Each check compares one value with those of all readings in the same circumstances. Its surprise
-is the logarithm of how much rarer the value is there than the commonest one: 0 for a typical
-value, about 7 for one that is a thousand times rarer.
+is the logarithm of how much rarer the value is there than the most typical one: 0 for that one,
+about 7 for a value that is a thousand times rarer.
 """
 
-from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,11 +18,13 @@ from roadlake.feeds import (
     WEATHER,
     WEATHER_CONDITIONS,
 )
-from roadlake.functions.labels import or_unknown, repair_label
+from roadlake.functions.labels import classify, repair_label
+from roadlake.functions.numbers import or_zero
 from roadlake.functions.times import is_weekend
 from roadlake.models.features import band
 from roadlake.operators.cleaning import survivors
 from roadlake.operators.joins import Lookup
+from roadlake.operators.quantiles import exact_quantiles
 from roadlake.plans.enrichment import CONDITION_INPUT, add_hourly_weather
 from roadlake.plans.silver import clean_weather
 from roadlake.registry import job
@@ -31,19 +32,14 @@ from roadlake.session import concurrently
 from roadlake.sources.inputs import read_feed
 from roadlake.sources.scratch import materialize
 
-# Each check's judged trait and the traits that are its circumstances.
-CHECKS = {
-    "speed_for_volume": ("speed", ["volume", "road"]),
-    "volume_for_time": ("volume", ["place", "weekend", "hour"]),
-    "congestion_for_flow": ("congestion", ["volume", "speed"]),
-    "accidents_for_volume": ("accidents", ["volume", "road"]),
-    "road_for_weather": ("road", ["sky"]),
-    "visibility_for_weather": ("visibility", ["haze"]),
-}
-
-# A reading is flagged if one of its values is some 150 times rarer than the commonest.
+# A reading is flagged if one of its values is some 150 times rarer than the most typical.
 _FLAG_SURPRISE = 5.0
 
+# Logarithms of measures are taken to follow Student's t, which allows for occasional far values.
+_DEGREES_OF_FREEDOM = 8
+_QUARTILE_SPAN = 1.41
+_MIN_SPREAD = 0.15
+
 
 @job
 def implausible_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,60 +56,76 @@ def implausible_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: survivors(raw, TRAFFIC, columns, keep_raw=TRAFFIC.measure_names),
         lambda: clean_weather(spark, data_dir, [*CONDITION_INPUT, "visibility_m"]),
     )
-    traits = _traits(add_hourly_weather(traffic, weather))
-    ranked = [F.struct(F.col(name).alias("surprise"), F.lit(name).alias("name")) for name in CHECKS]
-    return (
-        add_surprises(materialize(traits), CHECKS)
-        .withColumn("worst", F.greatest(*ranked))
-        .select(
-            "row_seq",
-            "date_time",
-            sum(map(F.col, CHECKS), F.lit(0.0)).alias("score"),
-            F.when(F.col("worst.surprise") > 0, F.col("worst.name")).alias("main_reason"),
-            (F.col("worst.surprise") > _FLAG_SURPRISE).alias("implausible"),
-            *CHECKS,
-        )
+    rows = materialize(_traits(add_hourly_weather(traffic, weather)))
+    checks = {
+        "speed_for_volume": partial(_by_distance, rows, "speed", ["volume_band", "road"]),
+        "volume_for_time": partial(_by_distance, rows, "volume", ["place", "weekend", "hour"]),
+        "congestion_for_flow": partial(_by_rarity, rows, "level", ["volume_band", "speed_band"]),
+        "accidents_for_volume": partial(_by_rarity, rows, "accident_band", ["volume_band", "road"]),
+        "road_for_weather": partial(_by_rarity, rows, "road", ["sky"]),
+        "visibility_for_weather": partial(_by_rarity, rows, "visibility_band", ["haze_band"]),
+    }
+    for name, (norms, surprise) in zip(checks, concurrently(spark, *checks.values())):
+        rows = norms.join_to(rows).select(*rows.columns, or_zero(surprise).alias(name))
+
+    worst = F.col("worst")
+    reason = classify([(worst == 0, None), *((F.col(name) == worst, name) for name in checks)])
+    return rows.withColumn("worst", F.greatest(*checks)).select(
+        "row_seq",
+        "date_time",
+        sum(map(F.col, checks), F.lit(0.0)).alias("score"),
+        reason.alias("main_reason"),
+        (worst > _FLAG_SURPRISE).alias("implausible"),
+        *checks,
     )
 
 
-def add_surprises(rows: DataFrame, checks: Mapping[str, tuple[str, Sequence[str]]]) -> DataFrame:
-    """Add the surprise of each check; it is 0 where one of the check's traits is null."""
+def _by_rarity(rows: DataFrame, trait: str, circumstances: list[str]) -> tuple[Lookup, Column]:
+    """For a trait with few values: a table to join, and the surprise by how often each occurs."""
+    keys = [*circumstances, trait]
+    counts = rows.dropna(subset=keys).groupBy(*keys).count()
+    norms = counts.withColumn("most", F.max("count").over(Window.partitionBy(*circumstances)))
+    return Lookup(norms, keys), F.log((F.col("most") + 1) / (F.col("count") + 1))
 
-    def surprises(name: str) -> Lookup:
-        trait, circumstances = checks[name]
-        keys = [*circumstances, trait]
-        commonest = F.max("count").over(Window.partitionBy(*circumstances))
-        surprise = F.log((commonest + 1) / (F.col("count") + 1)).alias(name)
-        return Lookup(rows.dropna(subset=keys).groupBy(*keys).count().select(*keys, surprise), keys)
 
-    tables = concurrently(rows.sparkSession, *(partial(surprises, name) for name in checks))
-    for table in tables:
-        rows = table.join_to(rows)
-    return rows.fillna(0.0, list(checks))
+def _by_distance(rows: DataFrame, measure: str, circumstances: list[str]) -> tuple[Lookup, Column]:
+    """For a measure: a table to join, and the surprise by its ratio to the usual value."""
+    fractions = {"lower": 0.25, "middle": 0.5, "upper": 0.75}
+    spread = F.greatest((F.log1p("upper") - F.log1p("lower")) / _QUARTILE_SPAN, F.lit(_MIN_SPREAD))
+    norms = (
+        rows.dropna(subset=circumstances)
+        .transform(exact_quantiles, circumstances, measure, fractions)
+        .select(*circumstances, F.log1p("middle").alias("usual"), spread.alias("spread"))
+    )
+    offset = (F.log1p(measure) - F.col("usual")) / F.col("spread")
+    surprise = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(F.pow(offset, 2) / _DEGREES_OF_FREEDOM)
+    return Lookup(norms, circumstances), surprise
 
 
 def _traits(readings: DataFrame) -> DataFrame:
-    """Describe each reading by traits with few values each, null where a value is invalid."""
+    """What the checks look at in each reading; null where a value is missing or invalid."""
 
-    def sent(name: str, bands: int) -> Column:
+    def sent(name: str) -> Column:
         value, measure = F.col(f"raw_{name}"), TRAFFIC.measure(name)
-        return band(F.when(value.between(measure.low, measure.high), value), measure, bands)
+        return F.when(value.between(measure.low, measure.high), value)
 
-    def valid(name: str, allowed: Sequence[str]) -> Column:
-        return repair_label(F.col(name), allowed, None)
+    def banded(name: str, bands: int) -> Column:
+        return band(sent(name), TRAFFIC.measure(name), bands)
 
     return readings.select(
         "row_seq",
         "date_time",
         is_weekend(F.col("date_time")).alias("weekend"),
         F.hour("date_time").alias("hour"),
-        or_unknown(valid("area", AREAS)).alias("place"),
-        sent("vehicle_count", 16).alias("volume"),
-        sent("avg_speed_kmh", 16).alias("speed"),
-        sent("accident_count", 3).alias("accidents"),
-        sent("visibility_m", 8).alias("visibility"),
-        valid("congestion_level", CONGESTION_LEVELS).alias("congestion"),
-        valid("road_condition", ROAD_CONDITIONS).alias("road"),
-        valid("weather_condition", WEATHER_CONDITIONS).alias("sky"),
-        band(F.col("weather_visibility_m"), WEATHER.measure("visibility_m"), 24).alias("haze"),
+        repair_label(F.col("area"), AREAS, None).alias("place"),
+        sent("vehicle_count").alias("volume"),
+        sent("avg_speed_kmh").alias("speed"),
+        banded("vehicle_count", 16).alias("volume_band"),
+        banded("avg_speed_kmh", 16).alias("speed_band"),
+        banded("accident_count", 3).alias("accident_band"),
+        banded("visibility_m", 8).alias("visibility_band"),
+        repair_label(F.col("congestion_level"), CONGESTION_LEVELS, None).alias("level"),
+        repair_label(F.col("road_condition"), ROAD_CONDITIONS, None).alias("road"),
+        repair_label(F.col("weather_condition"), WEATHER_CONDITIONS, None).alias("sky"),
+        band(F.col("weather_visibility_m"), WEATHER.measure("visibility_m"), 24).alias("haze_band"),
     )

@@ -30,13 +30,16 @@ def first_copies(*streams: tuple[Feed, DataFrame]) -> DataFrame:
         )
         for feed, stream in streams
     )
-    readings = keyed.groupBy(*(feed.name for feed, _ in streams)).agg(
+    # While a feed has sent nothing, Spark plans without it. One struct of a fixed type keeps
+    # the key the same then.
+    feeds = keyed.select(*(feed.name for feed, _ in streams)).schema
+    readings = keyed.groupBy(F.struct(*feeds.names).cast(feeds.toNullable()).alias("values")).agg(
         F.min("row_seq").alias("row_seq"),
         F.min_by("sent_id", "row_seq").alias("sent_id"),
         F.min_by("variants", "row_seq").alias("variants"),
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
     )
-    return readings.where("is_new")
+    return readings.where("is_new").select("values.*", "row_seq", "sent_id", "variants")
 
 
 def rows_of(readings: DataFrame, feed: Feed) -> DataFrame:
