@@ -10,6 +10,8 @@ from roadlake.functions.numbers import or_zero
 from roadlake.functions.times import seconds_between
 from roadlake.session import shuffle_partitions
 
+_SAMPLES_PER_RANGE = 100
+
 
 def earlier_max(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Add the greatest ``value`` of all rows earlier in ``order``; null for the first row.
@@ -68,13 +70,24 @@ def mark_runs(
     )
 
 
+def range_cuts(rows: DataFrame, order: str, count: int) -> list[float]:
+    """Rising values that cut a numeric column into ranges with about equally many rows.
+
+    Like Spark's own range partitioning, it goes by a sample. The cuts only balance the work.
+    """
+    if count < 2:
+        return []
+    share = min(1.0, _SAMPLES_PER_RANGE * count / max(rows.count(), 1))
+    sample = rows.select(order).sample(share, seed=0)
+    return sample.approxQuantile(order, [i / count for i in range(1, count)], 0.05 / count)
+
+
 def _before(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _with_ranges(rows: DataFrame, order: str) -> DataFrame:
-    """Number ranges of a numeric column that hold about equally many rows, a few per task."""
-    count = 4 * shuffle_partitions(rows.sparkSession)
-    cuts = rows.approxQuantile(order, [i / count for i in range(1, count)], 0.25 / count)
-    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
+    """Number the ranges of a numeric column, a few for each task of a shuffle."""
+    cuts = range_cuts(rows, order, 4 * shuffle_partitions(rows.sparkSession))
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     return Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)

@@ -6,6 +6,7 @@ from pyspark.sql.types import DateType
 
 from roadlake.feeds import TRAFFIC
 from roadlake.functions.labels import classify
+from roadlake.functions.times import time_bucket
 from roadlake.operators.cleaning import reading_time, survivors
 from roadlake.operators.columns import union_all
 from roadlake.operators.joins import Lookup
@@ -22,25 +23,37 @@ from roadlake.sources.scratch import output_root
 
 
 class Revision:
-    """Raw traffic together with corrections to it.
+    """Corrections to raw traffic, and the calendar periods of a ``unit`` that they touch.
 
-    Copies of a reading share its time. So which rows survive cleaning can change only at the
-    times that a corrected row had before or has after, and only those need cleaning again.
+    Copies of a reading share its time. So which rows survive cleaning can change only in the
+    periods that a corrected row leaves or enters, and only those need cleaning again.
     """
 
-    def __init__(self, raw: DataFrame, corrections: DataFrame) -> None:
-        self._raw = raw
+    def __init__(self, raw: DataFrame, corrections: DataFrame, unit: str) -> None:
+        self._raw, self._unit = raw, unit
         self._named = Lookup(latest_corrections(corrections), ["row_seq"])
         self._new_rows = self._named.rows.where(~F.col("withdrawn")).select(*raw.columns)
+        old_rows = self._named.join_to(raw.select("row_seq", "date_time"), "left_semi")
+        period = time_bucket(reading_time(TRAFFIC), unit).alias("period")
+        periods = union_all([old_rows, self._new_rows]).select(period).distinct().dropna()
+        self.periods = Lookup(periods, ["period"])
+
+    def touched(self, readings: DataFrame) -> DataFrame:
+        """The clean readings in the touched periods."""
+        return self._by_period(readings, F.col("date_time"), "left_semi")
+
+    def untouched(self, readings: DataFrame) -> DataFrame:
+        """The clean readings in all other periods."""
+        return self._by_period(readings, F.col("date_time"), "left_anti")
 
     def corrected(self) -> DataFrame:
-        """The raw table with the corrections applied."""
-        return union_all([self._named.join_to(self._raw, "left_anti"), self._new_rows])
+        """The raw rows of the touched periods, after the corrections."""
+        rows = self._by_period(self._raw, reading_time(TRAFFIC), "left_semi")
+        return union_all([self._named.join_to(rows, "left_anti"), self._new_rows])
 
-    def touched_times(self) -> DataFrame:
-        """The valid ``date_time`` of the old and of the new version of every corrected row."""
-        versions = union_all([self._named.join_to(self._raw, "left_semi"), self._new_rows])
-        return versions.select(reading_time(TRAFFIC).alias("date_time")).dropna()
+    def _by_period(self, rows: DataFrame, time: Column, how: str) -> DataFrame:
+        dated = rows.withColumn("period", time_bucket(time, self._unit))
+        return self.periods.join_to(dated, how).drop("period")
 
 
 def traffic_table(spark: SparkSession, root: str) -> CorrectableTable:
@@ -68,20 +81,17 @@ def apply_traffic_corrections(
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean traffic rows that the corrections add, remove or change, directly or not.
 
-    Rows at untouched times can change only through a new median or commonest label, which shows
-    by filling them both ways. Only the rows at touched times are joined.
+    Rows in untouched hours can change only through a new median or commonest label, which shows
+    by filling them both ways. Only the rows in touched hours are joined.
     """
     raw = read_feed(spark, data_dir, TRAFFIC)
 
-    def clean_touched() -> tuple[Lookup, DataFrame]:
-        revision = Revision(raw, read_corrections(spark, data_dir))
-        times = Lookup(revision.touched_times().distinct().toDF("time"), ["time"])
-        rows = _among(revision.corrected(), times, reading_time(TRAFFIC))
-        return times, survivors(rows, TRAFFIC)
+    def clean_touched() -> tuple[Revision, DataFrame]:
+        revision = Revision(raw, read_corrections(spark, data_dir), "hour")
+        return revision, survivors(revision.corrected(), TRAFFIC)
 
-    before, (touched, new) = concurrently(spark, lambda: survivors(raw, TRAFFIC), clean_touched)
-    old = _among(before, touched, F.col("date_time"))
-    kept = _among(before, touched, F.col("date_time"), how="left_anti")
+    before, (revision, new) = concurrently(spark, lambda: survivors(raw, TRAFFIC), clean_touched)
+    old, kept = revision.touched(before), revision.untouched(before)
     old_fills, new_fills = concurrently(
         spark,
         lambda: fill_values(before, TRAFFIC.rules),
@@ -109,12 +119,10 @@ def daily_report_table(spark: SparkSession, root: str) -> PartitionedTable:
 def revise_report(
     report: PartitionedTable, revision: Revision, weather: DataFrame, fills: Fills
 ) -> None:
-    """Recompute the days that a revision touches, filling gaps as the stored report did."""
-    day = F.col("date_time").cast("date")
-    days = Lookup(revision.touched_times().select(day.alias("day")).distinct(), ["day"])
-    raw = _among(revision.corrected(), days, reading_time(TRAFFIC).cast("date"))
-    traffic = fill(survivors(raw, TRAFFIC, TRAFFIC_INPUT), TRAFFIC.rules, fills)
-    report.replace(days.rows, _by_day(combine(traffic, _among(weather, days, day))))
+    """Recompute the days that a revision by day touches, filling gaps as the stored report did."""
+    traffic = fill(survivors(revision.corrected(), TRAFFIC, TRAFFIC_INPUT), TRAFFIC.rules, fills)
+    days = revision.periods.rows.select(F.col("period").cast("date").alias("day"))
+    report.replace(days, _by_day(combine(traffic, revision.touched(weather))))
 
 
 @job
@@ -127,7 +135,7 @@ def refresh_gold_incrementally(
         spark,
         lambda: survivors(raw, TRAFFIC, TRAFFIC_INPUT),
         lambda: clean_weather(spark, data_dir, WEATHER_INPUT),
-        lambda: Revision(raw, read_corrections(spark, data_dir)),
+        lambda: Revision(raw, read_corrections(spark, data_dir), "day"),
     )
     fills = fill_values(traffic, TRAFFIC.rules)
     report = daily_report_table(spark, output_root(spark, root))
@@ -136,12 +144,6 @@ def refresh_gold_incrementally(
     return report.read().drop("day")
 
 
-def _among(rows: DataFrame, wanted: Lookup, key: Column, how: str = "left_semi") -> DataFrame:
-    """The rows whose ``key`` is in a one-column lookup or, with ``left_anti``, is not."""
-    (name,) = wanted.keys
-    return wanted.join_to(rows.withColumn(name, key), how).drop(name)
-
-
 def _by_day(report: DataFrame) -> DataFrame:
     return report.withColumn("day", F.col("analysis_day").cast("date"))
 

@@ -11,6 +11,7 @@ from roadlake.operators.columns import numeric_value, present_value, stack, unio
 from roadlake.plans.silver import clean_traffic
 from roadlake.plans.weather import with_day
 from roadlake.registry import job
+from roadlake.session import shuffle_partitions
 from roadlake.sources.inputs import for_each_feed, read_feed
 from roadlake.sources.scratch import materialize, output_root, store
 
@@ -24,7 +25,7 @@ def estimate_quantiles(raw: DataFrame, feed: Feed) -> DataFrame:
     """The count and estimated quantiles of the finite values of each measure, in one scan."""
     names, fractions = feed.measure_names, [percent / 100 for percent in RANK_PERCENTS]
     numbers = raw.select(*(finite(numeric_value(raw, name)).alias(name) for name in names))
-    summaries = numbers.agg(
+    summaries = _in_few_tasks(numbers).agg(
         *(
             F.struct(
                 F.count(name).alias("value_count"),
@@ -75,7 +76,7 @@ def frequent_values(rows: DataFrame, columns: list[str], min_share: float) -> Da
     A second counts only these candidates, so no shuffle grows with the distinct values.
     """
     hashes = rows.select(*(F.xxhash64(name).alias(name) for name in columns))
-    candidates = materialize(hashes.freqItems(columns, min_share / 2).toDF(*columns))
+    candidates = materialize(_in_few_tasks(hashes).freqItems(columns, min_share / 2).toDF(*columns))
 
     def candidate_counts(name: str) -> DataFrame:
         wanted = F.broadcast(candidates.select(F.explode(name).alias("candidate")))
@@ -99,3 +100,9 @@ def approx_frequent_values(
     raw = read_feed(spark, data_dir, TRAFFIC)
     frequent = frequent_values(raw, ["traffic_id", "date_time"], min_share)
     return frequent.withColumnRenamed("count", "estimate")
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Every task sends its summary to one that merges all, so tie their number to the cluster."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

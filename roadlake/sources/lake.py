@@ -55,8 +55,10 @@ class Lake:
         return f"{self.root}/{layer}/{table}"
 
     def holds(self, layer: str, table: str) -> bool:
-        """Whether a table is wholly stored."""
-        return Folder(self.spark, self.path(layer, table)).holds("_SUCCESS")
+        """Whether a table is wholly stored, and its layer was not left half rewritten."""
+        folder = Folder(self.spark, f"{self.root}/{layer}")
+        mixed = folder.holds("_status") and folder.read_note("_status") != "complete"
+        return not mixed and folder.holds(f"{table}/_SUCCESS")
 
     def write(self, layer: str, table: str, rows: DataFrame) -> None:
         """Replace a table. Absent columns are stored as null; undeclared ones are refused."""
@@ -70,8 +72,14 @@ class Lake:
             declared.write.mode("overwrite").parquet(self.path(layer, table))
 
     def write_all(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables of a layer side by side; any failure is raised."""
+        """Replace several tables of a layer side by side.
+
+        If one write fails, the layer stays unreadable, so that old and new tables never meet.
+        """
+        folder = Folder(self.spark, f"{self.root}/{layer}")
+        folder.write_note("_status", "writing")
         concurrently(self.spark, *(partial(self.write, layer, *item) for item in tables.items()))
+        folder.write_note("_status", "complete")
 
     def read(self, layer: str, table: str) -> DataFrame:
         """Read a table with its declared schema, refusing the leftovers of a failed write."""

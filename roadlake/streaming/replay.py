@@ -5,6 +5,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlake.operators.sequences import range_cuts
 from roadlake.sources.folders import Folder
 from roadlake.streaming.base import StreamJob
 
@@ -35,9 +36,7 @@ class Inbox:
         self._table = table
         self._folder = Folder(table.sparkSession, path)
         if not self._folder.holds("_cuts.json"):
-            shares = [delivery / deliveries for delivery in range(1, deliveries)]
-            cuts = table.approxQuantile(order, shares, 0.01) if shares else []
-            self._folder.write_note("_cuts.json", json.dumps(cuts))
+            self._folder.write_note("_cuts.json", json.dumps(range_cuts(table, order, deliveries)))
         cuts = json.loads(self._folder.read_note("_cuts.json"))
         self._delivery = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
 

@@ -25,7 +25,7 @@ def check(spark):
 
 
 def test_strip_takes_all_outer_white_space(check):
-    cases = {" \t a b\r\n　": "a b", "  ": "", "​x": "​x", None: None}
+    cases = {"\u00a0\t a b\r\n\u3000": "a b", "  ": "", "\u200bx": "\u200bx", None: None}
     check(strip, "string", cases)
 
 
@@ -41,7 +41,7 @@ def test_respell_does_not_depend_on_its_shortcut(check, common):
 
 
 def test_to_number_takes_only_plain_numerals(check):
-    numbers = {"+7": 7, "12.": 12, ".5": 0.5, "3e2": 300, " -1.5E-1\t": -0.15}
+    numbers = {"+7": 7, "12.": 12, ".5": 0.5, "3e2": 300, "\u00a0-1.5E-1\t": -0.15}
     junk = ["nan", "inf", "Infinity", "12d", "7f", "1,200", "0x10", "٣", ".", "e5", "1e", "", None]
     check(to_number, "string", numbers | dict.fromkeys(junk) | {"1e999": math.inf})
 

@@ -1,4 +1,5 @@
 import hashlib
+import random
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -35,6 +36,17 @@ def data_files(folder):
     return {path.name for path in Path(folder).glob("*.parquet")}
 
 
+def test_csv_gives_back_any_text(spark, tmp_path):
+    # Made-up jumbles of the characters that CSV readers and writers treat specially.
+    pieces = [*'",\\\n\r\t #\'a\0\x1a\x85\u2028\ufeff\uffff🚦', '""', "\r\n", "null", "a,b"]
+    chance = random.Random(5)
+    texts = [*pieces, *("".join(chance.choices(pieces, k=n % 4 + 2)) for n in range(5000))]
+    rows = [(n, text, texts[-n]) for n, text in enumerate(texts)]
+    table = small_table(spark, rows, "n int, a string, b string")
+    write_csv(table, str(tmp_path / "t"))
+    assert sorted(read_csv(spark, str(tmp_path / "t"), table.schema).collect()) == rows
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     rows = [(2**40, 1.5, ' a,"b"\nc ')]
     write_csv(small_table(spark, rows, "n bigint, x double, t string"), str(tmp_path / "t"))
@@ -74,6 +86,7 @@ def test_a_failed_stage_is_named_and_stops_the_refresh(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["bronze"]
     with pytest.raises(IncompleteTableError):
         lake.read("bronze", "raw_traffic")
+    assert not lake.holds("bronze", "raw_weather")
 
 
 def test_gold_needs_stored_silver(spark, awkward_dir, tmp_path):
@@ -144,7 +157,7 @@ def test_a_later_landing_replaces_the_file_of_the_same_name(spark, tmp_path):
         sent = {"feed": "weather", "file_name": "../a.csv", "uploaded_at": datetime(2024, 1, 1)}
         return sent | {"upload_id": upload_id, "csv_text": text}
 
-    root, text = tmp_path / "lake one", "﻿a,b\r\n1,é"
+    root, text = tmp_path / "lake one", "\ufeffa,b\r\n1,é"
     history = [upload(1, "broken"), upload(2, text)]
     for known in (1, 2):
         data_dir = write_tables(tmp_path / f"in{known}", csv_uploads=history[:known])
