@@ -38,7 +38,7 @@ class Lookup:
         if self.is_small:
             return _null_safe_join(facts, F.broadcast(self.rows), self.keys, how)
         facts, rows = spread_hot_keys(facts, self.rows, self.keys)
-        return _null_safe_join(facts, rows.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return _null_safe_join(facts, rows.hint("merge"), ["_salt", *self.keys], how).drop("_salt")
 
 
 def lookup_join(
@@ -55,8 +55,8 @@ def spread_hot_keys(
 
     The facts of a hot key are dealt out over as many salts as their number calls for, and its
     lookup rows are copied to each. Keys are counted by hash slot, so the table of hot slots has
-    a fixed bound however many keys there are. The salt is a hash of the whole row: a retried
-    task deals alike, and facts must differ in some column to be spread.
+    a fixed bound however many keys there are. Facts are dealt by a hash of the whole row: a
+    retried task deals alike, and facts must differ in some column to be spread.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(_HASH_SLOTS))
     slices = min(4 * shuffle_partitions(facts.sparkSession), _HASH_SLOTS // 2)
@@ -66,12 +66,14 @@ def spread_hot_keys(
     hot = F.broadcast(materialize(hot))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(hot, slot == F.col("_slot"), "left").select(*rows.columns, salt)
+    def salted(rows: DataFrame, turn: Column) -> DataFrame:
+        dealt = rows.join(hot, slot == F.col("_slot"), "left").withColumn("_turn", turn)
+        # With the keys mixed in, sorting by salt first seldom has to compare the keys themselves.
+        return dealt.select(*rows.columns, F.xxhash64(*keys, "_turn").alias("_salt"))
 
     return (
-        salted(facts, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")),
-        salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")),
+        salted(facts, F.pmod(F.xxhash64(*facts.columns), salts)),
+        salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
@@ -81,22 +83,21 @@ def repeat_per_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     This is a left join that adds no column, computed from the number of matches per key.
     """
     matches = others.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_copies"))
-    counted = lookup_join(rows, matches.where("_copies > 1"), keys).fillna({"_copies": 1})
-    copies = F.col("_copies")
-
-    # A row with very many copies is first cut into pieces, which different tasks then expand.
-    piece_size = F.ceil(F.sqrt(copies))
-    pieces = (
-        counted.where(copies > _COPIES_IN_PLACE)
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), copies - 1, piece_size)))
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_offset")
-        .withColumn("_copies", F.least(piece_size, copies - F.col("_offset")))
-    )
-    return (
-        union_all([counted.where(copies <= _COPIES_IN_PLACE), pieces])
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-        .select(*rows.columns)
-    )
+    copies, repeated = F.col("_copies"), Lookup(matches.where("_copies > 1"), keys)
+    counted = repeated.join_to(rows).fillna({"_copies": 1})
+
+    if not repeated.rows.where(copies > _COPIES_IN_PLACE).isEmpty():
+        # A row with very many copies is first cut into pieces, which different tasks expand.
+        piece_size = F.ceil(F.sqrt(copies))
+        pieces = (
+            counted.where(copies > _COPIES_IN_PLACE)
+            .withColumn("_offset", F.explode(F.sequence(F.lit(0), copies - 1, piece_size)))
+            .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_offset")
+            .withColumn("_copies", F.least(piece_size, copies - F.col("_offset")))
+        )
+        counted = union_all([counted.where(copies <= _COPIES_IN_PLACE), pieces])
+    each_copy = F.explode(F.sequence(F.lit(1), copies))
+    return counted.withColumn("_copy", each_copy).select(*rows.columns)
 
 
 def join_latest(
@@ -125,7 +126,7 @@ def join_latest(
 
     is_row = F.col("_reading").isNull()
     so_far = (
-        Window.partitionBy(*keys, "_day", "_salt")
+        Window.partitionBy("_salt", "_day", *keys)
         .orderBy(instant, is_row)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -33,9 +33,10 @@ def running_totals(
 ) -> DataFrame:
     """Add each amount's sum up to this row, ``<amount>_so_far``, and ``<amount>_total``.
 
-    Sums run per group along ``order``, range by range as in ``earlier_max``.
+    Sums run per group along ``order``, range by range as in ``earlier_max``. Rows that tie in
+    the order count together.
     """
-    ranged, range_keys = _with_ranges(rows, order), [*keys, "_range"]
+    ranged, range_keys = _with_ranges(rows, order), ["_range", *keys]
     sums = ranged.groupBy(*range_keys).agg(*(F.sum(name).alias(name) for name in amounts))
     earlier_ranges, group = _before(keys, "_range"), Window.partitionBy(*keys)
     carried = sums.select(
@@ -43,7 +44,7 @@ def running_totals(
         *(or_zero(F.sum(name).over(earlier_ranges)).alias(f"_carried_{name}") for name in amounts),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
-    so_far = _before(range_keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*range_keys).orderBy(order)
     return ranged.join(carried, range_keys).select(
         *rows.columns,
         *(

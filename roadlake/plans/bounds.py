@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from roadlake.sources.scratch import materialize
 # Sums of squares lose their digits when taken about a point this many deviations from the mean.
 _MAX_OFF_CENTRE = 1000
 
+# Keeps a value that lies exactly on the limit from being discarded by a rounding error.
+_LEEWAY = 1 + 1e-9
+
 _NO_VALUES = Row(kept=0, least=None, greatest=None)
 
 
@@ -48,7 +52,7 @@ class _Search:
         self.centre += found.mean * self.unit
         if variance * _MAX_OFF_CENTRE**2 < found.mean_square:
             return
-        reach = deviations * math.sqrt(variance) * self.unit
+        reach = deviations * math.sqrt(variance) * self.unit * _LEEWAY
         self.done = self.centre - reach <= self.low and self.high <= self.centre + reach
         if not self.done:
             self.low = max(self.low, self.centre - reach)
@@ -88,16 +92,13 @@ def propose_clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _moments(counts: DataFrame, searches: list[_Search]) -> DataFrame:
     """Count, range and first two moments about the centre of the values in each interval."""
-    intervals = small_table(
-        counts.sparkSession,
-        [(s.name, s.low, s.high, s.centre, s.unit) for s in searches],
-        "column_name string, low double, high double, centre double, unit double",
-    )
+    states = [(F.lit(s.name), F.lit([s.low, s.high, s.centre, s.unit])) for s in searches]
+    low, high, centre, unit = (F.get("state", place) for place in range(4))
     value, count = F.col("value"), F.col("count")
-    offset = (value - F.col("centre")) / F.col("unit")
+    offset = (value - centre) / unit
     return (
-        counts.join(F.broadcast(intervals), "column_name")
-        .where(value.between(F.col("low"), F.col("high")))
+        counts.withColumn("state", F.create_map(*chain(*states))[F.col("column_name")])
+        .where(value.between(low, high))
         .groupBy("column_name")
         .agg(
             F.sum(count).alias("kept"),

@@ -150,19 +150,12 @@ def monthly_measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     # Each count serves its own month and, as the past, the following one.
-    count, is_past = F.col("count"), F.col("months_on") == 1
-    side_by_side = (
-        counts.withColumn("months_on", F.explode(F.lit([0, 1])))
-        .withColumn("month", F.add_months("month", "months_on"))
-        .groupBy(*series, "value")
-        .agg(
-            F.sum(F.when(is_past, 0).otherwise(count)).alias("now"),
-            F.sum(F.when(is_past, count).otherwise(0)).alias("past"),
-        )
-    )
+    sides = F.expr("stack(2, count, 0L, 0L, count)").alias("now", "past")
+    served = F.when(F.col("past") > 0, F.add_months("month", 1)).otherwise(F.col("month"))
+    side_by_side = materialize(counts).select(*series, "value", sides).withColumn("month", served)
     now, past = (F.col(f"{side}_so_far") / F.col(f"{side}_total") for side in ("now", "past"))
     return (
-        running_totals(materialize(side_by_side), series, "value", ["now", "past"])
+        running_totals(side_by_side, series, "value", ["now", "past"])
         .where("now_total > 0 AND past_total > 0")
         .groupBy(*series)
         .agg(

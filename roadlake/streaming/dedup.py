@@ -17,8 +17,8 @@ def first_copies(*streams: tuple[Feed, DataFrame]) -> DataFrame:
 
     ``dropDuplicates`` would keep an arbitrary copy of those in one batch. This aggregates
     instead, which also combines a flood of copies before the shuffle, and passes a reading on
-    only in the batch in which it was first seen. The values are the state's key, with a few
-    numbers beside them.
+    only in the batch in which it was first seen. That is its lowest ``row_seq`` as long as batches
+    follow arrival order. The values are the state's key, with a few numbers beside them.
     """
     keyed = union_all(
         stream.select(

@@ -22,8 +22,8 @@ from roadlake.sources.inputs import read_feed
 from roadlake.sources.partitioned import PartitionedTable
 from roadlake.sources.scratch import materialize, output_root
 from roadlake.streaming.base import BatchLog, StreamJob
+from roadlake.streaming.dedup import first_copies, rows_of
 from roadlake.streaming.replay import replay
-from roadlake.streaming.silver import first_copies, rows_of
 
 
 class CombinedAnalysis(StreamJob):
@@ -66,9 +66,10 @@ class CombinedAnalysis(StreamJob):
         appends = (partial(self._append, batch, batch_id, feed) for feed in (TRAFFIC, WEATHER))
         added = concurrently(self.spark, *appends)
         days = Lookup(union_all(added).select("month", "day").distinct(), ["day"])
-        months = [month for (month,) in days.rows.select("month").distinct().collect()]
+        month = F.col("month").cast("string")
+        months = [name for (name,) in days.rows.select(month).distinct().collect()]
         traffic, weather = (
-            days.join_to(log.read().where(F.col("month").isin(months)), "left_semi")
+            days.join_to(log.read().where(month.isin(months)), "left_semi")
             for log in self._silver.values()
         )
         day = F.col("analysis_day").cast("date")

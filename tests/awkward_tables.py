@@ -16,7 +16,10 @@ STRETCHES = [
     datetime(2024, 8, 31, 21),
 ]
 TIME_PATTERNS = ["%Y-%m-%d %H:%M:%S", "%d/%m/%Y %H:%M", "%Y-%m-%dT%H:%M", "%Y-%m-%dT%H:%M:%S"]
-BAD_TIMES = [
+ODD_TIMES = [
+    "0001-01-01 00:00:00",
+    "10/10/1582 12:00",
+    "9999-12-31T23:59:59",
     None,
     "",
     "nan",
@@ -76,7 +79,7 @@ def _time(chance):
     hour = chance.choice([0, 1, 2, 3, 4, 5, 5, 6, 10, 17, 25])
     offset = timedelta(hours=hour, minutes=chance.choice([0, 0, 10, 30, 59]))
     moment = chance.choice(STRETCHES) + offset + timedelta(seconds=chance.choice([0, 0, 1]))
-    return _mostly(chance, moment.strftime(chance.choice(TIME_PATTERNS)), BAD_TIMES)
+    return _mostly(chance, moment.strftime(chance.choice(TIME_PATTERNS)), ODD_TIMES)
 
 
 def _traffic(chance):

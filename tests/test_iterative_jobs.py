@@ -49,6 +49,13 @@ def test_clip_bounds(spark, request, tables):
     assert found == {key: sigma_clipped(values) for key, values in finite_values(data_dir).items()}
 
 
+def test_a_value_exactly_four_deviations_out_is_kept(spark, tmp_path):
+    apart = {"temperature_c": 0.3, "humidity": 7, "rain_mm": 9.1, "wind_speed_kmh": 77.7}
+    rows = [weather_row(0, **apart), *(weather_row(n) for n in range(1, 17))]
+    bounds = propose_clip_bounds(spark, write_tables(tmp_path, raw_weather=rows))
+    assert {row.discarded_count for row in bounds.collect()} == {0}
+
+
 def test_linked_groups(spark, awkward_dir, either_join):
     groups, holders = {}, {}
     for row in run_sql(BRONZE_TRAFFIC, awkward_dir).to_pylist():

@@ -79,8 +79,9 @@ def test_inject_time_formats(beside_input):
     for layout, share in {"iso_minutes": 0.10, "day_first": 0.09, "canonical": 0.81}.items():
         assert_rate((new["layout"] == layout for new, _ in pairs if new["reading_time"]), share)
     for new, old in pairs:
-        if new["reading_time"]:
-            assert new["date_time"] == new["reading_time"].strftime(TIME_FORMATS[new["layout"]])
+        if time := new["reading_time"]:
+            pattern = TIME_FORMATS[new["layout"]].replace("%Y", f"{time.year:04}")
+            assert new["date_time"] == time.strftime(pattern)
         else:
             assert (new["layout"], new["date_time"]) == ("none", old["date_time"])
 

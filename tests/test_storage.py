@@ -3,6 +3,7 @@ import random
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,10 +195,10 @@ def test_a_profile_shows_first_rows_and_exports_the_table(spark, awkward_dir, tm
 
 def test_staged_rows_go_to_the_shared_folder_and_can_expire(spark):
     with short_lived():
-        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-        assert Path.from_uri(file).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-        assert Path.from_uri(file).exists()
-    assert not Path.from_uri(file).exists()
+        (uri,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        file = Path(urlparse(uri).path)
+        assert file.is_relative_to(urlparse(shared_folder(spark)).path) and file.exists()
+    assert not file.exists()
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
@@ -207,3 +208,5 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    cluster.conf.get.return_value = "hdfs:///shared"
+    assert shared_folder(cluster) == "hdfs:///shared"
