@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 from roadlake.registry import all_jobs
@@ -47,15 +48,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    sys.stdout.write("".join(f"{name:30}{purpose}\n" for name, purpose in purposes.items()))
 
 
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name)) is not None}
-    for name in given.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{options.job} does not take --{name.replace('_', '-')}")
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} does not take --{min(unknown).replace('_', '-')}")
     result = job(build_session(), options.data_dir, **given)
     if options.output:
         result.write.parquet(options.output)

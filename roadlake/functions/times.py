@@ -106,4 +106,4 @@ def is_weekend(time: Column) -> Column:
 
 def season(time: Column) -> Column:
     """Spring from March to May, Summer to August, Autumn to November, otherwise Winter."""
-    return F.element_at(F.lit(_SEASONS), F.month(time))
+    return F.get(F.lit(_SEASONS), F.month(time) - 1)

@@ -23,6 +23,7 @@ def earlier_max(rows: DataFrame, order: str, value: str, name: str) -> DataFrame
     peaks = ranged.groupBy("_range").agg(F.max(value).alias("_peak"))
     carried = peaks.select("_range", F.max("_peak").over(_before([], "_range")).alias("_carried"))
     within = F.max(value).over(_before(["_range"], order))
+    # The number of ranges follows the session's shuffle partitions, not the data.
     return ranged.join(F.broadcast(carried), "_range").select(
         *rows.columns, F.greatest("_carried", within).alias(name)
     )

@@ -31,6 +31,17 @@ def paired_report(traffic: str) -> str:
 
 COMBINED_ANALYSIS = paired_report(CLEAN_TRAFFIC)
 
+PAIRS_PER_HOUR = query(
+    """
+    SELECT hour_start, area, ifnull(weather_condition, 'Unknown') AS weather_condition,
+        count(DISTINCT traffic.row_seq) AS traffic_rows, count(*) AS pair_count
+    FROM traffic LEFT JOIN weather USING (city, hour_start)
+    GROUP BY 1, 2, 3
+    """,
+    traffic=with_hour(CLEAN_TRAFFIC),
+    weather=with_hour(CLEAN_WEATHER),
+)
+
 WEATHER_MATCH_COVERAGE = query(
     """
     SELECT day, count(*) FILTER (matches = 0) AS unmatched_rows,

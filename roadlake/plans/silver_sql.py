@@ -14,6 +14,7 @@ from roadlake.plans.sql_parts import (
     present,
     query,
     respell,
+    season,
     time,
     union,
 )
@@ -100,10 +101,7 @@ def weather_survivors(
             valid_time AS date_time,
             {clip(number("humidity"), 20, 100)} AS humidity,
             {clip(number("rain_mm"), 0, 100)} AS rain_mm,
-            CASE WHEN month(valid_time) IN (3, 4, 5) THEN 'Spring'
-                WHEN month(valid_time) IN (6, 7, 8) THEN 'Summer'
-                WHEN month(valid_time) IN (9, 10, 11) THEN 'Autumn'
-                ELSE 'Winter' END AS season,
+            {season("valid_time")} AS season,
             {clip(number("wind_speed_kmh"), 0, 80)} AS wind_speed_kmh,
             {clip(number("visibility_m"), 50, 50000)} AS visibility_m,
             if(sky IN ('Rain', 'Fog', 'Storm', 'Snow'), sky, 'Clear') AS weather_condition,

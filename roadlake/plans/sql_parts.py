@@ -88,6 +88,16 @@ def time(text: str = "date_time", layouts: tuple[str, ...] = tuple(TIME_FORMATS)
     return f"coalesce({', '.join(time_in(layout, text) for layout in layouts)})"
 
 
+def season(moment: str) -> str:
+    """The season of a time."""
+    return f"""
+        CASE WHEN month({moment}) IN (3, 4, 5) THEN 'Spring'
+            WHEN month({moment}) IN (6, 7, 8) THEN 'Summer'
+            WHEN month({moment}) IN (9, 10, 11) THEN 'Autumn'
+            WHEN month({moment}) IN (12, 1, 2) THEN 'Winter' END
+    """
+
+
 def clip(value: str, low: float | str, high: float | str) -> str:
     """A value within bounds; null stays null."""
     return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"

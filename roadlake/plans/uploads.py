@@ -21,6 +21,7 @@ from roadlake.sources.uploads import (
     data_lines,
     header_names,
     read_columns,
+    split_lines,
     unquote,
 )
 
@@ -71,8 +72,7 @@ def read_traffic_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_uploads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Check each upload's header and line syntax, and put its broken lines into quarantine."""
     uploads = _uploads(spark, data_dir)
-    lines = data_lines(uploads)
-    broken = lines.where(F.col("fields").isNull()).drop("fields")
+    broken = split_lines(uploads).where(F.col("fields").isNull()).drop("fields")
     broken = store(broken, f"{output_root(spark, root)}/quarantine/upload_lines")
     faults = broken.groupBy("upload_id").agg(
         F.count("*").alias("bad_lines"), F.min("line_no").alias("first_bad_line")
@@ -86,7 +86,7 @@ def validate_uploads(spark: SparkSession, data_dir: str, root: str | None = None
     )
     return (
         headers.join(current_ids(uploads).withColumn("current", F.lit(True)), "upload_id", "left")
-        .join(lines.groupBy("upload_id").count(), "upload_id", "left")
+        .join(data_lines(uploads).groupBy("upload_id").count(), "upload_id", "left")
         .join(faults, "upload_id", "left")
         .select(
             "upload_id",
@@ -113,7 +113,7 @@ def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         "text",
     )
     evidence = (
-        data_lines(uploads)
+        split_lines(uploads)
         .select("upload_id", F.posexplode_outer("fields"))
         .withColumn("value", unquote(F.col("col")))
         .where(value != "")

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from roadlake.functions.text import empty_as_null
 from roadlake.operators.columns import once
 from roadlake.operators.joins import lookup_join
+from roadlake.session import shuffle_partitions
 
 _BYTE_ORDER_MARK = "\ufeff"
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_LINES_PER_BLOCK = 2000
 
 
 def current_ids(uploads: DataFrame) -> DataFrame:
@@ -39,28 +41,30 @@ def header_names() -> Column:
 
 
 def data_lines(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per line after the first that is neither empty nor a repeat of it.
+    """The ``line_no`` and ``line`` of each line that is neither empty nor the header again."""
+    line = F.col("line")
+    return (
+        uploads.withColumn("_header", _first_line())
+        .select("*", F.posexplode(F.split("csv_text", r"\r?\n")).alias("_index", "line"))
+        .where((F.col("_index") > 0) & (line != "") & (line != F.col("_header")))
+        .select("upload_id", *keep, (F.col("_index") + 1).cast("long").alias("line_no"), line)
+    )
+
 
-    Besides ``upload_id`` and ``keep`` it has ``line_no``, ``line`` and the still quoted
-    ``fields``, which are null if the line is ill-formed or does not match the header's width.
+def split_lines(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The data lines with their still quoted ``fields``, null unless the line is well-formed.
+
+    Lines are dealt out in blocks first. That costs little next to parsing them, and keeps one
+    huge upload from holding up the job.
     """
-    files = uploads.select(
-        "upload_id",
-        *keep,
-        "csv_text",
-        _first_line().alias("_header"),
-        F.size(header_names()).alias("_width"),
-    )
-    line = F.col("line")
-    lines = files.select("*", F.posexplode(F.split("csv_text", r"\r?\n")).alias("_index", "line"))
-    split = lines.where((F.col("_index") > 0) & (line != "") & (line != F.col("_header")))
-    split = split.withColumn("fields", once(_split_fields(line)))
-    return split.select(
-        "upload_id",
-        *keep,
-        (F.col("_index") + 1).cast("long").alias("line_no"),
-        line,
-        F.when(F.array_size("fields") == F.col("_width"), F.col("fields")).alias("fields"),
+    files = uploads.withColumn("_width", F.size(header_names()))
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+    return (
+        data_lines(files, [*keep, "_width"])
+        .repartition(shuffle_partitions(uploads.sparkSession), "upload_id", block)
+        .withColumn("fields", once(_split_fields(F.col("line"))))
+        .withColumn("fields", F.when(F.array_size("fields") == F.col("_width"), F.col("fields")))
+        .drop("_width")
     )
 
 
@@ -71,7 +75,7 @@ def read_columns(uploads: DataFrame, columns: Sequence[str], keep: Sequence[str]
     """
     named = uploads.withColumn("_names", header_names())
     places = {name: (F.array_position("_names", name) - 1).cast("int") for name in columns}
-    lines = data_lines(named.withColumns(places), [*keep, *columns]).dropna(subset="fields")
+    lines = split_lines(named.withColumns(places), [*keep, *columns]).dropna(subset="fields")
     values = [empty_as_null(unquote(F.get("fields", name))).alias(name) for name in columns]
     return lines.select("upload_id", "line_no", *values, *keep)
 
