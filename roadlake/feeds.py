@@ -40,6 +40,12 @@ class Feed:
         """The name of the table that the feed is delivered in."""
         return f"raw_{self.name}"
 
+    @property
+    def clean_schema(self) -> StructType:
+        """The columns after cleaning."""
+        numbers = {m.name: schemas.LONG if m.whole else schemas.DOUBLE for m in self.measures}
+        return schemas.schema_of(self.schema, date_time=schemas.TIME, **numbers)
+
     @property
     def rules(self) -> tuple[Rule, ...]:
         """The rules of all repaired columns."""

@@ -43,6 +43,12 @@ def clean(
     return fill(rows, feed.rules, fill_values(rows, feed.rules))
 
 
+def learn_fills(raw: DataFrame, feed: Feed, columns: Sequence[str] | None = None) -> Fills:
+    """The values that ``clean`` would fill a raw table with, to clean later rows alike."""
+    ruled = [rule.name for rule in feed.rules if columns is None or rule.name in columns]
+    return fill_values(survivors(raw, feed, ruled), feed.rules)
+
+
 def clean_with(raw: DataFrame, feed: Feed, fills: Fills) -> DataFrame:
     """Clean a raw table with fill values fixed beforehand, lazily and in a single pass."""
     return fill(_usable(_first_copies(raw, feed), feed), feed.rules, fills)

@@ -1,6 +1,5 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlake.session import is_local
 from roadlake.sources.folders import WorkFolder
 
 _expiring: ContextVar[list[WorkFolder] | None] = ContextVar("expiring", default=None)
@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="roadlake-"))
     return context.getCheckpointDir()

@@ -23,7 +23,7 @@ _STATE_ON_DISK = {
 
 
 class StreamJob(ABC):
-    """A streaming job whose tables and progress live under ``root``.
+    """A streaming job whose tables and progress live under ``root``, filed by its ``name``.
 
     Started again on the same root, it goes on where it stopped. Spark may then hand over the
     last batch a second time, so ``store`` must be safe to repeat. No job sets a watermark:
@@ -32,9 +32,10 @@ class StreamJob(ABC):
 
     state_outgrows_memory = False
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, name: str) -> None:
         self.spark = spark
         self.root = root
+        self.name = name
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ class StreamJob(ABC):
             self.changes(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(self._store_batch)
-            .option("checkpointLocation", f"{self.root}/checkpoints/{type(self).__name__}")
+            .option("checkpointLocation", f"{self.root}/checkpoints/{self.name}")
             .trigger(**trigger)
         )
         with _state_on_disk(self.spark) if self.state_outgrows_memory else nullcontext():

@@ -26,7 +26,7 @@ class UploadedLines(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, f"{feed.name}_uploads")
         seen = schema_of(upload_id=LONG, feed=TEXT, file_name=TEXT, uploaded_at=TIME)
         lines = schema_of(upload_id=LONG, line_no=LONG, **dict.fromkeys(feed.sent_columns, TEXT))
         folder, month = f"{root}/bronze/{feed.name}", {"month": DateType()}
@@ -59,7 +59,7 @@ class TrafficCorrections(StreamJob):
     """Merges corrections into the bronze traffic table, which must have been loaded."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, "traffic_corrections")
         self.table = traffic_table(spark, root)
 
     def changes(self, corrections: DataFrame) -> DataFrame:

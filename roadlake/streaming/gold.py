@@ -1,22 +1,21 @@
 """The combined traffic and weather report, kept current from two live feeds."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from roadlake import schemas
 from roadlake.feeds import TRAFFIC, WEATHER, Feed
 from roadlake.functions.times import month_of
-from roadlake.operators.cleaning import clean_each_row, survivors
+from roadlake.operators.cleaning import clean_each_row, learn_fills
 from roadlake.operators.columns import union_all
 from roadlake.operators.joins import Lookup
-from roadlake.operators.repair import Fills, fill_values
+from roadlake.operators.repair import Fills
 from roadlake.plans.combined import TRAFFIC_INPUT, WEATHER_INPUT, combine
-from roadlake.plans.weather import with_day
 from roadlake.registry import job
+from roadlake.schemas import COMBINED_ANALYSIS, schema_of
 from roadlake.session import concurrently
 from roadlake.sources.inputs import read_feed
 from roadlake.sources.partitioned import PartitionedTable
@@ -25,64 +24,63 @@ from roadlake.streaming.base import BatchLog, StreamJob
 from roadlake.streaming.dedup import first_copies, rows_of
 from roadlake.streaming.replay import replay
 
+_DATES = {"day": DateType(), "month": DateType()}
+
 
 class CombinedAnalysis(StreamJob):
     """Appends both feeds to silver and recomputes the report for the days that a batch touches.
 
     A stream-to-stream join would keep every reading in state and emit every pair. Recomputing
     from silver does neither, and lets either feed run any distance ahead of the other.
-    ``fills`` holds the fill values of each feed by its name.
     """
 
     state_outgrows_memory = True
 
-    def __init__(self, spark: SparkSession, root: str, fills: Mapping[str, Fills]) -> None:
-        super().__init__(spark, root)
-        dated = {"day": DateType(), "month": DateType()}
-        clean_schemas = {
-            TRAFFIC.name: StructType([schemas.CLEAN_TRAFFIC[name] for name in TRAFFIC_INPUT]),
-            WEATHER.name: StructType([schemas.CLEAN_WEATHER[name] for name in WEATHER_INPUT]),
-        }
-        self._fills = fills
-        self._silver = {
-            name: BatchLog(
-                spark, f"{root}/silver/paired_{name}", schemas.schema_of(base, **dated), ("month",)
-            )
-            for name, base in clean_schemas.items()
-        }
-        self._report = PartitionedTable(
-            spark,
-            f"{root}/gold/live_combined_analysis",
-            schemas.schema_of(schemas.COMBINED_ANALYSIS, **dated),
-            "month",
-            small_partitions=True,
-        )
+    def __init__(
+        self, spark: SparkSession, root: str, traffic_fills: Fills, weather_fills: Fills
+    ) -> None:
+        super().__init__(spark, root, "live_combined_analysis")
+        self._sides = [
+            _Side(spark, root, TRAFFIC, TRAFFIC_INPUT, traffic_fills),
+            _Side(spark, root, WEATHER, WEATHER_INPUT, weather_fills),
+        ]
+        path, schema = f"{root}/gold/{self.name}", schema_of(COMBINED_ANALYSIS, **_DATES)
+        self._report = PartitionedTable(spark, path, schema, "month", small_partitions=True)
 
     def changes(self, traffic: DataFrame, weather: DataFrame) -> DataFrame:
         return first_copies((TRAFFIC, traffic), (WEATHER, weather))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        appends = (partial(self._append, batch, batch_id, feed) for feed in (TRAFFIC, WEATHER))
-        added = concurrently(self.spark, *appends)
-        days = Lookup(union_all(added).select("month", "day").distinct(), ["day"])
-        month = F.col("month").cast("string")
-        months = [name for (name,) in days.rows.select(month).distinct().collect()]
-        traffic, weather = (
-            days.join_to(log.read().where(month.isin(months)), "left_semi")
-            for log in self._silver.values()
-        )
-        day = F.col("analysis_day").cast("date")
-        fresh = combine(traffic, weather).withColumns({"day": day, "month": month_of(day)})
-        self._report.replace_rows(days, fresh)
+        readings = materialize(batch)
+        appends = (partial(side.append, readings, batch_id) for side in self._sides)
+        added = union_all(concurrently(self.spark, *appends))
+        days = Lookup(added.select(*_DATES).distinct(), ["day"])
+        fresh = combine(*(side.read(days) for side in self._sides))
+        self._report.replace_rows(days, _with_dates(fresh, "analysis_day"))
 
     def result(self) -> DataFrame:
-        return self._report.read().drop("day", "month")
+        return self._report.read().drop(*_DATES)
 
-    def _append(self, batch: DataFrame, batch_id: int, feed: Feed) -> DataFrame:
-        rows = with_day(clean_each_row(rows_of(batch, feed), feed, self._fills[feed.name]))
-        rows = rows.withColumn("month", month_of(F.col("day")))
-        return self._silver[feed.name].append(rows.hint("rebalance", "month"), batch_id)
+
+class _Side:
+    """The stored clean readings of one feed, as far as the report needs them."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, feed: Feed, columns: Sequence[str], fills: Fills
+    ) -> None:
+        schema = schema_of(StructType([feed.clean_schema[name] for name in columns]), **_DATES)
+        self._feed = feed
+        self._fills = fills
+        self._log = BatchLog(spark, f"{root}/silver/paired_{feed.name}", schema, ("month",))
+
+    def append(self, readings: DataFrame, batch_id: int) -> DataFrame:
+        rows = clean_each_row(rows_of(readings, self._feed), self._feed, self._fills)
+        return self._log.append(_with_dates(rows, "date_time").hint("rebalance", "month"), batch_id)
+
+    def read(self, days: Lookup) -> DataFrame:
+        month = F.col("month").cast("string")
+        months = [name for (name,) in days.rows.select(month).distinct().collect()]
+        return days.join_to(self._log.read().where(month.isin(months)), "left_semi")
 
 
 @job
@@ -91,11 +89,13 @@ def stream_combined_analysis(
 ) -> DataFrame:
     """Stream both feeds into the combined report, with fill values fixed beforehand."""
     traffic, weather = read_feed(spark, data_dir, TRAFFIC), read_feed(spark, data_dir, WEATHER)
-    reported = ["area", "vehicle_count", "avg_speed_kmh", "accident_count"]
-    traffic_fills, weather_fills = concurrently(
+    fills = concurrently(
         spark,
-        lambda: fill_values(survivors(traffic, TRAFFIC, reported), TRAFFIC.rules),
-        lambda: fill_values(survivors(weather, WEATHER, ["temperature_c"]), WEATHER.rules),
+        lambda: learn_fills(traffic, TRAFFIC, TRAFFIC_INPUT),
+        lambda: learn_fills(weather, WEATHER, WEATHER_INPUT),
     )
-    fills = {TRAFFIC.name: traffic_fills, WEATHER.name: weather_fills}
-    return replay(CombinedAnalysis(spark, output_root(spark, root), fills), traffic, weather)
+    return replay(CombinedAnalysis(spark, output_root(spark, root), *fills), traffic, weather)
+
+
+def _with_dates(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumns({"day": F.col(time).cast("date"), "month": month_of(F.col(time))})

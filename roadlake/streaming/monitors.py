@@ -37,7 +37,7 @@ class _RunningSummary(StreamJob):
     partition: str
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, self.name)
         self.table = PartitionedTable(
             spark, f"{root}/gold/{self.name}", self.schema, self.partition, small_partitions=True
         )

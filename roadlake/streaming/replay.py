@@ -19,7 +19,7 @@ def replay(
     that was cut short can be run again: deliveries already made are not repeated.
     """
     inboxes = [
-        Inbox(table, f"{job.root}/inbox/{type(job).__name__}/{position}", order, deliveries)
+        Inbox(table, f"{job.root}/inbox/{job.name}/{position}", order, deliveries)
         for position, table in enumerate(tables)
     ]
     for delivery in range(deliveries):

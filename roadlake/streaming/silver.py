@@ -1,12 +1,15 @@
-"""Live deduplication and cleaning."""
+"""Live deduplication and cleaning.
+
+Started without an interval, these jobs are also the incremental batch load: each run takes in
+what has arrived since the last, and never reads the history again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlake.feeds import TRAFFIC, WEATHER
-from roadlake.operators.cleaning import clean_each_row, survivors
-from roadlake.operators.repair import Fills, fill_values
+from roadlake.feeds import TRAFFIC, WEATHER, Feed
+from roadlake.operators.cleaning import clean_each_row, learn_fills
+from roadlake.operators.repair import Fills
 from roadlake.registry import job
-from roadlake.schemas import CLEAN_WEATHER
 from roadlake.sources.inputs import read_feed, read_input
 from roadlake.sources.scratch import output_root
 from roadlake.streaming.base import BatchLog, StreamJob
@@ -14,17 +17,18 @@ from roadlake.streaming.dedup import first_copies, rows_as_sent, rows_of
 from roadlake.streaming.replay import replay
 
 
-class DistinctTraffic(StreamJob):
-    """Appends each raw traffic reading once, however late its copies come."""
+class DistinctReadings(StreamJob):
+    """Appends each raw reading of a feed once, however late its copies come."""
 
     state_outgrows_memory = True
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self._table = BatchLog(spark, f"{root}/bronze/distinct_traffic", TRAFFIC.schema)
+    def __init__(self, spark: SparkSession, root: str, feed: Feed) -> None:
+        super().__init__(spark, root, f"distinct_{feed.name}")
+        self._feed = feed
+        self._table = BatchLog(spark, f"{root}/bronze/{self.name}", feed.schema)
 
-    def changes(self, traffic: DataFrame) -> DataFrame:
-        return rows_as_sent(first_copies((TRAFFIC, traffic)), TRAFFIC)
+    def changes(self, raw: DataFrame) -> DataFrame:
+        return rows_as_sent(first_copies((self._feed, raw)), self._feed)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._table.append(batch, batch_id)
@@ -33,21 +37,22 @@ class DistinctTraffic(StreamJob):
         return self._table.read()
 
 
-class CleanWeather(StreamJob):
-    """Appends clean weather, filled with values that were fixed beforehand."""
+class CleanReadings(StreamJob):
+    """Appends the clean readings of a feed, filled with values that were fixed beforehand."""
 
     state_outgrows_memory = True
 
-    def __init__(self, spark: SparkSession, root: str, fills: Fills) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, fills: Fills) -> None:
+        super().__init__(spark, root, f"live_{feed.name}")
+        self._feed = feed
         self._fills = fills
-        self._table = BatchLog(spark, f"{root}/silver/live_weather", CLEAN_WEATHER)
+        self._table = BatchLog(spark, f"{root}/silver/{self.name}", feed.clean_schema)
 
-    def changes(self, weather: DataFrame) -> DataFrame:
-        return rows_of(first_copies((WEATHER, weather)), WEATHER)
+    def changes(self, raw: DataFrame) -> DataFrame:
+        return rows_of(first_copies((self._feed, raw)), self._feed)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append(clean_each_row(batch, WEATHER, self._fills), batch_id)
+        self._table.append(clean_each_row(batch, self._feed, self._fills), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -56,14 +61,21 @@ class CleanWeather(StreamJob):
 @job
 def stream_dedup_traffic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream raw traffic into a table that keeps only the first copy of each reading."""
-    distinct = DistinctTraffic(spark, output_root(spark, root))
+    distinct = DistinctReadings(spark, output_root(spark, root), TRAFFIC)
     return replay(distinct, read_feed(spark, data_dir, TRAFFIC))
 
 
 @job
 def stream_clean_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream raw weather into silver, filling gaps with the medians of the old export."""
-    legacy = read_input(spark, data_dir, "legacy_weather")
-    fills = fill_values(survivors(legacy, WEATHER, WEATHER.measure_names), WEATHER.rules)
-    cleaner = CleanWeather(spark, output_root(spark, root), fills)
+    fills = learn_fills(read_input(spark, data_dir, "legacy_weather"), WEATHER)
+    cleaner = CleanReadings(spark, output_root(spark, root), WEATHER, fills)
     return replay(cleaner, read_feed(spark, data_dir, WEATHER))
+
+
+@job
+def stream_clean_traffic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream raw traffic into silver, filling gaps with the statistics of its stored history."""
+    history = read_feed(spark, data_dir, TRAFFIC)
+    cleaner = CleanReadings(spark, output_root(spark, root), TRAFFIC, learn_fills(history, TRAFFIC))
+    return replay(cleaner, history)

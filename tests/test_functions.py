@@ -132,7 +132,8 @@ def test_time_bucket_ignores_daylight_saving(check, unit, start):
 def test_seasons_change_with_the_month(check):
     names = "Winter Winter Spring Spring Spring Summer Summer Summer Autumn Autumn Autumn Winter"
     cases = {datetime(2024, month, 1): name for month, name in enumerate(names.split(), start=1)}
-    check(season, "timestamp_ntz", cases | {datetime(2024, 2, 29, 23, 59, 59): "Winter", None: None})
+    cases |= {datetime(2024, 2, 29, 23, 59, 59): "Winter", None: None}
+    check(season, "timestamp_ntz", cases)
 
 
 def test_congestion_thresholds_are_strict_and_ignore_missing_values(check):

@@ -7,8 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roadlake import TRAFFIC, WEATHER
-from roadlake.operators.cleaning import survivors
-from roadlake.operators.repair import fill_values
+from roadlake.operators.cleaning import learn_fills
 from roadlake.plans.combined_sql import COMBINED_ANALYSIS
 from roadlake.plans.corrections_sql import CORRECTED_TRAFFIC
 from roadlake.sources.inputs import read_feed, read_input
@@ -17,7 +16,7 @@ from roadlake.streaming.bronze import TrafficCorrections, UploadedLines
 from roadlake.streaming.gold import CombinedAnalysis
 from roadlake.streaming.monitors import HourlyTraffic, LatestAreaState, SlowdownIncidents
 from roadlake.streaming.replay import Inbox, replay
-from roadlake.streaming.silver import DistinctTraffic
+from roadlake.streaming.silver import DistinctReadings
 from tests.support import assert_matches_sql, frame, traffic_row
 
 
@@ -43,14 +42,15 @@ def shuffled(table, key):
 
 def test_first_copies_are_appended_once(spark, awkward_dir, tmp_path):
     traffic = read_feed(spark, awkward_dir, TRAFFIC)
-    result = replay_with_a_crash(DistinctTraffic(spark, str(tmp_path)), traffic, "row_seq")
+    job = DistinctReadings(spark, str(tmp_path), TRAFFIC)
+    result = replay_with_a_crash(job, traffic, "row_seq")
     assert_matches_sql(result, results_sql.DISTINCT_TRAFFIC, awkward_dir)
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_first_copy_keeps_the_sign_of_its_zero(spark, tmp_path):
     rows = [traffic_row(1, avg_speed_kmh=-0.0), traffic_row(2, avg_speed_kmh=0.0)]
-    job = DistinctTraffic(spark, str(tmp_path))
+    job = DistinctReadings(spark, str(tmp_path), TRAFFIC)
     (kept,) = replay(job, frame(spark, rows, TRAFFIC.schema), deliveries=1).collect()
     assert math.copysign(1, kept.avg_speed_kmh) == -1
 
@@ -85,10 +85,9 @@ def test_older_corrections_never_undo_newer_ones(spark, awkward_dir, tmp_path):
 
 
 def test_traffic_leaves_unknown_when_its_weather_comes_later(spark, awkward_dir, tmp_path):
-    raws = {feed.name: (feed, read_feed(spark, awkward_dir, feed)) for feed in (TRAFFIC, WEATHER)}
-    fills = {name: fill_values(survivors(raw, f), f.rules) for name, (f, raw) in raws.items()}
-    inboxes = [Inbox(raw, str(tmp_path / name), "row_seq", 1) for name, (_, raw) in raws.items()]
-    job = CombinedAnalysis(spark, str(tmp_path), fills)
+    raws = [(read_feed(spark, awkward_dir, feed), feed) for feed in (TRAFFIC, WEATHER)]
+    inboxes = [Inbox(raw, str(tmp_path / feed.name), "row_seq", 1) for raw, feed in raws]
+    job = CombinedAnalysis(spark, str(tmp_path), *(learn_fills(raw, feed) for raw, feed in raws))
 
     conditions = []
     for inbox in inboxes:
