@@ -13,9 +13,13 @@ from roadlake.operators.columns import present_value
 from roadlake.operators.joins import lookup_join
 
 
-def payload(rows: DataFrame, ignore: Sequence[str]) -> list[Column]:
-    """The values that make rows copies: all but ``ignore``, with missing equal to missing."""
-    return [present_value(rows, name).alias(name) for name in rows.columns if name not in ignore]
+def payload(rows: DataFrame, ignore: Sequence[str]) -> Column:
+    """A struct of the values that make rows copies: all but ``ignore``, missing ones as null.
+
+    On nearly unique rows, Spark groups by one struct faster than by its fields.
+    """
+    values = (present_value(rows, name).alias(name) for name in rows.columns if name not in ignore)
+    return F.struct(*values).alias("payload")
 
 
 def dedup_keep_first(rows: DataFrame, order_by: str, ignore: Sequence[str] = ()) -> DataFrame:
@@ -25,8 +29,9 @@ def dedup_keep_first(rows: DataFrame, order_by: str, ignore: Sequence[str] = ())
     """
     firsts = [F.min_by(name, order_by).alias(name) for name in ignore]
     return (
-        rows.groupBy(*payload(rows, [order_by, *ignore]))
+        rows.groupBy(payload(rows, [order_by, *ignore]))
         .agg(F.min(order_by).alias(order_by), *firsts)
+        .select(order_by, *ignore, "payload.*")
         .select(*rows.columns)
     )
 
@@ -37,7 +42,7 @@ def mark_repeats(rows: DataFrame, order_by: str, ignore: Sequence[str] = ()) ->
     ``original`` is a struct of the first copy's ``order_by`` and ``ignore`` columns and the
     number of ``copies``. It is null for the first copy itself.
     """
-    keyed = rows.withColumn("_payload", F.struct(*payload(rows, [order_by, *ignore])))
+    keyed = rows.withColumn("_payload", payload(rows, [order_by, *ignore]))
     original = F.struct(
         F.min(order_by).alias(order_by),
         *(F.min_by(name, order_by).alias(name) for name in ignore),

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.operators.columns import stack, union_all
+from roadlake.operators.columns import union_all
 from roadlake.operators.joins import lookup_join
 from roadlake.sources.scratch import materialize
 
@@ -41,14 +41,15 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
     """The exact median of each column, the middle two averaged; None without values."""
     if not columns:
         return {}
-    keys, middle = ["column_name"], {"median": 0.5}
-    stacked = stack(rows, {name: F.col(name).cast("double") for name in columns})
+    keys, middle = ["place"], {"median": 0.5}
+    numbers = F.array(*(F.col(name).cast("double") for name in columns))
+    stacked = rows.select(F.posexplode(numbers).alias("place", "value"))
     targets = _first_pass(_present(stacked, "value"), keys, middle)
     medians = dict(_interpolate(targets, keys, middle).collect())
-    if unsettled := [name for name, median in medians.items() if median is None]:
-        rest = stacked.where(F.col("column_name").isin(unsettled))
+    if unsettled := [place for place, median in medians.items() if median is None]:
+        rest = stacked.where(F.col("place").isin(unsettled))
         medians.update(exact_quantiles(rest, keys, "value", middle).collect())
-    return {name: medians.get(name) for name in columns}
+    return {name: medians.get(place) for place, name in enumerate(columns)}
 
 
 def _present(rows: DataFrame, value: str) -> DataFrame:

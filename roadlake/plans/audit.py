@@ -53,14 +53,16 @@ def quarantine_rejected_rows(
 
 def count_steps(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row with the number of rows left after each step of cleaning."""
-    readings = raw.groupBy(*payload(raw, ["row_seq", feed.id_column])).agg(
+    readings = raw.groupBy(payload(raw, ["row_seq", feed.id_column])).agg(
         F.count("*").alias("copies"),
         F.min_by(has_id(raw, feed), "row_seq").alias("first_has_id"),
         F.bool_or(has_id(raw, feed)).alias("any_has_id"),
     )
-    checks = {"timed": reading_time(feed).isNotNull(), "placed": accepted_city(feed).isNotNull()}
-    identified, timed, placed = map(F.col, ["first_has_id", *checks])
-    return readings.withColumns(checks).agg(
+    checked = readings.select("*", "payload.*").withColumns(
+        {"timed": reading_time(feed).isNotNull(), "placed": accepted_city(feed).isNotNull()}
+    )
+    identified, timed, placed = F.col("first_has_id"), F.col("timed"), F.col("placed")
+    return checked.agg(
         or_zero(F.sum("copies")).alias("raw_rows"),
         F.count("*").alias("after_repeats"),
         F.count_if(identified).alias("after_id"),
@@ -80,15 +82,16 @@ def lost_readings(raw: DataFrame, feed: Feed) -> DataFrame:
     """Sound readings whose first copy had no id, each with the first later copy that has one."""
     identified = F.when(has_id(raw, feed), F.col("row_seq"))
     return (
-        raw.where(reading_time(feed).isNotNull() & accepted_city(feed).isNotNull())
-        .groupBy(*payload(raw, ["row_seq", feed.id_column]))
+        raw.groupBy(payload(raw, ["row_seq", feed.id_column]))
         .agg(
             F.min("row_seq").alias("first_row_seq"),
             F.min(identified).alias("usable_row_seq"),
             F.min_by(feed.id_column, identified).alias("reading_id"),
         )
         .where("usable_row_seq > first_row_seq")
+        .select("*", "payload.*")
         .withColumn("date_time", reading_time(feed))
+        .where(F.col("date_time").isNotNull() & accepted_city(feed).isNotNull())
         .select("first_row_seq", "usable_row_seq", "reading_id", "date_time")
     )
 

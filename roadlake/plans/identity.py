@@ -21,7 +21,7 @@ def ambiguous_ids(raw: DataFrame, feed: Feed) -> DataFrame:
     """
     return (
         raw.where(has_id(raw, feed))
-        .groupBy(*payload(raw, ["row_seq"]))
+        .groupBy(feed.id_column, payload(raw, ["row_seq", feed.id_column]))
         .agg(
             F.count("*").alias("copies"),
             F.min("row_seq").alias("first_copy"),
@@ -66,7 +66,7 @@ def link_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     keyed = raw.select(
         "row_seq",
         F.when(has_id(raw, feed), F.col(feed.id_column)).alias("sent_id"),
-        F.struct(*payload(raw, ["row_seq", feed.id_column])).alias("reading"),
+        payload(raw, ["row_seq", feed.id_column]).alias("reading"),
     )
     resent = (
         keyed.groupBy("reading")

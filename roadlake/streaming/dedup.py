@@ -22,7 +22,7 @@ def first_copies(*streams: tuple[Feed, DataFrame]) -> DataFrame:
     """
     keyed = union_all(
         stream.select(
-            F.struct(*payload(stream, ["row_seq", feed.id_column])).alias(feed.name),
+            payload(stream, ["row_seq", feed.id_column]).alias(feed.name),
             "row_seq",
             F.col(feed.id_column).alias("sent_id"),
             _variant_bits(feed).alias("variants"),

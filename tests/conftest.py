@@ -10,14 +10,14 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, which must not affect any result."""
+    """A session that retries tasks, in a zone with daylight saving; no result may show either."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/London",
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

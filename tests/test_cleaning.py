@@ -26,8 +26,9 @@ def test_copies_are_judged_on_raw_values_with_missing_equal_to_missing(spark):
     rows = [
         traffic_row(3, area=None, avg_speed_kmh=None),
         traffic_row(2, area="", avg_speed_kmh=math.nan, traffic_id=None),
-        traffic_row(4, area="Camden"),
-        traffic_row(5, area="camden"),
+        traffic_row(4, area="Camden", avg_speed_kmh=-0.0),
+        traffic_row(5, area="camden", avg_speed_kmh=0.0),
+        traffic_row(6, area="Camden", avg_speed_kmh=0.0),
     ]
     firsts = dedup_keep_first(frame(spark, rows, TRAFFIC.schema), "row_seq", ["traffic_id"])
     assert dict(firsts.select("row_seq", "traffic_id").collect()) == {2: None, 4: 4, 5: 5}
