@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or generate feeds to try them on."""
+"""The command line: list the jobs, run one, or prepare raw tables for them."""
 
 import argparse
 import inspect
@@ -6,12 +6,16 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from roadlake.feeds import FEEDS
+from roadlake.operators.columns import cast_columns, ensure_columns
 from roadlake.registry import all_jobs
 from roadlake.session import build_session
+from roadlake.sources.csv_tables import read_in_order
 from roadlake.sources.lake import FILE_FORMATS
 from roadlake.sources.synthetic import generate_traffic, generate_weather
 
 _JOB_OPTIONS = ("root", "file_format", "seed", "sql")
+_FEEDS = {feed.name: feed for feed in FEEDS}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -38,6 +42,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--sql", help="query on {traffic} and {weather}, for export_query")
     run.set_defaults(command=_run)
 
+    load = commands.add_parser("import", help="turn CSV files into the raw table of a feed")
+    load.add_argument("feed", choices=_FEEDS)
+    load.add_argument("csv_path", help="a file, or a folder of files with one common header")
+    load.add_argument("data_dir")
+    load.add_argument("--multi-line", action="store_true", help="values may hold line feeds")
+    load.set_defaults(command=_import)
+
     generate = commands.add_parser("generate", help="write dirty test feeds into a folder")
     generate.add_argument("data_dir")
     generate.add_argument("--rows", type=int, default=5000, help="rows per feed")
@@ -64,6 +75,13 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _import(options: argparse.Namespace) -> None:
+    feed = _FEEDS[options.feed]
+    text = read_in_order(build_session(), options.csv_path, options.multi_line)
+    rows = ensure_columns(cast_columns(text, feed.schema), feed.schema)
+    rows.write.parquet(f"{options.data_dir}/{feed.raw_table}.parquet")
+
+
 def _generate(options: argparse.Namespace) -> None:
     spark = build_session()
     for table, generate in (("raw_traffic", generate_traffic), ("raw_weather", generate_weather)):

@@ -92,6 +92,8 @@ def accepted_city(feed: Feed) -> Column:
 
 
 def _read_ids(raw: DataFrame, feed: Feed) -> DataFrame:
+    if absent := sorted({"row_seq", feed.id_column, "date_time"} - set(raw.columns)):
+        raise ValueError(f"{feed.name} readings cannot be cleaned without the columns {absent}")
     rows = ensure_columns(raw, feed.schema)
     sent = F.col(feed.id_column)
     is_text = isinstance(rows.schema[feed.id_column].dataType, StringType)

@@ -5,9 +5,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructType
 
-from roadlake.functions.numbers import nan_as_null, to_number
+from roadlake.functions.numbers import nan_as_null, to_integer, to_number
 from roadlake.functions.text import empty_as_null
 
 
@@ -33,6 +33,14 @@ def missing_as_null(rows: DataFrame) -> DataFrame:
     return rows.select(*(present_value(rows, name).alias(name) for name in rows.columns))
 
 
+def cast_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Read the text columns that a schema declares as numbers. What is no number becomes null."""
+    parsers = {LongType(): to_integer, DoubleType(): to_number}
+    texts = {field.name for field in rows.schema if isinstance(field.dataType, StringType)}
+    numeric = [field for field in schema if field.name in texts and field.dataType in parsers]
+    return rows.withColumns({f.name: parsers[f.dataType](F.col(f.name)) for f in numeric})
+
+
 def ensure_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Put the schema's columns first, adding absent ones as null. Extra columns follow."""
     expected = [

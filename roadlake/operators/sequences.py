@@ -35,7 +35,7 @@ def running_totals(
     """Add each amount's sum up to this row, ``<amount>_so_far``, and ``<amount>_total``.
 
     Sums run per group along ``order``, range by range as in ``earlier_max``. Rows that tie in
-    the order count together.
+    the order count together. Keys must not be null.
     """
     ranged, range_keys = _with_ranges(rows, order), ["_range", *keys]
     sums = ranged.groupBy(*range_keys).agg(*(F.sum(name).alias(name) for name in amounts))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from roadlake.feeds import FEEDS, TRAFFIC, WEATHER, Feed
 from roadlake.functions.labels import classify
-from roadlake.functions.numbers import is_integer, is_number, or_zero, to_integer, to_number
+from roadlake.functions.numbers import is_integer, is_number, or_zero
 from roadlake.functions.times import parse_timestamp
 from roadlake.operators.cleaning import clean, clean_with
+from roadlake.operators.columns import cast_columns
 from roadlake.plans.gold import summarize_weather
 from roadlake.plans.silver import describe_fills, read_fills
 from roadlake.registry import job
-from roadlake.schemas import DOUBLE, LONG
 from roadlake.sources.exact_files import read_files, write_files
 from roadlake.sources.inputs import read_feed, read_input
 from roadlake.sources.scratch import materialize, output_root, store
@@ -59,13 +59,7 @@ def land_csv_text(spark: SparkSession, data_dir: str, root: str | None = None) -
 @job
 def read_traffic_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """All current traffic uploads as one typed table, whatever their headers look like."""
-    parsers = {LONG: to_integer, DOUBLE: to_number}
-    numbers = {
-        field.name: parsers[field.dataType](F.col(field.name))
-        for field in TRAFFIC.schema
-        if field.name in TRAFFIC.sent_columns and field.dataType in parsers
-    }
-    return uploaded_lines(_uploads(spark, data_dir), TRAFFIC).withColumns(numbers)
+    return cast_columns(uploaded_lines(_uploads(spark, data_dir), TRAFFIC), TRAFFIC.schema)
 
 
 @job
@@ -104,32 +98,14 @@ def validate_uploads(spark: SparkSession, data_dir: str, root: str | None = None
 def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and narrowest fitting type of every column of every upload, judged on all lines."""
     uploads, value = _uploads(spark, data_dir), F.col("value")
-    kind = classify(
-        [
-            (is_integer(value), "integer"),
-            (is_number(value), "decimal"),
-            (parse_timestamp(value).isNotNull(), "timestamp"),
-        ],
-        "text",
-    )
     evidence = (
         split_lines(uploads)
         .select("upload_id", F.posexplode_outer("fields"))
         .withColumn("value", unquote(F.col("col")))
         .where(value != "")
-        .withColumn("kind", kind)
+        .withColumn("kind", _type_of(value))
         .groupBy("upload_id", "pos")
-        .agg(
-            F.count("*").alias("filled_count"),
-            classify(
-                [
-                    (F.bool_and(F.col("kind") == "integer"), "integer"),
-                    (F.bool_and(F.col("kind").isin("integer", "decimal")), "decimal"),
-                    (F.bool_and(F.col("kind") == "timestamp"), "timestamp"),
-                ],
-                "text",
-            ).alias("inferred_type"),
-        )
+        .agg(F.count("*").alias("filled_count"), _common_type(F.col("kind")).alias("inferred_type"))
     )
     columns = uploads.select("upload_id", F.posexplode(header_names()).alias("pos", "column_name"))
     return (
@@ -170,5 +146,24 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "csv_uploads")
 
 
+def _type_of(value: Column) -> Column:
+    fits = [
+        (is_integer(value), "integer"),
+        (is_number(value), "decimal"),
+        (parse_timestamp(value).isNotNull(), "timestamp"),
+    ]
+    return classify(fits, "text")
+
+
+def _common_type(kind: Column) -> Column:
+    """An aggregate for the narrowest type that takes values of all these types."""
+    fits = [
+        (F.bool_and(kind == "integer"), "integer"),
+        (F.bool_and(kind.isin("integer", "decimal")), "decimal"),
+        (F.bool_and(kind == "timestamp"), "timestamp"),
+    ]
+    return classify(fits, "text")
+
+
 def _names_only_in(names: str, others: str) -> Column:
     return F.array_join(F.sort_array(F.array_except(names, others)), ",")

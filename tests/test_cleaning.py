@@ -1,6 +1,8 @@
 import math
 from dataclasses import replace
 
+import pytest
+
 from roadlake import TRAFFIC, WEATHER, Label, Measure, clean, dedup_keep_first, repair_columns
 from roadlake.operators.cleaning import clean_with
 from roadlake.sources.inputs import small_table
@@ -47,6 +49,11 @@ def test_a_feed_can_be_given_another_city_and_layouts(spark):
     assert kept == [(1, "Keldby", "Spring", 41), (2, "Keldby", "Spring", 60)]
 
 
+def test_readings_without_an_order_are_refused(spark):
+    with pytest.raises(ValueError, match="row_seq"):
+        clean(frame(spark, [traffic_row(1)], TRAFFIC.schema).drop("row_seq"), TRAFFIC)
+
+
 def test_any_table_can_be_repaired_by_rules(spark):
     rows = [
         (1, "1", math.nan, "red", " mist"),

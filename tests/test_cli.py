@@ -1,7 +1,9 @@
 import pytest
 
+from roadlake import WEATHER
 from roadlake.cli import main
 from roadlake.registry import all_jobs
+from roadlake.sources.inputs import read_feed
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -19,6 +21,14 @@ def test_generated_feeds_can_be_queried(spark, tmp_path):
     assert city == "London" and 450 < readings < 500
 
 
+def test_csv_files_are_imported_by_column_name(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b'city,weather_id,humidity\r\n"Lon\ndon",7.0,wet\r\n')
+    main(["import", "weather", str(tmp_path / "old.csv"), str(tmp_path), "--multi-line"])
+    raw = read_feed(spark, str(tmp_path), WEATHER)
+    assert raw.schema == WEATHER.schema
+    assert raw.select("weather_id", "humidity", "city").collect() == [(7, None, "Lon\ndon")]
+
+
 def test_an_option_that_the_job_lacks_is_refused():
     with pytest.raises(SystemExit, match="does not take --seed"):
         main(["run", "weather_summary", "anywhere", "--seed", "1"])

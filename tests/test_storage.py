@@ -12,7 +12,7 @@ from roadlake import TRAFFIC, WEATHER, Lake
 from roadlake.plans import audit, corrections, profiles, refresh, uploads
 from roadlake.plans.corrections_sql import CORRECTED_TRAFFIC
 from roadlake.schemas import LONG, TEXT, schema_of
-from roadlake.sources.csv_tables import read_csv, write_csv
+from roadlake.sources.csv_tables import read_csv, read_in_order, write_csv
 from roadlake.sources.inputs import read_feed, small_table
 from roadlake.sources.lake import LAYERS, IncompleteTableError
 from roadlake.sources.partitioned import PartitionedTable
@@ -54,6 +54,16 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "t")).collect() == rows
 
 
+def test_outside_csv_keeps_its_order_across_files_and_splits(spark, tmp_path):
+    for name, numbers in {"a": range(10), "b": range(10, 3000), "c": range(3000, 3500)}.items():
+        (tmp_path / f"{name}.csv").write_text("n\r\n" + "".join(f"{n}\r\n" for n in numbers))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rows = sorted(read_in_order(session, str(tmp_path)).collect())
+    assert [int(row.n) for row in rows] == list(range(3500))
+    assert len({row.row_seq for row in rows}) == 3500
+
+
 def test_csv_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("part,note,key\n1,a,2\n")
     with pytest.raises(Exception, match="header does not conform"):
