@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.feeds import WEATHER
+from roadlake.operators.columns import once
 from roadlake.plans.silver import clean_weather
 from roadlake.registry import job
 from roadlake.sources.inputs import small_table
@@ -45,7 +46,7 @@ def weather_regimes(spark: SparkSession, data_dir: str, iterations: int = 10) ->
     scales = _scales(weather, measures)
     centres = find_centres(weather, label, scales, iterations)
     members = (
-        weather.withColumn("regime", _nearest(centres, scales))
+        weather.withColumn("regime", once(_nearest(centres, scales)))
         .groupBy("regime")
         .agg(
             F.count("*").alias("readings"),

@@ -46,7 +46,8 @@ def running_totals(
         *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
     so_far = Window.partitionBy(*range_keys).orderBy(order)
-    return ranged.join(carried, range_keys).select(
+    # Left alone, Spark may take well compressed rows for small and broadcast them instead.
+    return ranged.join(carried.hint("shuffle_hash"), range_keys).select(
         *rows.columns,
         *(
             (F.col(f"_carried_{name}") + F.sum(name).over(so_far)).alias(f"{name}_so_far")

@@ -9,7 +9,7 @@ from roadlake.functions.numbers import finite, or_zero
 from roadlake.functions.text import respell
 from roadlake.functions.times import month_of
 from roadlake.operators.cleaning import accepted_city, clean, has_id, reading_time, survivors
-from roadlake.operators.columns import numeric_value, stack
+from roadlake.operators.columns import numeric_value, stack, union_all
 from roadlake.operators.dedup import mark_repeats, payload
 from roadlake.registry import job
 from roadlake.sources.inputs import for_each_feed, read_feed
@@ -109,25 +109,30 @@ def repaired_cells(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row per measure or label that cleaning changed in a row that it kept."""
     names = [*feed.measure_names, *feed.label_names]
     rows = clean(raw, feed, ["row_seq", *names], keep_raw=names)
-    no_number, no_label = F.lit(None).cast("double"), F.lit(None).cast("string")
-
-    def repair(name: str) -> Column:
-        if name in feed.measure_names:
-            old, new = numeric_value(rows, f"raw_{name}"), F.col(name).cast("double")
-            action, values = F.lit("clipped"), [old, new, no_label, no_label]
-        else:
-            old, new = F.col(f"raw_{name}"), F.col(name)
-            action = F.when(respell(old) == new, "respelt").otherwise("replaced")
-            values = [no_number, no_number, old, new]
-        fields = zip(values, ["old_number", "new_number", "old_label", "new_label"])
-        entry = F.struct(
-            F.when(old.isNull(), "filled").otherwise(action).alias("action"),
-            *(value.alias(field) for value, field in fields),
+    old, new = F.col("value.old"), F.col("value.new")
+
+    def changes(kind: str, sent: dict[str, Column], cast_to: str, action: Column) -> DataFrame:
+        pairs = {
+            name: F.struct(value.alias("old"), F.col(name).cast(cast_to).alias("new"))
+            for name, value in sent.items()
+        }
+        return (
+            stack(rows, pairs, keep=["row_seq"])
+            .where(~old.eqNullSafe(new))
+            .withColumn("action", F.when(old.isNull(), "filled").otherwise(action))
+            .withColumns({f"old_{kind}": old, f"new_{kind}": new})
+            .drop("value")
         )
-        return F.when(~old.eqNullSafe(new), entry)
 
-    cells = stack(rows, {name: repair(name) for name in names}, keep=["row_seq"])
-    return cells.dropna(subset="value").select("row_seq", "column_name", "value.*")
+    numbers = {name: numeric_value(rows, f"raw_{name}") for name in feed.measure_names}
+    labels = {name: F.col(f"raw_{name}") for name in feed.label_names}
+    relabelled = F.when(respell(old) == new, "respelt").otherwise("replaced")
+    return union_all(
+        [
+            changes("number", numbers, "double", F.lit("clipped")),
+            changes("label", labels, "string", relabelled),
+        ]
+    )
 
 
 @job

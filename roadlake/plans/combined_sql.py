@@ -13,7 +13,7 @@ def paired_report(traffic: str) -> str:
     """The report on a query that gives clean traffic, against clean weather."""
     return query(
         f"""
-        SELECT hour_start::DATE::TIMESTAMP AS analysis_day, area,
+        SELECT hour_start::DATE::TIMESTAMP AS analysis_day, ifnull(area, 'Unknown') AS area,
             ifnull(weather_condition, 'Unknown') AS weather_condition,
             count(DISTINCT traffic_id) AS traffic_measurements,
             count(DISTINCT weather_id) AS weather_measurements,

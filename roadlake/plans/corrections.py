@@ -1,5 +1,8 @@
 """Carrying later corrections of traffic readings through bronze, silver and gold."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -104,8 +107,10 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     was, now = version(old_fills).alias("was"), version(new_fills).alias("now")
     versions = old.select("row_seq", was).join(new.select("row_seq", now), "row_seq", "full")
-    if new_fills != old_fills:
-        versions = union_all([versions, kept.select("row_seq", was, now)])
+    if moved := [rule for rule in TRAFFIC.rules if old_fills[rule.name] != new_fills[rule.name]]:
+        same = [filled(rule, old_fills).eqNullSafe(filled(rule, new_fills)) for rule in moved]
+        refilled = kept.where(~reduce(and_, same))
+        versions = union_all([versions, refilled.select("row_seq", was, now)])
     return _describe_changes(versions)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roadlake import TRAFFIC
 from roadlake.operators.cleaning import clean_with
+from roadlake.operators.sequences import running_totals
 from roadlake.plans.combined import combine
 from roadlake.plans.traffic import classify_congestion
 from roadlake.plans.uploads import read_traffic_uploads
@@ -29,6 +30,12 @@ def test_scans_read_only_what_is_needed(spark, awkward_dir, capsys):
     assert "EqualTo(feed,traffic)" in plan_of(read_traffic_uploads(spark, awkward_dir), capsys)
 
 
+def test_running_totals_never_broadcast_the_rows(spark, awkward_dir, capsys):
+    rows = read_feed(spark, awkward_dir, TRAFFIC)
+    totals = running_totals(rows, ["area"], "row_seq", ["avg_speed_kmh"])
+    assert "Broadcast" not in plan_of(totals, capsys)
+
+
 def test_a_crowded_hour_is_reported_without_forming_its_forty_billion_pairs(spark):
     count = 200_000
     shared = {"city": F.lit("London"), "date_time": F.expr("timestamp_ntz '2024-01-15 08:00:00'")}
