@@ -16,7 +16,7 @@ def replay(
     """Deliver whole tables to a job in consecutive ranges of ``order``, and return its result.
 
     The job stops after each delivery and resumes from its checkpoint for the next. A replay
-    that was cut short can be run again: deliveries already made are not repeated.
+    that was cut short can be run again on the same tables; no delivery is made twice.
     """
     inboxes = [
         Inbox(table, f"{job.root}/inbox/{job.name}/{position}", order, deliveries)
@@ -35,10 +35,14 @@ class Inbox:
     def __init__(self, table: DataFrame, path: str, order: str, deliveries: int) -> None:
         self._table = table
         self._folder = Folder(table.sparkSession, path)
-        if not self._folder.holds("_cuts.json"):
-            self._folder.write_note("_cuts.json", json.dumps(range_cuts(table, order, deliveries)))
-        cuts = json.loads(self._folder.read_note("_cuts.json"))
-        self._delivery = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
+        shape = {"rows": table.count(), "order": order, "deliveries": deliveries}
+        if not self._folder.holds("_plan.json"):
+            cuts = range_cuts(table, order, deliveries)
+            self._folder.write_note("_plan.json", json.dumps({"shape": shape, "cuts": cuts}))
+        plan = json.loads(self._folder.read_note("_plan.json"))
+        if plan["shape"] != shape:
+            raise ValueError(f"{path} holds a replay of {plan['shape']}, not of {shape}")
+        self._delivery = sum(((F.col(order) > cut).cast("int") for cut in plan["cuts"]), F.lit(0))
 
     def deliver(self, delivery: int) -> None:
         """Write one delivery, unless it is there already."""

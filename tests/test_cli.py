@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from roadlake import WEATHER
@@ -12,6 +14,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == all_jobs().keys()
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_generated_feeds_can_be_queried(spark, tmp_path):
     data_dir, output = str(tmp_path / "data"), str(tmp_path / "result")
     main(["generate", data_dir, "--rows", "500"])

@@ -55,6 +55,12 @@ def test_a_first_copy_keeps_the_sign_of_its_zero(spark, tmp_path):
     assert math.copysign(1, kept.avg_speed_kmh) == -1
 
 
+def test_a_grown_table_is_not_mistaken_for_one_already_replayed(spark, tmp_path):
+    Inbox(spark.range(10), str(tmp_path), "id", deliveries=2)
+    with pytest.raises(ValueError, match="holds a replay"):
+        Inbox(spark.range(11), str(tmp_path), "id", deliveries=2)
+
+
 @pytest.mark.parametrize(
     ("monitor", "sql"),
     [
