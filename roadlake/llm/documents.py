@@ -32,15 +32,16 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), text_or_empty())
 
 
-def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
-    """``key``, the named columns and the whole ``row`` as a struct; ``row.*`` restores the input."""
-    return docs.select(document_key(), *columns, F.struct("*").alias("row"))
+def keyed_rows(docs: DataFrame, key: Column | None = None) -> DataFrame:
+    """Each row's key, or another given one, and the ``row`` as a struct that ``row.*`` unpacks."""
+    return docs.select(document_key() if key is None else key, F.struct("*").alias("row"))
 
 
-def distinct_rows(docs: DataFrame, *columns: str) -> DataFrame:
-    """As ``keyed_rows``, with one row, always the same, for all that agree in key and columns."""
-    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    return keyed_rows(docs, *columns).groupBy("key", *columns).agg(chosen)
+def distinct_rows(docs: DataFrame, key: Column | None = None) -> DataFrame:
+    """As ``keyed_rows``, with one row per key, and always the same one."""
+    rows = keyed_rows(docs, key)
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+    return rows.groupBy(rows.columns[0]).agg(chosen.alias("row"))
 
 
 def is_held_out(folds: int, fold: int = 1) -> Column:

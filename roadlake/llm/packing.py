@@ -10,12 +10,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake.llm.copies import numbered_copies
 from roadlake.llm.documents import staged
+from roadlake.llm.expressions import let
 from roadlake.llm.tokens import ID_BYTES
 
 SEQUENCE_LENGTH = 4096
@@ -30,14 +31,13 @@ def cut_pieces(tokens: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     total = (F.octet_length("ids") / ID_BYTES).cast("long")
     starts = F.sequence(F.lit(0).cast("long"), total - 1, F.lit(capacity).cast("long"))
 
-    def pieces_of(ids):
-        def piece(start):
+    def pieces_of(ids: Column) -> Column:
+        def piece(start: Column) -> Column:
             return F.substring(ids, (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES)
 
         return F.transform(starts, piece)
 
-    # As the argument of a lambda, a long document's ids are fetched once and not for each piece.
-    pieces = F.transform(F.array("ids"), pieces_of)[0]
+    pieces = let(F.col("ids"), pieces_of)
     return tokens.select(
         "doc_id", total.alias("doc_tokens"), F.posexplode(pieces).alias("number", "piece")
     ).select(

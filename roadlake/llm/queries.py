@@ -6,19 +6,40 @@ ids. To get the texts and ids themselves, call the operators.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.documents import is_held_out
+from roadlake.llm.katz import score_documents, train_katz
 from roadlake.llm.language import UNDETERMINED, identify_languages, learn_dictionaries
+from roadlake.llm.mixing import plan_mix
 from roadlake.llm.packing import cut_pieces, place_pieces
+from roadlake.llm.page_labels import label_pages
 from roadlake.llm.quality import judge_quality
+from roadlake.llm.repeats import remove_repeats
+from roadlake.llm.secret_scan import BASE_RULES, find_secrets
 from roadlake.llm.simhash import near_duplicate_groups
+from roadlake.llm.source_targets import cyclic_weights
 from roadlake.llm.tokens import tokenize
+from roadlake.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from roadlake.sources.inputs import read_input
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page, by the URL rules or else by its path template."""
+    pages, docs, labels = (read_input(spark, data_dir, t) for t in ("pages", "documents", "labels"))
+    return judge_urls(pages, label_pages(pages, docs, labels), URL_RULES)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +74,54 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier one's, and a digest of the words left."""
+    left = remove_repeats(read_input(spark, data_dir, "documents"))
+    return left.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a bigram model learnt from four fifths of them."""
+    docs, held_out = read_input(spark, data_dir, "documents"), is_held_out(folds=5)
+    model = train_katz(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document as ``kind:start:end``, and counts and a digest of the basic ones."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_input(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "row.doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes."""
+    docs = read_input(spark, data_dir, "documents")
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+    return plan.select("key.doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's nearest language, learnt from two thirds of them.
 
