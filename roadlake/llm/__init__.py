@@ -7,5 +7,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The helpers that run inside tasks travel with those tasks, so executors need no copy of the library.
+# The helpers that run inside tasks travel with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

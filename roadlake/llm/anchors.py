@@ -61,7 +61,7 @@ def extend(
     anchor up to the first other word. That settles the windows in between. Any further window
     holds one of those two words, so it can recur only in rows that part from the pivot at the
     same place with the same word. They form a new seed and are treated alike. As the agreed
-    stretch grows every time, the width of the grid bounds the work per row, and no pairs are formed.
+    stretch grows every time, the grid's width bounds the work per row, and no pairs are formed.
     """
     width = grid.shape[1]
     centre, columns, rows = width - window, np.arange(width, dtype=np.int16), np.arange(len(grid))

@@ -24,7 +24,7 @@ MAX_CHUNK = 255
 _LENGTH_MASK = 0xFF
 _NORMALISATION = 4
 # One random 16-bit number per byte value.
-_GEAR = combine(np.arange(256), np.ones(256, dtype=np.int64)).astype(np.uint16)
+GEAR = combine(np.arange(256), np.ones(256, dtype=np.int64)).astype(np.uint16)
 
 
 def fingerprint(text: Column, normal_chunk: int = NORMAL_CHUNK) -> Column:
@@ -59,7 +59,7 @@ def as_text(chunks: Column) -> Column:
 
 def chunk_ends(data: bytes, normal_chunk: int = NORMAL_CHUNK) -> Iterator[int]:
     """The position after each chunk. Only the last chunk may be shorter than ``MIN_CHUNK``."""
-    hashes = _GEAR[np.frombuffer(data, np.uint8)]
+    hashes = GEAR[np.frombuffer(data, np.uint8)]
     # Four doublings give what ``hash = (hash << 1) + gear[byte]`` would leave in 16 bits.
     for reach in (1, 2, 4, 8):
         hashes[reach:] += hashes[:-reach] << reach

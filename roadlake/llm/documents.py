@@ -9,12 +9,8 @@ column name of the input can clash with theirs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.sources.scratch import materialize
-
 KEY_FIELD = "key struct<doc_id: long, text_hash: long>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def document_key() -> Column:
     """The ``key`` of each row. Spark compares the null fields of structs as equal."""
@@ -48,14 +44,3 @@ def is_held_out(folds: int, fold: int = 1) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text falls into the fold. A null id never does."""
     digits = F.col("doc_id").cast("string").cast("binary")
     return (F.crc32(digits) % folds).eqNullSafe(fold)
-
-
-def staged(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder, and free the shuffle files that were needed to make them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

@@ -24,7 +24,7 @@ class IsolationForest:
         ]
 
     def scores(self, points: np.ndarray) -> np.ndarray:
-        """From 0 to 1: up to about 0.5 is ordinary. A forest of under two points always gives 0.5."""
+        """From 0 to 1: up to about 0.5 is ordinary. A forest of under two points gives 0.5."""
         if not self._trees:
             return np.full(len(points), 0.5)
         mean_path = sum(tree.path_lengths(points) for tree in self._trees) / len(self._trees)

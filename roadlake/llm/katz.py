@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.numbers import or_zero
 from roadlake.llm.arrays import combine, flat, sums
 from roadlake.llm.copies import numbered_copies
-from roadlake.llm.documents import keyed_texts, staged, text_or_empty
+from roadlake.llm.documents import keyed_texts, text_or_empty
 from roadlake.llm.ngrams import TRUSTED_ABOVE, Discounts, Tokens
 from roadlake.llm.shards import (
     REQUESTS,
@@ -35,6 +35,7 @@ from roadlake.llm.shards import (
     read_answers,
     sum_by_key,
 )
+from roadlake.llm.staging import staged
 from roadlake.llm.words import text_batches
 from roadlake.operators.columns import union_all
 
@@ -152,9 +153,10 @@ def _count_batches(
     order: int, shards: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, block_bytes):
-        for length, (contexts, suffixes, exists) in enumerate(Tokens(batch["text"]).grams(order), 1):
-            once = np.ones(exists.sum(), dtype=np.int64)
-            yield from _counted(contexts[exists], suffixes[exists], once, length, shards).to_batches()
+        for length, grams in enumerate(Tokens(batch["text"]).grams(order), 1):
+            contexts, suffixes = grams.contexts[grams.exists], grams.suffixes[grams.exists]
+            counted = _counted(contexts, suffixes, np.ones_like(contexts), length, shards)
+            yield from counted.to_batches()
 
 
 def _add_counts(shards: int, shard: pa.Table) -> pa.Table:
@@ -224,7 +226,8 @@ def _context_shares(summary: Summary, shard: pa.Table, answers: pa.Table) -> pa.
         covered, none = summary.discounts[length - 1].left(suffix_counts), np.zeros_like(counts)
         shares.append((contexts, counts, freed, covered, none))
         if length < summary.order:
-            shares.append((combine(contexts, flat(part["suffix"])), none, none, none, suffix_counts))
+            own_keys = combine(contexts, flat(part["suffix"]))
+            shares.append((own_keys, none, none, none, suffix_counts))
     keys, *amounts = map(np.concatenate, zip(*shares, strict=True))
     at, *amounts = sum_by_key(keys, *amounts)
     names = ("key", "total", "freed", "covered", "shorter")
@@ -234,7 +237,9 @@ def _context_shares(summary: Summary, shard: pa.Table, answers: pa.Table) -> pa.
 def _backoff_weights(summary: Summary, shares: pa.Table) -> pa.Table:
     """A context's freed probability over what the shorter context gives its unseen tokens."""
     keys, amounts = flat(shares["key"]), ("total", "freed", "covered", "shorter")
-    at, total, freed, covered, shorter = sum_by_key(keys, *(flat(shares[n]) for n in amounts))
+    added = sum_by_key(keys, *(flat(shares[name]) for name in amounts))
+    # An n-gram that ends a text is the context of nothing.
+    at, total, freed, covered, shorter = (values[added[1] > 0] for values in added)
     shorter = np.where(shorter > 0, shorter, summary.tokens)
     weights = (freed / total) / ((shorter - covered) / shorter)
     return parcels(keys[at], summary.shards, {"key": keys[at], "weight": weights})

@@ -88,7 +88,7 @@ def identify_languages(
 
 
 def _letters(text: str) -> bytes:
-    """The text without the case, digits, punctuation and layout that say nothing of its language."""
+    """The text without case, digits, punctuation and layout, which say little of its language."""
     return b" ".join(text.lower().encode().translate(None, _IGNORED).split())
 
 

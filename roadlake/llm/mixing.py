@@ -5,14 +5,15 @@ with a chance of 0.3. Pivotal rounding draws those second copies so that the sou
 target by at most half a document, where independent draws would miss it by many.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.numbers import or_zero
 from roadlake.llm.copies import numbered_copies
-from roadlake.llm.documents import distinct_rows, document_key, staged
+from roadlake.llm.documents import distinct_rows, document_key
 from roadlake.llm.pivotal import round_pivotally
 from roadlake.llm.source_targets import source_targets
+from roadlake.llm.staging import staged
 from roadlake.llm.words import word_count
 from roadlake.operators.joins import Lookup
 
@@ -72,7 +73,10 @@ def mix_documents(
     Rows equal in id, text and source are one document, whose copies are all made from one of them.
     """
     plan = plan_mix(docs, weights, budget, max_repeats, seed)
-    same = F.struct("key", "source").alias("document")
-    copies = plan.groupBy(same).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    taken = distinct_rows(docs, same).join(copies, "document").select("row", "copies")
-    return numbered_copies(staged(taken), "copies").select("row.*")
+    copies = plan.groupBy(_in_source(F.col("key"))).agg(F.sum("copies").alias("copies"))
+    taken = distinct_rows(docs, _in_source(document_key())).join(copies.where("copies > 0"), "key")
+    return numbered_copies(staged(taken.drop("key")), "copies").select("row.*")
+
+
+def _in_source(key: Column) -> Column:
+    return key.withField("source", F.col("source")).alias("key")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake.llm.copies import numbered_copies
-from roadlake.llm.documents import staged
 from roadlake.llm.expressions import let
+from roadlake.llm.staging import staged
 from roadlake.llm.tokens import ID_BYTES
 
 SEQUENCE_LENGTH = 4096
@@ -88,7 +88,7 @@ def place_pieces(
 def assemble_sequences(
     placed: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_id: int = 0
 ) -> DataFrame:
-    """One row per sequence: ``sequence_id``, the ``doc_ids`` and ``lengths`` of its pieces, ``ids``.
+    """Each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces.
 
     The ids are padded to ``capacity``, unless their number is already a power of two.
     """
@@ -121,7 +121,7 @@ class Bins:
         self._room = [capacity] * (2 * self._first_leaf)
 
     def put(self, length: int) -> tuple[int, int]:
-        """Put an item into the first bin with room; gives the bin's number and the item's offset."""
+        """Put an item into the first bin with room, and give the bin's number and the offset."""
         room, node = self._room, 1
         if not 0 < length <= room[node]:
             raise ValueError(f"no bin of capacity {self._capacity} takes a length of {length}")

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.draws import Draws
-from roadlake.llm.documents import staged
-from roadlake.operators.columns import once, union_all
+from roadlake.llm.expressions import let
+from roadlake.llm.staging import staged
+from roadlake.operators.columns import union_all
 
 
 def round_pivotally(units: DataFrame, fan_in: int = 128, seed: int = 0) -> DataFrame:
@@ -44,15 +45,17 @@ def _play_level(units: DataFrame, draws: Draws, level: int) -> DataFrame:
     player = F.struct(
         place.alias("place"), "unit", "size", "mass", draws.uniform(f"odds {level}").alias("draw")
     )
-    nodes = (
-        units.groupBy("pool", "pool_units", "nodes", F.floor(place * F.col("nodes")))
-        .agg(F.sort_array(F.collect_list(player)).alias("players"))
-        .withColumn("last", once(_play_off(F.col("players"))))
+    nodes = units.groupBy("pool", "pool_units", "nodes", F.floor(place * F.col("nodes"))).agg(
+        F.sort_array(F.collect_list(player)).alias("players")
     )
-    last = F.col("last")
+    players, is_root = F.col("players"), F.col("nodes") == 1
+    outcomes = let(_play_off(players), lambda last: _outcomes(players, last, is_root))
+    return nodes.select("pool", "pool_units", F.inline(outcomes))
 
+
+def _outcomes(players: Column, last: Column, is_root: Column) -> Column:
     def outcome(player: Column, number: Column) -> Column:
-        at_root = F.when(F.col("nodes") == 1, 2 * last["mass"] > last["size"])
+        at_root = F.when(is_root, 2 * last["mass"] > last["size"])
         is_full = F.array_contains(last["full"], number)
         chosen = F.when(number == last["number"], at_root).otherwise(is_full)
         return F.struct(
@@ -62,7 +65,7 @@ def _play_level(units: DataFrame, draws: Draws, level: int) -> DataFrame:
             chosen.alias("chosen"),
         )
 
-    return nodes.select("pool", "pool_units", F.inline(F.transform("players", outcome)))
+    return F.transform(players, outcome)
 
 
 def _play_off(players: Column) -> Column:

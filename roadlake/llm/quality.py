@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.arrays import combine, covered, flat, owners, sums, window_hashes
-from roadlake.llm.documents import KEY_FIELD, keyed_rows, keyed_texts, staged
+from roadlake.llm.documents import KEY_FIELD, keyed_rows, keyed_texts
 from roadlake.llm.isolation import IsolationForest
+from roadlake.llm.staging import staged
 from roadlake.llm.words import WORD, Words, text_batches
 
 MIN_WORDS = 20

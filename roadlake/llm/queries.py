@@ -1,4 +1,4 @@
-"""Each operator with its production settings on the stored tables, as a job of ``(spark, data_dir)``.
+"""The operators with their production settings, as jobs of ``(spark, data_dir)``.
 
 The jobs return one compact row per document, page or piece, with digests in place of texts and
 ids. To get the texts and ids themselves, call the operators.
@@ -96,7 +96,7 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of every document as ``kind:start:end``, and counts and a digest of the basic ones."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base ones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from roadlake.llm.anchors import Matches, extend, winnow
 from roadlake.llm.arrays import bounds_of, covered, owners, ranges, window_hashes
-from roadlake.llm.documents import KEY_FIELD, keyed_texts, staged
+from roadlake.llm.documents import KEY_FIELD, keyed_texts
+from roadlake.llm.staging import staged
 from roadlake.llm.words import Words, text_batches
 from roadlake.operators.joins import Lookup
 

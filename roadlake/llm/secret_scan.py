@@ -4,6 +4,7 @@ Each rule's pattern runs only on the documents that a trigram index names as its
 rule without mandatory trigrams, such as a run of hexadecimal digits, scans all documents.
 """
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,7 +38,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=12,
     ),
@@ -131,7 +133,7 @@ def _redacted(text: Column, spans: Column, marker: str) -> Column:
     def outside(ordered: Column, characters: Column) -> Column:
         def stretch(start: Column, stop: Column) -> Column:
             cut = F.substring(characters, start * _UTF32_BYTES + 1, (stop - start) * _UTF32_BYTES)
-            return F.decode(cut, "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
         def after_edge(open_secrets: Column, at: Column) -> Column:
             stop = F.coalesce(F.get(ordered, at + 1)["at"], F.length(text))

@@ -72,7 +72,8 @@ def look_up(requests: DataFrame, table: DataFrame, defaults: Mapping[str, float]
         return answers
 
     arrays = [f"{name} {table.schema[name].dataType.simpleString()}" for name in defaults]
-    both = requests.groupBy("shard").cogroup(table.select("shard", "key", *defaults).groupBy("shard"))
+    shards = table.select("shard", "key", *defaults).groupBy("shard")
+    both = requests.groupBy("shard").cogroup(shards)
     return both.applyInArrow(answer, ", ".join(["sender long", "position long", *arrays]))
 
 

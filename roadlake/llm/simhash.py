@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.llm.arrays import bounds_of, owners, ranges
-from roadlake.llm.documents import KEY_FIELD, distinct_rows, keyed_texts, staged
+from roadlake.llm.documents import KEY_FIELD, distinct_rows, keyed_texts
 from roadlake.llm.golay import INDEX_BITS, WORD_BITS, GolayCode, flips
+from roadlake.llm.staging import staged
 from roadlake.llm.words import Words, text_batches
 from roadlake.operators.components import connected_components
 from roadlake.operators.joins import lookup_join
@@ -47,7 +48,7 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
 def link_fingerprints(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_limit: int = 32
 ) -> DataFrame:
-    """Links ``node``, ``other`` that connect all distinct fingerprints within ``max_distance`` bits.
+    """Links ``node``, ``other`` that connect distinct fingerprints within ``max_distance`` bits.
 
     Fingerprints are compared in pairs only under keys that at most ``bucket_limit`` of them
     share. Those under a more crowded key are connected just as exactly by ``_link_crowds``.

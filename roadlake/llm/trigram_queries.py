@@ -84,7 +84,8 @@ def _spellings(item: tuple) -> set[str] | None:
     if kind is kinds.LITERAL:
         return {chr(detail).lower()} if chr(detail).isascii() else None
     if kind is kinds.RANGE:
-        return _united(_spellings((kinds.LITERAL, code)) for code in range(detail[0], detail[1] + 1))
+        first, last = detail
+        return _united(_spellings((kinds.LITERAL, code)) for code in range(first, last + 1))
     if kind is kinds.IN:
         return _united(map(_spellings, detail))
     if kind is kinds.BRANCH:

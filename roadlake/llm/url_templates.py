@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.numbers import or_zero
-from roadlake.llm.documents import staged
+from roadlake.llm.staging import staged
 from roadlake.operators.joins import lookup_join
 
 # Variable parts of a path and their wildcards: hexadecimal ids and UUIDs, then numbers.

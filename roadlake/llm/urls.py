@@ -1,4 +1,4 @@
-"""URL filtering by hand-written rules first and learnt path templates second, in plain Spark SQL."""
+"""URL filtering by hand-written rules and then by learnt path templates, in plain Spark SQL."""
 
 import string
 from collections.abc import Sequence
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.documents import staged
+from roadlake.llm.staging import staged
 from roadlake.llm.url_templates import TreeSettings, learn_templates, path_shape
 from roadlake.operators.joins import lookup_join
 

@@ -1,4 +1,4 @@
-"""Words: runs of anything but the ASCII space, tab, line feed, vertical tab, form feed and return."""
+"""Words: runs of anything but the ASCII space and the controls from tab to carriage return."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
