@@ -63,7 +63,16 @@ class Draws:
         # As the argument of a lambda, the draw is computed once and not in every branch.
         return F.transform(F.array(self.uniform(name)), pick)[0]
 
-    def poisson(self, name: str, mean: float, most: int) -> Column:
-        """A Poisson count, cut off at ``most``."""
-        shares = {k: math.exp(-mean) * mean**k / math.factorial(k) for k in range(most)}
-        return self.weighted(name, shares, rest=most).cast("long")
+    def poisson(self, name: str, mean: float, most: int | None = None) -> Column:
+        """A Poisson count, cut off at ``most`` if that is given."""
+        shares = poisson_shares(mean, most)
+        return self.weighted(name, shares, rest=len(shares)).cast("long")
+
+
+def poisson_shares(mean: float, most: int | None = None) -> dict[int, float]:
+    """The chances of the counts below ``most``, or of all that a draw is fine enough to hit."""
+    shares, share = {}, math.exp(-mean)
+    while len(shares) != most and (len(shares) < 2 * mean or share > 2 ** -(_DOUBLE_BITS + 1)):
+        shares[len(shares)] = share
+        share *= mean / len(shares)
+    return shares

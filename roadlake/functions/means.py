@@ -19,3 +19,8 @@ def pooled_mean(measure: str, weight: Column | int = 1, over: WindowSpec | None
     """
     parts = [F.sum(F.col(f"{measure}_{part}") * weight) for part in ("sum", "count")]
     return F.try_divide(*(part if over is None else part.over(over) for part in parts))
+
+
+def mean_within_range(measure: str) -> Column:
+    """An aggregate for the mean, which rounding cannot move off a constant however long the sum."""
+    return F.least(F.greatest(F.avg(measure), F.min(measure)), F.max(measure))

@@ -5,6 +5,7 @@ hour, correlations over all readings follow exactly from hourly summaries: a cov
 between the hours' means plus the mean covariance within hours.
 """
 
+import sys
 from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
@@ -18,9 +19,6 @@ from roadlake.plans.weather import CITY_HOUR, hourly_means, with_hour
 from roadlake.registry import job
 from roadlake.sources.inputs import small_table
 
-# Hourly means of a constant measure differ by rounding; a variance this small is none.
-_NOISE_VARIANCE = 1e-18
-
 
 @job
 def weather_traffic_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +77,7 @@ def _centred_hours(spark: SparkSession, data_dir: str, keys: list[str]) -> DataF
             F.count("*").alias("readings"),
             *(F.avg(name).alias(name) for name in FLOW_MEASURES),
             *(F.covar_pop(x, y).alias(f"{x}_with_{y}") for x, y in within),
+            *(_extremes(name, F.min(name), F.max(name)) for name in FLOW_MEASURES),
         )
     )
     readings, group = F.col("readings"), Window.partitionBy("city", *keys)
@@ -86,13 +85,29 @@ def _centred_hours(spark: SparkSession, data_dir: str, keys: list[str]) -> DataF
         name: F.col(name) - F.sum(readings * F.col(name)).over(group) / F.sum(readings).over(group)
         for name in (*FLOW_MEASURES, *HOURLY_MEASURES)
     }
+    weather_hours = hourly_means(weather, *map(_extremes_of_mean, WEATHER.measure_names))
     return (
-        traffic_hours.join(hourly_means(weather), CITY_HOUR, "left")
+        traffic_hours.join(weather_hours, CITY_HOUR, "left")
         .withColumn("readings", F.when(F.col("weather_rows") > 0, readings))
         .withColumns(centred)
+        # Centring once more removes the rounding error of the first mean.
+        .withColumns(centred)
     )
 
 
+def _extremes(measure: str, low: Column, high: Column) -> Column:
+    """What is certain of an hour's values: one is at most ``low``, and one at least ``high``."""
+    return F.struct(low.alias("low"), high.alias("high")).alias(f"{measure}_extremes")
+
+
+def _extremes_of_mean(name: str) -> Column:
+    """An hour's one weather value is its mean, which each reading summed may put a last bit off."""
+    mean, least, most = F.avg(name), F.min(name), F.max(name)
+    error = F.count(name) * sys.float_info.epsilon * F.greatest(F.abs(least), F.abs(most))
+    measure = name if name in HOURLY_MEASURES else f"weather_{name}"
+    return _extremes(measure, F.least(mean + error, most), F.greatest(mean - error, least))
+
+
 def _pearson(x: str, y: str) -> Column:
     """An aggregate of centred hours: the correlation, or null if a measure is constant."""
 
@@ -100,6 +115,9 @@ def _pearson(x: str, y: str) -> Column:
         within = f"{a}_with_{b}" if {a, b} <= set(FLOW_MEASURES) else "0"
         return f"(sum(readings * ({a} * {b} + {within})) / sum(readings))"
 
-    both_vary = f"least({covariance(x, x)}, {covariance(y, y)}) > {_NOISE_VARIANCE}"
-    ratio = f"{covariance(x, y)} / sqrt({covariance(x, x)} * {covariance(y, y)})"
-    return F.expr(f"CASE WHEN {both_vary} THEN {ratio} END")
+    def varies(a: str) -> str:
+        counted = "FILTER (WHERE readings IS NOT NULL)"
+        return f"min({a}_extremes.low) {counted} < max({a}_extremes.high) {counted}"
+
+    ratio = f"try_divide({covariance(x, y)}, sqrt({covariance(x, x)} * {covariance(y, y)}))"
+    return F.expr(f"CASE WHEN {varies(x)} AND {varies(y)} THEN {ratio} END")

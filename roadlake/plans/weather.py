@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake.feeds import WEATHER
+from roadlake.functions.means import mean_within_range
 from roadlake.functions.times import add_hours, hours_between, time_bucket
 from roadlake.operators.cleaning import survivors
 from roadlake.operators.columns import union_all
@@ -33,10 +34,12 @@ def hourly_condition(weather: DataFrame) -> DataFrame:
     return group_mode(with_hour(weather), CITY_HOUR, "weather_condition")
 
 
-def hourly_means(weather: DataFrame) -> DataFrame:
-    """The number of ``weather_rows`` and the mean of each measure per city and hour."""
-    means = [F.avg(name).alias(name) for name in WEATHER.measure_names if name in weather.columns]
-    hours = with_hour(weather).groupBy(*CITY_HOUR).agg(F.count("*").alias("weather_rows"), *means)
+def hourly_means(weather: DataFrame, *further: Column) -> DataFrame:
+    """Per city and hour: ``weather_rows``, the mean of each measure, and further aggregates."""
+    measures = [name for name in WEATHER.measure_names if name in weather.columns]
+    means = [mean_within_range(name).alias(name) for name in measures]
+    rows = F.count("*").alias("weather_rows")
+    hours = with_hour(weather).groupBy(*CITY_HOUR).agg(rows, *means, *further)
     return hours.withColumnRenamed("visibility_m", "weather_visibility_m")
 
 

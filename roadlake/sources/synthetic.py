@@ -124,7 +124,7 @@ def generate_traffic(
         draws.decimal("speed", 3, 120),
     )
     accidents = classify(
-        [((vehicles > 4000) | (speed < 10), draws.poisson("accidents", 2, most=15))],
+        [((vehicles > 4000) | (speed < 10), draws.poisson("accidents", 2))],
         draws.poisson("accidents", 1, most=10),
     )
     layouts = {"day_first": 0.09, "iso_seconds": 0.10}
