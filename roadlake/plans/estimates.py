@@ -1,49 +1,66 @@
 """Cheap estimates from summaries of fixed size, for when exact answers cost too much."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlake.feeds import TRAFFIC, Feed
-from roadlake.functions.numbers import finite
+from roadlake.functions.numbers import finite, number_array
 from roadlake.functions.sketches import distinct_estimate, distinct_sketch
 from roadlake.functions.times import month_text
 from roadlake.operators.columns import numeric_value, present_value, stack, union_all
+from roadlake.operators.joins import lookup_join
 from roadlake.plans.silver import clean_traffic
 from roadlake.plans.weather import with_day
 from roadlake.registry import job
 from roadlake.session import shuffle_partitions
-from roadlake.sources.inputs import for_each_feed, read_feed
+from roadlake.sources.inputs import for_each_feed, read_feed, small_table
 from roadlake.sources.scratch import materialize, output_root, store
 
 RANK_PERCENTS = (1, 25, 50, 75, 99)
 
-# Quantiles are off by at most one part in this many, by rank.
+# A stripe's sketch is off by one part in this many by rank, and its points by half their spacing.
 _RANK_ACCURACY = 4000
+_POINTS_PER_STRIPE = 2000
 
 
 def estimate_quantiles(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The count and estimated quantiles of the finite values of each measure, in one scan."""
-    names, fractions = feed.measure_names, [percent / 100 for percent in RANK_PERCENTS]
-    numbers = raw.select(*(finite(numeric_value(raw, name)).alias(name) for name in names))
-    summaries = _in_few_tasks(numbers).agg(
+    """The count and estimated quantiles of the finite values of each measure, in one scan.
+
+    The tasks' sketches are merged per stripe. Each stripe passes on evenly spaced points that
+    weigh as much as it has values, and the quantiles are those of the weighted points.
+    """
+    names, steps = feed.measure_names, _POINTS_PER_STRIPE
+    shares = number_array((step + 0.5) / steps for step in range(steps))
+    numbers = raw.select(_stripe(raw), *(finite(numeric_value(raw, n)).alias(n) for n in names))
+    stripes = numbers.groupBy("stripe").agg(
         *(
             F.struct(
-                F.count(name).alias("value_count"),
-                F.percentile_approx(name, fractions, _RANK_ACCURACY).alias("estimates"),
+                F.count(name).alias("weight"),
+                F.percentile_approx(name, shares, _RANK_ACCURACY).alias("points"),
             ).alias(name)
             for name in names
         )
     )
-    return (
-        stack(summaries, {name: F.col(name) for name in names})
-        .select("column_name", "value.*", F.posexplode(F.lit(list(RANK_PERCENTS))))
-        .select(
-            "column_name",
-            F.col("col").alias("rank_percent"),
-            "value_count",
-            F.get("estimates", "pos").alias("estimate"),
-        )
+    measure = Window.partitionBy("column_name")
+    ranked = (
+        stack(stripes, {name: F.col(name) for name in names})
+        .select("column_name", "value.weight", F.explode("value.points").alias("point"))
+        .withColumn("so_far", F.sum("weight").over(measure.orderBy("point")))
+        .withColumn("total", F.sum("weight").over(measure))
+        .withColumn("rank_percent", F.explode(F.lit(list(RANK_PERCENTS))))
+    )
+    keys = ["column_name", "rank_percent"]
+    found = (
+        ranked.where("so_far / total >= rank_percent / 100")
+        .groupBy(*keys)
+        .agg(F.expr(f"max(total) div {steps} AS value_count"), F.min("point").alias("estimate"))
     )
+    asked = product(names, RANK_PERCENTS)
+    wanted = small_table(raw.sparkSession, asked, "column_name string, rank_percent int")
+    return wanted.join(found, keys, "left").fillna({"value_count": 0})
 
 
 @job
@@ -72,17 +89,20 @@ def approx_distinct_ids(spark: SparkSession, data_dir: str, root: str | None = N
 def frequent_values(rows: DataFrame, columns: list[str], min_share: float) -> DataFrame:
     """The values that fill at least ``min_share`` of a column, with their exact row counts.
 
-    A first scan keeps ``2 / min_share`` counters per column, which is sure to catch them all.
-    A second counts only these candidates, so no shuffle grows with the distinct values.
+    A first scan keeps ``4 / min_share`` counters per column and stripe. A value that frequent
+    is so in some stripe, which is sure to catch it. A second scan counts only these candidates,
+    so no shuffle grows with the distinct values.
     """
-    hashes = rows.select(*(F.xxhash64(name).alias(name) for name in columns))
-    candidates = materialize(_in_few_tasks(hashes).freqItems(columns, min_share / 2).toDF(*columns))
+    counters = math.ceil(4 / min_share)
+    hashes = rows.select(_stripe(rows), *(F.xxhash64(name).alias(name) for name in columns))
+    tracked = (F.expr(f"approx_top_k({n}, {counters}, {counters}) AS {n}") for n in columns)
+    candidates = materialize(hashes.groupBy("stripe").agg(*tracked))
 
     def candidate_counts(name: str) -> DataFrame:
-        wanted = F.broadcast(candidates.select(F.explode(name).alias("candidate")))
+        wanted = candidates.select(F.explode(F.col(name)["item"]).alias("hash")).distinct()
         values = rows.select(present_value(rows, name).alias("value")).dropna()
         return (
-            values.join(wanted, F.xxhash64("value") == F.col("candidate"), "left_semi")
+            lookup_join(values.withColumn("hash", F.xxhash64("value")), wanted, ["hash"], "inner")
             .groupBy("value")
             .count()
             .select(F.lit(name).alias("column_name"), F.col("value").cast("string"), "count")
@@ -102,7 +122,7 @@ def approx_frequent_values(
     return frequent.withColumnRenamed("count", "estimate")
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Every task sends its summary to one that merges all, so tie their number to the cluster."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+def _stripe(rows: DataFrame) -> Column:
+    """Tasks are dealt into stripes, so that neither level merges over the root of their number."""
+    stripes = math.isqrt(shuffle_partitions(rows.sparkSession)) + 1
+    return (F.spark_partition_id() % stripes).alias("stripe")
