@@ -7,14 +7,14 @@ import sys
 from collections.abc import Sequence
 
 from roadlake.feeds import FEEDS
-from roadlake.operators.columns import cast_columns, ensure_columns
+from roadlake.operators.columns import ensure_columns
 from roadlake.registry import all_jobs
 from roadlake.session import build_session
 from roadlake.sources.csv_tables import read_in_order
 from roadlake.sources.lake import FILE_FORMATS
 from roadlake.sources.synthetic import generate_traffic, generate_weather
 
-_JOB_OPTIONS = ("root", "file_format", "seed", "sql")
+_JOB_OPTIONS = ("root", "file_format", "seed", "sql", "name")
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
 
@@ -39,7 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--root", help="folder for the tables that the job stores")
     run.add_argument("--file-format", choices=FILE_FORMATS, help="format of the lake's tables")
     run.add_argument("--seed", type=int, help="seed of a job that draws at random")
-    run.add_argument("--sql", help="query on {traffic} and {weather}, for export_query")
+    run.add_argument("--sql", help="query on {traffic} and {weather}, for jobs that run one")
+    run.add_argument("--name", help="name of the gold table that takes the query's result")
     run.set_defaults(command=_run)
 
     load = commands.add_parser("import", help="turn CSV files into the raw table of a feed")
@@ -78,8 +79,8 @@ def _run(options: argparse.Namespace) -> None:
 def _import(options: argparse.Namespace) -> None:
     feed = _FEEDS[options.feed]
     text = read_in_order(build_session(), options.csv_path, options.multi_line)
-    rows = ensure_columns(cast_columns(text, feed.schema), feed.schema)
-    rows.write.parquet(f"{options.data_dir}/{feed.raw_table}.parquet")
+    # Values stay text: the cleaner judges ids and repeats on them as they were sent.
+    ensure_columns(text, feed.schema).write.parquet(f"{options.data_dir}/{feed.raw_table}.parquet")
 
 
 def _generate(options: argparse.Namespace) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +12,40 @@ from roadlake.functions.numbers import nan_as_null, to_integer, to_number
 from roadlake.functions.text import empty_as_null
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever dots, brackets or backticks it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def all_columns(rows: DataFrame) -> list[Column]:
+    """The columns of a table, to select them from another that has them too."""
+    return [column(name) for name in rows.columns]
+
+
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, with a number added to each that repeats an earlier one but for case."""
+    chosen: dict[str, str] = {}
+    for name in names:
+        candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+        free = next(one for one in candidates if one.lower() not in chosen)
+        chosen[free.lower()] = free
+    return list(chosen.values())
+
+
 def present_value(rows: DataFrame, name: str) -> Column:
     """A column with every kind of missing value (null, NaN, empty text) as null."""
     kind = rows.schema[name].dataType
     if isinstance(kind, StringType):
-        return empty_as_null(F.col(name))
+        return empty_as_null(column(name))
     if isinstance(kind, DoubleType | FloatType):
-        return nan_as_null(F.col(name))
-    return F.col(name)
+        return nan_as_null(column(name))
+    return column(name)
 
 
 def numeric_value(rows: DataFrame, name: str) -> Column:
     """A numeric or text column as a double; null where it is missing or no number."""
     if isinstance(rows.schema[name].dataType, StringType):
-        return to_number(F.col(name))
+        return to_number(column(name))
     return present_value(rows, name).cast("double")
 
 
@@ -38,18 +59,19 @@ def cast_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     parsers = {LongType(): to_integer, DoubleType(): to_number}
     texts = {field.name for field in rows.schema if isinstance(field.dataType, StringType)}
     numeric = [field for field in schema if field.name in texts and field.dataType in parsers]
-    return rows.withColumns({f.name: parsers[f.dataType](F.col(f.name)) for f in numeric})
+    return rows.withColumns({f.name: parsers[f.dataType](column(f.name)) for f in numeric})
 
 
 def ensure_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Put the schema's columns first, adding absent ones as null. Extra columns follow."""
     expected = [
-        field.name
+        column(field.name)
         if field.name in rows.columns
         else F.lit(None).cast(field.dataType).alias(field.name)
         for field in schema
     ]
-    return rows.select(*expected, *(name for name in rows.columns if name not in schema.names))
+    extra = [column(name) for name in rows.columns if name not in schema.names]
+    return rows.select(*expected, *extra)
 
 
 def once(value: Column) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.operators.columns import present_value
+from roadlake.operators.columns import all_columns, column, present_value
 from roadlake.operators.joins import lookup_join
 
 
@@ -32,7 +32,7 @@ def dedup_keep_first(rows: DataFrame, order_by: str, ignore: Sequence[str] = ())
         rows.groupBy(payload(rows, [order_by, *ignore]))
         .agg(F.min(order_by).alias(order_by), *firsts)
         .select(order_by, *ignore, "payload.*")
-        .select(*rows.columns)
+        .select(*(column(f.name).alias(f.name, metadata=f.metadata) for f in rows.schema))
     )
 
 
@@ -51,5 +51,5 @@ def mark_repeats(rows: DataFrame, order_by: str, ignore: Sequence[str] = ()) ->
     groups = keyed.groupBy("_payload").agg(original.alias("original")).where("original.copies > 1")
     is_repeat = F.col(order_by) > F.col("original")[order_by]
     return lookup_join(keyed, groups, ["_payload"]).select(
-        *rows.columns, F.when(is_repeat, F.col("original")).alias("original")
+        *all_columns(rows), F.when(is_repeat, F.col("original")).alias("original")
     )

@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, Stru
 
 from roadlake.functions.numbers import or_zero
 from roadlake.functions.times import add_seconds, seconds_between
-from roadlake.operators.columns import union_all
+from roadlake.operators.columns import all_columns, union_all
 from roadlake.session import shuffle_partitions
 from roadlake.sources.scratch import materialize
 
@@ -69,10 +69,10 @@ def spread_hot_keys(
     def salted(rows: DataFrame, turn: Column) -> DataFrame:
         dealt = rows.join(hot, slot == F.col("_slot"), "left").withColumn("_turn", turn)
         # With the keys mixed in, sorting by salt first seldom has to compare the keys themselves.
-        return dealt.select(*rows.columns, F.xxhash64(*keys, "_turn").alias("_salt"))
+        return dealt.select(*all_columns(rows), F.xxhash64(*keys, "_turn").alias("_salt"))
 
     return (
-        salted(facts, F.pmod(F.xxhash64(*facts.columns), salts)),
+        salted(facts, F.pmod(F.xxhash64(*all_columns(facts)), salts)),
         salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
@@ -92,12 +92,12 @@ def repeat_per_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
         pieces = (
             counted.where(copies > _COPIES_IN_PLACE)
             .withColumn("_offset", F.explode(F.sequence(F.lit(0), copies - 1, piece_size)))
-            .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_offset")
+            .repartition(shuffle_partitions(rows.sparkSession), *all_columns(rows), "_offset")
             .withColumn("_copies", F.least(piece_size, copies - F.col("_offset")))
         )
         counted = union_all([counted.where(copies <= _COPIES_IN_PLACE), pieces])
     each_copy = F.explode(F.sequence(F.lit(1), copies))
-    return counted.withColumn("_copy", each_copy).select(*rows.columns)
+    return counted.withColumn("_copy", each_copy).select(*all_columns(rows))
 
 
 def join_latest(
@@ -119,7 +119,7 @@ def join_latest(
     last_day_served = F.unix_date(add_seconds(instant, max_age_seconds).cast("date"))
     winners = (
         readings.groupBy(*keys, time)
-        .agg(F.max_by(F.struct(*readings.columns), tie_break).alias("_reading"))
+        .agg(F.max_by(F.struct(*all_columns(readings)), tie_break).alias("_reading"))
         .withColumn("_day", F.explode(F.sequence(day, last_day_served)))
     )
     timeline = union_all(spread_hot_keys(rows.withColumn("_day", day), winners, [*keys, "_day"]))
@@ -133,7 +133,7 @@ def join_latest(
     carried = timeline.withColumn("latest", F.last("_reading", ignorenulls=True).over(so_far))
     fresh = seconds_between(F.col("latest")[time], instant) <= max_age_seconds
     return carried.where(is_row).select(
-        *rows.columns, F.when(fresh, F.col("latest")).alias("latest")
+        *all_columns(rows), F.when(fresh, F.col("latest")).alias("latest")
     )
 
 
@@ -145,7 +145,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def _size_in_bytes(rows: DataFrame) -> int:
     """The uncompressed size of a table. File sizes can understate it a hundredfold."""
-    row_bytes = _value_bytes(F.struct(*rows.columns), rows.schema)
+    row_bytes = _value_bytes(F.struct(*all_columns(rows)), rows.schema)
     return rows.agg(or_zero(F.sum(row_bytes))).first()[0]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.numbers import or_zero
 from roadlake.functions.times import seconds_between
+from roadlake.operators.columns import all_columns
 from roadlake.session import shuffle_partitions
 
 _SAMPLES_PER_RANGE = 100
@@ -25,7 +26,7 @@ def earlier_max(rows: DataFrame, order: str, value: str, name: str) -> DataFrame
     within = F.max(value).over(_before(["_range"], order))
     # The number of ranges follows the session's shuffle partitions, not the data.
     return ranged.join(F.broadcast(carried), "_range").select(
-        *rows.columns, F.greatest("_carried", within).alias(name)
+        *all_columns(rows), F.greatest("_carried", within).alias(name)
     )
 
 
@@ -48,7 +49,7 @@ def running_totals(
     so_far = Window.partitionBy(*range_keys).orderBy(order)
     # Left alone, Spark may take well compressed rows for small and broadcast them instead.
     return ranged.join(carried.hint("shuffle_hash"), range_keys).select(
-        *rows.columns,
+        *all_columns(rows),
         *(
             (F.col(f"_carried_{name}") + F.sum(name).over(so_far)).alias(f"{name}_so_far")
             for name in amounts

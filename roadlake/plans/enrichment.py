@@ -69,13 +69,17 @@ def traffic_with_latest_weather(
 
 @job
 def weather_impact_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Speed, congestion and accident rate under each condition, per area.
+    """Speed, congestion and accident rate under each condition, per area."""
+    columns = ["city", "area", "date_time", "congestion_level", *FLOW_MEASURES]
+    return weather_impact(*clean_feeds(spark, data_dir, columns, CONDITION_INPUT))
+
+
+def weather_impact(traffic: DataFrame, weather: DataFrame) -> DataFrame:
+    """The impact of each condition on each area, from any clean traffic and weather.
 
     Speed is compared with clear weather at the same hour of day, so that a condition which
     tends to come at night does not seem to speed traffic up.
     """
-    columns = ["city", "area", "date_time", "congestion_level", *FLOW_MEASURES]
-    traffic, weather = clean_feeds(spark, data_dir, columns, CONDITION_INPUT)
     slots = (
         lookup_join(with_hour(traffic), hourly_condition(weather), CITY_HOUR)
         .fillna({"weather_condition": UNKNOWN})

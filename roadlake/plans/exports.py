@@ -1,11 +1,18 @@
-"""A user's own SQL reports on the clean tables."""
+"""A user's own SQL reports, and further analyses, on the silver tables."""
+
+import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlake.plans.enrichment import weather_impact
+from roadlake.plans.refresh import lake_with_silver
 from roadlake.plans.silver import clean_traffic, clean_weather
+from roadlake.plans.traffic import rush_hours
 from roadlake.registry import job
-from roadlake.sources.csv_tables import read_csv, write_csv
-from roadlake.sources.scratch import output_root
+from roadlake.sources.csv_tables import fit_for_csv, read_back_csv, write_csv
+from roadlake.sources.lake import Lake
+from roadlake.sources.scratch import output_root, short_lived
 
 ACCIDENTS_BY_ROAD = """
     SELECT road_condition, congestion_level, count(*) AS readings,
@@ -13,6 +20,43 @@ ACCIDENTS_BY_ROAD = """
     FROM {traffic} GROUP BY road_condition, congestion_level HAVING sum(accident_count) > 0
 """
 
+# Both sides are reduced to hours first, so that a crowded hour costs no more than any other.
+ROAD_WEATHER = """
+    WITH roads AS (
+        SELECT city, date(date_time) AS day, hour(date_time) AS hour, road_condition,
+            count(*) AS readings, sum(accident_count) AS accidents,
+            sum(avg_speed_kmh) AS speed_sum, count(avg_speed_kmh) AS speed_count
+        FROM {traffic} GROUP BY ALL
+    ), skies AS (
+        SELECT DISTINCT city, date(date_time) AS day, hour(date_time) AS hour, weather_condition
+        FROM {weather}
+    )
+    SELECT trunc(day, 'month') AS month, ifnull(road_condition, 'Unknown') AS road_condition,
+        ifnull(weather_condition, 'Unknown') AS weather_condition,
+        sum(readings) AS readings, sum(accidents) AS total_accidents,
+        try_divide(sum(speed_sum), sum(speed_count)) AS avg_speed
+    FROM roads LEFT JOIN skies USING (city, day, hour) GROUP BY 1, 2, 3
+"""
+
+_CLEANERS = {"traffic": clean_traffic, "weather": clean_weather}
+# Quoted text and comments come first, so that a table's name inside them is left alone.
+_SQL_PIECES = re.compile(
+    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+    r"|\{(?P<table>traffic|weather)\}|[{}]",
+    re.DOTALL,
+)
+
+
+def run_sql(spark: SparkSession, sql: str, table: Callable[[str], DataFrame]) -> DataFrame:
+    """Run SQL that names tables ``{traffic}`` and ``{weather}``. All other braces are its own."""
+
+    def protect(piece: re.Match) -> str:
+        return piece[0] if piece["table"] else piece[0].replace("{", "{{").replace("}", "}}")
+
+    names = {piece["table"] for piece in _SQL_PIECES.finditer(sql)} - {None}
+    tables = {name: table(name) for name in names}
+    return spark.sql(_SQL_PIECES.sub(protect, sql), **tables) if tables else spark.sql(sql)
+
 
 @job
 def export_query(
@@ -20,10 +64,43 @@ def export_query(
 ) -> DataFrame:
     """Export the result of a SQL query on the clean tables as CSV, and read it back.
 
-    The query names them ``{traffic}`` and ``{weather}``; only those it names are cleaned.
+    The query names them ``{traffic}`` and ``{weather}``. Each is read from the silver layer if
+    ``root`` holds it, and else cleaned from its raw feed.
+    """
+    lake = Lake(spark, output_root(spark, root))
+
+    def silver(name: str) -> DataFrame:
+        if lake.holds("silver", f"clean_{name}"):
+            return lake.read("silver", f"clean_{name}")
+        return _CLEANERS[name](spark, data_dir)
+
+    with short_lived():
+        result, path = fit_for_csv(run_sql(spark, sql, silver)), f"{lake.root}/exports/query"
+        write_csv(result, path)
+    return read_back_csv(spark, path, result.schema)
+
+
+@job
+def publish_from_stored_silver(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    sql: str = ROAD_WEATHER,
+    name: str = "road_weather",
+) -> DataFrame:
+    """Add two analyses and a user's SQL report to gold from stored silver, and read the report.
+
+    The silver tables under ``root`` must exist, and the raw feeds are not read. Without a root, a
+    new lake is first given clean tables made from them. The default report counts readings and
+    accidents per month, road condition and each weather condition of their hour.
     """
-    cleaners = {"traffic": clean_traffic, "weather": clean_weather}
-    tables = {name: cleaners[name](spark, data_dir) for name in cleaners if f"{{{name}}}" in sql}
-    result, path = spark.sql(sql, **tables), f"{output_root(spark, root)}/exports/query"
-    write_csv(result, path)
-    return read_csv(spark, path, result.schema)
+    lake = lake_with_silver(spark, data_dir, root)
+    silver = {feed: lake.read("silver", f"clean_{feed}") for feed in _CLEANERS}
+    with short_lived():
+        reports = {
+            "rush_hour_profile": rush_hours(silver["traffic"]),
+            "weather_impact_by_area": weather_impact(silver["traffic"], silver["weather"]),
+            name: run_sql(spark, sql, silver.get),
+        }
+        lake.write_all("gold", reports)
+    return lake.read("gold", name)

@@ -66,9 +66,14 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def rush_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical volume and the spread of speeds for every area, weekday and hour of day."""
-    slot = ["area", "weekday", "hour_of_day"]
     columns = ["area", "date_time", "vehicle_count", "avg_speed_kmh"]
-    traffic = clean_traffic(spark, data_dir, columns).withColumns(
+    return rush_hours(clean_traffic(spark, data_dir, columns))
+
+
+def rush_hours(traffic: DataFrame) -> DataFrame:
+    """The rush hour profile of any clean traffic."""
+    slot = ["area", "weekday", "hour_of_day"]
+    traffic = traffic.withColumns(
         {"weekday": F.weekday("date_time") + 1, "hour_of_day": F.hour("date_time")}
     )
     volumes = traffic.groupBy(*slot).agg(

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from roadlake.feeds import FEEDS, TRAFFIC, WEATHER, Feed
 from roadlake.functions.labels import classify
-from roadlake.functions.numbers import is_integer, is_number, or_zero
-from roadlake.functions.times import parse_timestamp
+from roadlake.functions.numbers import or_zero
+from roadlake.functions.type_names import common_type, type_of
 from roadlake.operators.cleaning import clean, clean_with
-from roadlake.operators.columns import cast_columns
+from roadlake.operators.columns import cast_columns, distinct_names
 from roadlake.plans.gold import summarize_weather
 from roadlake.plans.silver import describe_fills, read_fills
 from roadlake.registry import job
@@ -16,15 +16,23 @@ from roadlake.sources.exact_files import read_files, write_files
 from roadlake.sources.inputs import read_feed, read_input
 from roadlake.sources.scratch import materialize, output_root, store
 from roadlake.sources.uploads import (
+    added_names,
     current_ids,
     current_uploads,
     data_lines,
     header_names,
     read_columns,
+    read_fields,
     split_lines,
     unquote,
 )
 
+SENT_NAME = "sent_name"
+
+_IDENTITY = ("feed", "file_name", "upload_id")
+# An upload is one string of under 2 GiB, so it has fewer lines than this.
+_LINE_NUMBERS = 10**10
+
 
 def uploaded_lines(uploads: DataFrame, feed: Feed) -> DataFrame:
     """The well-formed lines of a feed's current uploads, with the feed's columns as text."""
@@ -32,27 +40,51 @@ def uploaded_lines(uploads: DataFrame, feed: Feed) -> DataFrame:
     return read_columns(current, feed.sent_columns)
 
 
-@job
-def land_csv_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store each current upload in bronze byte for byte, and report the stored sizes and digests.
+def land_uploads(uploads: DataFrame, root: str) -> None:
+    """Store each current upload as a file of its own in bronze.
 
     A file is named after a hash of its feed and name. That is safe for any name a sender picks,
     and makes a later upload replace the earlier one. An index traces files to uploads.
     """
-    bronze = f"{output_root(spark, root)}/bronze"
-    folder, index_path = f"{bronze}/uploads", f"{bronze}/uploads_index"
-    identity = ["feed", "file_name", "upload_id"]
     name = F.sha2(F.to_json(F.array("feed", "file_name")), 256)
-    files = current_uploads(_uploads(spark, data_dir)).select(
-        *identity,
+    files = current_uploads(uploads).select(
+        *_IDENTITY,
         F.format_string("%s/%s.csv", name.substr(1, 2), name).alias("stored_name"),
         F.col("csv_text").cast("binary").alias("content"),
     )
-    write_files(files, folder, index_path)
-    return read_files(spark.read.parquet(index_path), folder).select(
-        *identity,
-        F.octet_length("content").cast("long").alias("byte_count"),
-        F.sha2("content", 256).alias("digest"),
+    write_files(files, f"{root}/bronze/uploads", f"{root}/bronze/uploads_index")
+
+
+def landed_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """The landed uploads, each with the ``csv_text`` that its file holds."""
+    files = read_files(spark.read.parquet(f"{root}/bronze/uploads_index"), f"{root}/bronze/uploads")
+    return files.select(*_IDENTITY, F.col("content").cast("string").alias("csv_text"))
+
+
+def raw_table_as_sent(uploads: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's uploads as a raw table of text, with every column that a sender added.
+
+    Spark tells names apart regardless of case, and the cleaner's own columns start with an
+    underscore. So an added column may be renamed; its metadata has the name as it was sent.
+    """
+    own = uploads.where(F.col("feed") == feed.name)
+    expected, added = feed.sent_columns, added_names(own, feed.sent_columns)
+    visible = (f"sent{name}" if name.startswith("_") else name for name in added)
+    names = distinct_names(["row_seq", *expected, *visible])[1:]
+    notes = [{}] * len(expected) + [{SENT_NAME: name} for name in added]
+    values = (F.col(f"value_{n}").alias(name, metadata=notes[n]) for n, name in enumerate(names))
+    return read_fields(own, [*expected, *added]).select(_arrival(), *values)
+
+
+@job
+def land_csv_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store each current upload in bronze byte for byte, and report stored sizes and digests."""
+    root = output_root(spark, root)
+    land_uploads(_uploads(spark, data_dir), root)
+    return landed_uploads(spark, root).select(
+        *_IDENTITY,
+        F.octet_length("csv_text").cast("long").alias("byte_count"),
+        F.sha2("csv_text", 256).alias("digest"),
     )
 
 
@@ -103,9 +135,9 @@ def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("upload_id", F.posexplode_outer("fields"))
         .withColumn("value", unquote(F.col("col")))
         .where(value != "")
-        .withColumn("kind", _type_of(value))
+        .withColumn("kind", type_of(value))
         .groupBy("upload_id", "pos")
-        .agg(F.count("*").alias("filled_count"), _common_type(F.col("kind")).alias("inferred_type"))
+        .agg(F.count("*").alias("filled_count"), common_type(F.col("kind")).alias("inferred_type"))
     )
     columns = uploads.select("upload_id", F.posexplode(header_names()).alias("pos", "column_name"))
     return (
@@ -123,7 +155,7 @@ def weather_uploads_to_summary(
     """Clean the current weather uploads into a silver table and store their seasonal report."""
     root = output_root(spark, root)
     raw = _as_raw_table(_uploads(spark, data_dir), WEATHER)
-    cleaned = clean(raw, WEATHER).select("row_seq.*", *WEATHER.sent_columns)
+    cleaned = clean(raw, WEATHER).select(*_upload_and_line(), *WEATHER.sent_columns)
     silver = store(cleaned, f"{root}/silver/uploaded_weather")
     return store(summarize_weather(silver), f"{root}/gold/uploaded_weather_summary")
 
@@ -133,36 +165,28 @@ def clean_traffic_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the current traffic uploads with the main feed's fill values, so that both agree."""
     fills = read_fills(describe_fills(read_feed(spark, data_dir, TRAFFIC), TRAFFIC))
     raw = _as_raw_table(_uploads(spark, data_dir), TRAFFIC)
-    return clean_with(raw, TRAFFIC, fills).select("row_seq.*", *TRAFFIC.sent_columns)
+    return clean_with(raw, TRAFFIC, fills).select(*_upload_and_line(), *TRAFFIC.sent_columns)
 
 
 def _as_raw_table(uploads: DataFrame, feed: Feed) -> DataFrame:
     """Uploaded lines in the form that the cleaner takes, ordered by upload and then by line."""
-    arrival = F.struct("upload_id", "line_no").alias("row_seq")
-    return materialize(uploaded_lines(uploads, feed)).select(arrival, *feed.sent_columns)
+    return materialize(uploaded_lines(uploads, feed)).select(_arrival(), *feed.sent_columns)
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "csv_uploads")
+def _arrival() -> Column:
+    """Upload and line in one number. Unlike a struct, it can be aggregated without a sort."""
+    upload = F.col("upload_id").cast("decimal(20, 0)")
+    return (upload * _LINE_NUMBERS + F.col("line_no")).alias("row_seq")
 
 
-def _type_of(value: Column) -> Column:
-    fits = [
-        (is_integer(value), "integer"),
-        (is_number(value), "decimal"),
-        (parse_timestamp(value).isNotNull(), "timestamp"),
-    ]
-    return classify(fits, "text")
+def _upload_and_line() -> list[Column]:
+    line = F.pmod("row_seq", F.lit(_LINE_NUMBERS))
+    upload = (F.col("row_seq") - line) / _LINE_NUMBERS
+    return [upload.cast("long").alias("upload_id"), line.cast("long").alias("line_no")]
 
 
-def _common_type(kind: Column) -> Column:
-    """An aggregate for the narrowest type that takes values of all these types."""
-    fits = [
-        (F.bool_and(kind == "integer"), "integer"),
-        (F.bool_and(kind.isin("integer", "decimal")), "decimal"),
-        (F.bool_and(kind == "timestamp"), "timestamp"),
-    ]
-    return classify(fits, "text")
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "csv_uploads")
 
 
 def _names_only_in(names: str, others: str) -> Column:

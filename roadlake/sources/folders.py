@@ -1,10 +1,15 @@
 """Small metadata operations on whatever file system a path names: local, HDFS or S3."""
 
+import logging
 import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+_made_in_this_run: dict[str, "WorkFolder"] = {}
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration."""
@@ -15,6 +20,11 @@ class Folder:
         self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The path with its scheme, so that it means the same on every machine."""
@@ -56,11 +66,21 @@ class WorkFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
         self.create()
+        _made_in_this_run[self.name] = self
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
+        _made_in_this_run.pop(self.name, None)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._file_system.deleteOnExit(self._location)
+
+
+def remove_if_ours(folder: Folder) -> None:
+    """Remove a folder that no table needs any more if this run made it, and else just name it."""
+    if ours := _made_in_this_run.get(folder.name):
+        ours.remove()
+    else:
+        log.warning("%s is left from an earlier run and can be deleted", folder.path)

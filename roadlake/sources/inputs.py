@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadlake.feeds import FEEDS, Feed
-from roadlake.operators.columns import union_all
+from roadlake.operators.columns import cast_columns, union_all
 from roadlake.session import concurrently
 
 
@@ -21,10 +21,15 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """Read the raw table of a feed."""
+    """Read the raw table of a feed as stored. An imported one holds its numbers as text."""
     return read_input(spark, data_dir, feed.raw_table)
 
 
+def read_typed_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """Read a raw table for a job that needs the declared types. Text that is no number is null."""
+    return cast_columns(read_feed(spark, data_dir, feed), feed.schema)
+
+
 def for_each_feed(
     spark: SparkSession, data_dir: str, report: Callable[[DataFrame, Feed], DataFrame]
 ) -> DataFrame:

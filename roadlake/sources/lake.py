@@ -1,17 +1,22 @@
 """The layered store: ``<root>/<layer>/<table>`` on any file system that Spark can reach."""
 
+import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadlake import schemas
 from roadlake.operators.columns import ensure_columns
 from roadlake.session import concurrently
-from roadlake.sources.csv_tables import read_csv, write_csv
+from roadlake.sources.csv_tables import fit_for_csv, read_back_csv, write_csv
 from roadlake.sources.folders import Folder
 
+# The tables that a refresh builds. A layer may hold any others beside them.
 LAYERS = {
     "bronze": {
         "raw_traffic": schemas.RAW_TRAFFIC,
@@ -37,9 +42,12 @@ class IncompleteTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Lake:
-    """Raw (bronze), clean (silver) and report (gold) tables under one root.
+    """Raw (bronze), clean (silver) and report (gold) tables of any names under one root.
 
-    CSV can be opened by anything. Parquet is smaller and faster, and the choice for a large lake.
+    Each table has a note in its layer's ``_tables`` folder. It is blanked before a write, and
+    afterwards states the table's format and schema, so a table is readable exactly when it is
+    whole. ``file_format`` is that of new tables. CSV can be opened by anything; Parquet is smaller
+    and faster, and the choice for a large lake.
     """
 
     spark: SparkSession
@@ -52,40 +60,74 @@ class Lake:
 
     def path(self, layer: str, table: str) -> str:
         """The folder of a table."""
-        return f"{self.root}/{layer}/{table}"
+        return f"{self._layer(layer).path}/{_folder_name(table)}"
 
     def holds(self, layer: str, table: str) -> bool:
-        """Whether a table is wholly stored, and its layer was not left half rewritten."""
-        folder = Folder(self.spark, f"{self.root}/{layer}")
-        mixed = folder.holds("_status") and folder.read_note("_status") != "complete"
-        return not mixed and folder.holds(f"{table}/_SUCCESS")
+        """Whether a table is wholly stored, and was not left behind by a failed rewrite."""
+        return bool(self._read_note(layer, table))
+
+    def tables(self, layer: str) -> list[str]:
+        """The names of the tables that a layer holds."""
+        names = (unquote(folder.name) for folder in self._layer(layer).subfolders())
+        return sorted({name for name in names if self.holds(layer, name)})
 
     def write(self, layer: str, table: str, rows: DataFrame) -> None:
-        """Replace a table. Absent columns are stored as null; undeclared ones are refused."""
-        schema = LAYERS[layer][table]
-        if undeclared := sorted(set(rows.columns) - set(schema.names)):
-            raise ValueError(f"{layer}/{table} has no place for the columns {undeclared}")
-        declared = ensure_columns(rows, schema)
-        if self.file_format == "csv":
-            write_csv(declared, self.path(layer, table))
-        else:
-            declared.write.mode("overwrite").parquet(self.path(layer, table))
+        """Replace the rows and columns of one table."""
+        self.write_all(layer, {table: rows})
 
     def write_all(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables of a layer side by side.
 
-        If one write fails, the layer stays unreadable, so that old and new tables never meet.
+        A built-in table gets its absent columns as null, and keeps any further ones. If a write
+        fails, each of these tables is unreadable until it is written again, so that old and new
+        ones never meet. The layer's other tables stay as they are.
         """
-        folder = Folder(self.spark, f"{self.root}/{layer}")
-        folder.write_note("_status", "writing")
-        concurrently(self.spark, *(partial(self.write, layer, *item) for item in tables.items()))
-        folder.write_note("_status", "complete")
+        shaped = {table: self._shaped(layer, table, rows) for table, rows in tables.items()}
+        for table in shaped:
+            self._layer(layer).write_note(_note_name(table))
+        concurrently(self.spark, *(partial(self._store, layer, *item) for item in shaped.items()))
+        for table, rows in shaped.items():
+            note = {"format": self.file_format, "schema": rows.schema.jsonValue()}
+            self._layer(layer).write_note(_note_name(table), json.dumps(note))
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """Read a table with its declared schema, refusing the leftovers of a failed write."""
-        path, schema = self.path(layer, table), LAYERS[layer][table]
-        if not self.holds(layer, table):
+        """Read a table with the schema it was stored with, refusing what a failed write left."""
+        path, text = self.path(layer, table), self._read_note(layer, table)
+        if not text:
             raise IncompleteTableError(f"{path} is absent or was not written to the end")
-        if self.file_format == "csv":
-            return read_csv(self.spark, path, schema)
+        note = json.loads(text)
+        schema = StructType.fromJson(note["schema"])
+        if note["format"] == "csv":
+            return read_back_csv(self.spark, path, schema)
         return self.spark.read.schema(schema).parquet(path)
+
+    def _layer(self, layer: str) -> Folder:
+        if layer not in LAYERS:
+            raise ValueError(f"layer must be one of {tuple(LAYERS)}, not {layer!r}")
+        return Folder(self.spark, f"{self.root}/{layer}")
+
+    def _read_note(self, layer: str, table: str) -> str:
+        folder, name = self._layer(layer), _note_name(table)
+        return folder.read_note(name) if folder.holds(name) else ""
+
+    def _shaped(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
+        rows = fit_for_csv(rows) if self.file_format == "csv" else rows
+        declared = LAYERS.get(layer, {}).get(table)
+        return ensure_columns(rows, declared) if declared else rows
+
+    def _store(self, layer: str, table: str, rows: DataFrame) -> None:
+        if self.file_format == "csv":
+            write_csv(rows, self.path(layer, table))
+        else:
+            rows.write.mode("overwrite").parquet(self.path(layer, table))
+
+
+def _folder_name(table: str) -> str:
+    """The name, percent-encoded where it would be hidden, a pattern, or a way out of the layer."""
+    if not table:
+        raise ValueError("a table needs a name")
+    return re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", quote(table, safe=" "))
+
+
+def _note_name(table: str) -> str:
+    return f"_tables/{_folder_name(table)}.json"

@@ -19,6 +19,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _LINES_PER_BLOCK = 2000
+_MOST_ADDED_COLUMNS = 20_000
 
 
 def current_ids(uploads: DataFrame) -> DataFrame:
@@ -68,16 +69,33 @@ def split_lines(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def read_columns(uploads: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The well-formed lines as text columns, bound by the first header field of each name.
+def read_fields(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The well-formed lines, with ``value_0``, ``value_1`` and so on for the header names.
 
-    Absent columns and empty fields are null.
+    A name binds the first header field that equals it. Absent columns and empty fields are null.
     """
     named = uploads.withColumn("_names", header_names())
-    places = {name: (F.array_position("_names", name) - 1).cast("int") for name in columns}
-    lines = split_lines(named.withColumns(places), [*keep, *columns]).dropna(subset="fields")
-    values = [empty_as_null(unquote(F.get("fields", name))).alias(name) for name in columns]
-    return lines.select("upload_id", "line_no", *values, *keep)
+    places = {
+        f"value_{number}": (F.array_position("_names", name) - 1).cast("int")
+        for number, name in enumerate(names)
+    }
+    lines = split_lines(named.withColumns(places), list(places)).dropna(subset="fields")
+    values = [empty_as_null(unquote(F.get("fields", place))).alias(place) for place in places]
+    return lines.select("upload_id", "line_no", *values)
+
+
+def read_columns(uploads: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """As ``read_fields``, with the values under their header names."""
+    return read_fields(uploads, columns).toDF("upload_id", "line_no", *columns)
+
+
+def added_names(uploads: DataFrame, expected: Sequence[str]) -> list[str]:
+    """The names in the uploads' headers that are neither empty nor expected, in order."""
+    names = uploads.select(F.explode(header_names()).alias("name")).distinct()
+    added = names.where(~F.col("name").isin("", *expected)).take(_MOST_ADDED_COLUMNS + 1)
+    if len(added) > _MOST_ADDED_COLUMNS:
+        raise ValueError(f"no table can take the over {_MOST_ADDED_COLUMNS} added columns")
+    return sorted(name for (name,) in added)
 
 
 def unquote(field: Column) -> Column:

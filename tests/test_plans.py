@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from roadlake import TRAFFIC
 from roadlake.operators.cleaning import clean_with
 from roadlake.operators.sequences import running_totals
-from roadlake.plans.combined import combine
+from roadlake.plans.combined import TRAFFIC_INPUT, WEATHER_INPUT, combine
 from roadlake.plans.traffic import classify_congestion
-from roadlake.plans.uploads import read_traffic_uploads
+from roadlake.plans.uploads import clean_traffic_uploads, read_traffic_uploads
 from roadlake.sources.inputs import read_feed
 
 
@@ -24,6 +24,10 @@ def test_cleaning_is_one_shuffle_with_copies_combined_before_it(spark, awkward_d
     assert steps == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
+def test_uploaded_lines_are_deduplicated_without_a_sort(spark, awkward_dir, capsys):
+    assert "Sort" not in plan_of(clean_traffic_uploads(spark, awkward_dir), capsys)
+
+
 def test_scans_read_only_what_is_needed(spark, awkward_dir, capsys):
     narrow = "struct<row_seq:bigint,vehicle_count:bigint,avg_speed_kmh:double,congestion_level:"
     assert f"{narrow}string>" in plan_of(classify_congestion(spark, awkward_dir), capsys)
@@ -53,3 +57,39 @@ def test_a_crowded_hour_is_reported_without_forming_its_forty_billion_pairs(spar
     )
     (group,) = combine(traffic, weather).collect()
     assert group[3:] == (count, count, 8.0, 30.0, count * count, 10.0)
+
+
+def both_feeds(rows):
+    """Clean traffic and weather from rows with ``sensor``, ``city``, ``hour`` and ``label``."""
+    readings = rows.withColumns(
+        {"date_time": F.expr("make_timestamp_ntz(2024, 1, 15, hour, 0, 0)")}
+        | dict.fromkeys(["traffic_id", "weather_id"], F.col("sensor"))
+        | dict.fromkeys(["area", "weather_condition"], F.col("label"))
+        | dict.fromkeys([*TRAFFIC.measure_names, "temperature_c"], F.lit(1))
+    )
+    return readings.select(*TRAFFIC_INPUT), readings.select(*WEATHER_INPUT)
+
+
+def test_recurring_ids_of_one_day_stream_past_a_broadcast_of_its_hours(spark, capsys):
+    rows = spark.range(80_000, numPartitions=7).selectExpr(
+        "id % 10000 AS sensor", "'London' AS city", "pmod(hash(id), 24) AS hour", "'A' AS label"
+    )
+    report = combine(*both_feeds(rows))
+    report.explain()
+    plan = capsys.readouterr().out
+    streamed, broadcast = plan[plan.rindex("Inner, BuildRight") :].split("BroadcastExchange", 1)
+    assert "splits=7" in streamed and "Exchange" not in streamed and "Range" not in broadcast
+    assert [row[3:5] for row in report.collect()] == [(10_000, 10_000)]
+
+
+def test_cities_pair_apart_but_share_one_row_per_key_for_any_number_of_labels(spark, either_join):
+    rows = spark.range(400).selectExpr(
+        "id % 7 AS sensor",
+        "string(id % 3) AS city",
+        "pmod(hash(id), 4) AS hour",
+        "string(pmod(xxhash64(id), 70)) AS label",
+    )
+    pairs = rows.alias("t").join(rows.alias("w"), ["city", "hour"]).groupBy("t.label", "w.label")
+    plain = pairs.agg(F.count_distinct("t.sensor"), F.count_distinct("w.sensor"), F.count("*"))
+    report = combine(*both_feeds(rows)).collect()
+    assert sorted((*row[1:5], row.total_accidents) for row in report) == sorted(plain.collect())
