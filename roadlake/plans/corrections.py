@@ -1,45 +1,43 @@
-"""Carrying later corrections of traffic readings through bronze, silver and gold."""
+"""Carrying later corrections of traffic readings through bronze and silver."""
 
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from roadlake.feeds import TRAFFIC
 from roadlake.functions.labels import classify
 from roadlake.functions.times import time_bucket
 from roadlake.operators.cleaning import reading_time, survivors
-from roadlake.operators.columns import union_all
+from roadlake.operators.columns import all_columns, union_all
 from roadlake.operators.joins import Lookup
-from roadlake.operators.repair import Fills, fill, fill_values, filled
-from roadlake.plans.combined import TRAFFIC_INPUT, WEATHER_INPUT, combine
-from roadlake.plans.silver import clean_weather
+from roadlake.operators.repair import Fills, fill_values, filled
 from roadlake.registry import job
-from roadlake.schemas import COMBINED_ANALYSIS, schema_of
 from roadlake.session import concurrently
 from roadlake.sources.correctable import CorrectableTable, latest_corrections
-from roadlake.sources.inputs import read_feed, read_input
-from roadlake.sources.partitioned import PartitionedTable
-from roadlake.sources.scratch import output_root
+from roadlake.sources.inputs import read_input, read_typed_feed
+from roadlake.sources.scratch import materialize, output_root, short_lived, store
+
+# A block of a row's versions spans at most this many bits of correction ids.
+_BLOCK_BITS = 16
 
 
 class Revision:
-    """Corrections to raw traffic, and the calendar periods of a ``unit`` that they touch.
+    """Corrections to raw traffic, and the calendar hours that they touch.
 
     Copies of a reading share its time. So which rows survive cleaning can change only in the
-    periods that a corrected row leaves or enters, and only those need cleaning again.
+    hours that a corrected row leaves or enters, and only those need cleaning again.
     """
 
-    def __init__(self, raw: DataFrame, corrections: DataFrame, unit: str) -> None:
-        self._raw, self._unit = raw, unit
+    def __init__(self, raw: DataFrame, corrections: DataFrame) -> None:
+        self._raw = raw
         self._named = Lookup(latest_corrections(corrections), ["row_seq"])
         self._new_rows = self._named.rows.where(~F.col("withdrawn")).select(*raw.columns)
         old_rows = self._named.join_to(raw.select("row_seq", "date_time"), "left_semi")
-        period = time_bucket(reading_time(TRAFFIC), unit).alias("period")
+        period = time_bucket(reading_time(TRAFFIC), "hour").alias("period")
         periods = union_all([old_rows, self._new_rows]).select(period).distinct().dropna()
-        self.periods = Lookup(periods, ["period"])
+        self._periods = Lookup(periods, ["period"])
 
     def touched(self, readings: DataFrame) -> DataFrame:
         """The clean readings in the touched periods."""
@@ -55,8 +53,8 @@ class Revision:
         return union_all([self._named.join_to(rows, "left_anti"), self._new_rows])
 
     def _by_period(self, rows: DataFrame, time: Column, how: str) -> DataFrame:
-        dated = rows.withColumn("period", time_bucket(time, self._unit))
-        return self.periods.join_to(dated, how).drop("period")
+        dated = rows.withColumn("period", time_bucket(time, "hour"))
+        return self._periods.join_to(dated, how).drop("period")
 
 
 def traffic_table(spark: SparkSession, root: str) -> CorrectableTable:
@@ -75,7 +73,7 @@ def apply_traffic_corrections(
 ) -> DataFrame:
     """Store raw traffic, merge corrected, added and withdrawn rows into it, and read it back."""
     table = traffic_table(spark, output_root(spark, root))
-    table.load(read_feed(spark, data_dir, TRAFFIC))
+    table.load(read_typed_feed(spark, data_dir, TRAFFIC))
     table.apply(read_corrections(spark, data_dir))
     return table.read()
 
@@ -87,10 +85,10 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows in untouched hours can change only through a new median or commonest label, which shows
     by filling them both ways. Only the rows in touched hours are joined.
     """
-    raw = read_feed(spark, data_dir, TRAFFIC)
+    raw = read_typed_feed(spark, data_dir, TRAFFIC)
 
     def clean_touched() -> tuple[Revision, DataFrame]:
-        revision = Revision(raw, read_corrections(spark, data_dir), "hour")
+        revision = Revision(raw, read_corrections(spark, data_dir))
         return revision, survivors(revision.corrected(), TRAFFIC)
 
     before, (revision, new) = concurrently(spark, lambda: survivors(raw, TRAFFIC), clean_touched)
@@ -114,43 +112,69 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _describe_changes(versions)
 
 
-def daily_report_table(spark: SparkSession, root: str) -> PartitionedTable:
-    """The combined report in one folder per day."""
-    path = f"{root}/gold/combined_analysis_by_day"
-    schema = schema_of(COMBINED_ANALYSIS, day=DateType())
-    return PartitionedTable(spark, path, schema, "day", small_partitions=True)
+def version_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every version of every row, with the corrections from and up to which it held.
 
+    Only corrected rows are ordered. Their versions are cut into blocks of neighbouring ids, and a
+    block needs just three facts from the others, so no task holds a much corrected row's history.
+    """
+    named = Lookup(corrections.select("row_seq").distinct(), ["row_seq"])
+    block = F.shiftright("correction_id", _BLOCK_BITS)
+    versions = union_all([corrections.distinct(), named.join_to(raw, "left_semi")])
+    versions = materialize(versions.withColumn("block", F.coalesce(block, F.lit(-(2**63)))))
+
+    blocks = Window.partitionBy("row_seq").orderBy("block")
+    summaries = versions.groupBy("row_seq", "block").agg(
+        F.count("*").alias("versions"),
+        F.min("correction_id").alias("first_id"),
+        F.max_by("withdrawn", "correction_id").alias("ends_withdrawn"),
+    )
+    carried = summaries.select(
+        "row_seq",
+        "block",
+        (F.sum("versions").over(blocks) - F.col("versions")).alias("versions_before"),
+        F.lead("first_id").over(blocks).alias("id_after"),
+        F.lag("ends_withdrawn").over(blocks).alias("withdrawn_before"),
+    )
 
-def revise_report(
-    report: PartitionedTable, revision: Revision, weather: DataFrame, fills: Fills
-) -> None:
-    """Recompute the days that a revision by day touches, filling gaps as the stored report did."""
-    traffic = fill(survivors(revision.corrected(), TRAFFIC, TRAFFIC_INPUT), TRAFFIC.rules, fills)
-    days = revision.periods.rows.select(F.col("period").cast("date").alias("day"))
-    report.replace(days, _by_day(combine(traffic, revision.touched(weather))))
+    within = Window.partitionBy("row_seq", "block").orderBy("correction_id")
+    version = F.col("versions_before") + F.row_number().over(within)
+    was_absent = (version == 1) | F.coalesce(F.lag("withdrawn").over(within), "withdrawn_before")
+    kinds = [
+        (F.col("correction_id").isNull(), "original"),
+        (F.col("withdrawn"), "withdrawn"),
+        (was_absent, "added"),
+    ]
+    corrected = versions.join(carried, ["row_seq", "block"]).select(
+        "row_seq",
+        version.alias("version"),
+        F.col("correction_id").alias("valid_from"),
+        F.coalesce(F.lead("correction_id").over(within), "id_after").alias("valid_to"),
+        classify(kinds, "replaced").alias("change_kind"),
+        *all_columns(raw.drop("row_seq")),
+    )
+    only_version = {"version": F.lit(1).cast("long"), "change_kind": F.lit("original")}
+    return union_all([corrected, named.join_to(raw, "left_anti").withColumns(only_version)])
+
+
+def as_of(history: DataFrame, correction_id: int) -> DataFrame:
+    """The rows of a ``version_history`` as they were once all corrections up to an id had come."""
+    has_begun = F.coalesce(F.col("valid_from") <= correction_id, F.lit(True))
+    has_ended = F.coalesce(F.col("valid_to") <= correction_id, F.lit(False))
+    held = history.where(has_begun & ~has_ended & (F.col("change_kind") != "withdrawn"))
+    return held.drop("version", "valid_from", "valid_to", "change_kind")
 
 
 @job
-def refresh_gold_incrementally(
+def traffic_version_history(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store the combined report by day, then rewrite only the days that corrections affect."""
-    raw = read_feed(spark, data_dir, TRAFFIC)
-    traffic, weather, revision = concurrently(
-        spark,
-        lambda: survivors(raw, TRAFFIC, TRAFFIC_INPUT),
-        lambda: clean_weather(spark, data_dir, WEATHER_INPUT),
-        lambda: Revision(raw, read_corrections(spark, data_dir), "day"),
-    )
-    fills = fill_values(traffic, TRAFFIC.rules)
-    report = daily_report_table(spark, output_root(spark, root))
-    report.overwrite(_by_day(combine(fill(traffic, TRAFFIC.rules, fills), weather)))
-    revise_report(report, revision, weather, fills)
-    return report.read().drop("day")
-
-
-def _by_day(report: DataFrame) -> DataFrame:
-    return report.withColumn("day", F.col("analysis_day").cast("date"))
+    """Store every version of every traffic reading, to read the table as of any correction."""
+    raw, corrections = read_typed_feed(spark, data_dir, TRAFFIC), read_corrections(spark, data_dir)
+    blanked = {name: F.when(~F.col("withdrawn"), F.col(name)) for name in TRAFFIC.sent_columns}
+    with short_lived():
+        history = version_history(raw, corrections.withColumns(blanked))
+        return store(history, f"{output_root(spark, root)}/bronze/traffic_history")
 
 
 def _describe_changes(versions: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The outcome of corrections in DuckDB SQL, recomputed from scratch."""
 
+from roadlake.feeds import TRAFFIC
 from roadlake.plans.combined_sql import paired_report
 from roadlake.plans.silver_sql import (
     CLEAN_TRAFFIC,
@@ -38,3 +39,18 @@ SILVER_CHANGES = query(
 )
 
 REVISED_COMBINED_ANALYSIS = paired_report(filled_traffic(_CORRECTED_SURVIVORS, TRAFFIC_SURVIVORS))
+
+_UNLESS_WITHDRAWN = ", ".join(
+    f"CASE WHEN withdrawn IS NOT TRUE THEN {name} END AS {name}" for name in TRAFFIC.sent_columns
+)
+
+TRAFFIC_VERSIONS = f"""
+    SELECT row_seq, row_number() OVER history AS version, correction_id AS valid_from,
+        lead(correction_id) OVER history AS valid_to,
+        CASE WHEN correction_id IS NULL THEN 'original' WHEN withdrawn THEN 'withdrawn'
+            WHEN lag(withdrawn, 1, true) OVER history THEN 'added' ELSE 'replaced'
+        END AS change_kind,
+        {_UNLESS_WITHDRAWN}
+    FROM (FROM raw_traffic UNION ALL BY NAME SELECT DISTINCT * FROM traffic_corrections)
+    WINDOW history AS (PARTITION BY row_seq ORDER BY correction_id NULLS FIRST)
+"""

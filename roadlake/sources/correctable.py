@@ -1,20 +1,14 @@
 """A stored raw table that takes corrections, in any order and any number of times."""
 
-import json
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from roadlake.operators.columns import union_all
 from roadlake.operators.joins import Lookup
 from roadlake.schemas import LONG, schema_of
-from roadlake.sources.folders import Folder
-from roadlake.sources.partitioned import PartitionedTable
-
-_ROWS_PER_SEGMENT = 100_000_000
-_MIN_SEGMENTS = 16
+from roadlake.sources.batch_log import BatchLog
+from roadlake.sources.scratch import short_lived
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -23,55 +17,50 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy("row_seq").agg(latest.alias("latest")).select("row_seq", "latest.*")
 
 
+def correction_schema(schema: StructType) -> StructType:
+    """The columns of a correction to a table of this schema."""
+    return schema_of(schema, correction_id=LONG, withdrawn=BooleanType())
+
+
 class CorrectableTable:
-    """Rows keyed by ``row_seq``, kept in segments of neighbouring keys.
+    """Rows keyed by ``row_seq``. Corrections are appended, and take effect when the table is read.
 
-    Corrections cluster in time, so they rewrite few segments. A row remembers the correction
-    that wrote it, and a withdrawn row stays as a marker, so an older correction that turns up
-    later changes nothing.
+    Compacting works them in for good. A row then remembers the correction that wrote it, and a
+    withdrawn row stays as a marker, so an older correction that turns up later changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        stored = schema_of(schema, correction_id=LONG, withdrawn=BooleanType(), segment=LONG)
         self._columns = schema.names
-        self._folder = Folder(spark, path)
-        self._table = PartitionedTable(spark, path, stored, "segment")
+        self._log = BatchLog(spark, path, correction_schema(schema))
 
     def load(self, rows: DataFrame) -> None:
         """Replace the table with uncorrected rows."""
-        first, last, count = rows.agg(F.min("row_seq"), F.max("row_seq"), F.count("*")).first()
-        segments = max(_MIN_SEGMENTS, math.ceil(count / _ROWS_PER_SEGMENT))
-        layout = {"width": (last - first) // segments + 1 if count else 1, "count": 2 * segments}
-        markers = {
-            "correction_id": F.lit(None).cast(LONG),
-            "withdrawn": F.lit(False),
-            "segment": _segment(**layout),
-        }
-        self._table.overwrite(rows.withColumns(markers))
-        self._folder.write_note("_segments.json", json.dumps(layout))
+        markers = {"correction_id": F.lit(None).cast(LONG), "withdrawn": F.lit(False)}
+        self._log.replace(rows.withColumns(markers))
 
     def is_loaded(self) -> bool:
         """Whether a load has run to its end."""
-        return self._folder.holds("_segments.json")
+        return self._log.is_merged()
 
     def apply(self, corrections: DataFrame) -> None:
-        """Merge corrections: whole new rows with a ``correction_id`` and a ``withdrawn`` flag."""
-        layout = json.loads(self._folder.read_note("_segments.json"))
-        latest = latest_corrections(corrections).withColumn("segment", _segment(**layout))
-        named = Lookup(latest, ["row_seq"])
+        """Take in corrections: whole new rows with a ``correction_id`` and a ``withdrawn`` flag."""
+        self._log.append(latest_corrections(corrections))
 
-        def merge(stored: DataFrame) -> DataFrame:
-            rivals = named.join_to(stored.dropna(subset="correction_id"), "left_semi")
-            winners = latest_corrections(union_all([named.rows, rivals]))
-            return union_all([named.join_to(stored, "left_anti"), winners])
-
-        self._table.update(named.rows, merge)
+    def compact(self) -> None:
+        """Work all corrections into the stored rows, so that reading no longer has to."""
+        with short_lived():
+            self._log.replace(self._newest_versions().hint("rebalance"))
 
     def read(self) -> DataFrame:
         """The rows that are not withdrawn."""
-        return self._table.read().where(~F.col("withdrawn")).select(*self._columns)
-
-
-def _segment(width: int, count: int) -> Column:
-    """Segment numbers wrap around, so keys far beyond the loaded ones add no folders."""
-    return F.pmod(F.expr(f"row_seq div {width}"), F.lit(count))
+        return self._newest_versions().where(~F.col("withdrawn")).select(*self._columns)
+
+    def _newest_versions(self) -> DataFrame:
+        """Only corrected rows are shuffled, as long as their keys fit a broadcast."""
+        merged, appended = self._log.read_apart()
+        if not appended.inputFiles():
+            return merged
+        named = Lookup(appended.select("row_seq").distinct(), ["row_seq"])
+        rivals = named.join_to(merged.where(F.col("correction_id").isNotNull()), "left_semi")
+        winners = latest_corrections(union_all([appended, rivals]))
+        return union_all([named.join_to(merged, "left_anti"), winners])

@@ -10,7 +10,13 @@ from pyspark.sql.types import StructType
 
 from roadlake.operators.joins import Lookup
 from roadlake.session import shuffle_partitions
-from roadlake.sources.folders import Folder, WorkFolder
+from roadlake.sources.folders import Folder, WorkFolder, remove_if_ours
+
+
+def partition_values(rows: DataFrame, partition: str) -> list[str]:
+    """The distinct values of a partition column, spelt as in the names of folders."""
+    values = rows.select(partition).distinct().select(F.col(partition).cast("string"))
+    return sorted(value for (value,) in values.collect())
 
 
 @dataclass(frozen=True)
@@ -55,14 +61,12 @@ class PartitionedTable:
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         self._rewrite(partitions, change(stored.select(*self.schema.names)))
 
-    def replace_rows(self, stale: Lookup, fresh: DataFrame) -> None:
-        """Swap the rows whose keys and partitions ``stale`` names for the ``fresh`` ones."""
-        self.update(stale.rows, lambda old: stale.join_to(old, "left_anti").unionByName(fresh))
-
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, replacing stored ones with the same keys. A key stays in one partition."""
         incoming = Lookup(rows, keys)
-        self.replace_rows(incoming, incoming.rows)
+        self.update(
+            incoming.rows, lambda old: incoming.join_to(old, "left_anti").unionByName(incoming.rows)
+        )
 
     def _rewrite(self, partitions: list[str], rows: DataFrame) -> None:
         if not partitions:
@@ -80,13 +84,15 @@ class PartitionedTable:
         for pending in updates.subfolders():
             if pending.holds("state") and pending.read_note("state") == "ready":
                 self._publish(pending)
+            remove_if_ours(pending)
 
     def _publish(self, pending: Folder) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{pending.path}/rows")
         self._write(rows, "dynamic")
         named = json.loads(pending.read_note("partitions.json"))
         nothing = rows.drop(self.partition).limit(0)
-        for emptied in set(named) - set(self._partitions_of(rows)):
+        without_rows = set(named) - set(self._partitions_of(rows))
+        for emptied in filter(Folder(self.spark, self.path).holds, without_rows):
             nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
         pending.write_note("state", "done")
 
@@ -101,5 +107,4 @@ class PartitionedTable:
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the folders that rows belong in."""
-        values = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))
-        return sorted(f"{self.partition}={value}" for (value,) in values.collect())
+        return [f"{self.partition}={value}" for value in partition_values(rows, self.partition)]

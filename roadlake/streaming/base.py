@@ -1,15 +1,12 @@
-"""What all streaming jobs share: checkpoints, state storage and exactly-once appends."""
+"""What all streaming jobs share: checkpoints, state storage and compaction."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from roadlake.sources.folders import Folder
 from roadlake.sources.scratch import short_lived
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -49,6 +46,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The outcome so far, read from storage."""
 
+    def compact(self) -> None:
+        """Merge the folders that batches have left, changing no row. Stop the stream first.
+
+        Jobs that update their tables in place have nothing to merge.
+        """
+
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take in new rows at every ``interval``, or without one, what is there and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -67,28 +70,6 @@ class StreamJob(ABC):
             self.store(batch, batch_id)
 
 
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only Parquet table with a folder per batch, which a repeated batch overwrites."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partitions: tuple[str, ...] = ()
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the rows of one batch, and read them back."""
-        folder = f"{self.path}/batch={batch_id}"
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
-        writer.partitionBy(*self.partitions).parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        Folder(self.spark, self.path).create()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Give queries started in this block RocksDB state, unless the session has its own choice."""

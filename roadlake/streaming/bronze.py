@@ -2,57 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from roadlake.feeds import TRAFFIC, WEATHER, Feed
-from roadlake.functions.times import month_of
-from roadlake.operators.columns import union_all
-from roadlake.operators.joins import Lookup, lookup_join
+from roadlake.operators.joins import lookup_join
 from roadlake.plans.corrections import read_corrections, traffic_table
 from roadlake.registry import job
 from roadlake.schemas import LONG, TEXT, TIME, schema_of
-from roadlake.sources.inputs import read_feed, read_input
-from roadlake.sources.partitioned import PartitionedTable
-from roadlake.sources.scratch import output_root
+from roadlake.sources.batch_log import BatchLog
+from roadlake.sources.inputs import read_input, read_typed_feed
+from roadlake.sources.scratch import output_root, short_lived
 from roadlake.sources.uploads import current_ids, read_columns
-from roadlake.streaming.base import BatchLog, StreamJob
+from roadlake.streaming.base import StreamJob
 from roadlake.streaming.replay import replay
 
 
 class UploadedLines(StreamJob):
-    """Keeps the lines of a feed's current uploads, in folders by month of upload.
+    """Keeps the lines of a feed's current uploads.
 
-    A log of all uploads seen, without their texts, decides which upload of a name is current.
+    A batch only appends: its lines, and its uploads without their texts to a log. That log tells
+    readers which upload of a name is current, and compaction drops the lines of the others.
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed) -> None:
         super().__init__(spark, root, f"{feed.name}_uploads")
         seen = schema_of(upload_id=LONG, feed=TEXT, file_name=TEXT, uploaded_at=TIME)
         lines = schema_of(upload_id=LONG, line_no=LONG, **dict.fromkeys(feed.sent_columns, TEXT))
-        folder, month = f"{root}/bronze/{feed.name}", {"month": DateType()}
         self._feed = feed
-        self._seen = BatchLog(spark, f"{folder}_uploads", schema_of(seen, **month))
-        self._lines = PartitionedTable(spark, f"{folder}_lines", schema_of(lines, **month), "month")
+        self._seen = BatchLog(spark, f"{root}/bronze/{feed.name}_uploads", seen)
+        self._lines = BatchLog(spark, f"{root}/bronze/{feed.name}_lines", lines)
 
     def changes(self, uploads: DataFrame) -> DataFrame:
-        own = uploads.where(F.col("feed") == self._feed.name)
-        return own.withColumn("month", month_of(F.col("uploaded_at")))
+        return uploads.where(F.col("feed") == self._feed.name)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        # The log comes second, so that an upload replaces another only once its lines are there.
+        self._lines.append(read_columns(batch, self._feed.sent_columns), batch_id)
         self._seen.append(batch, batch_id)
-        names = batch.select("file_name").distinct()
-        rivals = lookup_join(self._seen.read(), names, ["file_name"], "left_semi")
-        superseded = rivals.join(current_ids(rivals), "upload_id", "left_anti")
-        superseded = Lookup(superseded.select("upload_id", "month"), ["upload_id"])
-        arrived = superseded.join_to(batch, "left_anti")
-        fresh = read_columns(arrived, self._feed.sent_columns, keep=["month"])
-
-        # The batch's own uploads go too, in case it is being stored for the second time.
-        stale = union_all([superseded.rows, arrived.select("upload_id", "month")])
-        self._lines.replace_rows(Lookup(stale, ["upload_id"]), fresh)
 
     def result(self) -> DataFrame:
-        return self._lines.read().drop("month")
+        current = current_ids(self._seen.read())
+        return lookup_join(self._lines.read(), current, ["upload_id"], "left_semi")
+
+    @short_lived()
+    def compact(self) -> None:
+        seen = self._seen.read()
+        superseded = seen.select("upload_id").join(current_ids(seen), "upload_id", "left_anti")
+        lines = lookup_join(self._lines.read(), superseded, ["upload_id"], "left_anti")
+        self._lines.replace(lines.hint("rebalance"))
+        self._seen.compact()
 
 
 class TrafficCorrections(StreamJob):
@@ -71,6 +68,9 @@ class TrafficCorrections(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def compact(self) -> None:
+        self.table.compact()
+
 
 @job
 def stream_weather_uploads(
@@ -88,5 +88,5 @@ def stream_apply_corrections(
     """Store raw traffic, unless an earlier run did, and stream the corrections into it."""
     corrections = TrafficCorrections(spark, output_root(spark, root))
     if not corrections.table.is_loaded():
-        corrections.table.load(read_feed(spark, data_dir, TRAFFIC))
+        corrections.table.load(read_typed_feed(spark, data_dir, TRAFFIC))
     return replay(corrections, read_corrections(spark, data_dir), order="correction_id")

@@ -8,24 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from roadlake.feeds import TRAFFIC, WEATHER, Feed
-from roadlake.functions.times import month_of
 from roadlake.operators.cleaning import clean_each_row, learn_fills
 from roadlake.operators.columns import union_all
-from roadlake.operators.joins import Lookup
 from roadlake.operators.repair import Fills
 from roadlake.plans.combined import TRAFFIC_INPUT, WEATHER_INPUT, combine
+from roadlake.plans.daily_report import dated, report_by_day
 from roadlake.registry import job
-from roadlake.schemas import COMBINED_ANALYSIS, schema_of
+from roadlake.schemas import schema_of
 from roadlake.session import concurrently
-from roadlake.sources.inputs import read_feed
-from roadlake.sources.partitioned import PartitionedTable
+from roadlake.sources.batch_log import BatchLog
+from roadlake.sources.inputs import read_typed_feed
+from roadlake.sources.partitioned import partition_values
 from roadlake.sources.scratch import materialize, output_root
-from roadlake.streaming.base import BatchLog, StreamJob
+from roadlake.streaming.base import StreamJob
 from roadlake.streaming.dedup import first_copies, rows_of
 from roadlake.streaming.replay import replay
 
-_DATES = {"day": DateType(), "month": DateType()}
-
 
 class CombinedAnalysis(StreamJob):
     """Appends both feeds to silver and recomputes the report for the days that a batch touches.
@@ -44,8 +42,7 @@ class CombinedAnalysis(StreamJob):
             _Side(spark, root, TRAFFIC, TRAFFIC_INPUT, traffic_fills),
             _Side(spark, root, WEATHER, WEATHER_INPUT, weather_fills),
         ]
-        path, schema = f"{root}/gold/{self.name}", schema_of(COMBINED_ANALYSIS, **_DATES)
-        self._report = PartitionedTable(spark, path, schema, "month", small_partitions=True)
+        self._report = report_by_day(spark, f"{root}/gold/{self.name}")
 
     def changes(self, traffic: DataFrame, weather: DataFrame) -> DataFrame:
         return first_copies((TRAFFIC, traffic), (WEATHER, weather))
@@ -54,12 +51,16 @@ class CombinedAnalysis(StreamJob):
         readings = materialize(batch)
         appends = (partial(side.append, readings, batch_id) for side in self._sides)
         added = union_all(concurrently(self.spark, *appends))
-        days = Lookup(added.select(*_DATES).distinct(), ["day"])
-        fresh = combine(*(side.read(days) for side in self._sides))
-        self._report.replace_rows(days, _with_dates(fresh, "analysis_day"))
+        touched = materialize(added.select("day").distinct())
+        days = partition_values(touched, "day")
+        fresh = combine(*(side.log.read(days) for side in self._sides))
+        self._report.replace(touched, dated(fresh, F.col("analysis_day")))
 
     def result(self) -> DataFrame:
-        return self._report.read().drop(*_DATES)
+        return self._report.read().drop("day")
+
+    def compact(self) -> None:
+        concurrently(self.spark, *(side.log.compact for side in self._sides))
 
 
 class _Side:
@@ -68,19 +69,15 @@ class _Side:
     def __init__(
         self, spark: SparkSession, root: str, feed: Feed, columns: Sequence[str], fills: Fills
     ) -> None:
-        schema = schema_of(StructType([feed.clean_schema[name] for name in columns]), **_DATES)
+        needed = StructType([feed.clean_schema[name] for name in columns])
+        schema = schema_of(needed, day=DateType())
         self._feed = feed
         self._fills = fills
-        self._log = BatchLog(spark, f"{root}/silver/paired_{feed.name}", schema, ("month",))
+        self.log = BatchLog(spark, f"{root}/silver/paired_{feed.name}", schema, "day")
 
     def append(self, readings: DataFrame, batch_id: int) -> DataFrame:
         rows = clean_each_row(rows_of(readings, self._feed), self._feed, self._fills)
-        return self._log.append(_with_dates(rows, "date_time").hint("rebalance", "month"), batch_id)
-
-    def read(self, days: Lookup) -> DataFrame:
-        month = F.col("month").cast("string")
-        months = [name for (name,) in days.rows.select(month).distinct().collect()]
-        return days.join_to(self._log.read().where(month.isin(months)), "left_semi")
+        return self.log.append(dated(rows, F.col("date_time")), batch_id)
 
 
 @job
@@ -88,14 +85,10 @@ def stream_combined_analysis(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Stream both feeds into the combined report, with fill values fixed beforehand."""
-    traffic, weather = read_feed(spark, data_dir, TRAFFIC), read_feed(spark, data_dir, WEATHER)
+    traffic, weather = (read_typed_feed(spark, data_dir, feed) for feed in (TRAFFIC, WEATHER))
     fills = concurrently(
         spark,
         lambda: learn_fills(traffic, TRAFFIC, TRAFFIC_INPUT),
         lambda: learn_fills(weather, WEATHER, WEATHER_INPUT),
     )
     return replay(CombinedAnalysis(spark, output_root(spark, root), *fills), traffic, weather)
-
-
-def _with_dates(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumns({"day": F.col(time).cast("date"), "month": month_of(F.col(time))})

@@ -16,7 +16,7 @@ from roadlake.plans.weather import with_hour
 from roadlake.registry import job
 from roadlake.rules import Label
 from roadlake.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
-from roadlake.sources.inputs import read_feed
+from roadlake.sources.inputs import read_typed_feed
 from roadlake.sources.partitioned import PartitionedTable
 from roadlake.sources.scratch import output_root
 from roadlake.streaming.base import StreamJob
@@ -163,7 +163,7 @@ class SlowdownIncidents(_RunningSummary):
 def stream_hourly_traffic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream raw traffic into hourly totals per area, updating past hours for late readings."""
     totals = HourlyTraffic(spark, output_root(spark, root))
-    return replay(totals, read_feed(spark, data_dir, TRAFFIC))
+    return replay(totals, read_typed_feed(spark, data_dir, TRAFFIC))
 
 
 @job
@@ -172,7 +172,7 @@ def stream_latest_area_state(
 ) -> DataFrame:
     """Stream raw traffic into a table of the newest reading of every area."""
     states = LatestAreaState(spark, output_root(spark, root))
-    return replay(states, read_feed(spark, data_dir, TRAFFIC))
+    return replay(states, read_typed_feed(spark, data_dir, TRAFFIC))
 
 
 @job
@@ -181,4 +181,4 @@ def stream_slowdown_incidents(
 ) -> DataFrame:
     """Stream raw traffic into incidents of crawling traffic per area."""
     incidents = SlowdownIncidents(spark, output_root(spark, root))
-    return replay(incidents, read_feed(spark, data_dir, TRAFFIC))
+    return replay(incidents, read_typed_feed(spark, data_dir, TRAFFIC))

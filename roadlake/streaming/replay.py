@@ -11,12 +11,17 @@ from roadlake.streaming.base import StreamJob
 
 
 def replay(
-    job: StreamJob, *tables: DataFrame, order: str = "row_seq", deliveries: int = 2
+    job: StreamJob,
+    *tables: DataFrame,
+    order: str = "row_seq",
+    deliveries: int = 2,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Deliver whole tables to a job in consecutive ranges of ``order``, and return its result.
 
     The job stops after each delivery and resumes from its checkpoint for the next. A replay
-    that was cut short can be run again on the same tables; no delivery is made twice.
+    that was cut short can be run again on the same tables; no delivery is made twice. The job's
+    tables are compacted after every ``compact_every`` deliveries, if that is given.
     """
     inboxes = [
         Inbox(table, f"{job.root}/inbox/{job.name}/{position}", order, deliveries)
@@ -26,6 +31,8 @@ def replay(
         for inbox in inboxes:
             inbox.deliver(delivery)
         job.start(*(inbox.stream() for inbox in inboxes)).awaitTermination()
+        if compact_every and (delivery + 1) % compact_every == 0:
+            job.compact()
     return job.result()
 
 

@@ -1,12 +1,13 @@
 """What the streaming jobs have stored once all rows have arrived, in DuckDB SQL."""
 
+from roadlake.plans.corrections_sql import CORRECTED_TRAFFIC
 from roadlake.plans.silver_sql import (
     LEGACY_SURVIVORS,
     WEATHER_SURVIVORS,
     filled_weather,
     first_copies,
 )
-from roadlake.plans.sql_parts import IN_LONDON, PAYLOADS, clip, present, respell, time
+from roadlake.plans.sql_parts import IN_LONDON, PAYLOADS, clip, present, respell, time, union
 from roadlake.plans.uploads_sql import current_lines
 
 _USABLE_TRAFFIC = f"""
@@ -54,3 +55,8 @@ SLOWDOWN_INCIDENTS = f"""
     )
     GROUP BY area, incident
 """
+
+DISTINCT_AND_CORRECTED_TRAFFIC = union(
+    f"SELECT 'deduplicated' AS table_name, * FROM ({DISTINCT_TRAFFIC})",
+    f"SELECT 'corrected', * FROM ({CORRECTED_TRAFFIC})",
+)

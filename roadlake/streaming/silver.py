@@ -10,9 +10,10 @@ from roadlake.feeds import TRAFFIC, WEATHER, Feed
 from roadlake.operators.cleaning import clean_each_row, learn_fills
 from roadlake.operators.repair import Fills
 from roadlake.registry import job
-from roadlake.sources.inputs import read_feed, read_input
+from roadlake.sources.batch_log import BatchLog
+from roadlake.sources.inputs import read_input, read_typed_feed
 from roadlake.sources.scratch import output_root
-from roadlake.streaming.base import BatchLog, StreamJob
+from roadlake.streaming.base import StreamJob
 from roadlake.streaming.dedup import first_copies, rows_as_sent, rows_of
 from roadlake.streaming.replay import replay
 
@@ -36,6 +37,9 @@ class DistinctReadings(StreamJob):
     def result(self) -> DataFrame:
         return self._table.read()
 
+    def compact(self) -> None:
+        self._table.compact()
+
 
 class CleanReadings(StreamJob):
     """Appends the clean readings of a feed, filled with values that were fixed beforehand."""
@@ -57,12 +61,15 @@ class CleanReadings(StreamJob):
     def result(self) -> DataFrame:
         return self._table.read()
 
+    def compact(self) -> None:
+        self._table.compact()
+
 
 @job
 def stream_dedup_traffic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream raw traffic into a table that keeps only the first copy of each reading."""
     distinct = DistinctReadings(spark, output_root(spark, root), TRAFFIC)
-    return replay(distinct, read_feed(spark, data_dir, TRAFFIC))
+    return replay(distinct, read_typed_feed(spark, data_dir, TRAFFIC))
 
 
 @job
@@ -70,12 +77,12 @@ def stream_clean_weather(spark: SparkSession, data_dir: str, root: str | None =
     """Stream raw weather into silver, filling gaps with the medians of the old export."""
     fills = learn_fills(read_input(spark, data_dir, "legacy_weather"), WEATHER)
     cleaner = CleanReadings(spark, output_root(spark, root), WEATHER, fills)
-    return replay(cleaner, read_feed(spark, data_dir, WEATHER))
+    return replay(cleaner, read_typed_feed(spark, data_dir, WEATHER))
 
 
 @job
 def stream_clean_traffic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream raw traffic into silver, filling gaps with the statistics of its stored history."""
-    history = read_feed(spark, data_dir, TRAFFIC)
+    history = read_typed_feed(spark, data_dir, TRAFFIC)
     cleaner = CleanReadings(spark, output_root(spark, root), TRAFFIC, learn_fills(history, TRAFFIC))
     return replay(cleaner, history)

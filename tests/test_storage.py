@@ -1,6 +1,6 @@
 import hashlib
 import random
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -8,16 +8,18 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from roadlake import TRAFFIC, WEATHER, Lake
+from roadlake import TRAFFIC, WEATHER, Lake, clean
 from roadlake.plans import audit, corrections, profiles, refresh, uploads
 from roadlake.plans.corrections_sql import CORRECTED_TRAFFIC
-from roadlake.schemas import LONG, TEXT, schema_of
-from roadlake.sources.csv_tables import read_csv, read_in_order, write_csv
+from roadlake.plans.daily_report import DailyReport
+from roadlake.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
+from roadlake.sources.csv_tables import read_back_csv, read_csv, read_in_order, write_csv
 from roadlake.sources.inputs import read_feed, small_table
 from roadlake.sources.lake import LAYERS, IncompleteTableError
 from roadlake.sources.partitioned import PartitionedTable
 from roadlake.sources.scratch import materialize, shared_folder, short_lived
 from tests.support import (
+    SCHEMAS,
     assert_matches_sql,
     assert_same_rows,
     frame,
@@ -33,6 +35,10 @@ def notes(spark, *rows):
     return small_table(spark, rows, NOTES.toDDL())
 
 
+def failing_rows(spark):
+    return spark.range(1).select(F.raise_error("made-up failure").cast("long").alias("row_seq"))
+
+
 def data_files(folder):
     return {path.name for path in Path(folder).glob("*.parquet")}
 
@@ -45,7 +51,31 @@ def test_csv_gives_back_any_text(spark, tmp_path):
     rows = [(n, text, texts[-n]) for n, text in enumerate(texts)]
     table = small_table(spark, rows, "n int, a string, b string")
     write_csv(table, str(tmp_path / "t"))
-    assert sorted(read_csv(spark, str(tmp_path / "t"), table.schema).collect()) == rows
+    assert sorted(read_back_csv(spark, str(tmp_path / "t"), table.schema).collect()) == rows
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("string", [None, " ", "#", "\n", None]),
+        ("bigint", [None, 1]),
+        ("timestamp_ntz", [None, datetime(1, 2, 3), datetime(2024, 1, 1, microsecond=5)]),
+    ],
+)
+def test_csv_keeps_the_missing_rows_of_a_single_column(spark, tmp_path, kind, values):
+    table = small_table(spark, zip(values), f"`only.one` {kind}")
+    write_csv(table, str(tmp_path / "t"))
+    assert_same_rows(read_back_csv(spark, str(tmp_path / "t"), table.schema).collect(), zip(values))
+
+
+def test_csv_types_come_from_all_files_whatever_their_line_ends(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"i,d,t,x,none\r\n+1,1,2024-03-31 01:30:00,1,\r\n")
+    (tmp_path / "b.csv").write_bytes(b"i,d,t,x,none\n,9223372036854775808,,2024-03-05T10:11,\n")
+    scanned = read_csv(spark, str(tmp_path))
+    assert scanned.schema == schema_of(i=LONG, d=DOUBLE, t=TIME, x=TEXT, none=TEXT)
+    first = (1, 1.0, datetime(2024, 3, 31, 1, 30), "1", None)
+    assert_same_rows(scanned.collect(), [first, (None, 2.0**63, None, "2024-03-05T10:11", None)])
+    assert read_csv(spark, str(tmp_path / "a.csv"), scanned.schema).collect() == [first]
 
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
@@ -91,9 +121,8 @@ def test_a_refresh_leaves_nothing_of_the_one_before(spark, tmp_path, file_format
 
 def test_a_failed_stage_is_named_and_stops_the_refresh(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    failing = spark.range(1).select(F.raise_error("made-up failure").cast("long").alias("row_seq"))
     with pytest.raises(refresh.StageError, match="bronze"):
-        refresh.refresh(lake, failing, frame(spark, [weather_row(1)], WEATHER.schema))
+        refresh.refresh(lake, failing_rows(spark), frame(spark, [weather_row(1)], WEATHER.schema))
     assert [path.name for path in tmp_path.iterdir()] == ["bronze"]
     with pytest.raises(IncompleteTableError):
         lake.read("bronze", "raw_traffic")
@@ -105,9 +134,40 @@ def test_gold_needs_stored_silver(spark, awkward_dir, tmp_path):
         refresh.build_gold(spark, awkward_dir, str(tmp_path))
 
 
-def test_the_lake_refuses_columns_that_it_would_lose(spark, tmp_path):
-    with pytest.raises(ValueError, match="note"):
-        Lake(spark, str(tmp_path)).write("bronze", "raw_weather", notes(spark))
+def test_a_table_written_after_a_failed_refresh_is_readable_alone(spark, awkward_dir, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.write("bronze", "notes", notes(spark, (1, "kept", 1)))
+    with pytest.raises(refresh.StageError):
+        refresh.refresh(lake, failing_rows(spark), frame(spark, [weather_row(1)], WEATHER.schema))
+    assert refresh.load_bronze_traffic(spark, awkward_dir, lake.root).count() > 0
+    assert lake.tables("bronze") == ["notes", "raw_traffic"]
+
+
+def test_added_columns_reach_silver_and_tell_readings_apart(spark, tmp_path, either_join):
+    lake, extra = Lake(spark, str(tmp_path)), {"wind.dir": TEXT, "`sensor`": LONG}
+    weather = [weather_row(n, **{"wind.dir": side}) for n, side in enumerate("NNS")]
+    raw_weather = frame(spark, weather, schema_of(WEATHER.schema, **extra))
+    traffic = [traffic_row(n, vehicle_count=n, date_time="2024-01-15 08:00:00") for n in (1, 2)]
+    refresh.refresh(lake, frame(spark, traffic, TRAFFIC.schema), raw_weather)
+    merged = lake.read("silver", "merged_data").select("row_seq", "`wind.dir`")
+    assert sorted(merged.collect()) == [(0, "N"), (0, "N"), (2, "S"), (2, "S")]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_any_name_stays_inside_its_layer_and_is_listed(spark, tmp_path, file_format):
+    lake, names = Lake(spark, str(tmp_path), file_format), ["..", "_mine", "a/b: *", "a%2Fb"]
+    lake.write_all("gold", {name: notes(spark, (1, name, 1)) for name in names})
+    reader = Lake(spark, str(tmp_path))
+    assert reader.tables("gold") == sorted(names)
+    assert [reader.read("gold", name).first().note for name in names] == names
+    assert [path.name for path in tmp_path.iterdir()] == ["gold"]
+
+
+def test_no_staged_folder_outlives_a_refresh(spark, awkward_dir, tmp_path):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    assert refresh.refresh_lake(spark, awkward_dir, str(tmp_path)).count() == 8
+    assert set(shared.iterdir()) == before
 
 
 def test_only_the_named_partitions_are_replaced(spark, tmp_path):
@@ -133,6 +193,7 @@ def test_an_update_that_stops_after_wiping_a_partition_loses_nothing(spark, tmp_
     table.upsert(notes(spark, (2, "newer", 1)), ["key"])
     table.upsert(notes(spark, (3, "added", 2)), ["key"])
     assert sorted(table.read().collect()) == [(1, "old", 1), (2, "newer", 1), (3, "added", 2)]
+    assert list((tmp_path / "t" / "_pending").iterdir()) == []
 
 
 def test_corrections_apply_in_any_order_and_again(spark, awkward_dir, tmp_path, either_join):
@@ -144,23 +205,31 @@ def test_corrections_apply_in_any_order_and_again(spark, awkward_dir, tmp_path,
     assert_matches_sql(table.read(), CORRECTED_TRAFFIC, awkward_dir)
 
 
-def test_a_revision_rewrites_only_the_days_it_touches(spark, tmp_path):
+def test_a_revision_reads_and_rewrites_only_the_days_it_touches(spark, tmp_path):
     def on_day(row_seq, day, **values):
         return traffic_row(row_seq, date_time=f"2024-01-0{day} 08:00:00", **values)
 
-    changes = [
-        {"correction_id": 1, "row_seq": 2, "withdrawn": True},
-        on_day(4, day=5) | {"correction_id": 2, "withdrawn": False},
-    ]
+    def revise(*changes):
+        report.revise(frame(spark, changes, SCHEMAS["traffic_corrections"]))
+        return sorted(row.analysis_day.day for row in report.read().collect())
+
     traffic = [on_day(1, 1), on_day(2, 2, traffic_id=None), on_day(3, 2), on_day(4, 4)]
-    data_dir = write_tables(tmp_path / "in", raw_traffic=traffic, traffic_corrections=changes)
-    report = corrections.refresh_gold_incrementally(spark, data_dir, str(tmp_path))
-    assert sorted(row.analysis_day.day for row in report.collect()) == [1, 2, 5]
-
-    folder = Path(corrections.daily_report_table(spark, str(tmp_path)).path)
-    (kept,), (added,) = (data_files(folder / f"day={date(2024, 1, day)}") for day in (1, 5))
-    write_id = slice(len("part-00000-"), None)
-    assert kept[write_id] != added[write_id]
+    weather = frame(spark, [weather_row(1, date_time="2024-01-01 08:00:00")], WEATHER.schema)
+    report = DailyReport(spark, str(tmp_path))
+    report.build(frame(spark, traffic, TRAFFIC.schema), clean(weather, WEATHER))
+
+    # With the first day's inputs deliberately corrupted, reading them would fail.
+    inputs = list(tmp_path.glob("**/in=2024-01-01/*.parquet"))
+    for file in inputs:
+        file.write_text("corrupted")
+    first_day = Path(report.table.path) / "day=2024-01-01"
+    stored = data_files(first_day)
+
+    withdrawal = {"correction_id": 1, "row_seq": 2, "withdrawn": True}
+    assert revise(withdrawal, on_day(4, 5, correction_id=3, withdrawn=False)) == [1, 2, 5]
+    late, newer = (on_day(4, day, correction_id=n, withdrawn=False) for day, n in [(6, 2), (7, 4)])
+    assert revise(withdrawal, late, newer) == [1, 2, 7]
+    assert len(inputs) == 2 and data_files(first_day) == stored
 
 
 def test_a_later_landing_replaces_the_file_of_the_same_name(spark, tmp_path):
