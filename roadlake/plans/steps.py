@@ -1,17 +1,34 @@
 """Single steps of cleaning, for consumers who want one of them without the others."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.feeds import TRAFFIC, WEATHER
+from roadlake.feeds import TRAFFIC, WEATHER, Feed
 from roadlake.functions import times
+from roadlake.functions.labels import replace_values
+from roadlake.functions.numbers import or_zero
+from roadlake.functions.text import respell
 from roadlake.operators import dedup
 from roadlake.operators.columns import ensure_columns
 from roadlake.operators.repair import repair_columns
 from roadlake.registry import job
-from roadlake.sources.inputs import read_feed, read_input
+from roadlake.sources.inputs import for_each_feed, read_feed, read_input
+
+Synonyms = Mapping[str, Mapping[str, str]]
+
+# For each column, other words that senders use for its labels.
+SYNONYMS: Synonyms = {
+    "area": {"Cam Den": "Camden"},
+    "congestion_level": {"Severe": "High"},
+    "road_condition": {"Icy": "Snowy", "Wet, Gritted": "Wet"},
+    "season": {"Fall": "Autumn"},
+    "weather_condition": {"Drizzle": "Rain", "Other": "Clear", "Nan": "Clear"},
+    "city": {"Londön": "London"},
+}
+_LABELS = ("area", "congestion_level", "road_condition", "season", "weather_condition", "city")
 
 
 @job
@@ -55,3 +72,30 @@ def repair_to_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = [replace(label, respell=True, missing_as=None) for label in TRAFFIC.labels]
     labels = read_feed(spark, data_dir, TRAFFIC).select("row_seq", *(rule.name for rule in rules))
     return repair_columns(labels, rules)
+
+
+@job
+def apply_label_synonyms(
+    spark: SparkSession, data_dir: str, synonyms: Synonyms = SYNONYMS
+) -> DataFrame:
+    """Both feeds' labels with a user's synonyms replaced, so that cleaning keeps their meaning.
+
+    A label is replaced once, if it wholly equals a synonym of its column when stripped and
+    title-cased. All other labels stay exactly as they were sent.
+    """
+
+    def replace_labels(raw: DataFrame, feed: Feed) -> DataFrame:
+        known = {name: synonyms[name] for name in feed.label_names if synonyms.get(name)}
+        spelt = raw.withColumns({f"{name}_spelt": respell(F.col(name)) for name in known})
+        labels, count = {}, F.lit(0)
+        for name, replacements in known.items():
+            spelling = F.col(f"{name}_spelt")
+            is_synonym = spelling.isin(*replacements)
+            replaced = F.when(is_synonym, replace_values(spelling, replacements))
+            labels[name] = replaced.otherwise(F.col(name))
+            count += or_zero(is_synonym.cast("int"))
+        columns = ["row_seq", *feed.label_names, count.alias("replaced_count")]
+        return spelt.withColumns(labels).select(*columns)
+
+    both = for_each_feed(spark, data_dir, replace_labels)
+    return both.select("feed", "row_seq", *_LABELS, "replaced_count")

@@ -3,7 +3,19 @@
 from roadlake.feeds import TRAFFIC, WEATHER
 from roadlake.plans.refresh_sql import BRONZE_WEATHER
 from roadlake.plans.silver_sql import first_copies
-from roadlake.plans.sql_parts import PAYLOADS, clip, commonest, number, query, respell, season, time
+from roadlake.plans.sql_parts import (
+    LABELS,
+    PAYLOADS,
+    clip,
+    commonest,
+    number,
+    query,
+    respell,
+    season,
+    time,
+    union,
+)
+from roadlake.plans.steps import SYNONYMS
 from roadlake.rules import Label, Measure
 
 
@@ -40,3 +52,23 @@ REPAIRED_LABELS = query(
         FROM raw_traffic
     """,
 )
+
+
+def _with_synonyms(feed: str) -> str:
+    def meant(name: str) -> str:
+        cases = " ".join(f"WHEN '{old}' THEN '{new}'" for old, new in SYNONYMS[name].items())
+        return f"CASE {respell(f'sent.{name}')} {cases} END"
+
+    labels = (
+        f"ifnull({meant(name)}, sent.{name})" if name in LABELS[feed] else "NULL::VARCHAR"
+        for name in SYNONYMS
+    )
+    named = ", ".join(f"{label} AS {name}" for label, name in zip(labels, SYNONYMS, strict=True))
+    return f"""
+        SELECT '{feed}' AS feed, row_seq, {named},
+            list_count([{", ".join(map(meant, LABELS[feed]))}])::INTEGER AS replaced_count
+        FROM raw_{feed} sent
+    """
+
+
+LABELS_WITH_SYNONYMS = union(*map(_with_synonyms, LABELS))

@@ -2,10 +2,12 @@ from pathlib import Path
 
 import pytest
 
-from roadlake import WEATHER
+from roadlake import WEATHER, clean
 from roadlake.cli import main
+from roadlake.plans.silver import clean_weather
 from roadlake.registry import all_jobs
-from roadlake.sources.inputs import read_feed
+from roadlake.sources.csv_tables import read_in_order
+from roadlake.sources.inputs import read_feed, read_typed_feed
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -32,8 +34,22 @@ def test_csv_files_are_imported_by_column_name(spark, tmp_path):
     (tmp_path / "old.csv").write_bytes(b'city,weather_id,humidity\r\n"Lon\ndon",7.0,wet\r\n')
     main(["import", "weather", str(tmp_path / "old.csv"), str(tmp_path), "--multi-line"])
     raw = read_feed(spark, str(tmp_path), WEATHER)
-    assert raw.schema == WEATHER.schema
-    assert raw.select("weather_id", "humidity", "city").collect() == [(7, None, "Lon\ndon")]
+    assert raw.columns == WEATHER.schema.names
+    assert raw.select("weather_id", "humidity", "city").collect() == [("7.0", "wet", "Lon\ndon")]
+    typed = read_typed_feed(spark, str(tmp_path), WEATHER)
+    assert typed.schema == WEATHER.schema
+    assert typed.select("weather_id", "humidity").collect() == [(7, None)]
+
+
+def test_importing_loses_no_reading_that_cleaning_the_text_keeps(spark, tmp_path):
+    # Made-up readings: one has a word for an id, and two differ only in junk.
+    lines = [f"{sent},2024-01-15 08:00:00\n" for sent in ("abc,50", "2,wet", "3,damp")]
+    file = tmp_path / "sent.csv"
+    file.write_text("weather_id,humidity,date_time\n" + "".join(lines))
+    main(["import", "weather", str(file), str(tmp_path)])
+    imported = sorted(clean_weather(spark, str(tmp_path)).collect())
+    assert [row.weather_id for row in imported] == [None, 2, 3]
+    assert imported == sorted(clean(read_in_order(spark, str(file)), WEATHER).collect())
 
 
 def test_an_option_that_the_job_lacks_is_refused():
