@@ -1,84 +1,59 @@
-"""Dropping re-sent readings from streams, however late they come."""
+"""Dropping re-sent readings from streams, however late they come.
 
-import math
+The state can never expire, so it holds just a SHA-256 digest and a few numbers per reading. The
+readings themselves go round it, and are picked by their ``row_seq`` when a batch is stored.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField
 
 from roadlake.feeds import Feed
-from roadlake.operators.columns import union_all
-from roadlake.operators.dedup import payload
-from roadlake.schemas import DOUBLE, TEXT
+from roadlake.operators.columns import present_value, union_all
+from roadlake.schemas import DOUBLE
+from roadlake.sources.scratch import materialize
 
 
-def first_copies(*streams: tuple[Feed, DataFrame]) -> DataFrame:
-    """The first copy of every reading of the feeds, once. ``rows_of`` takes them apart again.
+def with_first_marks(*streams: tuple[Feed, DataFrame]) -> DataFrame:
+    """One stream of all the feeds' rows, and of a mark for each that is a reading's first copy.
 
     ``dropDuplicates`` would keep an arbitrary copy of those in one batch. This aggregates
-    instead, which also combines a flood of copies before the shuffle, and passes a reading on
-    only in the batch in which it was first seen. That is its lowest ``row_seq`` as long as batches
-    follow arrival order. The values are the state's key, with a few numbers beside them.
+    instead, which also combines a flood of copies before the shuffle, and marks a reading only in
+    the batch in which it was first seen. That is its lowest ``row_seq`` as long as batches follow
+    arrival order.
     """
-    keyed = union_all(
+    rows = union_all(
         stream.select(
-            payload(stream, ["row_seq", feed.id_column]).alias(feed.name),
+            F.lit(number).alias("feed"),
             "row_seq",
-            F.col(feed.id_column).alias("sent_id"),
-            _variant_bits(feed).alias("variants"),
-            F.current_timestamp().alias("batch_time"),
+            _digest(stream, feed).alias("digest"),
+            F.struct("*").alias(feed.name),
         )
-        for feed, stream in streams
+        for number, (feed, stream) in enumerate(streams)
     )
-    # While a feed has sent nothing, Spark plans without it. One struct of a fixed type keeps
-    # the key the same then.
-    feeds = keyed.select(*(feed.name for feed, _ in streams)).schema
-    readings = keyed.groupBy(F.struct(*feeds.names).cast(feeds.toNullable()).alias("values")).agg(
+    seen = rows.withColumn("batch_time", F.current_timestamp()).groupBy("digest")
+    marks = seen.agg(
+        F.min("feed").alias("feed"),
         F.min("row_seq").alias("row_seq"),
-        F.min_by("sent_id", "row_seq").alias("sent_id"),
-        F.min_by("variants", "row_seq").alias("variants"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_mark"),
     )
-    return readings.where("is_new").select("values.*", "row_seq", "sent_id", "variants")
-
-
-def rows_of(readings: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's raw rows among ``first_copies``, with missing values as null."""
-    return _unpack(readings, feed).drop("variants")
-
-
-def rows_as_sent(readings: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's raw rows among ``first_copies``, with NaN, -0.0 and empty text as they came."""
-    restored = {
-        field.name: F.when(
-            F.getbit("variants", F.lit(bit)) == 1, _variant(F.col(field.name), field.dataType)
-        ).otherwise(F.col(field.name))
-        for bit, field in enumerate(_fields_with_variants(feed))
-    }
-    return _unpack(readings, feed).withColumns(restored).drop("variants")
-
-
-def _unpack(readings: DataFrame, feed: Feed) -> DataFrame:
-    own = readings.dropna(subset=feed.name).withColumnRenamed("sent_id", feed.id_column)
-    return own.select("row_seq", feed.id_column, f"{feed.name}.*", "variants")
-
-
-def _fields_with_variants(feed: Feed) -> list[StructField]:
-    return [field for field in feed.schema if field.dataType in (TEXT, DOUBLE)]
-
-
-def _variant_bits(feed: Feed) -> Column:
-    """A bit for each value that is compared as another: empty text and NaN as null, -0.0 as 0."""
-    bits = F.lit(0).cast("long")
-    for bit, field in enumerate(_fields_with_variants(feed)):
-        value = F.col(field.name)
-        if field.dataType == TEXT:
-            is_variant = value == ""
-        else:
-            is_variant = F.isnan(value) | ((value == 0) & (value.cast("string") == "-0.0"))
-        bits = bits.bitwiseOR(F.when(is_variant, 1 << bit).otherwise(0))
-    return bits
-
-
-def _variant(compared_as: Column, kind: DataType) -> Column:
-    return F.lit("") if kind == TEXT else F.nvl2(compared_as, F.lit(-0.0), F.lit(math.nan))
+    both = [rows.withColumn("is_mark", F.lit(False)), marks.where("is_mark")]
+    return union_all(both).drop("digest")
+
+
+def first_copies(batch: DataFrame, *feeds: Feed) -> list[DataFrame]:
+    """The marked rows in a batch of ``with_first_marks``, as sent, for each of its feeds."""
+    batch, key = materialize(batch), ["feed", "row_seq"]
+    firsts = batch.where("NOT is_mark").join(batch.where("is_mark").select(*key), key, "left_semi")
+    return [
+        firsts.where(F.col("feed") == number).select(f"{feed.name}.*")
+        for number, feed in enumerate(feeds)
+    ]
+
+
+def _digest(stream: DataFrame, feed: Feed) -> Column:
+    """Equal for copies: missing values count as one, and adding zero takes the sign off -0.0."""
+    values = []
+    for field in stream.drop("row_seq", feed.id_column).schema:
+        value = present_value(stream, field.name)
+        values.append((value + 0.0 if field.dataType == DOUBLE else value).cast("string"))
+    return F.unhex(F.sha2(F.to_json(F.array(F.lit(feed.name), *values)), 256))

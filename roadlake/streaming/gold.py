@@ -21,7 +21,7 @@ from roadlake.sources.inputs import read_typed_feed
 from roadlake.sources.partitioned import partition_values
 from roadlake.sources.scratch import materialize, output_root
 from roadlake.streaming.base import StreamJob
-from roadlake.streaming.dedup import first_copies, rows_of
+from roadlake.streaming.dedup import first_copies, with_first_marks
 from roadlake.streaming.replay import replay
 
 
@@ -45,11 +45,11 @@ class CombinedAnalysis(StreamJob):
         self._report = report_by_day(spark, f"{root}/gold/{self.name}")
 
     def changes(self, traffic: DataFrame, weather: DataFrame) -> DataFrame:
-        return first_copies((TRAFFIC, traffic), (WEATHER, weather))
+        return with_first_marks((TRAFFIC, traffic), (WEATHER, weather))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        readings = materialize(batch)
-        appends = (partial(side.append, readings, batch_id) for side in self._sides)
+        sides = zip(self._sides, first_copies(batch, TRAFFIC, WEATHER), strict=True)
+        appends = (partial(side.append, readings, batch_id) for side, readings in sides)
         added = union_all(concurrently(self.spark, *appends))
         touched = materialize(added.select("day").distinct())
         days = partition_values(touched, "day")
@@ -76,7 +76,7 @@ class _Side:
         self.log = BatchLog(spark, f"{root}/silver/paired_{feed.name}", schema, "day")
 
     def append(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        rows = clean_each_row(rows_of(readings, self._feed), self._feed, self._fills)
+        rows = clean_each_row(readings, self._feed, self._fills)
         return self.log.append(dated(rows, F.col("date_time")), batch_id)
 
 

@@ -14,7 +14,7 @@ from roadlake.sources.batch_log import BatchLog
 from roadlake.sources.inputs import read_input, read_typed_feed
 from roadlake.sources.scratch import output_root
 from roadlake.streaming.base import StreamJob
-from roadlake.streaming.dedup import first_copies, rows_as_sent, rows_of
+from roadlake.streaming.dedup import first_copies, with_first_marks
 from roadlake.streaming.replay import replay
 
 
@@ -29,10 +29,11 @@ class DistinctReadings(StreamJob):
         self._table = BatchLog(spark, f"{root}/bronze/{self.name}", feed.schema)
 
     def changes(self, raw: DataFrame) -> DataFrame:
-        return rows_as_sent(first_copies((self._feed, raw)), self._feed)
+        return with_first_marks((self._feed, raw))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append(batch, batch_id)
+        (firsts,) = first_copies(batch, self._feed)
+        self._table.append(firsts, batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -53,10 +54,11 @@ class CleanReadings(StreamJob):
         self._table = BatchLog(spark, f"{root}/silver/{self.name}", feed.clean_schema)
 
     def changes(self, raw: DataFrame) -> DataFrame:
-        return rows_of(first_copies((self._feed, raw)), self._feed)
+        return with_first_marks((self._feed, raw))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append(clean_each_row(batch, self._feed, self._fills), batch_id)
+        (firsts,) = first_copies(batch, self._feed)
+        self._table.append(clean_each_row(firsts, self._feed, self._fills), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()
