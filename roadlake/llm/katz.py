@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.numbers import or_zero
-from roadlake.llm.arrays import combine, flat, sums
+from roadlake.llm.arrays import combine, sums
 from roadlake.llm.copies import numbered_copies
 from roadlake.llm.documents import keyed_texts, text_or_empty
 from roadlake.llm.ngrams import TRUSTED_ABOVE, Discounts, Tokens
 from roadlake.llm.shards import (
+    KEY,
     REQUESTS,
+    Field,
     ask,
     look_up,
     parcel_schema,
@@ -35,16 +37,28 @@ from roadlake.llm.shards import (
     read_answers,
     sum_by_key,
 )
-from roadlake.llm.staging import staged
+from roadlake.llm.staging import staged, staged_meanwhile
 from roadlake.llm.words import text_batches
 from roadlake.operators.columns import union_all
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 4 * 2**20
 
-_GRAMS = parcel_schema("order", context="long", suffix="long", count="long")
-_COUNTS = parcel_schema("order", key="long", count="long")
-_SHARES = parcel_schema(key="long", total="long", freed="double", covered="double", shorter="long")
-_WEIGHTS = parcel_schema(key="long", weight="double")
+COUNT = Field("count")
+WEIGHT = Field("weight", np.float64, default=1.0, by_byte=False)
+
+_CONTEXT, _SUFFIX = Field("context", by_byte=False), Field("suffix", by_byte=False)
+_AMOUNTS = (
+    Field("total"),
+    Field("freed", np.float64, by_byte=False),
+    Field("covered", np.float64, by_byte=False),
+    Field("shorter"),
+)
+_GRAMS = parcel_schema("order", _CONTEXT, _SUFFIX, COUNT)
+_COUNTS = parcel_schema("order", KEY, COUNT)
+_SHARES = parcel_schema(KEY, *_AMOUNTS)
+_WEIGHTS = parcel_schema(KEY, WEIGHT)
+_FREQUENCIES = "order long, count long, grams long, occurrences long"
+_HIGH_COUNT = TRUSTED_ABOVE + 2
 _SCORES = "doc_id long, rows long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -87,30 +101,19 @@ def train_katz(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES)
     texts = docs.select(text_or_empty())
     size = texts.agg(or_zero(F.sum(_row_bytes()))).first()[0]
     shards = size * max(order - 1, 1) // block_bytes + 1
-    grams = staged(
+    counted = (
         texts.mapInArrow(partial(_count_batches, order, shards, block_bytes), _GRAMS)
         .groupBy("shard")
         .applyInArrow(lambda shard: _add_counts(shards, shard), _GRAMS)
     )
-    counts = staged(grams.mapInArrow(_keyed_counts, _COUNTS))
-    summary = _summarize(counts, order, shards)
-
-    longer = grams.where("order > 1").groupBy("shard")
-    requests = longer.applyInArrow(
-        lambda shard: ask(flat(shard["suffix"]), shards, shard["shard"][0].as_py()), REQUESTS
-    )
-    suffix_counts = look_up(requests, counts.where(F.col("order") < order), {"count": 0})
-    weights = (
-        longer.cogroup(suffix_counts.groupBy("sender"))
-        .applyInArrow(lambda shard, answers: _context_shares(summary, shard, answers), _SHARES)
-        .groupBy("shard")
-        .applyInArrow(lambda shares: _backoff_weights(summary, shares), _WEIGHTS)
-    )
-    return KatzModel(counts, staged(weights), summary)
+    with staged_meanwhile(counted) as grams:
+        summary = _summarize(grams, order, shards)
+        weights = staged(_weigh_contexts(grams, summary))
+        return KatzModel(staged(grams.mapInArrow(_keyed_counts, _COUNTS)), weights, summary)
 
 
 def score_documents(
-    docs: DataFrame, model: KatzModel, passes: int = 3, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, model: KatzModel, passes: int = 2, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score`` of each row.
 
@@ -137,7 +140,7 @@ def score_documents(
     def score_pass(number: int) -> DataFrame:
         senders = texts.where(F.col("sender") % passes == number).groupBy("sender")
         requests = senders.applyInArrow(lambda block: _ask_block(summary, block), REQUESTS)
-        found = look_up(requests, table, {"count": 0, "weight": 1.0})
+        found = look_up(requests, table, COUNT, WEIGHT)
         both = senders.cogroup(found.groupBy("sender"))
         return staged(both.applyInArrow(lambda a, b: _score_block(summary, a, b), _SCORES))
 
@@ -161,7 +164,7 @@ def _count_batches(
 
 def _add_counts(shards: int, shard: pa.Table) -> pa.Table:
     return pa.concat_tables(
-        _counted(flat(part["context"]), flat(part["suffix"]), flat(part["count"]), length, shards)
+        _counted(_CONTEXT.read(part), _SUFFIX.read(part), COUNT.read(part), length, shards)
         for length, part in _by_order(shard)
     )
 
@@ -171,7 +174,7 @@ def _counted(
 ) -> pa.Table:
     keys = combine(contexts, suffixes)
     at, counts = sum_by_key(keys, counts)
-    arrays = {"context": contexts[at], "suffix": suffixes[at], "count": counts}
+    arrays = {_CONTEXT: contexts[at], _SUFFIX: suffixes[at], COUNT: counts}
     return parcels(keys[at], shards, arrays, order=length)
 
 
@@ -180,28 +183,42 @@ def _by_order(shard: pa.Table) -> Iterator[tuple[int, pa.Table]]:
         yield length, shard.filter(pc.field("order") == length)
 
 
+def _each_parcel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
 def _keyed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        contexts, suffixes = (batch[name].flatten().to_numpy() for name in ("context", "suffix"))
-        keys = pa.ListArray.from_arrays(batch["count"].offsets, combine(contexts, suffixes))
-        yield batch.drop_columns(["context", "suffix"]).add_column(3, "key", keys)
+    for parcel in _each_parcel(batches):
+        keys = combine(_CONTEXT.read(parcel), _SUFFIX.read(parcel))
+        labels = parcel.select(["shard", "position", "size", "order"])
+        keyed = labels.append_column(KEY.name, KEY.pack(keys, np.array([0, len(keys)])))
+        yield keyed.append_column(COUNT.name, parcel[COUNT.name])
 
 
-def _summarize(counts: DataFrame, order: int, shards: int) -> Summary:
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcel in _each_parcel(batches):
+        counts = COUNT.read(parcel)
+        capped = np.minimum(counts, _HIGH_COUNT)
+        at, grams, occurrences = sum_by_key(capped, np.ones_like(counts), counts)
+        columns = [np.full(len(at), parcel["order"][0].as_py()), capped[at], grams, occurrences]
+        yield pa.record_batch(columns, ["order", "count", "grams", "occurrences"])
+
+
+def _summarize(grams: DataFrame, order: int, shards: int) -> Summary:
     """Discounts need only the number of n-grams with each low count."""
-    top = TRUSTED_ABOVE + 2
     cells = (
-        counts.select("order", F.explode("count").alias("count"))
-        .groupBy("order", F.least("count", F.lit(top)))
-        .agg(F.count("*"), F.sum("count"))
+        grams.select("order", "size", COUNT.name)
+        .mapInArrow(_frequencies, _FREQUENCIES)
+        .groupBy("order", "count")
+        .sum("grams", "occurrences")
     )
-    frequencies, tokens = np.zeros((order + 1, top + 1), dtype=np.int64), 0
-    for length, count, grams, occurrences in cells.collect():
-        frequencies[length, count] = grams
+    frequencies, tokens = np.zeros((order + 1, _HIGH_COUNT + 1), dtype=np.int64), 0
+    for length, count, distinct, occurrences in cells.collect():
+        frequencies[length, count] = distinct
         tokens += occurrences if length == 1 else 0
 
     discounts = {length: Discounts(frequencies[length]) for length in range(1, order + 1)}
-    freed = float(frequencies[1] @ discounts[1].taken(np.arange(top + 1)))
+    freed = float(frequencies[1] @ discounts[1].taken(np.arange(_HIGH_COUNT + 1)))
     once, twice = frequencies[1, 1:3].tolist()
     # Chao's estimate of the number of unseen species.
     unseen_words = once * (once - 1) // (2 * (twice + 1)) + 1
@@ -209,6 +226,21 @@ def _summarize(counts: DataFrame, order: int, shards: int) -> Summary:
     return Summary(shards, tokens, words, discounts, unseen_words, freed / tokens if tokens else 1)
 
 
+def _weigh_contexts(grams: DataFrame, summary: Summary) -> DataFrame:
+    """Each shard asks for the counts of its n-grams' suffixes, and sends sums to their contexts."""
+    longer = grams.where("order > 1").groupBy("shard")
+    requests = longer.applyInArrow(
+        lambda shard: ask(_SUFFIX.read(shard), summary.shards, shard["shard"][0].as_py()), REQUESTS
+    )
+    shorter = grams.where(F.col("order") < summary.order).mapInArrow(_keyed_counts, _COUNTS)
+    return (
+        longer.cogroup(look_up(requests, shorter, COUNT).groupBy("sender"))
+        .applyInArrow(lambda shard, answers: _context_shares(summary, shard, answers), _SHARES)
+        .groupBy("shard")
+        .applyInArrow(lambda shares: _backoff_weights(summary, shares), _WEIGHTS)
+    )
+
+
 def _context_shares(summary: Summary, shard: pa.Table, answers: pa.Table) -> pa.Table:
     """What one shard's n-grams add to the sums that a context's weight is made of.
 
@@ -217,32 +249,32 @@ def _context_shares(summary: Summary, shard: pa.Table, answers: pa.Table) -> pa.
     context. That context's own count, ``shorter``, comes from the entry of the longer one.
     """
     shard = shard.sort_by("order")
-    (remaining,) = read_answers(flat(shard["suffix"]), answers, "count")
+    (remaining,) = read_answers(_SUFFIX.read(shard), answers, COUNT)
     shares = []
     for length, part in _by_order(shard):
-        contexts, counts = flat(part["context"]), flat(part["count"])
+        contexts, counts = _CONTEXT.read(part), COUNT.read(part)
         suffix_counts, remaining = np.split(remaining, [len(counts)])
         freed = summary.discounts[length].taken(counts)
         covered, none = summary.discounts[length - 1].left(suffix_counts), np.zeros_like(counts)
         shares.append((contexts, counts, freed, covered, none))
         if length < summary.order:
-            own_keys = combine(contexts, flat(part["suffix"]))
+            own_keys = combine(contexts, _SUFFIX.read(part))
             shares.append((own_keys, none, none, none, suffix_counts))
     keys, *amounts = map(np.concatenate, zip(*shares, strict=True))
     at, *amounts = sum_by_key(keys, *amounts)
-    names = ("key", "total", "freed", "covered", "shorter")
-    return parcels(keys[at], summary.shards, dict(zip(names, [keys[at], *amounts], strict=True)))
+    arrays = {KEY: keys[at]} | dict(zip(_AMOUNTS, amounts, strict=True))
+    return parcels(keys[at], summary.shards, arrays)
 
 
 def _backoff_weights(summary: Summary, shares: pa.Table) -> pa.Table:
     """A context's freed probability over what the shorter context gives its unseen tokens."""
-    keys, amounts = flat(shares["key"]), ("total", "freed", "covered", "shorter")
-    added = sum_by_key(keys, *(flat(shares[name]) for name in amounts))
+    keys = KEY.read(shares)
+    added = sum_by_key(keys, *(amount.read(shares) for amount in _AMOUNTS))
     # An n-gram that ends a text is the context of nothing.
     at, total, freed, covered, shorter = (values[added[1] > 0] for values in added)
     shorter = np.where(shorter > 0, shorter, summary.tokens)
     weights = (freed / total) / ((shorter - covered) / shorter)
-    return parcels(keys[at], summary.shards, {"key": keys[at], "weight": weights})
+    return parcels(keys[at], summary.shards, {KEY: keys[at], WEIGHT: weights})
 
 
 def _block_keys(summary: Summary, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -258,7 +290,7 @@ def _ask_block(summary: Summary, block: pa.Table) -> pa.Table:
 
 def _score_block(summary: Summary, block: pa.Table, answers: pa.Table) -> pa.Table:
     keys, bounds = _block_keys(summary, block)
-    counts, weights = read_answers(keys, answers, "count", "weight")
+    counts, weights = read_answers(keys, answers, COUNT, WEIGHT)
 
     def probability(length: int) -> np.ndarray:
         """Of each token, given the ``length - 1`` before it."""

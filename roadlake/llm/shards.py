@@ -1,39 +1,80 @@
 """Tables of numbers by 64-bit hash that are too large for a row per key.
 
-A corpus has about as many distinct n-grams as words, and a Spark row would triple the size of
-each. So a row, or parcel, holds parallel arrays for up to 256 keys of the same ``shard``. Spark
-groups parcels by shard, and since keys are hashes and distinct per sender, all shards are alike.
+A corpus has about as many distinct n-grams as words, and a Spark row for each would be several
+times the size of the text. So a row, or parcel, holds compressed parallel arrays for many keys of
+one ``shard``. Spark groups parcels by shard, and as keys are hashes and distinct per sender, all
+shards are alike in size.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
-from roadlake.llm.arrays import bounds_of, flat, lists, run_bounds
+from roadlake.llm.arrays import bounds_of, run_bounds
 
-_KEYS_PER_PARCEL = 256
+_KEYS_PER_PARCEL = 16_384
+_VALUE_BYTES = 8
 
 
-def parcel_schema(labels: str = "", **arrays: str) -> str:
-    """The schema of parcels with the named long labels and arrays of the given element types."""
-    fields = [f"{name} long" for name in ("shard", "position", *labels.split())]
-    return ", ".join(fields + [f"{name} array<{kind}>" for name, kind in arrays.items()])
+@dataclass(frozen=True)
+class Field:
+    """An array of 8-byte numbers in every parcel.
+
+    Values are stored ``by_byte``, all lowest bytes first, which shrinks small or sorted numbers
+    the most. Turn that off for arbitrary values that shrink only because they recur.
+    """
+
+    name: str
+    dtype: type = np.int64
+    default: float = 0
+    by_byte: bool = True
+
+    def pack(self, values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The values between each two bounds, compressed."""
+        octets = values.astype(self.dtype, copy=False).view(np.uint8).reshape(-1, _VALUE_BYTES)
+        compress, layout = zstandard.ZstdCompressor(level=1).compress, "F" if self.by_byte else "C"
+        packed = [compress(octets[start:stop].tobytes(layout)) for start, stop in pairwise(bounds)]
+        return pa.array(packed, pa.binary())
+
+    def read(self, parcels: pa.Table) -> np.ndarray:
+        """The values of all parcels, end to end."""
+        bounds = bounds_of(parcels["size"].to_numpy())
+        octets = np.empty((bounds[-1], _VALUE_BYTES), np.uint8)
+        decompress, layout = zstandard.ZstdDecompressor().decompress, "F" if self.by_byte else "C"
+        for packed, (start, stop) in zip(parcels[self.name], pairwise(bounds), strict=True):
+            unpacked = np.frombuffer(decompress(packed.as_buffer()), np.uint8)
+            octets[start:stop] = unpacked.reshape(-1, _VALUE_BYTES, order=layout)
+        return octets.view(self.dtype).ravel()
+
+
+def parcel_schema(*columns: str | Field) -> str:
+    """The schema of parcels with these fields, and with these labels of one long per parcel."""
+    return ", ".join(
+        f"{column.name} binary" if isinstance(column, Field) else f"{column} long"
+        for column in ("shard", "position", "size", *columns)
+    )
+
+
+KEY = Field("key")
+REQUESTS = parcel_schema("sender", KEY)
 
 
 def parcels(
-    keys: np.ndarray, shards: int, arrays: Mapping[str, np.ndarray], **labels: int
+    keys: np.ndarray, shards: int, arrays: Mapping[Field, np.ndarray], **labels: int
 ) -> pa.Table:
     """Cut arrays into parcels by their sorted keys. ``position`` is where a parcel started."""
     shard = ((keys >> 32) + 2**31) * shards >> 32
     bounds = np.union1d(run_bounds(shard), np.arange(0, len(keys), _KEYS_PER_PARCEL))
     starts = bounds[:-1]
     return pa.table(
-        {"shard": shard[starts], "position": starts}
+        {"shard": shard[starts], "position": starts, "size": np.diff(bounds)}
         | {name: np.full(len(starts), label) for name, label in labels.items()}
-        | {name: lists(values, bounds) for name, values in arrays.items()}
+        | {field.name: field.pack(values, bounds) for field, values in arrays.items()}
     )
 
 
@@ -48,37 +89,40 @@ def ask(keys: np.ndarray, shards: int, sender: int) -> pa.Table:
     """The requests for ``look_up``: each distinct key once."""
     keys = np.sort(keys)
     distinct = keys[run_bounds(keys)[:-1]]
-    return parcels(distinct, shards, {"key": distinct}, sender=sender)
-
-
-REQUESTS = parcel_schema("sender", key="long")
+    return parcels(distinct, shards, {KEY: distinct}, sender=sender)
 
 
-def look_up(requests: DataFrame, table: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
-    """Answer requests with the table's arrays named in ``defaults``, for the keys it has.
+def look_up(requests: DataFrame, table: DataFrame, *fields: Field) -> DataFrame:
+    """Answer requests with the table's values of the fields, or their defaults for absent keys.
 
-    A parcel of the table may leave any of those arrays null. Answers carry no keys, as the sender
+    A parcel of the table may leave any of the fields null. Answers carry no keys, as the sender
     can tell them by their ``position``.
     """
 
     def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
-        answers, wanted = asked.select(["sender", "position"]), flat(asked["key"])
-        bounds = bounds_of(pc.list_value_length(asked["key"]).to_numpy())
-        for name, default in defaults.items():
-            known = entries.filter(entries[name].is_valid())
-            places = pc.index_in(wanted, pa.array(flat(known["key"])))
-            values = pa.array(flat(known[name])).take(places).fill_null(default)
-            answers = answers.append_column(name, lists(values, bounds))
+        answers, wanted = asked.drop_columns(KEY.name), KEY.read(asked)
+        bounds = bounds_of(asked["size"].to_numpy())
+        for field in fields:
+            values = _values_of(wanted, entries.filter(entries[field.name].is_valid()), field)
+            answers = answers.append_column(field.name, field.pack(values, bounds))
         return answers
 
-    arrays = [f"{name} {table.schema[name].dataType.simpleString()}" for name in defaults]
-    shards = table.select("shard", "key", *defaults).groupBy("shard")
-    both = requests.groupBy("shard").cogroup(shards)
-    return both.applyInArrow(answer, ", ".join(["sender long", "position long", *arrays]))
+    shards = table.select("shard", "size", *(field.name for field in (KEY, *fields)))
+    both = requests.groupBy("shard").cogroup(shards.groupBy("shard"))
+    return both.applyInArrow(answer, parcel_schema("sender", *fields))
 
 
-def read_answers(keys: np.ndarray, answers: pa.Table, *names: str) -> list[np.ndarray]:
-    """The named values of each of the keys that a sender gave to ``ask``."""
+def read_answers(keys: np.ndarray, answers: pa.Table, *fields: Field) -> list[np.ndarray]:
+    """The fields' values for each of the keys that a sender gave to ``ask``."""
     places = np.unique(keys, return_inverse=True)[1]
     answers = answers.sort_by("position")
-    return [flat(answers[name])[places] for name in names]
+    return [field.read(answers)[places] for field in fields]
+
+
+def _values_of(wanted: np.ndarray, entries: pa.Table, field: Field) -> np.ndarray:
+    if not len(entries):
+        return np.full(len(wanted), field.default)
+    keys = KEY.read(entries)
+    order = np.argsort(keys, kind="stable")
+    nearest = order[np.searchsorted(keys[order][:-1], wanted)]
+    return np.where(keys[nearest] == wanted, field.read(entries)[nearest], field.default)

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlake.sources.scratch import materialize
+from roadlake.sources.folders import WorkFolder
+from roadlake.sources.scratch import materialize, shared_folder, store
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _lock = threading.Lock()
@@ -24,6 +25,19 @@ def staged(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def staged_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``staged``, for a table that is removed again when the block ends."""
+    spark = rows.sparkSession
+    folder = WorkFolder(spark, shared_folder(spark), "roadlake-staged")
+    try:
+        with _shuffle_cleanup(spark):
+            stored = store(rows, folder.path)
+        yield stored
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Keep the session's setting on while any thread is in such a block, unless it is on anyway."""
