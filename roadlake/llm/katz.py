@@ -10,15 +10,17 @@ partitioned by hash, and each block of documents asks once for each distinct n-g
 frequent word therefore costs one entry per block, not one per occurrence.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.numbers import or_zero
@@ -40,6 +42,7 @@ from roadlake.llm.shards import (
 from roadlake.llm.staging import staged, staged_meanwhile
 from roadlake.llm.words import text_batches
 from roadlake.operators.columns import union_all
+from roadlake.sources.folders import Folder
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -89,6 +92,21 @@ class KatzModel:
     weights: DataFrame
     summary: Summary
 
+    def save(self, path: str) -> None:
+        """Store the model in a new folder, to score other corpora with it later."""
+        self.counts.write.partitionBy("order").parquet(f"{path}/counts")
+        self.weights.write.parquet(f"{path}/weights")
+        shape = {"order": self.summary.order, "shards": self.summary.shards}
+        Folder(self.counts.sparkSession, path).write_note("shape.json", json.dumps(shape))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved model."""
+        shape = json.loads(Folder(spark, path).read_note("shape.json"))
+        counts = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
+        weights = spark.read.schema(_WEIGHTS).parquet(f"{path}/weights")
+        return cls(counts, weights, _summarize(counts, **shape))
+
 
 def train_katz(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES) -> KatzModel:
     """Count all n-grams of all texts up to the order, and derive discounts and backoff weights.

@@ -6,7 +6,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from roadlake.llm.katz import score_documents, train_katz
+from roadlake.llm.katz import KatzModel, score_documents, train_katz
 from roadlake.llm.ngrams import Discounts
 from roadlake.llm.queries import katz_scores
 from tests.llm.corpus import documents, lower_ascii, numbered, odd_rows, prose, words_of
@@ -87,11 +87,12 @@ def test_the_job_matches_plain_counting_on_odd_rows(spark, stored):
 
 
 @pytest.mark.parametrize("order", [1, 4])
-def test_other_orders_match_across_many_shards_and_with_a_flood_of_equal_rows(spark, order):
+def test_saved_models_of_other_orders_match_even_on_a_flood_of_equal_rows(spark, tmp_path, order):
     training = [prose(n % 50, 80) for n in range(70)] + ["", "th", "th er"]
     rows = numbered([*training[::7], "th er", None, *(prose(-n, 30) for n in range(20))])
     rows += [rows[0]] * 40
-    model = train_katz(documents(spark, numbered(training)), order, block_bytes=5000)
+    train_katz(documents(spark, numbered(training)), order, block_bytes=5000).save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     scores = score_documents(documents(spark, rows), model, passes=1, block_bytes=5000)
     plain = PlainKatz(training, order)
     expected = [(doc_id, plain.score(text)) for doc_id, text, *_ in rows]
