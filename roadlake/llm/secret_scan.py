@@ -58,12 +58,12 @@ RULES = (
 def find_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """Each ``row`` as a struct, with the ``spans`` of its text that the rules match.
+    """Each ``row`` as a struct, with the ``spans`` of the secrets in its text.
 
-    A span has ``start`` and exclusive ``end`` in code points, the ``rule``'s number and ``kind``,
-    and ``secret_start``. They are ordered by start, then rule. Matches of one rule are leftmost
-    and do not overlap; those of different rules may. Null text has no spans, and repeated rows
-    are each scanned. Pass a stored ``index`` of the same documents to save building one.
+    A span has ``start`` and exclusive ``end`` in code points, and its ``rule``'s number and
+    ``kind``. Spans are ordered by start, then rule. Matches of one rule are leftmost and do not
+    overlap; those of different rules may. Null text has no spans, and repeated rows are each
+    scanned. Pass a stored ``index`` of the same documents to save building one.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     if index is None:
@@ -108,17 +108,16 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
 
     def span(match: Column, end: Column) -> Column:
         return F.struct(
-            (end - match["whole"]).alias("start"),
+            (end - match["secret"]).alias("start"),
             F.lit(number).alias("rule"),
             F.lit(rule.kind).alias("kind"),
             end.alias("end"),
-            (end - match["secret"]).alias("secret_start"),
         )
 
     matches = F.zip_with(
         lengths(0), lengths(rule.group), lambda a, b: F.struct(a.alias("whole"), b.alias("secret"))
     )
-    return F.filter(let(matches, locate), lambda s: s["end"] - s["secret_start"] >= rule.min_length)
+    return F.filter(let(matches, locate), lambda s: s["end"] - s["start"] >= rule.min_length)
 
 
 def _redacted(text: Column, spans: Column, marker: str) -> Column:
@@ -144,5 +143,5 @@ def _redacted(text: Column, spans: Column, marker: str) -> Column:
 
     # Openings sort before closings, so that touching secrets merge. With four bytes to every
     # character, cutting a stretch does not walk the text from its start.
-    ordered = F.sort_array(F.concat(edges("secret_start", -1), edges("end", 1)))
+    ordered = F.sort_array(F.concat(edges("start", -1), edges("end", 1)))
     return let(ordered, lambda o: let(F.encode(text, "UTF-32"), lambda c: outside(o, c)))

@@ -21,7 +21,8 @@ def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> Dat
     """``trigram``, ``block`` and ``bitmap``: which documents hold each trigram, in lower case.
 
     Index all trigrams to store an index for patterns still unknown. To run known patterns once,
-    pass just their ``trigrams``. Rows that share an id share a bit, which only adds candidates.
+    pass just their ``trigrams``. Rows that share an id share a bit, and null ids that of 0, which
+    only adds candidates.
     """
     lowered = F.lower("text")
     if trigrams is None:
@@ -75,7 +76,7 @@ def _search(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
 
 
 def _slot() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
 
 
 def _block(slot: Column) -> Column:

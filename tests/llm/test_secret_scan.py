@@ -24,7 +24,7 @@ PLAIN_RULES = [
 
 def plain_result(doc_id, text, *_):
     spans = sorted(
-        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
         for number, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -80,7 +80,7 @@ def test_a_full_index_narrows_the_candidates_for_any_later_rule(spark, either_jo
     marked = mark_candidates(docs, index, [trigram_query(rule.pattern), ANY_TEXT]).collect()
     assert all(flags == [row.doc_id % 4 < 2, True] for row, flags in marked)
     found = find_secrets(docs, [rule], index).where("size(spans) > 0").collect()
-    assert [spans for _, spans in found] == [[(2, 0, "pin", 10, 6)]] * 40
+    assert [spans for _, spans in found] == [[(6, 0, "pin", 10)]] * 40
 
 
 def test_redaction_removes_just_the_secrets(spark):
