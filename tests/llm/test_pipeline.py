@@ -8,6 +8,8 @@ from roadlake.llm.staging import staged
 from roadlake.session import concurrently
 from roadlake.sources.inputs import read_input
 from tests.llm.corpus import in_order, odd_rows, prose
+from tests.support import assert_same_rows
+from tests.test_retries import flaky
 
 JOBS = [
     queries.url_verdicts,
@@ -50,3 +52,11 @@ def test_tables_without_content_give_a_row_per_row(spark, stored, rows):
     jobs = [*JOBS, corpus_pipeline.run]
     results = concurrently(spark, *(lambda job=job: job(spark, data_dir).collect() for job in jobs))
     assert list(map(len, results)) == [rows] * len(JOBS) + [0]
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_neither_partitioning_nor_lost_tasks_change_a_result(spark, sample_dir, monkeypatch, job):
+    undisturbed = job(spark, sample_dir).collect()
+    monkeypatch.setattr(queries, "read_input", lambda *at: flaky(read_input(*at).repartition(3)))
+    assert_same_rows(job(spark, sample_dir).collect(), undisturbed)
