@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadlake.llm.arrays import lists
+from roadlake.llm.arrays import bounds_of, lists
 from roadlake.llm.documents import text_or_empty
 from roadlake.llm.words import Words, text_batches
 
@@ -21,6 +21,8 @@ ID_BYTES = 4
 
 _REMEMBERED_WORDS = 750_000
 _TEXTS_PER_CALL = 256
+_MARKS = b".,;:!?#$%&*"
+_TRIAL_TEXT = "The road,  THE Road.\n\tIt's a;b: done?! 12.5% x#y$z&q* Über-long..."
 
 
 def tokenize(
@@ -31,10 +33,13 @@ def tokenize(
     The tokenizer adds no special tokens of its own, and null text is empty. The file is read
     where this function is called and sent to the executors.
 
-    Set ``word_by_word`` for a tokenizer that drops white space and forms no token across it. Each
-    task then tokenizes a word only once, which gives the same ids several times faster.
+    Set ``word_by_word`` for a tokenizer that ignores case, drops white space, and forms no token
+    across it or from a letter into punctuation. Each task then tokenizes a word only once, which
+    gives the same ids several times faster. A tokenizer that fails a trial of this is refused.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    if word_by_word and not _encoders_agree(definition):
+        raise ValueError(f"{tokenizer_file} does not tokenize word by word")
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,6 +52,11 @@ def tokenize(
     return texts.mapInArrow(encode, "doc_id long, ids binary")
 
 
+def _encoders_agree(definition: str) -> bool:
+    trial = pa.array([_TRIAL_TEXT])
+    return _WordEncoder(definition).encode(trial) == _Encoder(definition).encode(trial)
+
+
 class _Encoder:
     """Hands whole texts to the tokenizer."""
 
@@ -78,10 +88,24 @@ class _WordEncoder(_Encoder):
     def encode(self, texts: pa.Array) -> pa.Array:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        words = Words(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+        words = Words(_with_marks_detached(texts))
+        as_given = words.vocabulary
+        uncased = pc.if_else(pc.ascii_is_alpha(as_given), pc.ascii_lower(as_given), as_given)
+        spellings = uncased.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._known.get, spellings), object, len(spellings))
         is_new = np.equal(ids, None)
         ids[is_new] = np.array(self._packed_ids(spellings[is_new].tolist()), object)
         self._known.update(zip(spellings[is_new], ids[is_new], strict=True))
         return pc.binary_join(lists(pa.array(ids, pa.binary()).take(words.ids), words.bounds), b"")
+
+
+def _with_marks_detached(texts: pa.Array) -> pa.Array:
+    """A space between each ASCII letter and a mark after it, so that ``road,`` is no new word."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    data, bounds = b"".join(encoded), bounds_of(list(map(len, encoded)))
+    octets = np.frombuffer(data, np.uint8)
+    is_mark = np.frombuffer(data.translate(bytes(code in _MARKS for code in range(256))), bool)
+    marks = np.flatnonzero(is_mark[1:]) + 1
+    gaps = marks[np.strings.isalpha(octets[marks - 1].view("S1"))]
+    offsets, spaced = bounds + np.searchsorted(gaps, bounds), np.insert(octets, gaps, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced))

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -68,6 +69,16 @@ def test_assembled_sequences_give_back_every_piece(spark):
     assert unpacked == Counter((doc_id, ids) for doc_id, _, ids, _ in plain_pieces(rows, file, 300))
 
 
+def test_word_by_word_gives_the_same_ids_for_any_jumble_or_is_refused(spark):
+    pieces = [*"aZ.,!?'#*1 \n\xa0éİΣ\u030c|", "'s", "Road", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    chance = random.Random(0)
+    texts = ["".join(chance.choices(pieces, k=n % 20)) for n in range(3000)]
+    docs, file = documents(spark, numbered(texts)), tokenizer_file()
+    assert tokenize(docs, file, 2, word_by_word=True).collect() == tokenize(docs, file, 2).collect()
+    with pytest.raises(ValueError, match="word by word"):
+        tokenize(docs, tokenizer_file("byte_bpe_50k.json"), 2, word_by_word=True)
+
+
 def test_longer_pieces_are_placed_first(spark):
     placed = place_pieces(small_table(spark, [(2,), (5,), (4,), (7,), (1,)], "length long"), 10)
     assert sorted(placed.collect()) == [(1, 0, 9), (2, 0, 7), (4, 1, 5), (5, 1, 0), (7, 0, 0)]
