@@ -9,13 +9,14 @@ column name of the input can clash with theirs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY_FIELD = "key struct<doc_id: long, text_hash: long>"
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+KEY_FIELD = f"key {KEY_TYPE}"
 
 
 def document_key() -> Column:
     """The ``key`` of each row. Spark compares the null fields of structs as equal."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
+    # With the very type that stored keys have, a join needs no cast and can reuse a partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def text_or_empty() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.numbers import or_zero
 from roadlake.llm.copies import numbered_copies
-from roadlake.llm.documents import distinct_rows, document_key
+from roadlake.llm.documents import KEY_TYPE, distinct_rows, document_key
 from roadlake.llm.pivotal import round_pivotally
 from roadlake.llm.source_targets import source_targets
 from roadlake.llm.staging import staged
@@ -79,4 +79,4 @@ def mix_documents(
 
 
 def _in_source(key: Column) -> Column:
-    return key.withField("source", F.col("source")).alias("key")
+    return F.struct(key, "source").cast(f"struct<key: {KEY_TYPE}, source: string>").alias("key")

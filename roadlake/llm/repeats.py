@@ -85,7 +85,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     """
     spans = F.collect_list(F.struct("start", "stop")).alias("spans")
     repeats = staged(find_repeats(docs, settings).groupBy("key").agg(spans))
-    marked = keyed_texts(docs).join(repeats, "key", "left")
+    marked = keyed_texts(docs).join(repeats.hint("shuffle_hash"), "key", "left")
     return marked.mapInArrow(_cut_out, "doc_id long, n_words long, n_removed long, text string")
 
 
