@@ -22,9 +22,16 @@ from roadlake.functions.labels import UNKNOWN
 from roadlake.functions.numbers import to_integer
 from roadlake.functions.text import respell, strip
 from roadlake.functions.times import parse_timestamp, season
-from roadlake.operators.columns import ensure_columns, numeric_value, once, present_value
+from roadlake.operators.columns import (
+    cast_columns,
+    ensure_columns,
+    numeric_value,
+    once,
+    present_value,
+)
 from roadlake.operators.dedup import dedup_keep_first
 from roadlake.operators.repair import Fills, fill, fill_values, standardize
+from roadlake.schemas import schema_of
 from roadlake.sources.scratch import materialize
 
 
@@ -37,7 +44,7 @@ def clean(
     """Clean a raw table with fill values from its own rows.
 
     Naming the ``columns`` that are needed saves storing the others and finding their medians.
-    Each column in ``keep_raw`` is also returned as it was sent, under ``raw_<name>``.
+    Each column in ``keep_raw`` also comes unrepaired, in its declared type, as ``raw_<name>``.
     """
     rows = survivors(raw, feed, columns, keep_raw)
     return fill(rows, feed.rules, fill_values(rows, feed.rules))
@@ -67,7 +74,9 @@ def survivors(
 ) -> DataFrame:
     """The rows after steps 1 to 3, stored so that statistics and filling share the work."""
     as_sent = {f"raw_{name}": F.col(name) for name in keep_raw}
-    rows = _usable(_first_copies(raw, feed).withColumns(as_sent), feed)
+    declared = {f"raw_{f.name}": f.dataType for f in feed.schema if f.name in keep_raw}
+    firsts = cast_columns(_first_copies(raw, feed).withColumns(as_sent), schema_of(**declared))
+    rows = _usable(firsts, feed)
     return materialize(rows if columns is None else rows.select(*columns, *as_sent))
 
 

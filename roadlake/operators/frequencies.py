@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.operators.columns import present_value, stack
+from roadlake.operators.columns import all_columns, present_value, stack
 
 
 def group_mode(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -58,7 +58,7 @@ def first_rows(
 ) -> DataFrame:
     """The first k rows in an order, with their ``position`` from 1. No full sort is made."""
     top = rows.orderBy(*order, ascending=not descending).limit(k)
-    entry = F.struct(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))
+    entry = F.struct(F.struct(*order).alias("key"), F.struct(*all_columns(rows)).alias("row"))
     ranking = top.agg(F.sort_array(F.collect_list(entry), asc=not descending).alias("entries"))
     return ranking.select(F.posexplode("entries")).select(
         (F.col("pos") + 1).alias("position"), "col.row.*"

@@ -9,7 +9,7 @@ from roadlake.functions.numbers import finite, or_zero
 from roadlake.functions.text import respell
 from roadlake.functions.times import month_of
 from roadlake.operators.cleaning import accepted_city, clean, has_id, reading_time, survivors
-from roadlake.operators.columns import numeric_value, stack, union_all
+from roadlake.operators.columns import all_columns, numeric_value, stack, union_all
 from roadlake.operators.dedup import mark_repeats, payload
 from roadlake.registry import job
 from roadlake.sources.inputs import for_each_feed, read_feed
@@ -32,7 +32,7 @@ def rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     first_copy = F.col("original.row_seq").alias("first_row_seq")
     return (
         mark_repeats(raw, "row_seq", ignore=[feed.id_column])
-        .select(*raw.columns, reason.alias("reason"), first_copy)
+        .select(*all_columns(raw), reason.alias("reason"), first_copy)
         .dropna(subset="reason")
     )
 

@@ -33,7 +33,7 @@ class Revision:
     def __init__(self, raw: DataFrame, corrections: DataFrame) -> None:
         self._raw = raw
         self._named = Lookup(latest_corrections(corrections), ["row_seq"])
-        self._new_rows = self._named.rows.where(~F.col("withdrawn")).select(*raw.columns)
+        self._new_rows = self._named.rows.where(~F.col("withdrawn")).select(*TRAFFIC.schema.names)
         old_rows = self._named.join_to(raw.select("row_seq", "date_time"), "left_semi")
         period = time_bucket(reading_time(TRAFFIC), "hour").alias("period")
         periods = union_all([old_rows, self._new_rows]).select(period).distinct().dropna()

@@ -8,6 +8,7 @@ from roadlake.functions.labels import UNKNOWN, classify, or_unknown
 from roadlake.functions.means import pooled_mean, sum_and_count
 from roadlake.functions.numbers import or_zero
 from roadlake.functions.times import add_hours, seconds_between
+from roadlake.operators.columns import all_columns
 from roadlake.operators.frequencies import group_mode
 from roadlake.operators.joins import join_latest, lookup_join
 from roadlake.operators.sequences import mark_runs
@@ -36,7 +37,7 @@ def add_hourly_weather(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     return (
         lookup_join(with_hour(traffic), hours, CITY_HOUR)
         .fillna({"weather_rows": 0, "weather_condition": UNKNOWN})
-        .select(*traffic.columns, "weather_rows", *means, "weather_condition")
+        .select(*all_columns(traffic), "weather_rows", *means, "weather_condition")
     )
 
 

@@ -8,7 +8,7 @@ from roadlake.functions.draws import Draws
 from roadlake.operators import faults
 from roadlake.operators.cleaning import reading_time
 from roadlake.registry import job
-from roadlake.sources.inputs import read_feed
+from roadlake.sources.inputs import read_feed, read_typed_feed
 from roadlake.sources.synthetic import (
     REUSED_ID_POOL,
     VISIBILITY_WORDS,
@@ -33,7 +33,7 @@ def synth_traffic(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
 def inject_nulls(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Raw traffic with 2% of the vehicle counts blanked, to test the handling of gaps."""
     return (
-        read_feed(spark, data_dir, TRAFFIC)
+        read_typed_feed(spark, data_dir, TRAFFIC)
         .transform(faults.inject_nulls, "vehicle_count", 0.02, Draws(seed), flag="hit")
         .select("row_seq", "area", "hit", "vehicle_count")
     )
@@ -42,7 +42,7 @@ def inject_nulls(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame
 @job
 def inject_outliers(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Raw weather with some impossible humidities and wind speeds, to test clipping."""
-    rows, draws = read_feed(spark, data_dir, WEATHER), Draws(seed)
+    rows, draws = read_typed_feed(spark, data_dir, WEATHER), Draws(seed)
     rows = faults.inject_outliers(
         rows, "humidity", 0.005, draws, values=[-10, 150], flag="humidity_hit"
     )
@@ -79,7 +79,7 @@ def inject_time_formats(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
 @job
 def inject_id_reuse(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Raw weather with 10% of the rows given a used id, to expose jobs that take ids for keys."""
-    raw, sent = read_feed(spark, data_dir, WEATHER), F.col("weather_id")
+    raw, sent = read_typed_feed(spark, data_dir, WEATHER), F.col("weather_id")
     smallest = raw.select(sent).where(sent != NO_ID).distinct().orderBy(sent).limit(REUSED_ID_POOL)
     pool = smallest.agg(F.sort_array(F.collect_list(sent))).scalar()
     return (

@@ -16,7 +16,7 @@ from roadlake.operators.sequences import mark_runs, running_totals
 from roadlake.plans.silver import clean_traffic
 from roadlake.plans.weather import with_day, with_hour
 from roadlake.registry import job
-from roadlake.sources.inputs import read_feed
+from roadlake.sources.inputs import read_feed, read_typed_feed
 from roadlake.sources.scratch import materialize
 
 # The median absolute deviation of a standard normal distribution.
@@ -31,7 +31,7 @@ def classify_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw reading's congestion level by thresholds, and whether the sender's agrees."""
     derived = congestion_level(F.col("vehicle_count"), F.col("avg_speed_kmh"))
     reported = respell(empty_as_null(F.col("congestion_level")), CONGESTION_LEVELS)
-    return read_feed(spark, data_dir, TRAFFIC).select(
+    return read_typed_feed(spark, data_dir, TRAFFIC).select(
         "row_seq", derived.alias("derived_level"), (reported == derived).alias("agrees")
     )
 

@@ -35,20 +35,17 @@ class UploadedLines(StreamJob):
         return uploads.where(F.col("feed") == self._feed.name)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The log comes second, so that an upload replaces another only once its lines are there.
-        self._lines.append(read_columns(batch, self._feed.sent_columns), batch_id)
         self._seen.append(batch, batch_id)
+        self._lines.append(read_columns(batch, self._feed.sent_columns), batch_id)
 
     def result(self) -> DataFrame:
-        current = current_ids(self._seen.read())
-        return lookup_join(self._lines.read(), current, ["upload_id"], "left_semi")
+        seen = self._seen.read()
+        superseded = seen.select("upload_id").join(current_ids(seen), "upload_id", "left_anti")
+        return lookup_join(self._lines.read(), superseded, ["upload_id"], "left_anti")
 
     @short_lived()
     def compact(self) -> None:
-        seen = self._seen.read()
-        superseded = seen.select("upload_id").join(current_ids(seen), "upload_id", "left_anti")
-        lines = lookup_join(self._lines.read(), superseded, ["upload_id"], "left_anti")
-        self._lines.replace(lines.hint("rebalance"))
+        self._lines.replace(self.result().hint("rebalance"))
         self._seen.compact()
 
 

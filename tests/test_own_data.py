@@ -2,13 +2,17 @@
 
 from datetime import date, datetime
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from roadlake import TRAFFIC, WEATHER, Lake
 from roadlake.plans.exports import export_query, publish_from_stored_silver
 from roadlake.plans.refresh import write_silver
 from roadlake.plans.stored_tables import import_csv_lake
+from roadlake.registry import all_jobs
 from roadlake.sources.lake import IncompleteTableError
+from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, frame, traffic_row, weather_row, write_tables
 
 
@@ -87,3 +91,22 @@ def test_imported_files_stay_text_and_keep_added_columns_of_any_name(spark, tmp_
     assert [found["merged_data", name] for name in added] == [(3, 2, None)] + [(3, 0, None)] * 5
     assert found["weather_summary", "records_count"] == (1, 1, 3.0)
     assert found["traffic_summary", "total_vehicles"] == (0, 0, 0.0)
+
+
+@pytest.fixture(scope="module")
+def imported_dir(tmp_path_factory):
+    """The awkward tables with both feeds as an import leaves them: text, and an added column."""
+    data_dir = write_tables(tmp_path_factory.mktemp("imported"), **awkward_tables())
+    sent = "COLUMNS(* EXCLUDE row_seq)::VARCHAR"
+    for file in (f"{data_dir}/raw_traffic.parquet", f"{data_dir}/raw_weather.parquet"):
+        text = duckdb.read_parquet(file).select(
+            f"row_seq, if(hash(row_seq, {sent}) % 17 = 0, 'junk', {sent}), 'N' AS \"wind.dir\""
+        )
+        pq.write_table(text.to_arrow_table(), file)
+    return data_dir
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", all_jobs())
+def test_every_job_runs_on_imported_text(spark, imported_dir, name):
+    all_jobs()[name](spark, imported_dir).write.format("noop").mode("overwrite").save()
