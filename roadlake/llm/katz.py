@@ -13,7 +13,7 @@ frequent word therefore costs one entry per block, not one per occurrence.
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
@@ -30,10 +30,10 @@ from roadlake.llm.documents import keyed_texts, text_or_empty
 from roadlake.llm.ngrams import TRUSTED_ABOVE, Discounts, Tokens
 from roadlake.llm.shards import (
     KEY,
+    MAX_FAN_OUT,
     REQUESTS,
     Field,
-    ask,
-    look_up,
+    Sharding,
     parcel_schema,
     parcels,
     read_answers,
@@ -58,7 +58,7 @@ _AMOUNTS = (
 )
 _GRAMS = parcel_schema("order", _CONTEXT, _SUFFIX, COUNT)
 _COUNTS = parcel_schema("order", KEY, COUNT)
-_SHARES = parcel_schema(KEY, *_AMOUNTS)
+_SHARES = parcel_schema("sender", KEY, *_AMOUNTS)
 _WEIGHTS = parcel_schema(KEY, WEIGHT)
 _FREQUENCIES = "order long, count long, grams long, occurrences long"
 _HIGH_COUNT = TRUSTED_ABOVE + 2
@@ -69,7 +69,7 @@ _SCORES = "doc_id long, rows long, n_tokens long, n_known long, unigram_score do
 class Summary:
     """The few numbers of a model that every task needs."""
 
-    shards: int
+    sharding: Sharding
     tokens: int
     words: int
     discounts: dict[int, Discounts]
@@ -96,7 +96,7 @@ class KatzModel:
         """Store the model in a new folder, to score other corpora with it later."""
         self.counts.write.partitionBy("order").parquet(f"{path}/counts")
         self.weights.write.parquet(f"{path}/weights")
-        shape = {"order": self.summary.order, "shards": self.summary.shards}
+        shape = {"order": self.summary.order, **asdict(self.summary.sharding)}
         Folder(self.counts.sparkSession, path).write_note("shape.json", json.dumps(shape))
 
     @classmethod
@@ -105,10 +105,15 @@ class KatzModel:
         shape = json.loads(Folder(spark, path).read_note("shape.json"))
         counts = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
         weights = spark.read.schema(_WEIGHTS).parquet(f"{path}/weights")
-        return cls(counts, weights, _summarize(counts, **shape))
+        return cls(counts, weights, _summarize(counts, shape.pop("order"), Sharding(**shape)))
 
 
-def train_katz(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES) -> KatzModel:
+def train_katz(
+    docs: DataFrame,
+    order: int = 2,
+    block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
+) -> KatzModel:
     """Count all n-grams of all texts up to the order, and derive discounts and backoff weights.
 
     A null text is empty and has just the boundary token. Repeated rows count each time. A task
@@ -118,14 +123,15 @@ def train_katz(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES)
         raise ValueError(f"order must be at least 1, not {order}")
     texts = docs.select(text_or_empty())
     size = texts.agg(or_zero(F.sum(_row_bytes()))).first()[0]
-    shards = size * max(order - 1, 1) // block_bytes + 1
-    counted = (
-        texts.mapInArrow(partial(_count_batches, order, shards, block_bytes), _GRAMS)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _add_counts(shards, shard), _GRAMS)
-    )
-    with staged_meanwhile(counted) as grams:
-        summary = _summarize(grams, order, shards)
+    sharding = Sharding(size * max(order - 1, 1) // block_bytes + 1, max_fan_out)
+    sent = texts.mapInArrow(partial(_count_batches, order, sharding.regions, block_bytes), _GRAMS)
+
+    def add(group: pa.Table) -> pa.Table:
+        return _add_counts(sharding.shards, group)
+
+    shards = sharding.deliver(sent.withColumn("sender", F.spark_partition_id()), add, _GRAMS)
+    with staged_meanwhile(shards.applyInArrow(add, _GRAMS)) as grams:
+        summary = _summarize(grams, order, sharding)
         weights = staged(_weigh_contexts(grams, summary))
         return KatzModel(staged(grams.mapInArrow(_keyed_counts, _COUNTS)), weights, summary)
 
@@ -158,7 +164,7 @@ def score_documents(
     def score_pass(number: int) -> DataFrame:
         senders = texts.where(F.col("sender") % passes == number).groupBy("sender")
         requests = senders.applyInArrow(lambda block: _ask_block(summary, block), REQUESTS)
-        found = look_up(requests, table, COUNT, WEIGHT)
+        found = summary.sharding.look_up(requests, table, COUNT, WEIGHT)
         both = senders.cogroup(found.groupBy("sender"))
         return staged(both.applyInArrow(lambda a, b: _score_block(summary, a, b), _SCORES))
 
@@ -222,7 +228,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["order", "count", "grams", "occurrences"])
 
 
-def _summarize(grams: DataFrame, order: int, shards: int) -> Summary:
+def _summarize(grams: DataFrame, order: int, sharding: Sharding) -> Summary:
     """Discounts need only the number of n-grams with each low count."""
     cells = (
         grams.select("order", "size", COUNT.name)
@@ -240,23 +246,25 @@ def _summarize(grams: DataFrame, order: int, shards: int) -> Summary:
     once, twice = frequencies[1, 1:3].tolist()
     # Chao's estimate of the number of unseen species.
     unseen_words = once * (once - 1) // (2 * (twice + 1)) + 1
-    words = int(frequencies[1].sum())
-    return Summary(shards, tokens, words, discounts, unseen_words, freed / tokens if tokens else 1)
+    words, unseen_mass = int(frequencies[1].sum()), freed / tokens if tokens else 1.0
+    return Summary(sharding, tokens, words, discounts, unseen_words, unseen_mass)
 
 
 def _weigh_contexts(grams: DataFrame, summary: Summary) -> DataFrame:
     """Each shard asks for the counts of its n-grams' suffixes, and sends sums to their contexts."""
-    longer = grams.where("order > 1").groupBy("shard")
+    sharding, longer = summary.sharding, grams.where("order > 1").groupBy("shard")
     requests = longer.applyInArrow(
-        lambda shard: ask(_SUFFIX.read(shard), summary.shards, shard["shard"][0].as_py()), REQUESTS
+        lambda shard: sharding.ask(_SUFFIX.read(shard), shard["shard"][0].as_py()), REQUESTS
     )
     shorter = grams.where(F.col("order") < summary.order).mapInArrow(_keyed_counts, _COUNTS)
-    return (
-        longer.cogroup(look_up(requests, shorter, COUNT).groupBy("sender"))
-        .applyInArrow(lambda shard, answers: _context_shares(summary, shard, answers), _SHARES)
-        .groupBy("shard")
-        .applyInArrow(lambda shares: _backoff_weights(summary, shares), _WEIGHTS)
-    )
+    answered = longer.cogroup(sharding.look_up(requests, shorter, COUNT).groupBy("sender"))
+    shares = answered.applyInArrow(lambda own, found: _context_shares(summary, own, found), _SHARES)
+
+    def add(group: pa.Table) -> pa.Table:
+        return _added_shares([field.read(group) for field in (KEY, *_AMOUNTS)], sharding.shards)
+
+    contexts = sharding.deliver(shares, add, _SHARES)
+    return contexts.applyInArrow(lambda group: _backoff_weights(summary, group), _WEIGHTS)
 
 
 def _context_shares(summary: Summary, shard: pa.Table, answers: pa.Table) -> pa.Table:
@@ -278,10 +286,14 @@ def _context_shares(summary: Summary, shard: pa.Table, answers: pa.Table) -> pa.
         if length < summary.order:
             own_keys = combine(contexts, _SUFFIX.read(part))
             shares.append((own_keys, none, none, none, suffix_counts))
-    keys, *amounts = map(np.concatenate, zip(*shares, strict=True))
-    at, *amounts = sum_by_key(keys, *amounts)
-    arrays = {KEY: keys[at]} | dict(zip(_AMOUNTS, amounts, strict=True))
-    return parcels(keys[at], summary.shards, arrays)
+    columns = list(map(np.concatenate, zip(*shares, strict=True)))
+    return _added_shares(columns, summary.sharding.regions, sender=shard["shard"][0].as_py())
+
+
+def _added_shares(columns: list[np.ndarray], shards: int, sender: int = 0) -> pa.Table:
+    at, *amounts = sum_by_key(*columns)
+    arrays = {KEY: columns[0][at]} | dict(zip(_AMOUNTS, amounts, strict=True))
+    return parcels(arrays[KEY], shards, arrays, sender=sender)
 
 
 def _backoff_weights(summary: Summary, shares: pa.Table) -> pa.Table:
@@ -292,7 +304,7 @@ def _backoff_weights(summary: Summary, shares: pa.Table) -> pa.Table:
     at, total, freed, covered, shorter = (values[added[1] > 0] for values in added)
     shorter = np.where(shorter > 0, shorter, summary.tokens)
     weights = (freed / total) / ((shorter - covered) / shorter)
-    return parcels(keys[at], summary.shards, {KEY: keys[at], WEIGHT: weights})
+    return parcels(keys[at], summary.sharding.shards, {KEY: keys[at], WEIGHT: weights})
 
 
 def _block_keys(summary: Summary, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -303,7 +315,7 @@ def _block_keys(summary: Summary, block: pa.Table) -> tuple[np.ndarray, np.ndarr
 
 def _ask_block(summary: Summary, block: pa.Table) -> pa.Table:
     keys, _ = _block_keys(summary, block)
-    return ask(keys.ravel(), summary.shards, block["sender"][0].as_py())
+    return summary.sharding.ask(keys.ravel(), block["sender"][0].as_py())
 
 
 def _score_block(summary: Summary, block: pa.Table, answers: pa.Table) -> pa.Table:

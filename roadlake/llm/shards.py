@@ -6,17 +6,21 @@ one ``shard``. Spark groups parcels by shard, and as keys are hashes and distinc
 shards are alike in size.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from roadlake.llm.arrays import bounds_of, run_bounds
 
+MAX_FAN_OUT = 16_384
+
 _KEYS_PER_PARCEL = 16_384
 _VALUE_BYTES = 8
 
@@ -85,31 +89,60 @@ def sum_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]
     return order[starts], *(np.add.reduceat(values[order], starts) for values in amounts)
 
 
-def ask(keys: np.ndarray, shards: int, sender: int) -> pa.Table:
-    """The requests for ``look_up``: each distinct key once."""
-    keys = np.sort(keys)
-    distinct = keys[run_bounds(keys)[:-1]]
-    return parcels(distinct, shards, {KEY: distinct}, sender=sender)
+@dataclass(frozen=True)
+class Sharding:
+    """How keys find their shards.
 
+    Among more than ``max_fan_out`` shards, a sender would have hardly a key for each. It then
+    cuts its keys by ``regions``, the root of that number, and a relay gathers a region's parcels
+    from as many senders and cuts them anew by shard. That costs one more shuffle, and keeps
+    parcels full and groups equally small at any size.
+    """
 
-def look_up(requests: DataFrame, table: DataFrame, *fields: Field) -> DataFrame:
-    """Answer requests with the table's values of the fields, or their defaults for absent keys.
+    shards: int
+    max_fan_out: int = MAX_FAN_OUT
 
-    A parcel of the table may leave any of the fields null. Answers carry no keys, as the sender
-    can tell them by their ``position``.
-    """
+    @property
+    def regions(self) -> int:
+        """The number of ranges that senders cut their keys by."""
+        return self.shards if self.shards <= self.max_fan_out else math.isqrt(self.shards)
 
-    def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
-        answers, wanted = asked.drop_columns(KEY.name), KEY.read(asked)
-        bounds = bounds_of(asked["size"].to_numpy())
-        for field in fields:
-            values = _values_of(wanted, entries.filter(entries[field.name].is_valid()), field)
-            answers = answers.append_column(field.name, field.pack(values, bounds))
-        return answers
+    def deliver(
+        self, sent: DataFrame, merge: Callable[[pa.Table], pa.Table], schema: str
+    ) -> GroupedData:
+        """Group the parcels of each ``sender`` by shard. ``merge`` does the work of a relay."""
+        if self.regions < self.shards:
+            sent = self._by_relay(sent).applyInArrow(merge, schema)
+        return sent.groupBy("shard")
 
-    shards = table.select("shard", "size", *(field.name for field in (KEY, *fields)))
-    both = requests.groupBy("shard").cogroup(shards.groupBy("shard"))
-    return both.applyInArrow(answer, parcel_schema("sender", *fields))
+    def ask(self, keys: np.ndarray, sender: int) -> pa.Table:
+        """The requests for ``look_up``: each distinct key once."""
+        return _requests(keys, self.regions, sender)
+
+    def look_up(self, requests: DataFrame, table: DataFrame, *fields: Field) -> DataFrame:
+        """Answer requests with the table's values of the fields, or the defaults for absent keys.
+
+        A parcel of the table may leave any of the fields null. Answers carry no keys, as the
+        sender can tell them by their ``position``.
+        """
+        if self.regions == self.shards:
+            return _look_up_in_shards(requests, table, fields)
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            return _requests(KEY.read(asked), self.shards, asked["relay"][0].as_py())
+
+        def pass_back(asked: pa.Table, found: pa.Table) -> pa.Table:
+            return _answers(asked, fields, read_answers(KEY.read(asked), found, *fields))
+
+        relays = self._by_relay(requests)
+        found = _look_up_in_shards(relays.applyInArrow(pass_on, REQUESTS), table, fields)
+        both = relays.cogroup(found.groupBy("sender"))
+        return both.applyInArrow(pass_back, parcel_schema("sender", *fields))
+
+    def _by_relay(self, sent: DataFrame) -> GroupedData:
+        per_region = math.ceil(self.shards / self.regions)
+        relay = F.col("shard") * per_region + F.pmod(F.xxhash64("sender"), F.lit(per_region))
+        return sent.withColumn("relay", relay).groupBy("relay")
 
 
 def read_answers(keys: np.ndarray, answers: pa.Table, *fields: Field) -> list[np.ndarray]:
@@ -119,7 +152,32 @@ def read_answers(keys: np.ndarray, answers: pa.Table, *fields: Field) -> list[np
     return [field.read(answers)[places] for field in fields]
 
 
+def _requests(keys: np.ndarray, shards: int, sender: int) -> pa.Table:
+    keys = np.sort(keys)
+    distinct = keys[run_bounds(keys)[:-1]]
+    return parcels(distinct, shards, {KEY: distinct}, sender=sender)
+
+
+def _answers(asked: pa.Table, fields: Sequence[Field], values: Sequence[np.ndarray]) -> pa.Table:
+    answers = asked.select(["shard", "position", "size", "sender"])
+    bounds = bounds_of(asked["size"].to_numpy())
+    for field, own in zip(fields, values, strict=True):
+        answers = answers.append_column(field.name, field.pack(own, bounds))
+    return answers
+
+
+def _look_up_in_shards(requests: DataFrame, table: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+        wanted = KEY.read(asked)
+        return _answers(asked, fields, [_values_of(wanted, entries, field) for field in fields])
+
+    shards = table.select("shard", "size", *(field.name for field in (KEY, *fields)))
+    both = requests.groupBy("shard").cogroup(shards.groupBy("shard"))
+    return both.applyInArrow(answer, parcel_schema("sender", *fields))
+
+
 def _values_of(wanted: np.ndarray, entries: pa.Table, field: Field) -> np.ndarray:
+    entries = entries.filter(entries[field.name].is_valid())
     if not len(entries):
         return np.full(len(wanted), field.default)
     keys = KEY.read(entries)

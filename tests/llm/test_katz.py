@@ -86,17 +86,20 @@ def test_the_job_matches_plain_counting_on_odd_rows(spark, stored):
     assert_same_rows(katz_scores(spark, stored(rows)).collect(), [expected(*row) for row in rows])
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_saved_models_of_other_orders_match_even_on_a_flood_of_equal_rows(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "max_fan_out"), [(1, 100), (4, 5)], ids=["direct", "relayed"])
+def test_saved_models_of_other_orders_match_even_on_a_flood_of_equal_rows(
+    spark, tmp_path, order, max_fan_out
+):
     training = [prose(n % 50, 80) for n in range(70)] + ["", "th", "th er"]
     rows = numbered([*training[::7], "th er", None, *(prose(-n, 30) for n in range(20))])
     rows += [rows[0]] * 40
-    train_katz(documents(spark, numbered(training)), order, block_bytes=5000).save(str(tmp_path))
+    docs = documents(spark, numbered(training))
+    train_katz(docs, order, block_bytes=5000, max_fan_out=max_fan_out).save(str(tmp_path))
     model = KatzModel.load(spark, str(tmp_path))
     scores = score_documents(documents(spark, rows), model, passes=1, block_bytes=5000)
     plain = PlainKatz(training, order)
     expected = [(doc_id, plain.score(text)) for doc_id, text, *_ in rows]
-    assert model.summary.shards > 5
+    assert model.summary.sharding.shards > 5
     assert_same_rows(scores.select("doc_id", "score").collect(), expected)
     for context, _ in plain.steps(f"{training[0][:40]} unheard th"):
         known = math.fsum(plain.probability(context, token) for token in list(plain.after[()]))
