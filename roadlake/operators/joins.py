@@ -16,6 +16,8 @@ BROADCAST_LIMIT_SETTING = "spark.roadlake.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 _WORD_BYTES = 8
+# What a hash table spends on a row besides its values: a copy of the key, lengths and pointers.
+_ENTRY_BYTES = 80
 _HASH_SLOTS = 2**16
 _COPIES_IN_PLACE = 1000
 
@@ -144,8 +146,8 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of a table. File sizes can understate it a hundredfold."""
-    row_bytes = _value_bytes(F.struct(*all_columns(rows)), rows.schema)
+    """The size of a table once it is broadcast. File sizes can understate it a hundredfold."""
+    row_bytes = _ENTRY_BYTES + _value_bytes(F.struct(*all_columns(rows)), rows.schema)
     return rows.agg(or_zero(F.sum(row_bytes))).first()[0]
 
 
