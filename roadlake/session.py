@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share their cleaning stages; a larger cache keeps that generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a table by day would otherwise start a task for every one of its folders.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
