@@ -12,12 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.documents import text_or_empty
 from roadlake.llm.words import text_batches
-from roadlake.operators.joins import Lookup
 
 UNDETERMINED = "und"
 
@@ -39,21 +38,16 @@ def learn_dictionaries(
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     start = F.greatest(F.floor((F.length("text") - excerpt_chars) / 2), F.lit(0)) + 1
-    candidates = usable.select(
-        F.col("lang").cast("string"),
-        F.xxhash64("text").alias("draw"),
-        F.substring("text", start.cast("int"), excerpt_chars).alias("excerpt"),
-    )
-    # Spark applies the limit on the rank in every task, before a language's rows come together.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = candidates.select("lang", "draw").distinct().withColumn("rank", rank)
-    chosen = Lookup(ranked.where(F.col("rank") <= excerpts), ["lang", "draw"])
-    if (languages := chosen.rows.where("rank = 1").count()) > max_languages:
-        raise ValueError(f"{languages} languages are more than max_languages={max_languages}")
+    excerpt, draw = F.substring("text", start.cast("int"), excerpt_chars), F.xxhash64("text")
+    # Texts are dealt into slots by their hash, and the least hash wins each, so no key is hot.
+    slots = usable.groupBy(F.col("lang").cast("string"), F.pmod(draw, F.lit(excerpts)))
+    chosen = slots.agg(F.min_by(excerpt, draw)).take(max_languages * excerpts + 1)
 
     samples = defaultdict(list)
-    for row in sorted(chosen.join_to(candidates, "left_semi").distinct().collect()):
-        samples[row["lang"]].append(_letters(row["excerpt"]))
+    for lang, _, text in sorted(chosen):
+        samples[lang].append(_letters(text))
+    if len(samples) > max_languages:
+        raise ValueError(f"the labels name more than max_languages={max_languages} languages")
     return {lang: b" ".join(texts) for lang, texts in samples.items()}
 
 

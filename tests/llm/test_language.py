@@ -44,7 +44,7 @@ def test_one_language_is_certain_and_none_is_undetermined(spark):
 
 
 def test_dictionaries_are_bounded_and_ignore_ids_order_and_copies(spark):
-    texts = [prose(n, 200) for n in range(30)]
+    texts = [prose(n, 200) for n in range(100)]
     plain, flooded = (documents(spark, numbered(t)) for t in (texts, texts[::-1] * 20))
     learnt = learn_dictionaries(plain, excerpts=10, excerpt_chars=100)
     assert learnt == learn_dictionaries(flooded, excerpts=10, excerpt_chars=100)
