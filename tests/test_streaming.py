@@ -102,3 +102,17 @@ def test_traffic_leaves_unknown_when_its_weather_comes_later(spark, awkward_dir,
         conditions.append({row.weather_condition for row in job.result().collect()})
     assert conditions[0] == {"Unknown"}
     assert_matches_sql(job.result(), COMBINED_ANALYSIS, awkward_dir)
+
+
+def test_a_batch_recomputes_the_report_from_its_own_days_files_only(spark, tmp_path):
+    readings = [traffic_row(day, date_time=f"2024-01-0{day} 08:00:00") for day in (1, 2)]
+    traffic = Inbox(frame(spark, readings, TRAFFIC.schema), str(tmp_path / "t"), "row_seq", 2)
+    weather = Inbox(frame(spark, [], WEATHER.schema), str(tmp_path / "w"), "row_seq", 1)
+    job = CombinedAnalysis(spark, str(tmp_path), {}, {})
+    for delivery in range(2):
+        traffic.deliver(delivery)
+        job.start(traffic.stream(), weather.stream()).awaitTermination()
+        stored = list((tmp_path / "silver").rglob("*.parquet"))
+        assert len(stored) == job.result().count() == delivery + 1
+        # With the earlier day deliberately corrupted, reading it again would fail.
+        stored[0].write_text("corrupted")
