@@ -83,16 +83,26 @@ def near_duplicate_groups(
     Texts without words form a group like any others. Repeated rows each get the same answer.
     """
     prints = staged(simhashes(docs, shingle_words))
-    distinct = staged(prints.groupBy("fingerprint").agg(F.min("key.doc_id").alias("first_id")))
+    distinct = staged(
+        prints.groupBy("fingerprint").agg(
+            F.min("key.doc_id").alias("first_id"), F.count("*").alias("rows")
+        )
+    )
     components = connected_components(link_fingerprints(distinct, max_distance))
+    # Most documents are alone in their group and need no entry.
     grouped = staged(
-        distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
-            "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")
-        )
+        distinct.join(components, F.col("fingerprint") == F.col("node"), "left")
+        .where("rows > 1 OR component IS NOT NULL")
+        .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
     )
     names = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = lookup_join(grouped.drop("first_id"), names, ["group"])
-    return lookup_join(prints, named, ["fingerprint"])
+    return lookup_join(prints, named, ["fingerprint"]).withColumns(
+        {
+            "group": F.coalesce("group", "fingerprint"),
+            "component_id": F.coalesce("component_id", "key.doc_id"),
+        }
+    )
 
 
 def drop_near_duplicates(
