@@ -41,12 +41,12 @@ def round_pivotally(units: DataFrame, fan_in: int = 128, seed: int = 0) -> DataF
 
 def _play_level(units: DataFrame, draws: Draws, level: int) -> DataFrame:
     """The units with their new ``mass``; ``chosen`` is null for those that move up the tree."""
-    place = draws.uniform(f"place {level}")
-    player = F.struct(
-        place.alias("place"), "unit", "size", "mass", draws.uniform(f"odds {level}").alias("draw")
-    )
-    nodes = units.groupBy("pool", "pool_units", "nodes", F.floor(place * F.col("nodes"))).agg(
-        F.sort_array(F.collect_list(player)).alias("players")
+    node = F.floor(draws.uniform(f"node {level}") * F.col("nodes"))
+    player = F.struct("size", draws.uniform(f"place {level}").alias("place"), "unit", "mass")
+    player = player.withField("draw", draws.uniform(f"odds {level}"))
+    # The largest play first, so that the unit left undecided tends to be a small one.
+    nodes = units.groupBy("pool", "pool_units", "nodes", node).agg(
+        F.sort_array(F.collect_list(player), asc=False).alias("players")
     )
     players, is_root = F.col("players"), F.col("nodes") == 1
     outcomes = let(_play_off(players), lambda last: _outcomes(players, last, is_root))
