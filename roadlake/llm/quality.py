@@ -77,9 +77,10 @@ def judge_quality(
         .select("key", "key.doc_id", _features().alias("features"))
         .join(verdicts.dropna(), "doc_id")
     )
-    sample = labelled.where("good").orderBy(F.xxhash64("key", F.lit(seed))).limit(sample_size)
-    features = sample.select("features").toArrow()["features"]
-    forest = IsolationForest(_as_points(features), trees, seed=seed)
+    draw = F.xxhash64("key", F.lit(seed))
+    slots = labelled.where("good").groupBy(F.pmod(draw, F.lit(sample_size)).alias("slot"))
+    sample = slots.agg(F.min_by("features", draw).alias("features")).toArrow().sort_by("slot")
+    forest = IsolationForest(_as_points(sample["features"]), trees, seed=seed)
 
     @F.arrow_udf("double")
     def anomaly(features: pa.Array) -> pa.Array:
