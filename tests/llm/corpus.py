@@ -1,12 +1,18 @@
 """Small corpora for the tests. All texts, and the credentials in them, are made up."""
 
+import os
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadlake.sources.inputs import small_table
 
+needs_tokenizers = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name the tokenizers' folder"
+)
+
 SYLLABLES = {
     "en": ["th", "er", "on", "an", "re", "ing", "wh", "ly", "ou", "st"],
     "de": ["sch", "ein", "ung", "keit", "zu", "ö", "ß", "ch", "ge", "ver"],

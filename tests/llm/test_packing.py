@@ -14,7 +14,7 @@ from roadlake.llm.packing import Bins, assemble_sequences, cut_pieces, place_pie
 from roadlake.llm.queries import TOKENIZER_FILE, packed_pieces
 from roadlake.llm.tokens import tokenize
 from roadlake.sources.inputs import small_table
-from tests.llm.corpus import documents, in_order, numbered, odd_rows, prose
+from tests.llm.corpus import documents, in_order, needs_tokenizers, numbered, odd_rows, prose
 
 
 def tokenizer_file(name=TOKENIZER_FILE):
@@ -43,6 +43,7 @@ def test_a_piece_longer_than_a_sequence_is_refused():
         Bins(3, 10).put(11)
 
 
+@needs_tokenizers
 def test_every_id_lies_in_one_piece_and_sequences_are_gapless_and_full(spark, stored):
     rows = numbered(prose(n, n * 37 % 900) for n in range(300)) + odd_rows()
     result = packed_pieces(spark, stored(rows)).collect()
@@ -57,6 +58,7 @@ def test_every_id_lies_in_one_piece_and_sequences_are_gapless_and_full(spark, st
     assert max(used.values()) <= 4096 and sum(used.values()) > 0.98 * 4096 * len(used)
 
 
+@needs_tokenizers
 def test_assembled_sequences_give_back_every_piece(spark):
     rows, file = odd_rows(), tokenizer_file("byte_bpe_50k.json")
     pieces = cut_pieces(tokenize(documents(spark, rows), file, end_id=2), 300)
@@ -69,6 +71,7 @@ def test_assembled_sequences_give_back_every_piece(spark):
     assert unpacked == Counter((doc_id, ids) for doc_id, _, ids, _ in plain_pieces(rows, file, 300))
 
 
+@needs_tokenizers
 def test_word_by_word_gives_the_same_ids_for_any_jumble_or_is_refused(spark):
     pieces = [*"aZ.,!?'#*1 \n\xa0éİΣ\u030c|", "'s", "Road", "<|endoftext|>", "<|ENDOFTEXT|>"]
     chance = random.Random(0)

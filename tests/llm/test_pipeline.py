@@ -7,10 +7,12 @@ from roadlake.llm import queries
 from roadlake.llm.staging import staged
 from roadlake.session import concurrently
 from roadlake.sources.inputs import read_input
-from tests.llm.corpus import in_order, odd_rows, prose
+from tests.llm.corpus import in_order, needs_tokenizers, odd_rows, prose
 from tests.support import assert_same_rows
 from tests.test_retries import flaky
 
+pytestmark = needs_tokenizers
+
 JOBS = [
     queries.url_verdicts,
     queries.quality_verdicts,

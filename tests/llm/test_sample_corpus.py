@@ -10,7 +10,7 @@ import pytest
 from roadlake.llm import queries
 from roadlake.llm.quality import judge_quality
 from roadlake.sources.inputs import read_input
-from tests.llm.corpus import in_order, words_of
+from tests.llm.corpus import in_order, needs_tokenizers, words_of
 from tests.llm.test_katz import PlainKatz
 from tests.llm.test_mixing import plain_targets
 from tests.llm.test_packing import plain_pieces, tokenizer_file
@@ -39,6 +39,7 @@ def test_quality(spark, sample_dir, rows):
     assert np.mean([row.kept == row.quality for row in held_out.dropna().collect()]) > 0.96
 
 
+@needs_tokenizers
 def test_packing(spark, sample_dir, rows):
     found = queries.packed_pieces(spark, sample_dir).collect()
     assert in_order(row[:5] for row in found) == in_order(
