@@ -1,4 +1,4 @@
-"""Intermediate tables that leave no shuffle files behind."""
+"""Intermediate tables that are made in little memory and leave no shuffle files behind."""
 
 import threading
 from collections import Counter
@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlake.sources.folders import WorkFolder
 from roadlake.sources.scratch import materialize, shared_folder, store
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # Spark would keep shuffle files until its next garbage collection, so that a job of many steps
+    # would need the disk of all of them at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _lock = threading.Lock()
 _writers: Counter[SparkSession] = Counter()
+_usual_settings: dict[SparkSession, dict[str, str]] = {}
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder, and free the shuffle files that were needed to make them.
-
-    Spark would keep those until its next garbage collection, so that a job of many steps would
-    need the disk of all of them at once.
-    """
-    with _shuffle_cleanup(rows.sparkSession):
+    """Store rows in the shared folder, and free the shuffle files that were needed to make them."""
+    with _staging_settings(rows.sparkSession):
         return materialize(rows)
 
 
@@ -31,7 +34,7 @@ def staged_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = WorkFolder(spark, shared_folder(spark), "roadlake-staged")
     try:
-        with _shuffle_cleanup(spark):
+        with _staging_settings(spark):
             stored = store(rows, folder.path)
         yield stored
     finally:
@@ -39,17 +42,22 @@ def staged_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Keep the session's setting on while any thread is in such a block, unless it is on anyway."""
+def _staging_settings(spark: SparkSession) -> Iterator[None]:
+    """Give the session the settings above for as long as any thread is in such a block."""
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
     with _lock:
-        is_ours = _writers[spark] > 0 or spark.conf.get(_CLEANUP) != "true"
-        if is_ours:
-            _writers[spark] += 1
-            spark.conf.set(_CLEANUP, "true")
+        if not _writers[spark]:
+            _usual_settings[spark] = {name: spark.conf.get(name) for name in _SETTINGS}
+            apply(_SETTINGS)
+        _writers[spark] += 1
     try:
         yield
     finally:
         with _lock:
-            _writers[spark] -= is_ours
-            if is_ours and not _writers[spark]:
-                spark.conf.set(_CLEANUP, "false")
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                apply(_usual_settings.pop(spark))
