@@ -13,6 +13,7 @@ frequent word therefore costs one entry per block, not one per occurrence.
 import json
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
@@ -45,6 +46,7 @@ from roadlake.operators.columns import union_all
 from roadlake.sources.folders import Folder
 
 BLOCK_BYTES = 4 * 2**20
+PASSES = 2
 
 COUNT = Field("count")
 WEIGHT = Field("weight", np.float64, default=1.0, by_byte=False)
@@ -111,13 +113,15 @@ class KatzModel:
 def train_katz(
     docs: DataFrame,
     order: int = 2,
+    passes: int = PASSES,
     block_bytes: int = BLOCK_BYTES,
     max_fan_out: int = MAX_FAN_OUT,
 ) -> KatzModel:
     """Count all n-grams of all texts up to the order, and derive discounts and backoff weights.
 
     A null text is empty and has just the boundary token. Repeated rows count each time. A task
-    holds the n-grams of about ``block_bytes`` of text at a time.
+    holds the n-grams of about ``block_bytes`` of text at a time. Each of the ``passes`` reads
+    all texts and counts a part of the shards, so more passes need less disk and more time.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, not {order}")
@@ -129,15 +133,26 @@ def train_katz(
     def add(group: pa.Table) -> pa.Table:
         return _add_counts(sharding.shards, group)
 
-    shards = sharding.deliver(sent.withColumn("sender", F.spark_partition_id()), add, _GRAMS)
-    with staged_meanwhile(shards.applyInArrow(add, _GRAMS)) as grams:
+    def count_pass(number: int) -> DataFrame:
+        some = sent.where(F.col("shard") % passes == number)
+        shards = sharding.deliver(some.withColumn("sender", F.spark_partition_id()), add, _GRAMS)
+        return shards.applyInArrow(add, _GRAMS)
+
+    with ExitStack() as stack:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            return stack.enter_context(staged_meanwhile(rows))
+
+        parts = [stage(count_pass(number)) for number in range(min(passes, sharding.regions))]
+        grams = union_all(parts)
         summary = _summarize(grams, order, sharding)
-        weights = staged(_weigh_contexts(grams, summary))
+        shares = union_all(stage(_gather_shares(part, grams, summary)) for part in parts)
+        weights = staged(_weigh_contexts(shares, summary))
         return KatzModel(staged(grams.mapInArrow(_keyed_counts, _COUNTS)), weights, summary)
 
 
 def score_documents(
-    docs: DataFrame, model: KatzModel, passes: int = 2, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, model: KatzModel, passes: int = PASSES, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score`` of each row.
 
@@ -250,15 +265,19 @@ def _summarize(grams: DataFrame, order: int, sharding: Sharding) -> Summary:
     return Summary(sharding, tokens, words, discounts, unseen_words, unseen_mass)
 
 
-def _weigh_contexts(grams: DataFrame, summary: Summary) -> DataFrame:
-    """Each shard asks for the counts of its n-grams' suffixes, and sends sums to their contexts."""
-    sharding, longer = summary.sharding, grams.where("order > 1").groupBy("shard")
+def _gather_shares(part: DataFrame, grams: DataFrame, summary: Summary) -> DataFrame:
+    """Each shard of a part asks for the counts of its n-grams' suffixes, and sums by context."""
+    sharding, longer = summary.sharding, part.where("order > 1").groupBy("shard")
     requests = longer.applyInArrow(
         lambda shard: sharding.ask(_SUFFIX.read(shard), shard["shard"][0].as_py()), REQUESTS
     )
     shorter = grams.where(F.col("order") < summary.order).mapInArrow(_keyed_counts, _COUNTS)
     answered = longer.cogroup(sharding.look_up(requests, shorter, COUNT).groupBy("sender"))
-    shares = answered.applyInArrow(lambda own, found: _context_shares(summary, own, found), _SHARES)
+    return answered.applyInArrow(lambda own, found: _context_shares(summary, own, found), _SHARES)
+
+
+def _weigh_contexts(shares: DataFrame, summary: Summary) -> DataFrame:
+    sharding = summary.sharding
 
     def add(group: pa.Table) -> pa.Table:
         return _added_shares([field.read(group) for field in (KEY, *_AMOUNTS)], sharding.shards)
