@@ -8,41 +8,22 @@ times a backoff weight, chosen so that the context's probabilities add up to exa
 Nothing is pruned, and no part of the model is broadcast. Counts and weights stay in tables
 partitioned by hash, and each block of documents asks once for each distinct n-gram it holds. A
 frequent word therefore costs one entry per block, not one per occurrence.
+
+``katz_training`` builds a model, and ``katz_scoring`` applies it.
 """
 
 import json
-import math
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.functions.numbers import or_zero
-from roadlake.llm.arrays import combine, sums
-from roadlake.llm.copies import numbered_copies
-from roadlake.llm.documents import keyed_texts, text_or_empty
-from roadlake.llm.ngrams import TRUSTED_ABOVE, Discounts, Tokens
-from roadlake.llm.shards import (
-    KEY,
-    MAX_FAN_OUT,
-    REQUESTS,
-    Field,
-    Sharding,
-    parcel_schema,
-    parcels,
-    read_answers,
-    sum_by_key,
-)
-from roadlake.llm.staging import staged, staged_meanwhile
-from roadlake.llm.words import text_batches
-from roadlake.operators.columns import union_all
+from roadlake.llm.ngrams import TRUSTED_ABOVE, Discounts
+from roadlake.llm.shards import KEY, Field, Sharding, each_parcel, parcel_schema, sum_by_key
 from roadlake.sources.folders import Folder
 
 BLOCK_BYTES = 4 * 2**20
@@ -50,21 +31,11 @@ PASSES = 2
 
 COUNT = Field("count")
 WEIGHT = Field("weight", np.float64, default=1.0, by_byte=False)
+COUNTS = parcel_schema("order", KEY, COUNT)
+WEIGHTS = parcel_schema(KEY, WEIGHT)
 
-_CONTEXT, _SUFFIX = Field("context", by_byte=False), Field("suffix", by_byte=False)
-_AMOUNTS = (
-    Field("total"),
-    Field("freed", np.float64, by_byte=False),
-    Field("covered", np.float64, by_byte=False),
-    Field("shorter"),
-)
-_GRAMS = parcel_schema("order", _CONTEXT, _SUFFIX, COUNT)
-_COUNTS = parcel_schema("order", KEY, COUNT)
-_SHARES = parcel_schema("sender", KEY, *_AMOUNTS)
-_WEIGHTS = parcel_schema(KEY, WEIGHT)
 _FREQUENCIES = "order long, count long, grams long, occurrences long"
 _HIGH_COUNT = TRUSTED_ABOVE + 2
-_SCORES = "doc_id long, rows long, n_tokens long, n_known long, unigram_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -105,145 +76,17 @@ class KatzModel:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a saved model."""
         shape = json.loads(Folder(spark, path).read_note("shape.json"))
-        counts = spark.read.schema(_COUNTS).parquet(f"{path}/counts")
-        weights = spark.read.schema(_WEIGHTS).parquet(f"{path}/weights")
-        return cls(counts, weights, _summarize(counts, shape.pop("order"), Sharding(**shape)))
-
-
-def train_katz(
-    docs: DataFrame,
-    order: int = 2,
-    passes: int = PASSES,
-    block_bytes: int = BLOCK_BYTES,
-    max_fan_out: int = MAX_FAN_OUT,
-) -> KatzModel:
-    """Count all n-grams of all texts up to the order, and derive discounts and backoff weights.
-
-    A null text is empty and has just the boundary token. Repeated rows count each time. A task
-    holds the n-grams of about ``block_bytes`` of text at a time. Each of the ``passes`` reads
-    all texts and counts a part of the shards, so more passes need less disk and more time.
-    """
-    if order < 1:
-        raise ValueError(f"order must be at least 1, not {order}")
-    texts = docs.select(text_or_empty())
-    size = texts.agg(or_zero(F.sum(_row_bytes()))).first()[0]
-    sharding = Sharding(size * max(order - 1, 1) // block_bytes + 1, max_fan_out)
-    sent = texts.mapInArrow(partial(_count_batches, order, sharding.regions, block_bytes), _GRAMS)
-
-    def add(group: pa.Table) -> pa.Table:
-        return _add_counts(sharding.shards, group)
-
-    def count_pass(number: int) -> DataFrame:
-        some = sent.where(F.col("shard") % passes == number)
-        shards = sharding.deliver(some.withColumn("sender", F.spark_partition_id()), add, _GRAMS)
-        return shards.applyInArrow(add, _GRAMS)
-
-    with ExitStack() as stack:
-
-        def stage(rows: DataFrame) -> DataFrame:
-            return stack.enter_context(staged_meanwhile(rows))
+        counts = spark.read.schema(COUNTS).parquet(f"{path}/counts")
+        weights = spark.read.schema(WEIGHTS).parquet(f"{path}/weights")
+        return cls(counts, weights, summarize(counts, shape.pop("order"), Sharding(**shape)))
 
-        parts = [stage(count_pass(number)) for number in range(min(passes, sharding.regions))]
-        grams = union_all(parts)
-        summary = _summarize(grams, order, sharding)
-        shares = union_all(stage(_gather_shares(part, grams, summary)) for part in parts)
-        weights = staged(_weigh_contexts(shares, summary))
-        return KatzModel(staged(grams.mapInArrow(_keyed_counts, _COUNTS)), weights, summary)
 
-
-def score_documents(
-    docs: DataFrame, model: KatzModel, passes: int = PASSES, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score`` of each row.
-
-    ``score`` is the log10 probability of the whole text with its closing boundary. For comparison,
-    ``unigram_score`` is the same under word counts smoothed by adding one half. A null text is
-    empty, and repeated rows each get the same scores. A model of no tokens scores everything 0.
-
-    The documents are scored in several ``passes``, each freeing its shuffle files before the next.
-    More passes need less disk and read the model more often.
-    """
-    summary, texts = model.summary, keyed_texts(docs).withColumn("rows", F.lit(1).cast("long"))
-    sizes = texts.groupBy("key").agg(F.max(_row_bytes()).alias("bytes"), F.count("*").alias("rows"))
-    size, most_repeated = sizes.agg(
-        or_zero(F.sum(F.col("bytes") * F.col("rows"))),
-        or_zero(F.max(F.col("bytes") * (F.col("rows") - 1))),
-    ).first()
-    if most_repeated > block_bytes:
-        # Equal rows fall into the same block, so this many are scored once and repeated afterwards.
-        texts = texts.groupBy("key", "text").agg(F.sum("rows").alias("rows"))
-    blocks = passes * max(math.ceil(size / block_bytes / passes), 1)
-    texts = texts.withColumn("sender", F.pmod(F.xxhash64("key"), F.lit(blocks)))
-    table = union_all([model.counts, model.weights])
-
-    def score_pass(number: int) -> DataFrame:
-        senders = texts.where(F.col("sender") % passes == number).groupBy("sender")
-        requests = senders.applyInArrow(lambda block: _ask_block(summary, block), REQUESTS)
-        found = summary.sharding.look_up(requests, table, COUNT, WEIGHT)
-        both = senders.cogroup(found.groupBy("sender"))
-        return staged(both.applyInArrow(lambda a, b: _score_block(summary, a, b), _SCORES))
-
-    return numbered_copies(union_all(map(score_pass, range(passes))), "rows").drop("copy")
-
-
-def _row_bytes() -> Column:
+def row_bytes() -> Column:
     """A text's size, with its boundary counted like a word."""
     return F.octet_length("text") + 8
 
 
-def _count_batches(
-    order: int, shards: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, block_bytes):
-        for length, grams in enumerate(Tokens(batch["text"]).grams(order), 1):
-            contexts, suffixes = grams.contexts[grams.exists], grams.suffixes[grams.exists]
-            counted = _counted(contexts, suffixes, np.ones_like(contexts), length, shards)
-            yield from counted.to_batches()
-
-
-def _add_counts(shards: int, shard: pa.Table) -> pa.Table:
-    return pa.concat_tables(
-        _counted(_CONTEXT.read(part), _SUFFIX.read(part), COUNT.read(part), length, shards)
-        for length, part in _by_order(shard)
-    )
-
-
-def _counted(
-    contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray, length: int, shards: int
-) -> pa.Table:
-    keys = combine(contexts, suffixes)
-    at, counts = sum_by_key(keys, counts)
-    arrays = {_CONTEXT: contexts[at], _SUFFIX: suffixes[at], COUNT: counts}
-    return parcels(keys[at], shards, arrays, order=length)
-
-
-def _by_order(shard: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    for length in sorted(shard["order"].unique().to_pylist()):
-        yield length, shard.filter(pc.field("order") == length)
-
-
-def _each_parcel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-
-
-def _keyed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for parcel in _each_parcel(batches):
-        keys = combine(_CONTEXT.read(parcel), _SUFFIX.read(parcel))
-        labels = parcel.select(["shard", "position", "size", "order"])
-        keyed = labels.append_column(KEY.name, KEY.pack(keys, np.array([0, len(keys)])))
-        yield keyed.append_column(COUNT.name, parcel[COUNT.name])
-
-
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for parcel in _each_parcel(batches):
-        counts = COUNT.read(parcel)
-        capped = np.minimum(counts, _HIGH_COUNT)
-        at, grams, occurrences = sum_by_key(capped, np.ones_like(counts), counts)
-        columns = [np.full(len(at), parcel["order"][0].as_py()), capped[at], grams, occurrences]
-        yield pa.record_batch(columns, ["order", "count", "grams", "occurrences"])
-
-
-def _summarize(grams: DataFrame, order: int, sharding: Sharding) -> Summary:
+def summarize(grams: DataFrame, order: int, sharding: Sharding) -> Summary:
     """Discounts need only the number of n-grams with each low count."""
     cells = (
         grams.select("order", "size", COUNT.name)
@@ -265,104 +108,10 @@ def _summarize(grams: DataFrame, order: int, sharding: Sharding) -> Summary:
     return Summary(sharding, tokens, words, discounts, unseen_words, unseen_mass)
 
 
-def _gather_shares(part: DataFrame, grams: DataFrame, summary: Summary) -> DataFrame:
-    """Each shard of a part asks for the counts of its n-grams' suffixes, and sums by context."""
-    sharding, longer = summary.sharding, part.where("order > 1").groupBy("shard")
-    requests = longer.applyInArrow(
-        lambda shard: sharding.ask(_SUFFIX.read(shard), shard["shard"][0].as_py()), REQUESTS
-    )
-    shorter = grams.where(F.col("order") < summary.order).mapInArrow(_keyed_counts, _COUNTS)
-    answered = longer.cogroup(sharding.look_up(requests, shorter, COUNT).groupBy("sender"))
-    return answered.applyInArrow(lambda own, found: _context_shares(summary, own, found), _SHARES)
-
-
-def _weigh_contexts(shares: DataFrame, summary: Summary) -> DataFrame:
-    sharding = summary.sharding
-
-    def add(group: pa.Table) -> pa.Table:
-        return _added_shares([field.read(group) for field in (KEY, *_AMOUNTS)], sharding.shards)
-
-    contexts = sharding.deliver(shares, add, _SHARES)
-    return contexts.applyInArrow(lambda group: _backoff_weights(summary, group), _WEIGHTS)
-
-
-def _context_shares(summary: Summary, shard: pa.Table, answers: pa.Table) -> pa.Table:
-    """What one shard's n-grams add to the sums that a context's weight is made of.
-
-    The n-grams that continue a context give its ``total`` count, the count ``freed`` by their
-    discounts, and the discounted count that their suffixes have ``covered`` of the next shorter
-    context. That context's own count, ``shorter``, comes from the entry of the longer one.
-    """
-    shard = shard.sort_by("order")
-    (remaining,) = read_answers(_SUFFIX.read(shard), answers, COUNT)
-    shares = []
-    for length, part in _by_order(shard):
-        contexts, counts = _CONTEXT.read(part), COUNT.read(part)
-        suffix_counts, remaining = np.split(remaining, [len(counts)])
-        freed = summary.discounts[length].taken(counts)
-        covered, none = summary.discounts[length - 1].left(suffix_counts), np.zeros_like(counts)
-        shares.append((contexts, counts, freed, covered, none))
-        if length < summary.order:
-            own_keys = combine(contexts, _SUFFIX.read(part))
-            shares.append((own_keys, none, none, none, suffix_counts))
-    columns = list(map(np.concatenate, zip(*shares, strict=True)))
-    return _added_shares(columns, summary.sharding.regions, sender=shard["shard"][0].as_py())
-
-
-def _added_shares(columns: list[np.ndarray], shards: int, sender: int = 0) -> pa.Table:
-    at, *amounts = sum_by_key(*columns)
-    arrays = {KEY: columns[0][at]} | dict(zip(_AMOUNTS, amounts, strict=True))
-    return parcels(arrays[KEY], shards, arrays, sender=sender)
-
-
-def _backoff_weights(summary: Summary, shares: pa.Table) -> pa.Table:
-    """A context's freed probability over what the shorter context gives its unseen tokens."""
-    keys = KEY.read(shares)
-    added = sum_by_key(keys, *(amount.read(shares) for amount in _AMOUNTS))
-    # An n-gram that ends a text is the context of nothing.
-    at, total, freed, covered, shorter = (values[added[1] > 0] for values in added)
-    shorter = np.where(shorter > 0, shorter, summary.tokens)
-    weights = (freed / total) / ((shorter - covered) / shorter)
-    return parcels(keys[at], summary.sharding.shards, {KEY: keys[at], WEIGHT: weights})
-
-
-def _block_keys(summary: Summary, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the n-grams that end at each token, one row per order, and the texts' bounds."""
-    tokens = Tokens(block["text"].combine_chunks())
-    return np.stack([grams.keys for grams in tokens.grams(summary.order)]), tokens.bounds
-
-
-def _ask_block(summary: Summary, block: pa.Table) -> pa.Table:
-    keys, _ = _block_keys(summary, block)
-    return summary.sharding.ask(keys.ravel(), block["sender"][0].as_py())
-
-
-def _score_block(summary: Summary, block: pa.Table, answers: pa.Table) -> pa.Table:
-    keys, bounds = _block_keys(summary, block)
-    counts, weights = read_answers(keys, answers, COUNT, WEIGHT)
-
-    def probability(length: int) -> np.ndarray:
-        """Of each token, given the ``length - 1`` before it."""
-        seen = counts[length - 1]
-        if length == 1:
-            context_count, backed_off = summary.tokens, summary.unseen_mass / summary.unseen_words
-        else:
-            context_count = np.roll(counts[length - 2], 1)
-            backed_off = np.roll(weights[length - 2], 1) * probability(length - 1)
-        own = summary.discounts[length].left(seen) / np.maximum(context_count, 1)
-        return np.where(seen > 0, own, backed_off)
-
-    def per_text(probabilities: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.log10(probabilities), bounds[:-1])
-
-    smoothed_total = summary.tokens + 0.5 * (summary.words + 1)
-    return pa.table(
-        {
-            "doc_id": pc.struct_field(block["key"], "doc_id"),
-            "rows": block["rows"],
-            "n_tokens": np.diff(bounds),
-            "n_known": sums(counts[0] > 0, bounds),
-            "unigram_score": per_text((counts[0] + 0.5) / smoothed_total),
-            "score": per_text(probability(summary.order)),
-        }
-    )
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcel in each_parcel(batches):
+        counts = COUNT.read(parcel)
+        capped = np.minimum(counts, _HIGH_COUNT)
+        at, grams, occurrences = sum_by_key(capped, np.ones_like(counts), counts)
+        columns = [np.full(len(at), parcel["order"][0].as_py()), capped[at], grams, occurrences]
+        yield pa.record_batch(columns, ["order", "count", "grams", "occurrences"])

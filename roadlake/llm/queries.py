@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.documents import is_held_out
-from roadlake.llm.katz import score_documents, train_katz
+from roadlake.llm.katz_scoring import score_documents
+from roadlake.llm.katz_training import train_katz
 from roadlake.llm.language import UNDETERMINED, identify_languages, learn_dictionaries
 from roadlake.llm.mixing import plan_mix
 from roadlake.llm.packing import cut_pieces, place_pieces

@@ -7,7 +7,7 @@ shards are alike in size.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -82,6 +82,11 @@ def parcels(
     )
 
 
+def each_parcel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parcels one by one, so that only one is unpacked at a time."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
 def sum_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """One position of each distinct key, in the order of the keys, and the sums of the amounts."""
     order = np.argsort(keys)

@@ -6,7 +6,9 @@ from functools import cache
 import numpy as np
 import pytest
 
-from roadlake.llm.katz import KatzModel, score_documents, train_katz
+from roadlake.llm.katz import KatzModel
+from roadlake.llm.katz_scoring import score_documents
+from roadlake.llm.katz_training import train_katz
 from roadlake.llm.ngrams import Discounts
 from roadlake.llm.queries import katz_scores
 from tests.llm.corpus import documents, lower_ascii, numbered, odd_rows, prose, words_of
