@@ -12,7 +12,7 @@ def numbered_copies(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, numbered from 0 in ``copy``.
 
     Rows with few copies are expanded where they are. The others are first cut into portions
-    that different tasks expand. The input is read twice, so pass a stored table.
+    that different tasks expand. The input is read twice, so pass stored or shuffled rows.
     """
     count, first = F.col(times).cast("long"), F.col("_first")
     few = rows.where(count.between(1, _COPIES_PER_STEP)).withColumn("_first", F.lit(0).cast("long"))

@@ -75,7 +75,7 @@ def mix_documents(
     plan = plan_mix(docs, weights, budget, max_repeats, seed)
     copies = plan.groupBy(_in_source(F.col("key"))).agg(F.sum("copies").alias("copies"))
     taken = distinct_rows(docs, _in_source(document_key())).join(copies.where("copies > 0"), "key")
-    return numbered_copies(staged(taken.drop("key")), "copies").select("row.*")
+    return numbered_copies(taken.drop("key"), "copies").select("row.*")
 
 
 def _in_source(key: Column) -> Column:
