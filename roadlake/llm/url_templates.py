@@ -1,7 +1,7 @@
 """Which parts of a site hold junk, learnt as a tree of path templates per host, in plain Spark SQL.
 
-Numbers and ids in a path become wildcards first. The tree is then grown one level at a time.
-Branches that are rare, or whose share of bad pages does not differ significantly from their
+Numbers and ids in a path become wildcards first. The tree is then grown from the root, to any
+depth. Branches that are rare, or whose share of bad pages does not differ significantly from their
 siblings', merge into one branch ``*``, and their subtrees merge with them. Each template left is
 judged by its share of bad pages, smoothed towards its host's and that towards the corpus's.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.numbers import or_zero
 from roadlake.llm.staging import staged
+from roadlake.operators.columns import union_all
 from roadlake.operators.joins import lookup_join
 
 # Variable parts of a path and their wildcards: hexadecimal ids and UUIDs, then numbers.
@@ -20,7 +21,11 @@ _WILDCARDS = (
     (r"(?i)(?<![0-9a-z-])(?=[a-f-]*[0-9])[0-9a-f][0-9a-f-]{15,}+(?![g-z])", "{id}"),
     (r"[0-9]+", "{n}"),
 )
+_MERGED = "*"
 _COUNTS = ("pages", "labelled", "bad")
+_NODE = ["host", "template"]
+_LEVEL = [*_NODE, "level"]
+_BRANCH = [*_LEVEL, "segment"]
 
 
 @dataclass(frozen=True)
@@ -33,8 +38,6 @@ class TreeSettings:
     """The standard errors by which a branch must differ from its siblings to stay apart."""
     prior_labels: float = 5.0
     """How many labels the host's share of bad pages counts as when a template is smoothed."""
-    levels: int = 6
-    """The levels at which the tree may branch. Any deeper rest of a path is the wildcard ``**``."""
 
 
 def path_shape(path: Column) -> Column:
@@ -51,19 +54,18 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
     estimated share of bad pages; without any labels it is 0.
     """
     counts = [F.count("*"), F.count("bad"), F.count_if("bad")]
-    segments = F.array_remove(F.split("shape", "/"), "")
     shapes = staged(
         pages.groupBy("host", "shape")
         .agg(*(count.alias(name) for name, count in zip(_COUNTS, counts, strict=True)))
-        .withColumns({"segments": segments, "template": F.lit("")})
+        .withColumns({"template": F.lit(""), "rest": F.array_remove(F.split("shape", "/"), "")})
     )
-    depth, labelled, bad = shapes.agg(
-        or_zero(F.max(F.size("segments"))), or_zero(F.sum("labelled")), or_zero(F.sum("bad"))
-    ).first()
-    for level in range(min(depth, settings.levels)):
-        shapes = staged(_descend(shapes, level, settings))
-    rest = F.when(F.size("segments") > settings.levels, "/**").when(F.size("segments") == 0, "/")
-    shapes = shapes.withColumn("template", F.concat_ws("", "template", rest))
+    labelled, bad = shapes.agg(or_zero(F.sum("labelled")), or_zero(F.sum("bad"))).first()
+    has_ended = F.size("rest") == 0
+    ended = [shapes.where(has_ended).withColumn("template", F.lit("/"))]
+    while not (unfinished := shapes.where(~has_ended)).isEmpty():
+        shapes = staged(_descend(unfinished, settings))
+        ended.append(shapes.where(has_ended))
+    shapes = union_all(ended)
 
     def smoothed(prior: Column | float) -> Column:
         weight = settings.prior_labels
@@ -76,23 +78,46 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
     return lookup_join(shapes.select("host", "shape", "template"), purities, ["host", "template"])
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Lengthen each template by the name of the branch that its next segment falls into."""
-    node = ["host", "template"]
-    shapes = shapes.withColumn("segment", F.get("segments", level))
-    branches = _totals(shapes.dropna(subset="segment"), *node, "segment")
-    parents = _totals(branches, *node).select(*node, F.struct(*_COUNTS).alias("parent"))
-    is_alone = F.col("pages") == F.col("parent.pages")
-    named = (
-        lookup_join(branches.where(F.col("pages") >= settings.min_pages), parents, node)
-        .where(is_alone | (_distance_from_siblings() >= settings.min_z))
-        .select(*node, "segment", F.col("segment").alias("name"))
+def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move the ``rest`` of each path into its template, up to and including its node's next fork.
+
+    Above the first level at which a branch stands apart, all paths of a node take the same way,
+    its trunk. So the number of steps follows the forks that the labels support, not the depth.
+    """
+    branches = staged(_judge_branches(shapes, settings))
+    levels = branches.groupBy(*_LEVEL).agg(
+        F.bool_or("is_apart").alias("is_fork"),
+        F.max(F.when(F.col("is_sole"), F.col("segment")).otherwise(_MERGED)).alias("name"),
     )
-    name = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
+    names = F.sort_array(F.collect_list(F.struct("level", "name")))["name"]
+    trunks = levels.groupBy(*_NODE).agg(
+        F.min(F.when(F.col("is_fork"), F.col("level"))).alias("level"),
+        F.array_join(names, "/").alias("trunk"),
+    )
+    at_forks = lookup_join(shapes, trunks, _NODE).withColumn("segment", F.get("rest", "level"))
+    apart = branches.where("is_apart").select(*_BRANCH, F.col("segment").alias("name"))
+
+    passed = F.least("level", F.size("rest"))
+    way = F.when(passed > 0, F.call_function("substring_index", "trunk", F.lit("/"), passed))
+    turn = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit(_MERGED)))
     return (
-        lookup_join(shapes, named, [*node, "segment"])
-        .withColumn("template", F.concat_ws("/", "template", name))
-        .drop("segment", "name")
+        lookup_join(at_forks, apart, _BRANCH)
+        .withColumn("template", F.concat_ws("/", "template", way, turn))
+        .withColumn("rest", F.slice("rest", passed + 2, F.size("rest")))
+        .select(*shapes.columns)
+    )
+
+
+def _judge_branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Whether each segment at each level below a node ``is_sole`` there, or ``is_apart``."""
+    steps = shapes.select(*_NODE, *_COUNTS, F.posexplode("rest").alias("level", "segment"))
+    branches = _totals(steps, *_BRANCH)
+    parents = _totals(steps, *_LEVEL).select(*_LEVEL, F.struct(*_COUNTS).alias("parent"))
+    is_common = F.col("pages") >= settings.min_pages
+    return lookup_join(branches, parents, _LEVEL).select(
+        *_BRANCH,
+        (is_common & (F.col("pages") == F.col("parent.pages"))).alias("is_sole"),
+        (is_common & (_distance_from_siblings() >= settings.min_z)).alias("is_apart"),
     )
 
 

@@ -1,8 +1,11 @@
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from roadlake.llm.page_labels import label_pages
 from roadlake.llm.queries import url_verdicts
-from roadlake.llm.url_templates import TreeSettings, path_shape
+from roadlake.llm.url_templates import learn_templates, path_shape
 from roadlake.llm.urls import ALLOW, UrlRule, judge_urls
 from roadlake.sources.inputs import small_table
 from tests.llm.corpus import documents, in_order, numbered, odd_rows
@@ -23,6 +26,32 @@ RULED = {
 }
 
 
+def keeps_its_name(own, others):
+    """Whether a branch stays apart, given the labels of its pages and of its siblings' pages."""
+    if len(own) < 5 or not others:
+        return len(own) >= 5
+    own, others = ([bad for bad in labels if bad is not None] for labels in (own, others))
+    if not own or not others or len({*own, *others}) == 1:
+        return False
+    pooled = sum(own + others) / len(own + others)
+    gap = sum(own) / len(own) - sum(others) / len(others)
+    return gap**2 >= 2.58**2 * pooled * (1 - pooled) * (1 / len(own) + 1 / len(others))
+
+
+def plain_templates(pages, template=()):
+    """Each shape and template of one host's pages of segments and label, one level at a time."""
+    level, children = len(template), defaultdict(list)
+    deeper = [(path, bad) for path, bad in pages if len(path) > level]
+    for segment in {path[level] for path, _ in deeper}:
+        own = [(path, bad) for path, bad in deeper if path[level] == segment]
+        others = [bad for path, bad in deeper if path[level] != segment]
+        children[segment if keeps_its_name([bad for _, bad in own], others) else "*"] += own
+    found = {"/".join(path): "/" + "/".join(template) for path, _ in pages if len(path) == level}
+    for name, own in children.items():
+        found |= plain_templates(own, (*template, name))
+    return found
+
+
 def test_the_longest_fitting_rule_decides(spark, stored):
     pages = [(n, url, None) for n, url in enumerate(RULED)]
     pages += [pages[0], (None, None, ""), (0, "://net/es/", "<p>")]
@@ -51,7 +80,7 @@ def test_alike_branches_merge_and_impure_templates_are_blocked(spark):
         "http://site.org/tag/777": ("/tag/{n}", "block"),
         "http://site.org/tag/999": ("/tag/{n}", "allow"),
         "http://site.org/topic-c/777": ("/*/{n}", "allow"),
-        "http://site.org/rare/777/deep/er": ("/*/{n}/**", "allow"),
+        "http://site.org/rare/777/deep/er": ("/*/{n}/*/*", "allow"),
         "http://site.org": ("/", "allow"),
     }
     labels += [(len(urls), True), (None, True), (len(urls) + 1, None)]
@@ -59,12 +88,36 @@ def test_alike_branches_merge_and_impure_templates_are_blocked(spark):
         small_table(spark, enumerate([*urls, *expected]), "page_id long, url string"),
         small_table(spark, labels, "page_id long, bad boolean"),
         [UrlRule(ALLOW, "site.org", "/tag/999")],
-        settings=TreeSettings(levels=2),
     )
     found = [(row.template, row.verdict) for row in sorted(judged.collect())]
     assert found[len(urls) :] == list(expected.values())
 
 
+def test_a_bad_section_is_found_at_any_depth(spark):
+    trunk = "/deep" * 300
+    urls = [f"http://site.org{trunk}/{end}/{n}" for end in ("junk", "fine") for n in range(15)]
+    judged = judge_urls(
+        small_table(spark, enumerate(urls), "page_id long, url string"),
+        small_table(spark, enumerate("junk" in url for url in urls), "page_id long, bad boolean"),
+    )
+    expected = {(trunk + "/junk/{n}", "block"), (trunk + "/fine/{n}", "allow")}
+    assert {(row.template, row.verdict) for row in judged.collect()} == expected
+
+
+def test_templates_are_those_of_a_tree_grown_level_by_level(spark):
+    chance, sites = random.Random(1), defaultdict(list)
+    for _ in range(900):
+        path = chance.choices("abc", (6, 3, 1), k=chance.randint(0, 10))
+        is_bad = path[1:2] == ["c"] or path[7:8] == ["b"]
+        sites[chance.choice("xxxy")].append((path, is_bad if chance.random() < 0.8 else None))
+    rows = [(host, "/".join(path), bad) for host, pages in sites.items() for path, bad in pages]
+    learnt = learn_templates(small_table(spark, rows, "host string, shape string, bad boolean"))
+
+    expected = [(host, *found) for host in sites for found in plain_templates(sites[host]).items()]
+    assert any(template.startswith("/*/a/*/*/*/*/*/b") for *_, template in expected)
+    assert in_order(learnt.select("host", "shape", "template").collect()) == in_order(expected)
+
+
 def test_pages_take_the_labels_of_the_documents_they_show(spark):
     texts = ["menu\nfine words here", "junk &&& <junk>", "never labelled", "menu"]
     html = [
