@@ -1,5 +1,6 @@
 """Operators that depend on the names and types of a table's columns."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import chain, count
@@ -22,6 +23,13 @@ def all_columns(rows: DataFrame) -> list[Column]:
     return [column(name) for name in rows.columns]
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark hashes no maps or variants, so those count as their text."""
+    as_text = {name for name, kind in rows.dtypes if re.search(r"\b(map<|variant\b)", kind)}
+    values = (column(n).cast("string") if n in as_text else column(n) for n in rows.columns)
+    return F.xxhash64(*values)
+
+
 def distinct_names(names: Iterable[str]) -> list[str]:
     """The names, with a number added to each that repeats an earlier one but for case."""
     chosen: dict[str, str] = {}

@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, Stru
 
 from roadlake.functions.numbers import or_zero
 from roadlake.functions.times import add_seconds, seconds_between
-from roadlake.operators.columns import all_columns, union_all
+from roadlake.operators.columns import all_columns, row_hash, union_all
 from roadlake.session import shuffle_partitions
 from roadlake.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def spread_hot_keys(
         return dealt.select(*all_columns(rows), F.xxhash64(*keys, "_turn").alias("_salt"))
 
     return (
-        salted(facts, F.pmod(F.xxhash64(*all_columns(facts)), salts)),
+        salted(facts, F.pmod(row_hash(facts), salts)),
         salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
@@ -94,7 +94,7 @@ def repeat_per_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
         pieces = (
             counted.where(copies > _COPIES_IN_PLACE)
             .withColumn("_offset", F.explode(F.sequence(F.lit(0), copies - 1, piece_size)))
-            .repartition(shuffle_partitions(rows.sparkSession), *all_columns(rows), "_offset")
+            .repartition(shuffle_partitions(rows.sparkSession), row_hash(rows), "_offset")
             .withColumn("_copies", F.least(piece_size, copies - F.col("_offset")))
         )
         counted = union_all([counted.where(copies <= _COPIES_IN_PLACE), pieces])

@@ -74,6 +74,13 @@ def test_lookup_join_equals_a_plain_join(spark, either_join, how):
     assert_same_rows(lookup_join(facts, lookup, ["key"], how).collect(), plain.collect())
 
 
+def test_facts_may_hold_maps_and_variants(spark, either_join):
+    nested = ["map('n', id) AS tags", "struct(parse_json(string(id)) AS n) AS extra"]
+    facts = spark.range(4).selectExpr("id % 2 AS id", *nested)
+    joined = lookup_join(facts, spark.range(1), ["id"], "inner")
+    assert sorted(joined.selectExpr("tags.n", "int(extra.n)").collect()) == [(0, 0), (2, 2)]
+
+
 def test_a_lookup_is_measured_before_compression(spark):
     repetitive = spark.range(400).select("id", F.repeat(F.lit("x"), 100_000).alias("text"))
     assert not Lookup(repetitive, ["id"]).is_small
