@@ -20,8 +20,8 @@ def document_key() -> Column:
 
 
 def text_or_empty() -> Column:
-    """The ``text`` of each row, with null as the empty text."""
-    return F.coalesce("text", F.lit("")).alias("text")
+    """The ``text`` of each row, with null as the empty text and broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def _redacted(text: Column, spans: Column, marker: str) -> Column:
             return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
         def after_edge(open_secrets: Column, at: Column) -> Column:
-            stop = F.coalesce(F.get(ordered, at + 1)["at"], F.length(text))
+            stop = F.coalesce(F.get(ordered, at + 1)["at"], F.octet_length(text))
             return F.when(open_secrets == 0, stretch(ordered[at]["at"], stop))
 
         later = F.transform(running_sums(ordered["change"]), after_edge)

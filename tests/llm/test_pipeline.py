@@ -1,13 +1,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadlake.llm import queries
 from roadlake.llm.staging import staged
 from roadlake.session import concurrently
 from roadlake.sources.inputs import read_input
-from tests.llm.corpus import in_order, needs_tokenizers, odd_rows, prose
+from tests.llm.corpus import documents, in_order, needs_tokenizers, numbered, odd_rows, prose
 from tests.support import assert_same_rows
 from tests.test_retries import flaky
 
@@ -56,6 +57,21 @@ def test_tables_without_content_give_a_row_per_row(spark, stored, rows):
     assert list(map(len, results)) == [rows] * len(JOBS) + [0]
 
 
+def test_broken_bytes_are_read_as_replacement_characters(spark, tmp_path):
+    # Deliberately corrupted UTF-8 on both sides of a made-up token.
+    tail = b" \xc3(\xff \xe2\x82 token=madeupmadeup \xf0 end"
+    docs = documents(spark, numbered(prose(n, 30) for n in range(3)))
+
+    def results(name, ending):
+        folder, text = f"{tmp_path}/{name}", F.concat("text", F.lit(ending).cast("string"))
+        docs.withColumn("text", text).write.parquet(f"{folder}/documents.parquet")
+        redacted = corpus_pipeline.redact(spark, read_input(spark, folder, "documents"), folder)
+        jobs = [queries.packed_pieces, queries.language_predictions]
+        return [in_order(rows.collect()) for rows in (redacted, *(j(spark, folder) for j in jobs))]
+
+    assert results("broken", tail) == results("mended", tail.decode(errors="replace"))
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_neither_partitioning_nor_lost_tasks_change_a_result(spark, sample_dir, monkeypatch, job):
