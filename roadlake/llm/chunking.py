@@ -6,16 +6,17 @@ The test is stricter before the normal size and looser after it, which keeps chu
 (Xia et al., "FastCDC", 2016). A fingerprint is the set of a text's chunks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.llm.arrays import bounds_of, combine, lists, run_bounds
+from roadlake.operators.columns import column
 
 MIN_CHUNK = 16
 NORMAL_CHUNK = 48
@@ -27,6 +28,24 @@ _NORMALISATION = 4
 GEAR = combine(np.arange(256), np.ones(256, dtype=np.int64)).astype(np.uint16)
 
 
+def compare_versions(
+    docs: DataFrame, versions: Sequence[str], normal_chunk: int = NORMAL_CHUNK
+) -> DataFrame:
+    """Tell how much of each row's ``text`` is left in other versions of it, such as later crawls.
+
+    ``versions`` names the columns that hold them. Each row gets its text's ``fingerprint`` and,
+    per version, ``<version>_fingerprint`` and ``near_<version>``: the text's ``containment`` in
+    it. Earlier columns of these names are replaced. Null texts are empty, and repeated rows each
+    get the same answer. Nothing is shuffled.
+    """
+    prints, shares = {"fingerprint": fingerprint(F.col("text"), normal_chunk)}, {}
+    for version in versions:
+        name = f"{version}_fingerprint"
+        prints[name] = fingerprint(column(version), normal_chunk)
+        shares[f"near_{version}"] = containment(F.col("fingerprint"), column(name))
+    return docs.withColumns(prints).withColumns(shares)
+
+
 def fingerprint(text: Column, normal_chunk: int = NORMAL_CHUNK) -> Column:
     """The sorted, distinct chunks of a whole text as longs: a 56-bit digest, then the byte length.
 

@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadlake.llm import chunking
-from roadlake.llm.chunking import as_text, chunk_ends, containment, fingerprint
+from roadlake.llm.chunking import as_text, chunk_ends, compare_versions, containment, fingerprint
 from roadlake.sources.inputs import small_table
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -50,6 +50,15 @@ def test_empty_texts_are_contained_only_in_each_other(spark):
     assert containments(spark, []) == []
 
 
+def test_every_row_is_compared_with_each_of_its_versions(spark):
+    versions = {"same": F.col("text"), "half.cut": F.expr("left(text, length(text) div 2)")}
+    docs = documents(spark, odd_rows()).withColumns(versions)
+    compared = compare_versions(docs, list(versions)).collect()
+    assert len(compared) == len(odd_rows())
+    assert all(row.near_same == 1 and row.fingerprint == row.same_fingerprint for row in compared)
+    assert [round(row["near_half.cut"], 2) for row in compared if row.doc_id == 907] == [0.5]
+
+
 def test_fingerprints_are_equal_exactly_for_equal_texts(spark):
     docs = documents(spark, odd_rows() + odd_rows()[::-1])
     printed = docs.select("text", as_text(fingerprint(F.col("text")))).collect()
