@@ -51,11 +51,6 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def flat(column: pa.ChunkedArray) -> np.ndarray:
-    """The elements of an Arrow column of lists, end to end."""
-    return column.combine_chunks().flatten().to_numpy()
-
-
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The 64-bit hash of each ordered pair of 64-bit hashes."""
     mixed = first.view(np.uint64) * _GOLDEN_RATIO + second.view(np.uint64)

@@ -5,6 +5,7 @@ score above which documents go is the one that misjudges the fewest labelled doc
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.arrays import combine, covered, flat, owners, sums, window_hashes
-from roadlake.llm.documents import KEY_FIELD, keyed_rows, keyed_texts
+from roadlake.llm.arrays import combine, covered, owners, sums, window_hashes
+from roadlake.llm.documents import KEY_FIELD, keyed_texts, text_or_empty
 from roadlake.llm.isolation import IsolationForest
 from roadlake.llm.staging import staged
 from roadlake.llm.words import WORD, Words, text_batches
+from roadlake.operators.joins import Lookup
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -39,10 +41,52 @@ _STATISTICS = (
     "n_repeat_words",
     "n_echo_words",
 )
+# The forest sees shares of a part in a whole, so that no document is unusual for its length alone.
+_SHARES = (
+    ("word_chars", "n_words"),
+    ("n_short_words", "n_words"),
+    ("n_repeat_words", "n_words"),
+    ("n_echo_words", "n_words"),
+    ("n_dup_lines", "n_lines"),
+    *((name, "word_chars") for name in _CHARACTER_CLASSES),
+)
 _SHORT_WORD = 3
 _SCORE_STEPS = 1000
 
 
+@dataclass(frozen=True)
+class ForestSettings:
+    """How the forest is grown."""
+
+    sample_size: int = 8192
+    """The most good documents that it is grown on."""
+    trees: int = 100
+    seed: int = 0
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """A forest, and the anomaly score from which on documents go."""
+
+    forest: IsolationForest
+    threshold: float
+
+    def keep(self, docs: DataFrame) -> DataFrame:
+        """The rows, with all their columns, that pass the fixed rules and the forest.
+
+        A verdict needs only the row's own text, so nothing is shuffled and a stream will do.
+        """
+
+        @F.arrow_udf("boolean")
+        def passes(texts: pa.Array) -> pa.Array:
+            batches = text_batches([pa.record_batch({"text": texts})])
+            counts = pa.Table.from_batches(_count(batch["text"]) for batch in batches)
+            is_usual = self.forest.scores(_features(counts)) < self.threshold
+            return pa.array(is_usual & ~counts["base_failed"].to_numpy())
+
+        return docs.where(passes(text_or_empty()))
+
+
 def rule_statistics(docs: DataFrame) -> DataFrame:
     """``key``, the counts below and ``base_failed`` for each row; null text has no words.
 
@@ -53,48 +97,51 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     - ``n_echo_words`` that equal the word before them.
     - ``base_failed``: under 20 words, or over 30% of them repeated.
     """
-    schema = ", ".join([KEY_FIELD, *(f"{name} long" for name in _STATISTICS)])
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-    return keyed_texts(docs).mapInArrow(_count, schema).withColumn("base_failed", failed)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            yield _count(batch["text"]).add_column(0, "key", batch["key"])
+
+    fields = [KEY_FIELD, *(f"{name} long" for name in _STATISTICS), "base_failed boolean"]
+    return keyed_texts(docs).mapInArrow(count, ", ".join(fields))
 
-def judge_quality(
-    docs: DataFrame, labels: DataFrame, sample_size: int = 8192, trees: int = 100, seed: int = 0
-) -> DataFrame:
-    """The ``rule_statistics`` of each row, with its ``anomaly`` score and whether it is ``kept``.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. The forest is grown on at
-    most ``sample_size`` good documents that pass the fixed rules; the threshold is calibrated on
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, settings: ForestSettings = ForestSettings()
+) -> QualityModel:
+    """A model of the labelled documents, to filter these or any others with.
+
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. The forest is grown on a
+    bounded sample of the good documents that pass the fixed rules; the threshold is calibrated on
     all labelled ones that do. Null labels are ignored, and an id with both labels counts as bad.
     Without bad labels the threshold is 0.75. With fewer than two good ones nothing can be
-    learnt, and only the fixed rules reject. Repeated rows each get the same verdict.
+    learnt, and only the fixed rules reject.
     """
-    statistics = staged(rule_statistics(docs))
-    verdicts = labels.groupBy("doc_id").agg((F.min(F.col("quality").cast("int")) > 0).alias("good"))
-    labelled = staged(
-        statistics.where(~F.col("base_failed"))
-        .select("key", "key.doc_id", _features().alias("features"))
-        .join(verdicts.dropna(), "doc_id")
-    )
-    draw = F.xxhash64("key", F.lit(seed))
-    slots = labelled.where("good").groupBy(F.pmod(draw, F.lit(sample_size)).alias("slot"))
-    sample = slots.agg(F.min_by("features", draw).alias("features")).toArrow().sort_by("slot")
-    forest = IsolationForest(_as_points(sample["features"]), trees, seed=seed)
+    verdicts, texts = Lookup(_verdicts(labels), ["doc_id"]), docs.select("doc_id", "text")
+    # With more labels than a broadcast holds, all texts are counted so that none is shuffled.
+    if verdicts.is_small:
+        texts = verdicts.join_to(texts, "left_semi")
+    return _fit(rule_statistics(texts), verdicts.rows, settings)
 
-    @F.arrow_udf("double")
-    def anomaly(features: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(_as_points(pa.chunked_array([features]))))
 
-    threshold = calibrate(labelled.select(anomaly("features").alias("anomaly"), "good"))
-    kept = ~F.col("base_failed") & (F.col("anomaly") < threshold)
-    return statistics.withColumn("anomaly", anomaly(_features())).withColumn("kept", kept)
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """The ``rule_statistics`` of each row, with its ``anomaly`` score and whether it is ``kept``.
+
+    The model is that of ``learn_quality``. Repeated rows each get the same verdict.
+    """
+    statistics = staged(rule_statistics(docs))
+    model = _fit(statistics, _verdicts(labels), settings)
+    kept = ~F.col("base_failed") & (F.col("anomaly") < model.threshold)
+    return statistics.select("*", _anomaly(model.forest)).withColumn("kept", kept)
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows, with all their columns, that ``judge_quality`` keeps."""
-    rejected = staged(judge_quality(docs, labels).select("key", "kept")).where(~F.col("kept"))
-    return keyed_rows(docs).join(rejected, "key", "left_anti").select("row.*")
+def keep_good_documents(
+    docs: DataFrame, labels: DataFrame, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """The rows, with all their columns, that ``judge_quality`` keeps. No text is shuffled."""
+    return learn_quality(docs, labels, settings).keep(docs)
 
 
 def calibrate(scored: DataFrame) -> float:
@@ -115,39 +162,52 @@ def calibrate(scored: DataFrame) -> float:
     return float(best[len(best) // 2] + 1) / _SCORE_STEPS
 
 
-def _features() -> Column:
-    """The statistics as shares, so that no document is unusual for its length alone."""
+def _verdicts(labels: DataFrame) -> DataFrame:
+    is_good = F.min(F.col("quality").cast("int")) > 0
+    return labels.groupBy("doc_id").agg(is_good.alias("good")).dropna()
 
-    def share(part: str, whole: str) -> Column:
-        return F.col(part) / F.greatest(whole, F.lit(1))
 
-    return F.array(
-        share("word_chars", "n_words"),
-        share("n_short_words", "n_words"),
-        share("n_repeat_words", "n_words"),
-        share("n_echo_words", "n_words"),
-        share("n_dup_lines", "n_lines"),
-        *(share(name, "word_chars") for name in _CHARACTER_CLASSES),
+def _fit(statistics: DataFrame, verdicts: DataFrame, settings: ForestSettings) -> QualityModel:
+    passed = statistics.where(~F.col("base_failed"))
+    labelled = staged(passed.join(verdicts, F.col("key.doc_id") == F.col("doc_id")))
+    draw = F.xxhash64("key", F.lit(settings.seed))
+    sample = (
+        labelled.where("good")
+        .groupBy(F.pmod(draw, F.lit(settings.sample_size)).alias("slot"))
+        .agg(*(F.min_by(name, draw).alias(name) for name in _STATISTICS))
     )
+    points = _features(sample.toArrow().sort_by("slot"))
+    forest = IsolationForest(points, settings.trees, seed=settings.seed)
+    return QualityModel(forest, calibrate(labelled.select(_anomaly(forest), "good")))
 
 
-def _as_points(features: pa.ChunkedArray) -> np.ndarray:
-    return flat(features).reshape(len(features), -1 if len(features) else 0)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
-        words = Words(batch["text"])
-        lengths = pc.utf8_length(words.vocabulary).to_numpy()
-        per_word = {"word_chars": lengths, "n_short_words": lengths <= _SHORT_WORD} | {
-            name: pc.count_substring_regex(words.vocabulary, characters).to_numpy()
-            for name, characters in _CHARACTER_CLASSES.items()
-        }
-        counts = {name: sums(values[words.ids], words.bounds) for name, values in per_word.items()}
-        counts["n_words"], counts["n_repeat_words"] = words.counts, _repeated_words(words)
-        counts["n_echo_words"] = _echoes(words)
-        counts["n_lines"], counts["n_dup_lines"] = _lines_and_duplicates(batch["text"])
-        yield pa.record_batch({"key": batch["key"]} | {name: counts[name] for name in _STATISTICS})
+def _anomaly(forest: IsolationForest) -> Column:
+    @F.arrow_udf("double")
+    def score(counts: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(_features(pa.Table.from_struct_array(counts))))
+
+    return score(F.struct(*_STATISTICS)).alias("anomaly")
+
+
+def _features(counts: pa.Table) -> np.ndarray:
+    values = {name: counts[name].to_numpy() for name in _STATISTICS}
+    return np.column_stack([values[part] / values[whole].clip(min=1) for part, whole in _SHARES])
+
+
+def _count(texts: pa.Array) -> pa.RecordBatch:
+    words = Words(texts)
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()
+    per_word = {"word_chars": lengths, "n_short_words": lengths <= _SHORT_WORD} | {
+        name: pc.count_substring_regex(words.vocabulary, characters).to_numpy()
+        for name, characters in _CHARACTER_CLASSES.items()
+    }
+    counts = {name: sums(values[words.ids], words.bounds) for name, values in per_word.items()}
+    counts["n_words"], counts["n_repeat_words"] = words.counts, _repeated_words(words)
+    counts["n_echo_words"] = _echoes(words)
+    counts["n_lines"], counts["n_dup_lines"] = _lines_and_duplicates(texts)
+    is_repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words.counts
+    failed = (words.counts < MIN_WORDS) | is_repetitive
+    return pa.record_batch({name: counts[name] for name in _STATISTICS} | {"base_failed": failed})
 
 
 def _lines_and_duplicates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,12 +1,13 @@
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from roadlake.llm.isolation import IsolationForest
-from roadlake.llm.quality import UNCALIBRATED_THRESHOLD, calibrate
+from roadlake.llm.quality import UNCALIBRATED_THRESHOLD, calibrate, keep_good_documents
 from roadlake.llm.queries import quality_verdicts
-from roadlake.sources.inputs import small_table
+from roadlake.sources.inputs import read_input, small_table
 from tests.llm.corpus import in_order, numbered, odd_rows, prose, words_of
 
 
@@ -57,6 +58,20 @@ def test_the_forest_rejects_unlabelled_junk_and_keeps_unlabelled_prose(spark, st
     assert [row.kept for row in verdicts if row.doc_id == 907] == [True]
 
 
+def test_the_filter_keeps_what_the_verdicts_say_without_a_join(spark, stored, either_join, capsys):
+    texts = [prose(n, 60 + n) if n % 5 else spoilt(n) for n in range(100)]
+    data_dir = stored(numbered(texts) + odd_rows(), [(n, int(n % 5 > 0)) for n in range(60)])
+    docs, labels = (read_input(spark, data_dir, table) for table in ("documents", "labels"))
+    kept, verdicts = keep_good_documents(docs, labels), quality_verdicts(spark, data_dir).collect()
+
+    assert kept.dtypes == docs.dtypes
+    assert any(not (row.kept or row.base_failed) for row in verdicts)
+    expected = Counter(row.doc_id for row in verdicts if row.kept)
+    assert Counter(row.doc_id for row in kept.collect()) == expected
+    kept.explain()
+    assert not re.search("Exchange|Join", capsys.readouterr().out)
+
+
 def test_scores_rise_with_the_distance_from_ordinary_points():
     forest = IsolationForest(np.random.default_rng(0).normal(size=(1000, 2)))
     scores = forest.scores(np.array([[0.0, 0.0], [2.0, 0.0], [5.0, 0.0], [50.0, 0.0]]))
