@@ -13,7 +13,7 @@ from roadlake.llm.queries import SOURCE_WEIGHTS, packing_manifest
 from roadlake.llm.secret_scan import redact_secrets
 from roadlake.llm.simhash import drop_near_duplicates
 from roadlake.llm.source_targets import cyclic_weights
-from roadlake.llm.staging import staged
+from roadlake.llm.staging import staged_in_turn
 from roadlake.sources.inputs import read_input
 
 
@@ -52,8 +52,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, storing each one's result in the shared folder."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents, storing each one's result in the shared folder.
+
+    A stage's result is removed as soon as that of the next stage is stored.
+    """
+    steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+    return staged_in_turn(read_input(spark, sf_dir, "documents"), steps)

@@ -2,13 +2,13 @@
 
 import threading
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.sources.folders import WorkFolder
-from roadlake.sources.scratch import materialize, shared_folder, store
+from roadlake.sources.scratch import materialize, shared_folder, short_lived, store
 
 _SETTINGS = {
     # Spark would keep shuffle files until its next garbage collection, so that a job of many steps
@@ -41,6 +41,24 @@ def staged_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def staged_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before, and give the last stored result.
+
+    Once a step's result is stored, all that it staged and the result before it are removed. So a
+    chain of any length needs room for two results, and leaves one.
+    """
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = WorkFolder(spark, shared_folder(spark), "roadlake-staged")
+        folder.remove_at_exit()
+        with short_lived(), _staging_settings(spark):
+            rows = store(step(rows), folder.path)
+        if previous:
+            previous.remove()
+        previous = folder
+    return rows
+
+
 @contextmanager
 def _staging_settings(spark: SparkSession) -> Iterator[None]:
     """Give the session the settings above for as long as any thread is in such a block."""

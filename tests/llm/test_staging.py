@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from roadlake.llm.staging import staged, staged_meanwhile
+from roadlake.llm.staging import staged, staged_in_turn, staged_meanwhile
 from roadlake.session import concurrently
 
 
@@ -22,3 +22,18 @@ def test_a_table_staged_meanwhile_goes_with_its_block(spark):
         (uri,) = rows.inputFiles()
         assert rows.count() == 3
     assert not Path(urlparse(uri).path).exists()
+
+
+def test_a_chain_of_steps_keeps_only_the_result_that_is_still_needed(spark):
+    files, alive = [], []
+
+    def step(rows):
+        alive.append(sum(Path(urlparse(uri).path).exists() for uri in files))
+        doubled = staged(rows.selectExpr("2 * id AS id"))
+        files.extend(rows.inputFiles() + doubled.inputFiles())
+        return doubled
+
+    given = staged(spark.range(3, numPartitions=1))
+    assert staged_in_turn(given, [step] * 3).collect() == [(0,), (8,), (16,)]
+    assert alive == [0, 1, 1]
+    assert [uri for uri in files if Path(urlparse(uri).path).exists()] == given.inputFiles()
