@@ -74,7 +74,7 @@ class QualityModel:
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows, with all their columns, that pass the fixed rules and the forest.
 
-        A verdict needs only the row's own text, so nothing is shuffled and a stream will do.
+        A verdict needs only the row's own text, so nothing is shuffled.
         """
 
         @F.arrow_udf("boolean")
