@@ -56,7 +56,10 @@ RULES = (
 
 
 def find_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
+    docs: DataFrame,
+    rules: Sequence[SecretRule] = RULES,
+    index: DataFrame | None = None,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Each ``row`` as a struct, with the ``spans`` of the secrets in its text.
 
@@ -64,13 +67,19 @@ def find_secrets(
     ``kind``. Spans are ordered by start, then rule. Matches of one rule are leftmost and do not
     overlap; those of different rules may. Null text has no spans, and repeated rows are each
     scanned. Pass a stored ``index`` of the same documents to save building one.
+
+    A span covers the secret alone. With ``whole_matches`` it also covers what the rule matched
+    before the secret, such as the name that it is assigned to.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     if index is None:
         index = build_index(docs, set().union(*map(trigrams_of, queries)))
     text = F.col("row.text")
     verified = [
-        F.when(F.col("candidate")[number] & text.rlike(rule.pattern), _spans(text, rule, number))
+        F.when(
+            F.col("candidate")[number] & text.rlike(rule.pattern),
+            _spans(text, rule, number, whole_matches),
+        )
         for number, rule in enumerate(rules)
     ]
     spans = F.sort_array(F.flatten(F.array_compact(F.array(*verified))))
@@ -94,7 +103,7 @@ def redact_secrets(
     return found.select(changed.alias("row")).select("row.*")
 
 
-def _spans(text: Column, rule: SecretRule, number: int) -> Column:
+def _spans(text: Column, rule: SecretRule, number: int, whole_matches: bool) -> Column:
     """Gaps and matches alternate, so the running sum of their lengths gives the matches' ends."""
 
     def lengths(group: int) -> Column:
@@ -107,17 +116,18 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
         return F.zip_with(matches, let(steps, running_sums), span)
 
     def span(match: Column, end: Column) -> Column:
-        return F.struct(
-            (end - match["secret"]).alias("start"),
+        located = F.struct(
+            (end - match["whole" if whole_matches else "secret"]).alias("start"),
             F.lit(number).alias("rule"),
             F.lit(rule.kind).alias("kind"),
             end.alias("end"),
         )
+        return F.when(match["secret"] >= rule.min_length, located)
 
     matches = F.zip_with(
         lengths(0), lengths(rule.group), lambda a, b: F.struct(a.alias("whole"), b.alias("secret"))
     )
-    return F.filter(let(matches, locate), lambda s: s["end"] - s["start"] >= rule.min_length)
+    return F.array_compact(let(matches, locate))
 
 
 def _redacted(text: Column, spans: Column, marker: str) -> Column:

@@ -24,7 +24,7 @@ PLAIN_RULES = [
 
 def plain_result(doc_id, text, *_):
     spans = sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -51,6 +51,13 @@ def test_spans_match_a_full_scan(spark, stored):
     assert in_order(result) == in_order(plain_result(*row) for row in rows)
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_judged_by_its_value(spark, stored):
+    rows = numbered([f"é Token = '{HEX}'", "password = " + "z" * 11])
+    found = secret_spans(spark, stored(rows)).orderBy("doc_id").collect()
+    assert [row.spans for row in found] == ["assign:2:27,hex:11:27", ""]
+    assert found[0].base_sha256 == hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+
+
 def test_queries_name_the_mandatory_trigrams():
     assert trigram_query("AKIA[A-Z0-9]+") == AllOf(frozenset({"aki", "kia"}))
     assert trigram_query(r"\ba[bc]d") == AnyOf(frozenset({"abd", "acd"}))
