@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadlake.operators.columns import row_hash
 from roadlake.sources.folders import Folder, WorkFolder, remove_if_ours
 from roadlake.sources.scratch import materialize
 
@@ -79,7 +80,7 @@ class BatchLog:
         rows = rows.select(*self.schema.names)
         if self.partition:
             # The column also stays in the files, so that folders of many batches read as one table.
-            rows = rows.withColumn("in", F.col(self.partition)).hint("rebalance", "in")
+            rows = _gathered(rows.withColumn("in", F.col(self.partition)), "in")
             writer = rows.write.partitionBy("in")
         else:
             writer = rows.write
@@ -115,3 +116,11 @@ class BatchLog:
 
     def _last_batch_id(self) -> int:
         return max((part.batch_id for part in self._complete_parts()), default=-1)
+
+
+def _gathered(rows: DataFrame, partition: str) -> DataFrame:
+    """Each partition's rows in as few tasks as their number allows, so that it gets few files."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", partition)
+    # Spark ignores that hint without adaptive execution, as in the batches of a stateful stream.
+    return rows.repartitionByRange(partition, row_hash(rows))

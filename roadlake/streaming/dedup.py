@@ -4,11 +4,12 @@ The state can never expire, so it holds just a SHA-256 digest and a few numbers
 readings themselves go round it, and are picked by their ``row_seq`` when a batch is stored.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.feeds import Feed
 from roadlake.operators.columns import present_value, union_all
+from roadlake.operators.joins import lookup_join
 from roadlake.schemas import DOUBLE
 from roadlake.sources.scratch import materialize
 
@@ -40,10 +41,16 @@ def with_first_marks(*streams: tuple[Feed, DataFrame]) -> DataFrame:
     return union_all(both).drop("digest")
 
 
-def first_copies(batch: DataFrame, *feeds: Feed) -> list[DataFrame]:
-    """The marked rows in a batch of ``with_first_marks``, as sent, for each of its feeds."""
-    batch, key = materialize(batch), ["feed", "row_seq"]
-    firsts = batch.where("NOT is_mark").join(batch.where("is_mark").select(*key), key, "left_semi")
+def first_copies(spark: SparkSession, batch: DataFrame, *feeds: Feed) -> list[DataFrame]:
+    """The marked rows in a batch of ``with_first_marks``, as sent, for each of its feeds.
+
+    Nearly all rows are marked, so the keys alone are joined, to find the few that are not. The
+    rows come in the session ``spark``, because a stateful stream's own has no adaptive execution.
+    """
+    batch, key = materialize(batch, spark, "zstd"), ["feed", "row_seq"]
+    rows, marks = batch.where("NOT is_mark"), batch.where("is_mark").select(*key)
+    repeats = rows.select(*key).join(marks.hint("merge"), key, "left_anti")
+    firsts = lookup_join(rows, repeats, key, "left_anti", sparse=True)
     return [
         firsts.where(F.col("feed") == number).select(f"{feed.name}.*")
         for number, feed in enumerate(feeds)

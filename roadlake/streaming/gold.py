@@ -48,7 +48,7 @@ class CombinedAnalysis(StreamJob):
         return with_first_marks((TRAFFIC, traffic), (WEATHER, weather))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        sides = zip(self._sides, first_copies(batch, TRAFFIC, WEATHER), strict=True)
+        sides = zip(self._sides, first_copies(self.spark, batch, TRAFFIC, WEATHER), strict=True)
         appends = (partial(side.append, readings, batch_id) for side, readings in sides)
         added = union_all(concurrently(self.spark, *appends))
         touched = materialize(added.select("day").distinct())

@@ -32,7 +32,7 @@ class DistinctReadings(StreamJob):
         return with_first_marks((self._feed, raw))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        (firsts,) = first_copies(batch, self._feed)
+        (firsts,) = first_copies(self.spark, batch, self._feed)
         self._table.append(firsts, batch_id)
 
     def result(self) -> DataFrame:
@@ -57,7 +57,7 @@ class CleanReadings(StreamJob):
         return with_first_marks((self._feed, raw))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        (firsts,) = first_copies(batch, self._feed)
+        (firsts,) = first_copies(self.spark, batch, self._feed)
         self._table.append(clean_each_row(firsts, self._feed, self._fills), batch_id)
 
     def result(self) -> DataFrame:

@@ -93,3 +93,13 @@ def test_uploads_touch_no_stored_file_and_compaction_drops_replaced_lines(spark,
     assert sorted(job.result().collect()) == current
     (file,) = data_files(tmp_path / "bronze" / "weather_lines")
     assert spark.read.parquet(str(file)).count() == 2
+
+
+def test_partitions_get_few_files_without_adaptive_execution(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    log = BatchLog(session, str(tmp_path), schema_of(id=LONG, part=LONG), "part")
+    rows = session.range(400, numPartitions=8).selectExpr("id", "id % 10 AS part")
+    assert sorted(log.append(rows).collect()) == rows.collect()
+    assert len(data_files(tmp_path)) < 10 + 4

@@ -74,6 +74,17 @@ def test_lookup_join_equals_a_plain_join(spark, either_join, how):
     assert_same_rows(lookup_join(facts, lookup, ["key"], how).collect(), plain.collect())
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_sparse_lookup_join_equals_a_plain_join(spark, either_join, how):
+    key = F.when(F.col("id") < 100, 0).when(F.col("id") < 4990, F.col("id"))
+    facts = spark.range(5000).select(key.alias("key"), "id")
+    rows = [(0, "again"), (None, "null"), *((key, "note") for key in range(0, 6000, 17))]
+    lookup = small_table(spark, rows, "key bigint, note string")
+    plain = facts.join(lookup, facts.key.eqNullSafe(lookup.key), how).drop(lookup.key)
+    joined = lookup_join(facts, lookup, ["key"], how, sparse=True)
+    assert_same_rows(joined.collect(), plain.collect())
+
+
 def test_facts_may_hold_maps_and_variants(spark, either_join):
     nested = ["map('n', id) AS tags", "struct(parse_json(string(id)) AS n) AS extra"]
     facts = spark.range(4).selectExpr("id % 2 AS id", *nested)

@@ -116,3 +116,15 @@ def test_a_batch_recomputes_the_report_from_its_own_days_files_only(spark, tmp_p
         assert len(stored) == job.result().count() == delivery + 1
         # With the earlier day deliberately corrupted, reading it again would fail.
         stored[0].write_text("corrupted")
+
+
+def test_a_batch_stores_one_file_per_day_however_its_rows_are_dealt(spark, tmp_path, either_join):
+    readings = [
+        traffic_row(n, vehicle_count=n % 30, date_time=f"2024-01-0{n % 3 + 1} 08:00:00")
+        for n in range(36)
+    ]
+    scattered = frame(spark, readings, TRAFFIC.schema).repartition(6, "row_seq")
+    job = CombinedAnalysis(spark, str(tmp_path), {}, {})
+    report = replay(job, scattered, frame(spark, [], WEATHER.schema), deliveries=1)
+    assert [row.traffic_measurements for row in report.collect()] == [10, 10, 10]
+    assert len(list((tmp_path / "silver").rglob("*.parquet"))) == 3
