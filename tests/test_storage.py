@@ -129,6 +129,26 @@ def test_a_failed_stage_is_named_and_stops_the_refresh(spark, tmp_path):
     assert not lake.holds("bronze", "raw_weather")
 
 
+def test_a_restart_keeps_bronze_and_rewrites_the_failed_layer(spark, awkward_dir, monkeypatch):
+    store, stored = Lake._store, []
+
+    def noting(lake, layer, table, rows):
+        stored.append(table)
+        store(lake, layer, table, rows)
+
+    monkeypatch.setattr(Lake, "_store", noting)
+    outcomes = refresh.refresh_after_failure(spark, awkward_dir).collect()
+    assert [row.complete for row in outcomes] == [True, False, False, True, True, True]
+    every_table = [table for tables in LAYERS.values() for table in tables]
+    assert sorted(stored) == sorted([*every_table, "clean_weather"])
+
+
+def test_a_refresh_cannot_resume_after_a_layer_that_is_not_whole(spark, tmp_path):
+    feeds = [frame(spark, [], feed.schema) for feed in (TRAFFIC, WEATHER)]
+    with pytest.raises(refresh.StageError, match="silver"):
+        refresh.refresh(Lake(spark, str(tmp_path)), *feeds, resume_at="silver")
+
+
 def test_gold_needs_stored_silver(spark, awkward_dir, tmp_path):
     with pytest.raises(IncompleteTableError):
         refresh.build_gold(spark, awkward_dir, str(tmp_path))
