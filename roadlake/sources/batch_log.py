@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlake.operators.columns import row_hash
-from roadlake.sources.folders import Folder, WorkFolder, remove_if_ours
+from roadlake.sources.folders import Folder, WorkFolder, remove_if_ours, stored_bytes
 from roadlake.sources.scratch import materialize
 
 _BATCH, _MERGED = "batch", "merged"
 _COMPLETE = "_complete"
+_MERGED_FILE_BYTES = 32 * 2**20
 
 
 class _Part(NamedTuple):
@@ -57,9 +58,14 @@ class BatchLog:
             if not merged.path.endswith(folder.name):
                 remove_if_ours(folder)
 
-    def compact(self) -> None:
-        """Merge all batches into as many files as the size calls for, changing no row."""
-        self.replace(self.read().hint("rebalance"))
+    def compact(self, kept: DataFrame | None = None) -> None:
+        """Merge all batches into as many files as the size calls for, without a shuffle.
+
+        No row changes, unless the rows to be ``kept`` of this table are given.
+        """
+        stored = self.read()
+        files = stored_bytes(stored) // _MERGED_FILE_BYTES + 1
+        self.replace((stored if kept is None else kept).coalesce(files))
 
     def is_merged(self) -> bool:
         """Whether ``replace`` has ever run to its end."""

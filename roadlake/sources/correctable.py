@@ -8,7 +8,7 @@ from roadlake.operators.columns import union_all
 from roadlake.operators.joins import Lookup
 from roadlake.schemas import LONG, schema_of
 from roadlake.sources.batch_log import BatchLog
-from roadlake.sources.scratch import short_lived
+from roadlake.sources.scratch import materialize, short_lived
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -49,18 +49,18 @@ class CorrectableTable:
     def compact(self) -> None:
         """Work all corrections into the stored rows, so that reading no longer has to."""
         with short_lived():
-            self._log.replace(self._newest_versions().hint("rebalance"))
+            self._log.compact(self._newest_versions())
 
     def read(self) -> DataFrame:
         """The rows that are not withdrawn."""
         return self._newest_versions().where(~F.col("withdrawn")).select(*self._columns)
 
     def _newest_versions(self) -> DataFrame:
-        """Only corrected rows are shuffled, as long as their keys fit a broadcast."""
+        """Only the rows that may have a correction are shuffled."""
         merged, appended = self._log.read_apart()
         if not appended.inputFiles():
             return merged
-        named = Lookup(appended.select("row_seq").distinct(), ["row_seq"])
+        named = Lookup(appended.select("row_seq").distinct(), ["row_seq"], sparse=True)
         rivals = named.join_to(merged.where(F.col("correction_id").isNotNull()), "left_semi")
-        winners = latest_corrections(union_all([appended, rivals]))
+        winners = materialize(latest_corrections(union_all([appended, rivals])))
         return union_all([named.join_to(merged, "left_anti"), winners])

@@ -45,7 +45,7 @@ class UploadedLines(StreamJob):
 
     @short_lived()
     def compact(self) -> None:
-        self._lines.replace(self.result().hint("rebalance"))
+        self._lines.compact(self.result())
         self._seen.compact()
 
 

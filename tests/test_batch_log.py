@@ -103,3 +103,17 @@ def test_partitions_get_few_files_without_adaptive_execution(spark, tmp_path):
     rows = session.range(400, numPartitions=8).selectExpr("id", "id % 10 AS part")
     assert sorted(log.append(rows).collect()) == rows.collect()
     assert len(data_files(tmp_path)) < 10 + 4
+
+
+def test_compaction_shuffles_no_stored_row(spark, log, tmp_path, monkeypatch, capsys):
+    log.append(spark.range(5))
+    table = traffic_table(spark, str(tmp_path))
+    table.load(frame(spark, [traffic_row(n) for n in (1, 2, 3)], TRAFFIC.schema))
+    withdrawal = traffic_row(2, correction_id=1, withdrawn=True)
+    table.apply(frame(spark, [withdrawal], SCHEMAS["traffic_corrections"]))
+
+    monkeypatch.setattr(BatchLog, "replace", lambda _, rows: rows.explain())
+    for compacted in (log, table):
+        compacted.compact()
+        plan = capsys.readouterr().out
+        assert "FileScan" in plan and " Exchange " not in plan
