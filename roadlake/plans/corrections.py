@@ -32,7 +32,7 @@ class Revision:
 
     def __init__(self, raw: DataFrame, corrections: DataFrame) -> None:
         self._raw = raw
-        self._named = Lookup(latest_corrections(corrections), ["row_seq"])
+        self._named = Lookup(latest_corrections(corrections), ["row_seq"], sparse=True)
         self._new_rows = self._named.rows.where(~F.col("withdrawn")).select(*TRAFFIC.schema.names)
         old_rows = self._named.join_to(raw.select("row_seq", "date_time"), "left_semi")
         period = time_bucket(reading_time(TRAFFIC), "hour").alias("period")
@@ -118,7 +118,7 @@ def version_history(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     Only corrected rows are ordered. Their versions are cut into blocks of neighbouring ids, and a
     block needs just three facts from the others, so no task holds a much corrected row's history.
     """
-    named = Lookup(corrections.select("row_seq").distinct(), ["row_seq"])
+    named = Lookup(corrections.select("row_seq").distinct(), ["row_seq"], sparse=True)
     block = F.shiftright("correction_id", _BLOCK_BITS)
     versions = union_all([corrections.distinct(), named.join_to(raw, "left_semi")])
     versions = materialize(versions.withColumn("block", F.coalesce(block, F.lit(-(2**63)))))

@@ -82,15 +82,15 @@ class DailyReport:
         """Take in corrections, in any order and any number of times, and recompute their days."""
         arrived = self._corrections.append(dated(corrections, reading_time(TRAFFIC)))
         known = self._corrections.read()
-        named = Lookup(arrived.select("row_seq").distinct(), ["row_seq"])
+        named = Lookup(arrived.select("row_seq").distinct(), ["row_seq"], sparse=True)
         first, last = named.rows.agg(F.min("row_seq"), F.max("row_seq")).first()
         indexed = self._index.read().where(F.col("row_seq").between(first, last))
         versions = union_all([indexed, known.select("row_seq", "day")]).dropna()
         touched = materialize(named.join_to(versions, "left_semi").select("day").distinct())
         days = partition_values(touched, "day")
 
-        corrected = known.select("row_seq").distinct()
-        unchanged = lookup_join(self._traffic.read(days), corrected, ["row_seq"], "left_anti")
+        corrected = Lookup(known.select("row_seq").distinct(), ["row_seq"], sparse=True)
+        unchanged = corrected.join_to(self._traffic.read(days), "left_anti")
         newest = latest_corrections(known).where(~F.col("withdrawn"))
         raw = union_all([unchanged, lookup_join(newest, touched, ["day"], "left_semi")])
         traffic = survivors(raw.select(*TRAFFIC.schema.names), TRAFFIC, TRAFFIC_INPUT)
