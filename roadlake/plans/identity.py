@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from roadlake.feeds import TRAFFIC, Feed
 from roadlake.operators.cleaning import has_id
+from roadlake.operators.columns import union_all
 from roadlake.operators.components import connected_components
-from roadlake.operators.dedup import mark_repeats, payload
+from roadlake.operators.dedup import mark_repeats, payload, split_singles
 from roadlake.operators.joins import lookup_join
 from roadlake.plans.silver import clean_traffic
 from roadlake.registry import job
@@ -63,13 +64,15 @@ def link_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     came under different ids, so it is far smaller than the table. A row without an id takes that
     of a copy; if no copy has one, the copies are a group by themselves.
     """
-    keyed = raw.select(
+    columns = (
         "row_seq",
         F.when(has_id(raw, feed), F.col(feed.id_column)).alias("sent_id"),
         payload(raw, ["row_seq", feed.id_column]).alias("reading"),
     )
+    parts = split_singles(raw, ["row_seq", feed.id_column])
+    suspects, singles = (part.select(*columns) for part in parts)
     resent = (
-        keyed.groupBy("reading")
+        suspects.groupBy("reading")
         .agg(
             F.min("sent_id").alias("other"),
             F.min("row_seq").alias("first_copy"),
@@ -79,7 +82,7 @@ def link_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     )
     node = F.coalesce("sent_id", "other")
     rows = materialize(
-        lookup_join(keyed, resent, ["reading"]).select(
+        union_all([lookup_join(suspects, resent, ["reading"]), singles]).select(
             "row_seq",
             node.alias("node"),
             "other",
@@ -90,12 +93,12 @@ def link_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     components = connected_components(rows.select("node", "other"))
     group = ["component", "unidentified"]
     grouped = materialize(
-        lookup_join(rows, components, ["node"])
+        lookup_join(rows, components, ["node"], sparse=True)
         .withColumn("component", F.coalesce("component", "node"))
         .select("row_seq", *group)
     )
     sizes = grouped.groupBy(*group).agg(F.min("row_seq").alias("first"), F.count("*").alias("rows"))
-    return lookup_join(grouped, sizes.where("rows > 1"), group).select(
+    return lookup_join(grouped, sizes.where("rows > 1"), group, sparse=True).select(
         "row_seq",
         F.coalesce("first", "row_seq").alias("group_seq"),
         F.coalesce("rows", F.lit(1)).alias("group_size"),
