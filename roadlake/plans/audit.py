@@ -10,7 +10,7 @@ from roadlake.functions.text import respell
 from roadlake.functions.times import month_of
 from roadlake.operators.cleaning import accepted_city, clean, has_id, reading_time, survivors
 from roadlake.operators.columns import all_columns, numeric_value, stack, union_all
-from roadlake.operators.dedup import mark_repeats, payload
+from roadlake.operators.dedup import mark_repeats, payload, split_singles
 from roadlake.registry import job
 from roadlake.sources.inputs import for_each_feed, read_feed
 from roadlake.sources.scratch import output_root, store
@@ -53,11 +53,15 @@ def quarantine_rejected_rows(
 
 def count_steps(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row with the number of rows left after each step of cleaning."""
-    readings = raw.groupBy(payload(raw, ["row_seq", feed.id_column])).agg(
+    ignored, given = ["row_seq", feed.id_column], has_id(raw, feed)
+    suspects, singles = split_singles(raw, ignored)
+    compared = suspects.groupBy(payload(raw, ignored)).agg(
         F.count("*").alias("copies"),
-        F.min_by(has_id(raw, feed), "row_seq").alias("first_has_id"),
-        F.bool_or(has_id(raw, feed)).alias("any_has_id"),
+        F.min_by(given, "row_seq").alias("first_has_id"),
+        F.bool_or(given).alias("any_has_id"),
     )
+    alone = singles.select(payload(raw, ignored), F.lit(1), given, given).toDF(*compared.columns)
+    readings = union_all([compared, alone])
     checked = readings.select("*", "payload.*").withColumns(
         {"timed": reading_time(feed).isNotNull(), "placed": accepted_city(feed).isNotNull()}
     )
@@ -81,8 +85,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_readings(raw: DataFrame, feed: Feed) -> DataFrame:
     """Sound readings whose first copy had no id, each with the first later copy that has one."""
     identified = F.when(has_id(raw, feed), F.col("row_seq"))
+    suspects, _ = split_singles(raw, ["row_seq", feed.id_column])
     return (
-        raw.groupBy(payload(raw, ["row_seq", feed.id_column]))
+        suspects.groupBy(payload(raw, ["row_seq", feed.id_column]))
         .agg(
             F.min("row_seq").alias("first_row_seq"),
             F.min(identified).alias("usable_row_seq"),

@@ -20,14 +20,15 @@ def ambiguous_ids(raw: DataFrame, feed: Feed) -> DataFrame:
 
     Grouping by reading first spreads an id that is stuck on a large share of the rows.
     """
+    suspects, singles = split_singles(raw.where(has_id(raw, feed)), ["row_seq"])
+    compared = suspects.groupBy(feed.id_column, payload(raw, ["row_seq", feed.id_column])).agg(
+        F.count("*").alias("copies"),
+        F.min("row_seq").alias("first_copy"),
+        F.max("row_seq").alias("last_copy"),
+    )
+    alone = {"copies": F.lit(1), "first_copy": F.col("row_seq"), "last_copy": F.col("row_seq")}
     return (
-        raw.where(has_id(raw, feed))
-        .groupBy(feed.id_column, payload(raw, ["row_seq", feed.id_column]))
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("row_seq").alias("first_copy"),
-            F.max("row_seq").alias("last_copy"),
-        )
+        union_all([compared, singles.withColumns(alone).select(feed.id_column, *alone)])
         .groupBy(F.col(feed.id_column).alias("reading_id"))
         .agg(
             F.sum("copies").alias("row_count"),
