@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from roadlake.feeds import TRAFFIC, WEATHER, Feed
 from roadlake.functions.labels import classify
-from roadlake.functions.numbers import finite, or_zero, to_number
+from roadlake.functions.numbers import finite, or_zero
 from roadlake.functions.text import respell, strip
-from roadlake.operators.columns import once, present_value, stack, union_all
-from roadlake.operators.frequencies import extreme_values, first_rows, tail_values, top_values
+from roadlake.operators.columns import numeric_value, once, stack, union_all
+from roadlake.operators.frequencies import (
+    count_values,
+    extreme_values,
+    first_rows,
+    tail_values,
+    top_values,
+)
 from roadlake.registry import job
-from roadlake.schemas import DOUBLE, LONG, TEXT
 from roadlake.sources.csv_tables import write_csv
 from roadlake.sources.inputs import for_each_feed, read_feed, small_table
 from roadlake.sources.scratch import output_root
@@ -106,42 +111,28 @@ def suggest_label_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_columns(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Completeness, exact distinct count and numeric range of each column, in one pass.
+    """Completeness, exact distinct count and numeric range of each column.
 
-    Everything is derived from one frequency table of all columns, in which a value takes the
-    slot of its own type.
+    Each column is read, counted and summed up by itself, so a task holds the bare values of one.
     """
-    slots = {"whole": LONG, "real": DOUBLE, "text": TEXT}
-
-    def in_slot(name: str) -> Column:
-        own = {raw.schema[name].dataType: present_value(raw, name)}
-        return F.struct(*(own.get(k, F.lit(None).cast(k)).alias(slot) for slot, k in slots.items()))
-
-    values = stack(raw, {name: in_slot(name) for name in feed.sent_columns})
-    counts = values.select("column_name", "value.*").groupBy("column_name", *slots).count()
-    names = [(name, 0) for name in feed.sent_columns]
-    listed = small_table(raw.sparkSession, names, "column_name string, count bigint")
-
-    whole, real, text = map(F.col, slots)
-    missing = whole.isNull() & real.isNull() & text.isNull()
-    is_measure = F.col("column_name").isin(feed.measure_names)
-    as_number = F.when(is_measure, finite(F.coalesce(real, whole, to_number(text))))
-    rows, number = F.col("count"), F.col("number")
-    finite_count = or_zero(F.sum(F.when(number.isNotNull(), rows)))
-    return (
-        union_all([counts, listed])
-        .withColumn("number", as_number)
-        .groupBy("column_name")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(missing, rows)).alias("missing_count"),
-            F.count_if(~missing).alias("distinct_count"),
+
+    def describe(name: str) -> DataFrame:
+        counts, is_measure = count_values(raw, name), F.lit(name in feed.measure_names)
+        as_number = F.when(is_measure, finite(numeric_value(counts, "value")))
+        rows, number = F.col("row_count"), F.col("number")
+        finite_count = or_zero(F.sum(F.when(number.isNotNull(), rows)))
+        return counts.withColumn("number", as_number).agg(
+            F.lit(name).alias("column_name"),
+            or_zero(F.sum(rows)).alias("row_count"),
+            or_zero(F.sum(F.when(F.col("value").isNull(), rows))).alias("missing_count"),
+            F.count("value").alias("distinct_count"),
             F.when(is_measure, finite_count).alias("finite_count"),
             F.min(number).alias("min_value"),
             F.max(number).alias("max_value"),
             F.try_divide(F.sum(number * rows), finite_count).alias("mean_value"),
         )
-    )
+
+    return union_all(map(describe, feed.sent_columns))
 
 
 @job

@@ -8,6 +8,7 @@ from roadlake import TRAFFIC
 from roadlake.operators.cleaning import clean_with
 from roadlake.operators.sequences import running_totals
 from roadlake.plans.combined import TRAFFIC_INPUT, WEATHER_INPUT, combine
+from roadlake.plans.profiles import column_profile
 from roadlake.plans.traffic import classify_congestion
 from roadlake.plans.uploads import clean_traffic_uploads, read_traffic_uploads
 from roadlake.sources.inputs import read_feed
@@ -34,6 +35,12 @@ def test_scans_read_only_what_is_needed(spark, awkward_dir, capsys):
     assert "EqualTo(feed,traffic)" in plan_of(read_traffic_uploads(spark, awkward_dir), capsys)
 
 
+def test_a_profiling_task_holds_the_values_of_one_column(spark, awkward_dir, capsys):
+    plan = plan_of(column_profile(spark, awkward_dir), capsys)
+    scanned = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert len(scanned) == 21 and not any("," in columns for columns in scanned)
+
+
 def test_running_totals_never_broadcast_the_rows(spark, awkward_dir, capsys):
     rows = read_feed(spark, awkward_dir, TRAFFIC)
     totals = running_totals(rows, ["area"], "row_seq", ["avg_speed_kmh"])
