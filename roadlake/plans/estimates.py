@@ -12,6 +12,7 @@ from roadlake.functions.sketches import distinct_estimate, distinct_sketch
 from roadlake.functions.times import month_text
 from roadlake.operators.columns import numeric_value, present_value, stack, union_all
 from roadlake.operators.joins import lookup_join
+from roadlake.operators.portions import in_portions
 from roadlake.plans.silver import clean_traffic
 from roadlake.plans.weather import with_day
 from roadlake.registry import job
@@ -74,6 +75,7 @@ def approx_distinct_ids(spark: SparkSession, data_dir: str, root: str | None = N
     """Store an id sketch per area and day, and estimate months, years and all time from those."""
     daily = (
         with_day(clean_traffic(spark, data_dir, ["traffic_id", "area", "date_time"]))
+        .transform(in_portions, ["day", "area"])
         .groupBy("day", "area")
         .agg(F.count("*").alias("readings"), distinct_sketch("traffic_id").alias("ids"))
     )
