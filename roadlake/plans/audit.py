@@ -10,7 +10,7 @@ from roadlake.functions.text import respell
 from roadlake.functions.times import month_of
 from roadlake.operators.cleaning import accepted_city, clean, has_id, reading_time, survivors
 from roadlake.operators.columns import all_columns, numeric_value, stack, union_all
-from roadlake.operators.dedup import mark_repeats, payload, split_singles
+from roadlake.operators.dedup import group_copies, mark_repeats, payload, split_singles
 from roadlake.registry import job
 from roadlake.sources.inputs import for_each_feed, read_feed
 from roadlake.sources.scratch import output_root, store
@@ -55,7 +55,9 @@ def count_steps(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row with the number of rows left after each step of cleaning."""
     ignored, given = ["row_seq", feed.id_column], has_id(raw, feed)
     suspects, singles = split_singles(raw, ignored)
-    compared = suspects.groupBy(payload(raw, ignored)).agg(
+    compared = group_copies(
+        suspects,
+        [payload(raw, ignored)],
         F.count("*").alias("copies"),
         F.min_by(given, "row_seq").alias("first_has_id"),
         F.bool_or(given).alias("any_has_id"),
@@ -87,8 +89,9 @@ def lost_readings(raw: DataFrame, feed: Feed) -> DataFrame:
     identified = F.when(has_id(raw, feed), F.col("row_seq"))
     suspects, _ = split_singles(raw, ["row_seq", feed.id_column])
     return (
-        suspects.groupBy(payload(raw, ["row_seq", feed.id_column]))
-        .agg(
+        group_copies(
+            suspects,
+            [payload(raw, ["row_seq", feed.id_column])],
             F.min("row_seq").alias("first_row_seq"),
             F.min(identified).alias("usable_row_seq"),
             F.min_by(feed.id_column, identified).alias("reading_id"),

@@ -7,7 +7,7 @@ from roadlake.feeds import TRAFFIC, Feed
 from roadlake.operators.cleaning import has_id
 from roadlake.operators.columns import union_all
 from roadlake.operators.components import connected_components
-from roadlake.operators.dedup import mark_repeats, payload, split_singles
+from roadlake.operators.dedup import group_copies, mark_repeats, payload, split_singles
 from roadlake.operators.joins import lookup_join
 from roadlake.plans.silver import clean_traffic
 from roadlake.registry import job
@@ -21,7 +21,9 @@ def ambiguous_ids(raw: DataFrame, feed: Feed) -> DataFrame:
     Grouping by reading first spreads an id that is stuck on a large share of the rows.
     """
     suspects, singles = split_singles(raw.where(has_id(raw, feed)), ["row_seq"])
-    compared = suspects.groupBy(feed.id_column, payload(raw, ["row_seq", feed.id_column])).agg(
+    compared = group_copies(
+        suspects,
+        [feed.id_column, payload(raw, ["row_seq", feed.id_column])],
         F.count("*").alias("copies"),
         F.min("row_seq").alias("first_copy"),
         F.max("row_seq").alias("last_copy"),
@@ -72,15 +74,13 @@ def link_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     )
     parts = split_singles(raw, ["row_seq", feed.id_column])
     suspects, singles = (part.select(*columns) for part in parts)
-    resent = (
-        suspects.groupBy("reading")
-        .agg(
-            F.min("sent_id").alias("other"),
-            F.min("row_seq").alias("first_copy"),
-            F.count("*").alias("copies"),
-        )
-        .where("copies > 1")
-    )
+    resent = group_copies(
+        suspects,
+        ["reading"],
+        F.min("sent_id").alias("other"),
+        F.min("row_seq").alias("first_copy"),
+        F.count("*").alias("copies"),
+    ).where("copies > 1")
     node = F.coalesce("sent_id", "other")
     rows = materialize(
         union_all([lookup_join(suspects, resent, ["reading"]), singles]).select(
