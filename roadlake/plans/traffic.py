@@ -73,14 +73,16 @@ def rush_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def rush_hours(traffic: DataFrame) -> DataFrame:
     """The rush hour profile of any clean traffic."""
     slot = ["area", "weekday", "hour_of_day"]
-    traffic = traffic.withColumns(
+    timed = traffic.withColumns(
         {"weekday": F.weekday("date_time") + 1, "hour_of_day": F.hour("date_time")}
     )
-    volumes = traffic.groupBy(*slot).agg(
+    flow = materialize(timed.select(*slot, "vehicle_count", "avg_speed_kmh"))
+    volumes = flow.groupBy(*slot).agg(
         F.count("*").alias("readings"), F.avg("vehicle_count").alias("avg_vehicles")
     )
     fractions = {"speed_p15": 0.15, "speed_p50": 0.5, "speed_p85": 0.85}
-    return volumes.join(exact_quantiles(traffic, slot, "avg_speed_kmh", fractions), slot, "left")
+    speeds = exact_quantiles(flow, slot, "avg_speed_kmh", fractions, flow.count())
+    return volumes.join(speeds, slot, "left")
 
 
 @job
